@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_date
@@ -43,21 +43,26 @@ def daily_reporters(readings: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor row order move an estimate.
     The week is a union of its days' sketches; no row is read twice.
     """
+    size = SKETCH_LOG_SIZE
     days = readings.groupBy(utc_date("timestamp").alias("date")).agg(
         F.count("*").alias("row_count"),
-        F.theta_sketch_agg("turbine_id", SKETCH_LOG_SIZE).alias("turbines"),
-        F.theta_sketch_agg(F.xxhash64("turbine_id", "timestamp"), SKETCH_LOG_SIZE).alias("readings"),
+        F.theta_sketch_agg("turbine_id", size).alias("turbines"),
+        F.theta_sketch_agg(F.xxhash64("turbine_id", "timestamp"), size).alias("readings"),
     )
-    # One row per date: the calendar bounds this window, not the data.
-    week = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    return days.select(
-        "date",
-        "row_count",
-        F.theta_sketch_estimate("turbines").alias("turbines_day"),
-        F.theta_sketch_estimate(F.theta_union_agg("turbines", SKETCH_LOG_SIZE).over(week)).alias(
-            "turbines_week"
-        ),
-        F.theta_sketch_estimate("readings").alias("readings_day"),
+
+    def own(value: Column) -> Column:
+        return F.max(F.when(F.col("days_later") == 0, value))
+
+    return (
+        days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
+        .groupBy(F.date_add("date", "days_later").alias("date"))
+        .agg(
+            own(F.col("row_count")).alias("row_count"),
+            own(F.theta_sketch_estimate("turbines")).alias("turbines_day"),
+            F.theta_sketch_estimate(F.theta_union_agg("turbines", size)).alias("turbines_week"),
+            own(F.theta_sketch_estimate("readings")).alias("readings_day"),
+        )
+        .dropna(subset="row_count")
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_MINUTE = rf"{_DATE}[ T]\d\d:\d\d"
+_SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 # Spark reads Java's literal forms, such as "7f" and "0x1p3", as numbers. A sensor never means them.
 _JAVA_LITERAL = r"[xX]|[\d.][dDfF]"
@@ -27,9 +28,12 @@ def _iso_instant(text: Column) -> Column:
     A plain cast would also take "2024" for New Year's Day and "12:30" for a time today, so a
     cut-off line could pass for a reading.
     """
+    # Spark reads a zone only after the seconds, so shorter forms are completed first.
     zoned = (
-        F.when(text.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), text)
+        F.when(text.rlike(rf"\A{_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_SECOND}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"\A{_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _MINUTE, "$0:00"))
         .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")

@@ -41,6 +41,7 @@ from gustline.models.unusual import multivariate_anomaly_model
 from gustline.models.weibull import weibull_wind_fit
 from gustline.plans.daily_run import (
     daily_run_end_to_end,
+    daily_run_metrics,
     full_refresh_by_target,
     incremental_run_restart,
 )
@@ -66,7 +67,12 @@ from gustline.quality.casts import (
 )
 from gustline.quality.deliveries import delivery_completeness, delivery_lateness, resent_files
 from gustline.quality.duplicates import dedupe_readings, duplicate_key_report
-from gustline.quality.files import csv_batch_profile, drifted_file_recovery, schema_pinning_check
+from gustline.quality.files import (
+    csv_batch_profile,
+    csv_batch_scan,
+    drifted_file_recovery,
+    schema_pinning_check,
+)
 from gustline.quality.quarantine import (
     quarantine_reason_trend,
     quarantine_replay,
@@ -76,7 +82,7 @@ from gustline.quality.rule_sets import dropped_rows, rule_set_filter
 from gustline.quality.runs import run_log_flow_counts, run_log_rule_failures
 from gustline.streaming.arrivals import stream_arrival_anomalies, stream_dedupe_readings
 from gustline.streaming.cleansing import cast_quarantine, cleansed_readings
-from gustline.streaming.ingest import raw_landing_ingest
+from gustline.streaming.ingest import raw_landing_ingest, refused_files
 from gustline.streaming.sessions import stream_reporting_sessions
 from gustline.streaming.status import invalid_row_alerts, stream_latest_reading
 from gustline.streaming.summaries import stream_daily_summary_upsert, stream_sliding_group_power
@@ -93,9 +99,11 @@ __all__ = [
     "circular_wind_direction",
     "cleansed_readings",
     "csv_batch_profile",
+    "csv_batch_scan",
     "daily_baseline",
     "daily_energy",
     "daily_run_end_to_end",
+    "daily_run_metrics",
     "dedupe_readings",
     "delivery_completeness",
     "delivery_lateness",
@@ -129,6 +137,7 @@ __all__ = [
     "quarantine_replay",
     "quarantine_review_sample",
     "raw_landing_ingest",
+    "refused_files",
     "registry_mismatches",
     "reporting_gaps",
     "resent_files",

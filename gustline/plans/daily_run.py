@@ -13,7 +13,8 @@ from gustline.feed import TURBINES, Feed
 from gustline.operators.joins import union
 from gustline.plans import views
 from gustline.plans.target import Target
-from gustline.sources.archive import archived_path, restore_files
+from gustline.quality.runs import flow_counts
+from gustline.sources.archive import archived_path, restore_files, restore_landing
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.tables import read_table, stream_table
 from gustline.streaming.cleansing import append_cast_quarantine, append_cleansed
@@ -89,8 +90,14 @@ def _together(spark: SparkSession, *steps: Callable[[], None]) -> None:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the archived files, do the daily run, and return the stored daily summary."""
     root = work_folder(spark, output)
-    restore_files(read_table(spark, data_dir, "csv_files"), root / "landing")
-    return run_daily(spark, str(root / "landing"), str(root)).daily_summary.read()
+    return run_daily(spark, str(restore_landing(root, data_dir)), str(root)).daily_summary.read()
+
+
+def daily_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run on `raw_readings`, and read each table's rows in and out from its log."""
+    raw = stream_table(spark, data_dir, "raw_readings")
+    events = run_daily(spark, raw, str(work_folder(spark))).log.read()
+    return flow_counts(events).select("flow_name", "input_rows", "output_rows")
 
 
 def incremental_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

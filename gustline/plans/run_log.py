@@ -48,25 +48,25 @@ class RunLog:
         if table.has_batch(batch):
             return
         seen = Observation()
-        counted = rows.observe(seen, *failure_counts(rules), F.count_if(all_hold(rules)).alias("kept"))
+        totals = [*failure_counts(rules), F.count_if(all_hold(rules)).alias("kept")]
         try:
-            table.write(keep(counted, rules), batch, days)
+            table.write(rows, batch, days, lambda final: keep(final.observe(seen, *totals), rules))
         except Exception as error:
             self.record(table.name, {"status": "FAILED"}, str(error))
             raise
 
-        counts = observed(seen)
+        counts = seen.get
         details = {
             "status": "COMPLETED",
-            "input_rows": count_input() if count_input else counts("checked"),
-            "output_rows": counts("kept"),
+            "input_rows": count_input() if count_input else counts["checked"],
+            "output_rows": counts["kept"],
         }
         if rules:
             details["expectations"] = [
                 {
                     "name": rule.name,
-                    "passed": counts("checked") - counts(rule.name),
-                    "failed": counts(rule.name),
+                    "passed": counts["checked"] - counts[rule.name],
+                    "failed": counts[rule.name],
                 }
                 for rule in rules
             ]
@@ -93,13 +93,7 @@ class RunLog:
         return self.folder.spark.read.schema(SCHEMAS["run_events"]).json(str(self.folder))
 
 
-def observed(observation: Observation) -> Callable[[str], int]:
-    """Looks up observed counts. Spark reports none for a plan that it knew to be empty."""
-    counts = observation.get
-    return lambda name: counts.get(name) or 0
-
-
 def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that gives their number once they have been written."""
     seen = Observation()
-    return rows.observe(seen, F.count("*").alias("rows")), lambda: observed(seen)("rows")
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from gustline.feed import TURBINES, Feed
 from gustline.functions.csv_text import count_filled, field_value, header_names, split_fields
 from gustline.sources import landing as csv
-from gustline.sources.archive import archived_path, restore_files
+from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, materialize, work_folder
 from gustline.sources.tables import read_table
 
 # The first line that is not blank, without a byte order mark and without its line end.
-_HEADER_LINE = r"(?s)\A﻿?+(?:\s*\n)?+([^\n]*?\S[^\n]*?)\r?(?:\n|\z)"
+_HEADER_LINE = r"(?s)\A\uFEFF?+(?:\s*\n)?+([^\n]*?\S[^\n]*?)\r?(?:\n|\z)"
 
 
 def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
@@ -114,19 +114,19 @@ def schema_pinning_check(spark: SparkSession, data_dir: str, output: str | None
     return check_headers(read_table(spark, data_dir, "csv_files"), pin)
 
 
+def csv_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the archived files, and read those with the usual header as text, storing nothing."""
+    records = csv.read_records(restore_landing(work_folder(spark), data_dir), TURBINES.names)
+    return records.withColumn("_source_file", archived_path("_source_file"))
+
+
 def csv_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived files, and report each one's records, ragged lines and blank fields."""
-    profiles = profile_files(_land(spark, data_dir))
+    profiles = profile_files(restore_landing(work_folder(spark), data_dir))
     return profiles.withColumn("file_path", archived_path("file_path"))
 
 
 def drifted_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived files, and recover the records of those that ingest would refuse."""
-    records = recover_drifted(_land(spark, data_dir))
+    records = recover_drifted(restore_landing(work_folder(spark), data_dir))
     return records.withColumn("file_path", archived_path("file_path"))
-
-
-def _land(spark: SparkSession, data_dir: str) -> SharedPath:
-    landing = work_folder(spark) / "landing"
-    restore_files(read_table(spark, data_dir, "csv_files"), landing)
-    return landing

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.sources.folders import SharedPath
+from gustline.sources.tables import read_table
 
 # Paths that are safe to use as they are. Any other could leave the folder, be hidden from Spark
 # or be taken for a compressed file, and is escaped into a single name that starts with a percent.
@@ -50,9 +51,16 @@ def restore_files(archive: DataFrame, landing: SharedPath) -> None:
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def archived_path(name: Column | str) -> Column:
+def restore_landing(root: SharedPath, data_dir: str) -> SharedPath:
+    """Restore the whole `csv_files` table into `<root>/landing`."""
+    landing = root / "landing"
+    restore_files(read_table(root.spark, data_dir, "csv_files"), landing)
+    return landing
+
+
+def archived_path(column: str) -> Column:
     """The archive's `file_path` of a file that `restore_files` wrote."""
-    name = F.col(name) if isinstance(name, str) else name
+    name = F.col(column)
     escaped = F.url_decode(F.regexp_extract(name, _ESCAPED_PATH, 1))
     return F.when(name.startswith("%"), escaped).otherwise(name)
 

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.csv_text import header_names
+from gustline.functions.csv_text import field_value, header_names, split_fields
+from gustline.operators.joins import lookup
 from gustline.sources.folders import SharedPath
 from gustline.sources.tables import file_stream
 
@@ -39,8 +40,8 @@ def blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file of `with_position`: the `header` names and their `_header_position`."""
+def judge_files(lines: DataFrame, landing: SharedPath, pinned: Sequence[str]) -> DataFrame:
+    """One row per file of `with_position`: its `_source_file`, `header` and `header_check`."""
     first = F.min(F.struct("_block", "_position", "line")).alias("first")
     return (
         lines.groupBy("_uri")
@@ -48,11 +49,38 @@ def headers(lines: DataFrame) -> DataFrame:
         .select(
             "_uri",
             F.col("first._position").alias("_header_position"),
+            relative_path(F.col("_uri"), landing).alias("_source_file"),
             header_names(F.col("first.line")).alias("header"),
         )
+        .select("*", *header_check(F.col("header"), pinned))
     )
 
 
+def accepted_files(judged: DataFrame) -> DataFrame:
+    """What `records` needs to know of the files whose header is the pinned one."""
+    return judged.where("status = 'ok'").select("_uri", "_header_position", "_source_file")
+
+
+def records(lines: DataFrame, accepted: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """The records of the `accepted_files` as untrimmed text, with the columns to `keep`.
+
+    Absent and empty fields are null, and surplus ones are ignored.
+    """
+    fields = [field_value(F.col("_fields"), i).alias(name) for i, name in enumerate(names)]
+    return (
+        lookup(lines, accepted, ["_uri"])
+        .where("_position != _header_position")
+        .withColumn("_fields", split_fields(F.col("line")))
+        .select(*fields, *keep, "_source_file")
+    )
+
+
+def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
+    """Scan a folder once, without keeping progress: the records of the files with this header."""
+    lines = with_position(read_lines(landing))
+    return records(lines, accepted_files(judge_files(lines, landing, names)), names)
+
+
 def relative_path(uri: Column, landing: SharedPath) -> Column:
     """A file's path below the landing folder, from the URI that Spark reports for it."""
     depth = len([part for part in landing.uri().split("/") if part])

@@ -60,18 +60,28 @@ class Table:
         later = [number for number in self.batches() if number > batch]
         return {day for number in later for day in self._batch(number).labelled("day")}
 
-    def write(self, rows: DataFrame, batch: int, days: Collection[str] = ()) -> None:
-        """Commit `rows` as batch number `batch`, which touches `days` even if they get no rows."""
+    def write(
+        self,
+        rows: DataFrame,
+        batch: int,
+        days: Collection[str] = (),
+        screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Commit `rows` as batch number `batch`, which touches `days` even if they get no rows.
+
+        `screen` may filter or observe the rows. It runs in the tasks that write, where Spark
+        counts each row once, however many tasks are retried.
+        """
         if self.has_batch(batch):
             return
         self.create(rows.schema)
         draft = self.folder / "_drafts" / f"{batch}-{uuid.uuid4().hex}"
         if self.day is None:
-            rows.write.parquet(str(draft))
+            screen(rows).write.parquet(str(draft))
         else:
             # Rebalancing gives each day as few files as its size allows, and a large day many.
             by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
-            by_day.write.partitionBy("day").parquet(str(draft))
+            screen(by_day).write.partitionBy("day").parquet(str(draft))
         for day in set(days) - set(draft.labelled("day")):
             (draft / f"day={day}").make_folder()
         draft.move_to(self._batch(batch))

@@ -7,18 +7,16 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from gustline.functions.csv_text import field_value, split_fields
 from gustline.plans.target import Target
 from gustline.sources import landing as csv
-from gustline.sources.archive import archived_path, restore_files
+from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, work_folder
-from gustline.sources.tables import read_table
 from gustline.streaming.runner import start
 
 # Files per batch. This also bounds the list of accepted files that is broadcast, to about 20 MB.
 MAX_FILES_PER_BATCH = 100_000
+_SCAN_COLUMNS = ("_uri", "_header_position")
 
 
 def append_raw(
@@ -34,46 +32,47 @@ def append_raw(
     a line. Each path is read once, so a file that is sent again needs a new name.
     """
     pinned = json.loads((target.folder / "_header.json").pin(json.dumps(target.feed.names)))
-    lineage = [StructField("_ingested_at", TimestampType()), StructField("_source_file", StringType())]
-    target.raw.create(StructType([StructField(name, StringType()) for name in pinned] + lineage))
+    stream = csv.stream_lines(landing, max_files).withColumn("_ingested_at", F.current_timestamp())
+
+    def raw_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+        accepted = F.broadcast(csv.accepted_files(files))
+        return csv.records(lines, accepted, pinned, "_ingested_at")
 
     def store(lines: DataFrame, batch: int) -> None:
         lines = csv.with_position(lines)
-        files = csv.headers(lines).select(
-            "*",
-            csv.relative_path(F.col("_uri"), landing).alias("_source_file"),
-            *csv.header_check(F.col("header"), pinned),
-        )
-        files.persist()
+        files = csv.judge_files(lines, landing, pinned).persist()
         try:
-            target.deliveries.write(files.drop("_uri", "_header_position"), batch)
-            target.log.commit(target.raw, batch, _records(lines, files, pinned))
+            target.deliveries.write(files.drop(*_SCAN_COLUMNS), batch)
+            target.log.commit(target.raw, batch, raw_records(lines, files))
         finally:
             files.unpersist()
 
-    stream = csv.stream_lines(landing, max_files).withColumn("_ingested_at", F.current_timestamp())
+    no_lines = csv.with_position(landing.spark.createDataFrame([], stream.schema))
+    no_files = csv.judge_files(no_lines, landing, pinned)
+    target.deliveries.create(no_files.drop(*_SCAN_COLUMNS).schema)
+    target.raw.create(raw_records(no_lines, no_files).schema)
     return start(stream, target.raw, store, every)
 
 
-def _records(lines: DataFrame, files: DataFrame, names: list[str]) -> DataFrame:
-    accepted = files.where("status = 'ok'").select("_uri", "_header_position", "_source_file")
-    return (
-        lines.join(F.broadcast(accepted), "_uri")
-        .where("_position != _header_position")
-        .withColumn("_fields", split_fields(F.col("line")))
-        .select(
-            *(field_value(F.col("_fields"), index).alias(name) for index, name in enumerate(names)),
-            "_ingested_at",
-            "_source_file",
-        )
+def raw_landing_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the archived files, ingest them, and return the raw table's text and source files."""
+    raw = _ingest_archive(spark, data_dir, output).raw.read()
+    return raw.drop("_ingested_at").withColumn("_source_file", archived_path("_source_file"))
+
+
+def refused_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the archived files, ingest them, and list those refused for their header, and why."""
+    deliveries = _ingest_archive(spark, data_dir, output).deliveries.read()
+    return deliveries.where("status != 'ok'").select(
+        archived_path("_source_file").alias("file_path"),
+        "status",
+        "missing_columns",
+        "extra_columns",
     )
 
 
-def raw_landing_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the archived files, ingest them, and return the raw table's text and source files."""
+def _ingest_archive(spark: SparkSession, data_dir: str, output: str | None) -> Target:
     root = work_folder(spark, output)
     target = Target(root)
-    restore_files(read_table(spark, data_dir, "csv_files"), root / "landing")
-    append_raw(root / "landing", target).awaitTermination()
-    source_file = archived_path("_source_file").alias("_source_file")
-    return target.raw.read().select(*target.feed.names, source_file)
+    append_raw(restore_landing(root, data_dir), target).awaitTermination()
+    return target
