@@ -2,7 +2,8 @@
 
 from gustline.feed import TURBINES, Feed, Rule
 from gustline.operators.casting import cleanse, malformed_records, with_typed_columns
-from gustline.operators.dedupe import dedupe, suspect_readings
+from gustline.operators.dedupe import dedupe
+from gustline.operators.repeats import suspect_readings
 from gustline.operators.rules import keep, rule_metrics
 from gustline.operators.scoring import flag_anomalies, list_anomalies, validate
 from gustline.operators.summary import daily_summary, summarise

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES
 from gustline.fleet.register import grouped, with_register
-from gustline.functions.clock import DAY, HOUR, MICROS, micros_between, utc_date
+from gustline.functions.clock import DAY, HOUR, MICROS, micros_between
 from gustline.operators.calendar import distinct_days, for_each_day
 from gustline.operators.joins import lookup, union
-from gustline.operators.rules import keep
+from gustline.operators.rules import all_hold
 from gustline.operators.running import running_totals
-from gustline.operators.timeline import Timeline, usable_timelines
+from gustline.operators.timeline import Timeline, split_by_load, usable_timelines
 from gustline.sources.folders import materialize
 from gustline.sources.tables import read_table
 
@@ -27,8 +27,13 @@ def measure_downtime(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     Unlike the daily summary, this has a row for a day of total silence.
     """
     day = ["turbine_id", "date"]
-    valid = keep(readings, TURBINES.bounds).withColumn("date", utc_date("timestamp"))
-    counts = valid.groupBy(*day).agg(F.count_distinct("timestamp").alias("reading_count"))
+    parts = split_by_load(readings, where=all_hold(TURBINES.bounds))
+    counts = materialize(
+        union(
+            part.rows.groupBy(*day).agg(F.count_distinct("timestamp").alias("reading_count"))
+            for part in parts
+        )
+    )
 
     interval, count, expected = (
         F.col(name) for name in ("interval_seconds", "reading_count", "expected_count")
@@ -36,7 +41,7 @@ def measure_downtime(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     planned = turbines.withColumn("expected_count", F.when(interval.between(1, DAY), F.floor(DAY / interval)))
     credited = F.when(expected.isNotNull(), F.least(count, expected))
     return (
-        for_each_day(planned, distinct_days(valid, F.col("date")))
+        for_each_day(planned, distinct_days(counts, F.col("date")))
         .where("commissioned_on IS NULL OR date >= commissioned_on")
         .join(counts, day, "left")
         .fillna({"reading_count": 0})

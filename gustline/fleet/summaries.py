@@ -13,8 +13,8 @@ from gustline.functions.clock import HOUR, midnight, period_start, utc_date
 from gustline.operators.joins import lookup, union
 from gustline.operators.rules import keep
 from gustline.operators.scoring import validated_timelines
-from gustline.operators.summary import summarise, valid_timelines
-from gustline.operators.timeline import Timeline, usable_by_day
+from gustline.operators.summary import summarise
+from gustline.operators.timeline import Timeline, usable_by_day, valid_timelines
 from gustline.sources.tables import read_table
 
 # Valid IANA names that Java leaves out of its list, although Spark accepts them.

@@ -9,16 +9,21 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = rf"{_DATE}[ T]\d\d:\d\d"
 _SECOND = rf"{_MINUTE}:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-# Spark reads Java's literal forms, such as "7f" and "0x1p3", as numbers. A sensor never means them.
-_JAVA_LITERAL = r"[xX]|[\d.][dDfF]"
+
+# What a number looks like. A cast alone would take Java's "7f" and "0x1p3" too, and would raise
+# and catch an exception for every bad value, which is slow in a file that is full of them.
+_WHOLE = r"\A *+[+-]?+\d++ *+\z"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?"
+_FRACTIONAL = rf"\A *+(?:{_DECIMAL}|(?i:[+-]?inf(?:inity)?|nan)) *+\z"
+_SHAPES = {"int": _WHOLE, "bigint": _WHOLE, "double": _FRACTIONAL, "float": _FRACTIONAL}
 
 
 def strict_cast(text: Column, sql_type: str) -> Column:
     """`text` as `sql_type`, ignoring outer spaces; null if it is not a value of that type."""
     if sql_type == "timestamp":
         return _iso_instant(F.trim(text))
-    if sql_type in ("double", "float"):
-        return F.when(~text.rlike(_JAVA_LITERAL), text.try_cast(sql_type))
+    if sql_type in _SHAPES:
+        return F.when(text.rlike(_SHAPES[sql_type]), text.try_cast(sql_type))
     return text.try_cast(sql_type)
 
 

@@ -1,4 +1,4 @@
-"""Resent readings: collapsing them and finding them."""
+"""Collapsing resent readings to one row per key."""
 
 from __future__ import annotations
 
@@ -8,11 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.functions.csv_text import list_where
-from gustline.operators.joins import lookup
-from gustline.operators.rules import REASONS, any_broken, broken_reasons, is_usable
-
-DUPLICATE = "duplicate"
+from gustline.operators.rules import any_broken, is_usable
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -43,34 +39,3 @@ def usable_readings(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """The fields of the readings that are in bounds and finite, one row per key."""
     usable = readings.select(*feed.names).where(is_usable(feed))
     return first_per_key(usable, feed.key, feed.measures)
-
-
-def repeated_keys(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
-    """The keys that occur more than once, with their number of `copies`."""
-    return readings.groupBy(*feed.key).agg(F.count("*").alias("copies")).where("copies > 1")
-
-
-def with_copies(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
-    """Add `copies`, the number of rows that share the row's key.
-
-    A window would gather all copies of a key in one task; counting first does not.
-    """
-    counted = lookup(readings, repeated_keys(readings, feed), feed.key, "left")
-    return counted.withColumn("copies", F.coalesce("copies", F.lit(1)))
-
-
-def quarantine_reasons(feed: Feed = TURBINES) -> dict[str, Column]:
-    """Why a row of `with_copies` may be set aside, in the order the reasons are listed."""
-    return {**broken_reasons(feed.bounds), DUPLICATE: F.col("copies") > 1}
-
-
-def suspect_readings(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
-    """The readings that break a bound or share their key, with the reasons.
-
-    Every copy of a repeated key is listed, including the one that validation keeps.
-    """
-    return (
-        with_copies(readings, feed)
-        .select(*readings.columns, list_where(quarantine_reasons(feed)).alias(REASONS))
-        .where(F.col(REASONS) != "")
-    )

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
-from gustline.functions.stats import beyond, exact_sigma, sample_sigma, z_score
-from gustline.operators.joins import lookup, union
+from gustline.functions.stats import beyond, exact_sigma, z_score
+from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, keep
-from gustline.operators.timeline import Timeline, timelines
+from gustline.operators.timeline import Days, Timeline, split_by_load, timelines
 
 SCORE = ["deviation_sigmas", "is_anomaly"]
 
@@ -27,22 +27,20 @@ def context_columns(feed: Feed = TURBINES) -> list[str]:
 
 def flag_anomalies(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """Add `deviation_sigmas` and `is_anomaly` to any readings, keeping every row and repeat."""
-    day = [feed.entity, "_date"]
-    dated = readings.withColumn("_date", utc_date(feed.time))
-    baselines = dated.groupBy(*day).agg(
-        F.avg(feed.measure).alias("_mean"), sample_sigma(feed.measure).alias("_sigma")
+    columns = [*readings.columns, *_flags(F.col("_score"), feed)]
+    return union(
+        with_score(part, "_score", F.col(feed.measure)).rows.select(*columns)
+        for part in split_by_load(readings, feed)
     )
-    score = z_score(F.col(feed.measure), F.col("_mean"), F.col("_sigma"))
-    return lookup(dated, baselines, day).select(*readings.columns, *_flags(score, feed))
 
 
-def with_score(line: Timeline, name: str, value: Column, **totals: Column) -> Timeline:
+def with_score(days: Days, name: str, value: Column, **totals: Column) -> Days:
     """Add the score of `value` as `name` and its mean as `<name>_mean`. Nulls take no part.
 
     Further day `totals` are computed in the same pass.
     """
     mean = f"{name}_mean"
-    line = line.with_day_totals(
+    days = days.with_day_totals(
         **{mean: F.avg(value)},
         _stddev=F.stddev_samp(value),
         _least=F.min(value),
@@ -50,8 +48,8 @@ def with_score(line: Timeline, name: str, value: Column, **totals: Column) -> Ti
         **totals,
     )
     sigma = exact_sigma(F.col("_stddev"), F.col("_least"), F.col("_greatest"))
-    scored = line.rows.withColumn(name, z_score(value, F.col(mean), sigma))
-    return line.with_rows(scored.drop("_stddev", "_least", "_greatest"))
+    scored = days.rows.withColumn(name, z_score(value, F.col(mean), sigma))
+    return days.with_rows(scored.drop("_stddev", "_least", "_greatest"))
 
 
 def scored_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:

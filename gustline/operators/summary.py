@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
 from gustline.operators.joins import union
-from gustline.operators.rules import all_hold
-from gustline.operators.timeline import Timeline, timelines
+from gustline.operators.timeline import valid_timelines
 
 
 def summary_measures(feed: Feed = TURBINES) -> dict[str, Column]:
@@ -41,11 +40,6 @@ def summarise_days(validated: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     return summarise(validated, [feed.entity, utc_date(feed.time).alias("date")], feed)
 
 
-def valid_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:
-    """Timelines of the fields that validation would keep, without the cost of scoring them."""
-    return timelines(readings.select(*feed.names), feed, all_hold(feed.bounds))
-
-
 def daily_summary(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """One summary row per entity and UTC date, straight from typed readings."""
     return union(summarise(line.rows, line.day, feed) for line in valid_timelines(readings, feed))

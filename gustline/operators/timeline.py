@@ -4,7 +4,7 @@ Nearly every job dedupes readings and then looks at an entity's day. For an ordi
 shuffle by entity and day serves all of that. A test machine or a logger stuck in a resend loop
 can put a third of all rows into a few days, though, so a cheap count of two columns first names
 the crowded entities, and they take another route: copies are collapsed before the shuffle, day
-totals are aggregated and joined back, and windows only ever see a slice of five minutes.
+totals are aggregated and joined back on a salted key, and windows only ever see five minutes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
-from gustline.operators.rules import is_usable
+from gustline.operators.rules import all_hold, is_usable
 
 # Session setting: an entity with more rows than this on one day is crowded.
 CROWDED_DAY_SETTING = "spark.gustline.crowdedDayRows"
@@ -32,8 +32,12 @@ SLICES_PER_DAY = DAY // SLICE_SECONDS
 
 
 @dataclass(frozen=True)
-class Timeline:
-    """Readings with one row per key and a `date`, of entities that are all crowded or all not."""
+class Days:
+    """Readings with their `date`, of entities that are either all crowded or all ordinary.
+
+    Ordinary rows are shuffled by entity and date, so a step that has both among its keys needs no
+    further shuffle. Crowded rows are left where they are, and have a `_slice` of their day.
+    """
 
     rows: DataFrame
     feed: Feed
@@ -45,18 +49,13 @@ class Timeline:
 
     @property
     def slice(self) -> list[str]:
-        """Columns naming a stretch of one entity's day that is small enough for one task."""
+        """Columns naming a part of one entity's day that is small enough for one task."""
         return [*self.day, "_slice"] if self.crowded else self.day
 
-    @property
-    def in_order(self) -> WindowSpec:
-        """The readings of a slice, by time."""
-        return Window.partitionBy(*self.slice).orderBy(self.feed.time)
-
-    def with_rows(self, rows: DataFrame) -> Timeline:
+    def with_rows(self, rows: DataFrame):
         return replace(self, rows=rows)
 
-    def with_day_totals(self, **aggregates: Column) -> Timeline:
+    def with_day_totals(self, **aggregates: Column):
         """Add aggregates over the whole day to each of its readings."""
         if self.crowded:
             totals = [total.alias(name) for name, total in aggregates.items()]
@@ -65,7 +64,7 @@ class Timeline:
         totals = [total.over(whole_day).alias(name) for name, total in aggregates.items()]
         return self.with_rows(self.rows.select("*", *totals))
 
-    def with_day_facts(self, facts: DataFrame) -> Timeline:
+    def with_day_facts(self, facts: DataFrame):
         """Join a frame with one row per entity and date; the slice salts a crowded day's key."""
         if self.crowded:
             slices = F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))
@@ -73,6 +72,15 @@ class Timeline:
         return self.with_rows(self.rows.join(facts, self.slice))
 
 
+class Timeline(Days):
+    """Days with one row per key, whose slices are stretches of time."""
+
+    @property
+    def in_order(self) -> WindowSpec:
+        """The readings of a slice, by time."""
+        return Window.partitionBy(*self.slice).orderBy(self.feed.time)
+
+
 def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
     """The entities that have a day too large for one task. Runs a job."""
     most = int(readings.sparkSession.conf.get(CROWDED_DAY_SETTING, str(CROWDED_DAY_ROWS)))
@@ -90,35 +98,43 @@ def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
 
 def split_by_load(
     readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
-) -> list[tuple[DataFrame, bool]]:
-    """Typed readings that pass `where`, with their `date`, in parts that are crowded or not.
+) -> list[Days]:
+    """The typed readings that pass `where`, as ordinary days and, if there are any, crowded ones.
 
-    No entity is in both parts, so a job handles each on its own and unions the results. The
-    ordinary part is shuffled by entity and date; any later step that has both among its keys
-    needs no further shuffle.
+    No entity has readings in both parts, so a job handles each on its own and unions the results.
     """
     crowded = crowded_entities(readings, feed)
     kept = readings if where is None else readings.where(where)
     dated = kept.withColumn("date", utc_date(feed.time))
     if not crowded:
-        return [(dated.repartition(feed.entity, "date"), False)]
-    is_crowded = F.col(feed.entity).isin(crowded)
-    ordinary = dated.where(~is_crowded).repartition(feed.entity, "date")
-    return [(ordinary, False), (dated.where(is_crowded), True)]
+        return [Days(dated.repartition(feed.entity, "date"), feed, crowded=False)]
+
+    is_crowded = F.col(feed.entity).isin(crowded) & F.col(feed.time).isNotNull()
+    ordinary = dated.where(~is_crowded.eqNullSafe(True)).repartition(feed.entity, "date")
+    # Nothing in a row tells identical copies apart, but the task that read them does.
+    spread = dated.where(is_crowded).withColumn("_slice", F.spark_partition_id() % SLICES_PER_DAY)
+    return [Days(ordinary, feed, crowded=False), Days(spread, feed, crowded=True)]
 
 
 def timelines(
     readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
 ) -> list[Timeline]:
-    """The parts of `split_by_load`, each deduped into a timeline."""
+    """The parts of `split_by_load`, deduped."""
     slice_of_day = F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY))
-    lines = []
-    for part, crowded in split_by_load(readings, feed, where):
-        rows = first_per_key(part, [feed.entity, "date", feed.time], preference(readings, feed))
-        if crowded:
+
+    def deduped(part: Days) -> Timeline:
+        key = [*part.day, feed.time]
+        rows = first_per_key(part.rows.drop("_slice"), key, preference(readings, feed))
+        if part.crowded:
             rows = rows.withColumn("_slice", slice_of_day.cast("int"))
-        lines.append(Timeline(rows, feed, crowded))
-    return lines
+        return Timeline(rows, feed, part.crowded)
+
+    return [deduped(part) for part in split_by_load(readings, feed, where)]
+
+
+def valid_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:
+    """Timelines of the fields that validation would keep, without the cost of scoring them."""
+    return timelines(readings.select(*feed.names), feed, all_hold(feed.bounds))
 
 
 def usable_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:

@@ -98,7 +98,7 @@ def summary_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_revisions(readings: DataFrame) -> DataFrame:
     """Versions of the daily power summary, from `valid_from` until `valid_to` or for good."""
     parts = split_by_load(readings, where=all_hold(TURBINES.bounds))
-    return _versions(union(_spans(part) for part, _ in parts))
+    return _versions(union(_spans(part.rows) for part in parts))
 
 
 def _spans(valid: DataFrame) -> DataFrame:

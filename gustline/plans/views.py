@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.feed import TURBINES, Feed, Rule
-from gustline.operators.dedupe import suspect_readings
+from gustline.operators.repeats import suspect_readings
 from gustline.operators.scoring import SCORE, context_columns, list_anomalies, score, validate
 from gustline.operators.summary import daily_summary, summarise_days
 from gustline.plans.target import Target

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.operators.dedupe import dedupe, repeated_keys
-from gustline.operators.joins import lookup
+from gustline.operators.dedupe import dedupe
+from gustline.operators.repeats import with_copies
 from gustline.sources.tables import read_table
 
 
@@ -18,7 +18,8 @@ def describe_repeats(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """
     payloads = F.count_distinct(*feed.measures)
     return (
-        lookup(readings, repeated_keys(readings, feed), feed.key)
+        with_copies(readings, feed)
+        .where("copies > 1")
         .groupBy(*feed.key, "copies")
         .agg(
             payloads.alias("distinct_payloads"),

@@ -9,7 +9,7 @@ from gustline.feed import LINEAGE, TURBINES, Feed
 from gustline.functions.casts import strict_cast
 from gustline.functions.clock import utc_date
 from gustline.operators.casting import failed_casts, malformed_records, typed, with_typed_columns
-from gustline.operators.dedupe import DUPLICATE
+from gustline.operators.repeats import DUPLICATE
 from gustline.operators.rules import REASONS, all_hold, all_of, broken_reasons
 from gustline.sources.folders import materialize, work_folder
 from gustline.sources.store import RefreshedTable

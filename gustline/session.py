@@ -25,10 +25,15 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn2g -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.ui.showConsoleProgress": "false",
     # Spread even a file of a few megabytes over all cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # On a local disk, listing files takes less time than scheduling a job that lists them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     # Without Hadoop's native library, checksum files and FileContext renames each start a process.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from gustline.sources.folders import SharedPath
 
 _LINEAGE = "_ingested_at timestamp, _source_file string"
 
@@ -47,10 +50,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: a query takes each of its files once, including those added later."""
+    if not (SharedPath(spark, data_dir) / f"{name}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a file too.
     return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def file_stream(spark: SparkSession):
+def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes late files too. By default Spark skips those over a week old."""
     return spark.readStream.option("maxFileAge", "36500d")

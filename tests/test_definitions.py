@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from gustline import jobs
@@ -26,12 +28,16 @@ SLICED = [
     "anomaly_episodes",
     "anomaly_summary_join",
     "daily_energy",
+    "duplicate_key_report",
+    "flag_anomalies",
     "gap_interpolation",
     "median_based_anomalies",
     "other_feed_daily_scores",
     "period_summary",
     "reporting_gaps",
+    "rule_quarantine",
     "scoring_order_differences",
+    "sensor_downtime",
     "sigma_clipped_baseline",
     "stuck_sensor_runs",
     "summary_revision_history",
@@ -39,11 +45,14 @@ SLICED = [
     "trailing_week_anomalies",
     "validated_readings",
 ]
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 def check(spark, data_dir: str, name: str) -> int:
     expected = defined_result(data_dir, name)
-    assert_same_rows(getattr(jobs, name)(spark, data_dir), expected)
+    result = getattr(jobs, name)(spark, data_dir)
+    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(result, expected)
     return expected.num_rows
 
 
