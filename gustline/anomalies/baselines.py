@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ ROBUST_THRESHOLD = 3.5
 
 
 def against_previous_days(readings: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
-    """The usable readings that are anomalous by their turbine's power on the `days` dates before."""
+    """The usable readings that are anomalous by their turbine's power on the dates before."""
     baseline = ["baseline_count", "baseline_mean", "baseline_sigma"]
     score = z_score(F.col("power_output"), F.col("baseline_mean"), F.col("baseline_sigma"))
     return union(
@@ -41,19 +43,19 @@ def _pooled_baselines(line: Timeline, days: int) -> DataFrame:
     )
     before = Window.partitionBy("turbine_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
 
-    def total(term) -> Column:
+    def total(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("past", F.lit(0.0), lambda so_far, day: so_far + term(day))
 
     count, mean = F.col("baseline_count"), F.col("baseline_mean")
+    power = total(lambda day: day["size"] * day["mean"])
     spread = total(lambda day: day["spread"] + day["size"] * (day["mean"] - mean) ** 2)
-    sigma = exact_sigma(
-        F.sqrt(F.try_divide(spread, count - 1)), F.array_min("past.least"), F.array_max("past.greatest")
-    )
+    stddev = F.sqrt(F.try_divide(spread, count - 1))
+    sigma = exact_sigma(stddev, F.array_min("past.least"), F.array_max("past.greatest"))
     return (
         line.rows.groupBy(*line.day)
         .agg(F.collect_list(moments).over(before).alias("past"))
         .withColumn("baseline_count", total(lambda day: day["size"]).cast("long"))
-        .withColumn("baseline_mean", F.try_divide(total(lambda day: day["size"] * day["mean"]), count))
+        .withColumn("baseline_mean", F.try_divide(power, count))
         .select(*line.day, count, mean, sigma.alias("baseline_sigma"))
     )
 

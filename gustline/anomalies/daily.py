@@ -52,7 +52,8 @@ def compare_scoring_orders(readings: DataFrame, feed: Feed = TURBINES) -> DataFr
     def differences(line: Timeline) -> DataFrame:
         line = scoring.with_score(line, scores[0], value)
         line = scoring.with_score(line, scores[1], F.when(in_bounds, value))
-        return line.rows.where(in_bounds & (last != first)).select(*feed.key, value, *scores, flagged_by)
+        disputed = line.rows.where(in_bounds & (last != first))
+        return disputed.select(*feed.key, value, *scores, flagged_by)
 
     return union(differences(line) for line in timelines(readings.select(*feed.names), feed))
 

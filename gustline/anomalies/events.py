@@ -13,7 +13,7 @@ from gustline.operators.runs import runs
 from gustline.operators.scoring import validate, validated_timelines
 from gustline.operators.timeline import usable_timelines
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, read_tables
 
 EPISODE_STEP_SECONDS = HOUR
 STUCK_FIELDS = ("wind_speed", "wind_direction")
@@ -24,7 +24,13 @@ STUCK_SECONDS = 3 * HOUR
 def find_episodes(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """Runs of consecutive anomalous readings, each at most an hour after the one before."""
     episodes = union(
-        runs(line, F.col("is_anomaly"), F.col("label"), EPISODE_STEP_SECONDS, F.abs("deviation_sigmas"))
+        runs(
+            line,
+            label=F.col("is_anomaly"),
+            wanted=F.col("label"),
+            max_step_seconds=EPISODE_STEP_SECONDS,
+            peak=F.abs("deviation_sigmas"),
+        )
         for line in validated_timelines(readings.select(*feed.names), feed)
     )
     return episodes.select(
@@ -87,6 +93,4 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalies_during_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies, with the maintenance visit that explains each, if there is one."""
-    return explain_by_visits(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "service_visits")
-    )
+    return explain_by_visits(*read_tables(spark, data_dir, "typed_readings", "service_visits"))

@@ -12,7 +12,7 @@ from gustline.operators.joins import lookup, union
 from gustline.operators.medians import medians
 from gustline.operators.timeline import usable_timelines
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 MIN_PEERS = 2
 # The daily shortfall in load that is put down to chance, and the sum beyond it that is an alarm.
@@ -59,8 +59,8 @@ def accumulate_shortfalls(readings: DataFrame, turbines: DataFrame) -> DataFrame
         for line in usable_timelines(readings)
     )
     loads = materialize(
-        with_register(days, grouped(rated(turbines)), "group_id", "rated_power").select(
-            "turbine_id", "date", "group_id", (F.col("power") / F.col("rated_power")).alias("daily_load")
+        with_register(days, grouped(rated(turbines)), "group_id", "rated_power").withColumn(
+            "daily_load", F.col("power") / F.col("rated_power")
         )
     )
     site_day = ["group_id", "date"]
@@ -77,13 +77,9 @@ def accumulate_shortfalls(readings: DataFrame, turbines: DataFrame) -> DataFrame
 
 def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine against the others of its group, to separate turbine faults from weather."""
-    return compare_with_peers(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return compare_with_peers(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def underperformance_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alarm for a turbine whose small daily shortfalls against its group add up."""
-    return accumulate_shortfalls(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return accumulate_shortfalls(*read_tables(spark, data_dir, "typed_readings", "turbines"))

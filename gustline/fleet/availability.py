@@ -14,7 +14,7 @@ from gustline.operators.rules import all_hold
 from gustline.operators.running import running_totals
 from gustline.operators.timeline import Timeline, split_by_load, usable_timelines
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 # Consecutive readings more than this many planned intervals apart have a gap between them.
 GAP_INTERVALS = 1.5
@@ -35,10 +35,11 @@ def measure_downtime(readings: DataFrame, turbines: DataFrame) -> DataFrame:
         )
     )
 
-    interval, count, expected = (
-        F.col(name) for name in ("interval_seconds", "reading_count", "expected_count")
+    interval = F.col("interval_seconds")
+    planned = turbines.withColumn(
+        "expected_count", F.when(interval.between(1, DAY), F.floor(DAY / interval))
     )
-    planned = turbines.withColumn("expected_count", F.when(interval.between(1, DAY), F.floor(DAY / interval)))
+    count, expected = F.col("reading_count"), F.col("expected_count")
     credited = F.when(expected.isNotNull(), F.least(count, expected))
     return (
         for_each_day(planned, distinct_days(counts, F.col("date")))
@@ -128,8 +129,8 @@ def fill_gaps(
             F.lit(True).alias("is_filled"),
         )
     )
-    measured = [line.rows.select(*TURBINES.names, F.lit(False).alias("is_filled")) for line in lines]
-    return union([*measured, estimates])
+    measured = union(line.rows.select(*TURBINES.names) for line in lines)
+    return measured.withColumn("is_filled", F.lit(False)).unionByName(estimates)
 
 
 def merge_outages(gaps: DataFrame, turbines: DataFrame) -> DataFrame:
@@ -138,9 +139,8 @@ def merge_outages(gaps: DataFrame, turbines: DataFrame) -> DataFrame:
     A sweep over the starts and ends counts the open gaps. An incident begins at a start that finds
     none open, so gaps that only touch stay apart, and no gap is ever compared with another.
     """
-    gaps = materialize(
-        with_register(gaps.select("turbine_id", "gap_start", "gap_end"), grouped(turbines), "group_id")
-    )
+    spans = gaps.select("turbine_id", "gap_start", "gap_end")
+    gaps = materialize(with_register(spans, grouped(turbines), "group_id"))
     changes = F.array(
         F.struct(F.col("gap_start").alias("at"), F.lit(1).alias("change")),
         F.struct(F.col("gap_end").alias("at"), F.lit(-1).alias("change")),
@@ -177,24 +177,20 @@ def merge_outages(gaps: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def sensor_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid against expected readings per turbine and day, days of total silence included."""
-    return measure_downtime(*_tables(spark, data_dir))
+    return measure_downtime(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a turbine's sensors missed readings."""
-    return find_gaps(*_tables(spark, data_dir))
+    return find_gaps(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular series: the readings, and marked estimates in gaps of up to six hours."""
-    return fill_gaps(*_tables(spark, data_dir))
+    return fill_gaps(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping gaps of a group as incidents, to tell site outages from single failures."""
-    readings, turbines = _tables(spark, data_dir)
+    readings, turbines = read_tables(spark, data_dir, "typed_readings", "turbines")
     return merge_outages(find_gaps(readings, turbines), turbines)
-
-
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")

@@ -9,7 +9,7 @@ from gustline.fleet.register import rated, with_register
 from gustline.functions.clock import DAY, HOUR, MICROS, micros_between, micros_into_day
 from gustline.operators.joins import union
 from gustline.operators.timeline import Timeline, usable_timelines
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 _HOUR_MICROS = HOUR * MICROS
 # A reading says nothing about the time more than an hour after it.
@@ -78,6 +78,4 @@ def _share(date: Column, micros: Column, work: Column) -> Column:
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy in MWh and capacity factor per turbine and day."""
-    return integrate_power(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return integrate_power(*read_tables(spark, data_dir, "typed_readings", "turbines"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gustline.functions.stats import finite
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import usable_by_day
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 UNKNOWN = "unknown"
 
@@ -32,7 +32,9 @@ def model_name() -> Column:
     return F.coalesce(F.nullif(F.lower(F.trim("model")), F.lit("")), F.lit(UNKNOWN))
 
 
-def with_register(rows: DataFrame, turbines: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_register(
+    rows: DataFrame, turbines: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add the named register columns; by default, rows of other turbines are left out."""
     return lookup(rows, turbines.select("turbine_id", *columns), ["turbine_id"], how)
 
@@ -57,9 +59,8 @@ def find_mismatches(readings: DataFrame, turbines: DataFrame) -> DataFrame:
         )
 
     register = turbines.withColumn("registered", F.lit(True))
-    checked = with_register(
-        usable_by_day(readings), register, "registered", "commissioned_on", "rated_power", how="left"
-    )
+    facts = ["registered", "commissioned_on", "rated_power"]
+    checked = with_register(usable_by_day(readings), register, *facts, how="left")
     findings = [finding(issue, F.when(met, F.col("timestamp"))) for issue, met in issues.items()]
     reporting = checked.groupBy("turbine_id").agg(F.array(*findings).alias("findings"))
 
@@ -79,6 +80,4 @@ def find_mismatches(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def registry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown senders, silent turbines, readings before commissioning and power above rating."""
-    return find_mismatches(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return find_mismatches(*read_tables(spark, data_dir, "typed_readings", "turbines"))

@@ -15,10 +15,11 @@ from gustline.operators.rules import keep
 from gustline.operators.scoring import validated_timelines
 from gustline.operators.summary import summarise
 from gustline.operators.timeline import Timeline, usable_by_day, valid_timelines
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, read_tables
 
 # Valid IANA names that Java leaves out of its list, although Spark accepts them.
 _FIXED_ZONES = ("EST", "HST", "MST")
+_FLEET_TABLES = ("typed_readings", "turbines", "turbine_groups")
 
 EVENTS = Feed(
     fields={"ts": "timestamp", "event_type": "string", "value": "double"},
@@ -46,7 +47,9 @@ def summarise_periods(
         within_day = {"hour": period_start(feed.time, HOUR), "day": midnight("date")}
         short = [labelled(name, within_day[name]) for name in periods if name in within_day]
         long = [
-            labelled(name, midnight(F.trunc("date", name))) for name in periods if name not in within_day
+            labelled(name, midnight(F.trunc("date", name)))
+            for name in periods
+            if name not in within_day
         ]
         return [
             summarise(line.rows.select("*", F.inline(F.array(*starts))), by, feed).drop("date")
@@ -59,8 +62,8 @@ def summarise_periods(
 
 def summarise_local_days(readings: DataFrame, turbines: DataFrame, groups: DataFrame) -> DataFrame:
     """The summary of the usable readings by the date at each turbine's site; UTC if unknown."""
-    known = _iana_zones(readings.sparkSession)
-    zones = groups.where(F.array_contains(known, F.col("time_zone"))).select("group_id", "time_zone")
+    is_known = F.array_contains(_iana_zones(readings.sparkSession), F.col("time_zone"))
+    zones = groups.where(is_known).select("group_id", "time_zone")
     placed = with_register(
         usable_by_day(readings), lookup(turbines, zones, ["group_id"]), "time_zone", how="left"
     ).fillna({"time_zone": "UTC"})
@@ -130,19 +133,14 @@ def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's summary by the calendar day at its own site, clock changes included."""
-    return summarise_local_days(*_fleet_tables(spark, data_dir))
+    return summarise_local_days(*read_tables(spark, data_dir, *_FLEET_TABLES))
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly power and wind of every group, every region and the whole fleet."""
-    return roll_up_fleet(*_fleet_tables(spark, data_dir))
+    return roll_up_fleet(*read_tables(spark, data_dir, *_FLEET_TABLES))
 
 
 def other_feed_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same validation, scoring and summary for a feed with other columns: `events`."""
     return daily_scores(read_table(spark, data_dir, "events"), EVENTS)
-
-
-def _fleet_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    names = ("typed_readings", "turbines", "turbine_groups")
-    return [read_table(spark, data_dir, name) for name in names]

@@ -24,7 +24,8 @@ def trailing_day(readings: DataFrame) -> DataFrame:
 def _trailing(line: Timeline) -> DataFrame:
     power = F.col("power_output")
     up_to_now = line.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = line.rows.select(*line.slice, "timestamp", power, _totals(power, up_to_now).alias("today"))
+    today = _totals(power, up_to_now).alias("today")
+    rows = line.rows.select(*line.slice, "timestamp", power, today)
 
     # Every reading appears a second time, on the next date, to serve as that date's yesterday.
     doubled = rows.withColumn("echo", F.explode(F.lit([0, 1]))).withColumn(

@@ -12,7 +12,7 @@ from gustline.operators.joins import lookup, union
 from gustline.operators.medians import medians
 from gustline.operators.timeline import usable_by_day, usable_timelines
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, read_tables
 
 # Below this, a mean vector has no direction and an angle is north.
 _NEGLIGIBLE = 1e-6
@@ -32,7 +32,8 @@ def sector() -> Column:
 
 def speed_class() -> Column:
     """The class of a wind speed, from 0 to the open-ended 4."""
-    return F.floor(F.least(F.col("wind_speed") / SPEED_CLASS_WIDTH, F.lit(TOP_SPEED_CLASS))).cast("int")
+    classes = F.col("wind_speed") / SPEED_CLASS_WIDTH
+    return F.floor(F.least(classes, F.lit(TOP_SPEED_CLASS))).cast("int")
 
 
 def direction_vectors(readings: DataFrame) -> DataFrame:
@@ -77,7 +78,11 @@ def vane_offsets(days: DataFrame) -> DataFrame:
     sites = (
         grouped(days)
         .groupBy(*site_day)
-        .agg((F.count("*") - 1).alias("peers"), F.sum("east").alias("_east"), F.sum("north").alias("_north"))
+        .agg(
+            (F.count("*") - 1).alias("peers"),
+            F.sum("east").alias("_east"),
+            F.sum("north").alias("_north"),
+        )
         .where("peers > 0")
     )
     east, north = F.col("east"), F.col("north")
@@ -153,20 +158,14 @@ def circular_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vane_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a turbine's wind vane was over 15 degrees off the rest of its group."""
-    return find_misaligned_vanes(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return find_misaligned_vanes(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each group has wind from each direction at each strength, and its mean power."""
-    return group_wind_roses(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return group_wind_roses(*read_tables(spark, data_dir, "typed_readings", "turbines"))
 
 
 def power_curve_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine model's measured power curve, in bins of 0.5 m/s."""
-    return measure_power_curves(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return measure_power_curves(*read_tables(spark, data_dir, "typed_readings", "turbines"))

@@ -13,6 +13,11 @@ def finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """`value` held between `low` and `high`; `low` if it is null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def exact_sigma(stddev: Column, least: Column, greatest: Column) -> Column:
     """`stddev`, but exactly 0 for equal values, where merging partial results leaves noise.
 

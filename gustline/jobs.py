@@ -39,18 +39,14 @@ from gustline.models.forecast import next_day_power_forecast
 from gustline.models.power_curve import power_curve_model
 from gustline.models.unusual import multivariate_anomaly_model
 from gustline.models.weibull import weibull_wind_fit
-from gustline.plans.daily_run import (
-    daily_run_end_to_end,
-    daily_run_metrics,
-    full_refresh_by_target,
-    incremental_run_restart,
-)
+from gustline.plans.daily_run import daily_run_end_to_end, daily_run_metrics
 from gustline.plans.history import history_merge
 from gustline.plans.late_data import (
     late_data_flag_changes,
     late_data_refresh,
     summary_revision_history,
 )
+from gustline.plans.rehearsals import full_refresh_by_target, incremental_run_restart
 from gustline.plans.views import (
     anomaly_report,
     rule_quarantine,

@@ -11,7 +11,7 @@ from gustline.fleet.register import rated, with_register
 from gustline.functions.stats import exact_sigma
 from gustline.operators.timeline import usable_by_day
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 CLUSTERS = 4
 FEATURES = ["mean_load", "sigma_load", "idle_share"]
@@ -35,7 +35,7 @@ def operating_profiles(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add `cluster_id` by k-means. No cluster is empty; with few distinct profiles there are fewer."""
+    """Add `cluster_id` by k-means. None is empty, so few distinct profiles give fewer clusters."""
     profiles = materialize(profiles)
     few = sorted(profiles.select(*FEATURES).distinct().take(clusters + 1))
     if len(few) <= clusters:
@@ -46,7 +46,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(profiles)
     # Now and then k-means ends with a centre that has no points; another start then helps.
     for seed in _SEEDS:
-        model = KMeans(k=clusters, maxIter=300, tol=1e-3, seed=seed, predictionCol="cluster_id").fit(vectors)
+        means = KMeans(k=clusters, maxIter=300, tol=1e-4, seed=seed, predictionCol="cluster_id")
+        model = means.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model.transform(vectors).drop("features")
@@ -54,5 +55,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 def turbine_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's operating profile and its cluster, to find comparable units and odd ones."""
-    readings, turbines = (read_table(spark, data_dir, name) for name in ("typed_readings", "turbines"))
-    return cluster_profiles(operating_profiles(readings, turbines))
+    return cluster_profiles(
+        operating_profiles(*read_tables(spark, data_dir, "typed_readings", "turbines"))
+    )

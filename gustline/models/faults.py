@@ -14,31 +14,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.fleet.wind import vane_offsets
-from gustline.functions.stats import linear
+from gustline.functions.stats import clamp, linear
 from gustline.models.power_curve import PowerCurves, with_kind
 from gustline.operators.joins import union
 from gustline.operators.timeline import usable_timelines
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 FIRST_TEST_DAY = date(2024, 4, 1)
 FEATURES = ["shortfall", "surplus", "spike", "idle", "frozen", "misaligned"]
-# An expected load that a working turbine clearly shows, and the vane offset that counts in full.
+# An expected load that a working turbine clearly shows.
 _PRODUCING = 0.02
+# Added to both sides of a ratio of loads, so that a windless day comes out near 1.
+_CALM = 0.002
 _FULL_OFFSET_DEGREES = 30
 
 
 def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """The `FEATURES`, each from 0 to 1, of every turbine-day with usable readings."""
-    rows = union(
-        line.rows.withColumn("repeats", F.col("wind_speed") == F.lag("wind_speed").over(line.in_order))
-        .drop("_slice")
+    speed = F.col("wind_speed")
+    marked = union(
+        line.rows.withColumn("repeats", speed == F.lag(speed).over(line.in_order)).drop("_slice")
         for line in usable_timelines(readings)
     )
-    rows = with_kind(rows, turbines, "group_id")
-    load, expected = F.least(F.col("power_output") / F.col("rated_power"), F.lit(2.0)), F.col("expected_load")
-    measured = F.when(F.col("rated_power").isNotNull(), load)
-    ratio = (F.avg(measured) + _PRODUCING / 10) / (F.avg(expected) + _PRODUCING / 10)
+    rows = with_kind(marked, turbines, "group_id")
+
+    load, expected = F.col("power_output") / F.col("rated_power"), F.col("expected_load")
+    # One spike must not pass for a whole day's surplus. Without a rating the load stays null.
+    measured = F.when(load > 2, 2.0).otherwise(load)
+    ratio = (F.avg(measured) + _CALM) / (F.avg(expected) + _CALM)
     angle = F.radians("wind_direction")
     days = materialize(
         PowerCurves.fit(rows)
@@ -49,7 +53,7 @@ def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
             (ratio - 1).alias("surplus"),
             F.max(measured - expected).alias("spike"),
             _share((F.col("power_output") == 0) & (expected > _PRODUCING)).alias("idle"),
-            _share(F.col("repeats") & (F.col("wind_speed") > 0)).alias("frozen"),
+            _share(F.col("repeats") & (speed > 0)).alias("frozen"),
             F.avg(F.sin(angle)).alias("east"),
             F.avg(F.cos(angle)).alias("north"),
         )
@@ -61,7 +65,7 @@ def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
         .select(
             "turbine_id",
             "date",
-            *(F.least(F.greatest(name, F.lit(0.0)), F.lit(1.0)).alias(name) for name in FEATURES),
+            *(clamp(F.col(name), 0.0, 1.0).alias(name) for name in FEATURES),
         )
     )
 
@@ -87,7 +91,10 @@ def fault_probabilities(training: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def classify_later_days(
-    readings: DataFrame, inspections: DataFrame, turbines: DataFrame, first_test_day: date = FIRST_TEST_DAY
+    readings: DataFrame,
+    inspections: DataFrame,
+    turbines: DataFrame,
+    first_test_day: date = FIRST_TEST_DAY,
 ) -> DataFrame:
     """Score the inspected days from `first_test_day` on, having learned from the earlier ones."""
     verdicts = (
@@ -103,5 +110,5 @@ def classify_later_days(
 def fault_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a fault on each inspected day since 1 April 2024, beside the verdict."""
     return classify_later_days(
-        *(read_table(spark, data_dir, name) for name in ("typed_readings", "inspections", "turbines"))
+        *read_tables(spark, data_dir, "typed_readings", "inspections", "turbines")
     )

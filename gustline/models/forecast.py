@@ -67,7 +67,11 @@ def forecast_later_days(readings: DataFrame, first_day: date = FIRST_FORECAST_DA
         model = LinearRegression(labelCol="level", regParam=1e-3, solver="normal").fit(vectors)
         forecast = F.greatest(linear(FEATURES, model.coefficients, model.intercept), F.lit(0.0))
     return days.where(later).select(
-        "turbine_id", "date", "avg_power_output", "previous_day_power", forecast.alias("forecast_power")
+        "turbine_id",
+        "date",
+        "avg_power_output",
+        "previous_day_power",
+        forecast.alias("forecast_power"),
     )
 
 

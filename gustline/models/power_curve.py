@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.fleet.register import has_rating, model_name, rated, with_register
+from gustline.functions.stats import clamp
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import usable_by_day
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 KNOTS_PER_UNIT = 4
 # Turbines shut down well below 40 m/s, so faster winds share the last knot.
@@ -74,10 +75,10 @@ class PowerCurves:
         """Add `expected_load`, between 0 and 1. A kind that was not seen gets the fleet's curve."""
         knot, fleet = F.col("knot"), _constant(self.fleet)
         start, end = F.coalesce("_from", fleet[knot]), F.coalesce("_to", fleet[knot + 1])
-        expected = start + (end - start) * (_position() - knot)
+        expected = clamp(start + (end - start) * (_position() - knot), 0.0, 1.0)
         placed = readings.withColumn("knot", F.floor(_position()).cast("int"))
         return lookup(placed, self.by_kind, [*KIND, "knot"], "left").select(
-            *readings.columns, F.least(F.greatest(expected, F.lit(0.0)), F.lit(1.0)).alias("expected_load")
+            *readings.columns, expected.alias("expected_load")
         )
 
 
@@ -114,6 +115,4 @@ def held_out_residuals(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def power_curve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn expected power from the wind, and report how far unseen readings fall from it."""
-    return held_out_residuals(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return held_out_residuals(*read_tables(spark, data_dir, "typed_readings", "turbines"))

@@ -18,7 +18,7 @@ from gustline.fleet.wind import sector, speed_class
 from gustline.models.power_curve import PowerCurves, with_kind
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import usable_by_day
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_tables
 
 # A reading is anomalous if it is 100,000 times rarer than a typical one.
 SCORE_LIMIT = math.log(100_000)
@@ -77,6 +77,4 @@ def score_combinations(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def multivariate_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every usable reading by how unusual its wind and power together are for its turbine."""
-    return score_combinations(
-        read_table(spark, data_dir, "typed_readings"), read_table(spark, data_dir, "turbines")
-    )
+    return score_combinations(*read_tables(spark, data_dir, "typed_readings", "turbines"))

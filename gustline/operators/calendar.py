@@ -1,4 +1,4 @@
-"""The dates that occur in a frame. The calendar bounds their number, however many rows there are."""
+"""The dates that occur in a frame. However many rows it has, the calendar bounds their number."""
 
 from __future__ import annotations
 

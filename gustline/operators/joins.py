@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, matched by column name; optionally null where one lacks a column."""
+    return reduce(lambda so_far, more: so_far.unionByName(more, fill_missing), frames)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.functions.stats import clamp
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import Timeline
 
@@ -24,7 +25,7 @@ _LOG_OFFSET = 750
 def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """`keys` and, as `name`, the median of the finite `value`; an even count gives a midpoint."""
     counts = rows.groupBy(*keys, value.cast("double").alias("_value")).count()
-    narrowed = F.least(F.greatest("_value", "_low"), F.col("_high"))
+    narrowed = clamp(F.col("_value"), F.col("_low"), F.col("_high"))
     return (
         lookup(counts, _brackets(counts, keys), keys)
         .groupBy(*keys)

@@ -29,7 +29,7 @@ def running_totals(
 
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocked.groupBy(*hour).agg(
-        *(total(total(name)).over(earlier).alias(f"_carried_{name}") for name, total in totals.items())
+        *(add(add(name)).over(earlier).alias(f"_carried_{name}") for name, add in totals.items())
     )
 
     so_far = Window.partitionBy(*hour).orderBy(micros)

@@ -54,7 +54,8 @@ def _join_pieces(
     """Merge each piece into the one before, if it is `adjacent` to it and continues it."""
     order = Window.partitionBy(*within).orderBy("started_at")
     step = seconds_between(F.lag("ended_at").over(order), "started_at")
-    continues = adjacent & (F.lag("label").over(order) == F.col("label")) & (step <= max_step_seconds)
+    same_label = F.lag("label").over(order) == F.col("label")
+    continues = adjacent & same_label & (step <= max_step_seconds)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         pieces.withColumn("_start", F.when(continues, None).otherwise(F.col("started_at")))

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.operators.joins import union
 from gustline.plans import views
 from gustline.plans.target import Target
 from gustline.quality.runs import flow_counts
-from gustline.sources.archive import archived_path, restore_files, restore_landing
+from gustline.sources.archive import restore_landing
 from gustline.sources.folders import SharedPath, work_folder
-from gustline.sources.tables import read_table, stream_table
+from gustline.sources.tables import stream_table
 from gustline.streaming.cleansing import append_cast_quarantine, append_cleansed
 from gustline.streaming.ingest import append_raw
 
@@ -44,29 +43,10 @@ def run_daily(
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     tables = Target(SharedPath(spark, root), target, feed, full_refresh)
     tables.pin_feed()
-
-    def wanted(**steps: Callable[[], None]) -> list[Callable[[], None]]:
-        return [step for name, step in steps.items() if name in outputs]
-
     try:
-        raw = source if isinstance(source, DataFrame) else _ingest(SharedPath(spark, source), tables)
-        _together(
-            spark,
-            lambda: append_cleansed(raw, tables).awaitTermination(),
-            *wanted(cast_quarantine=lambda: append_cast_quarantine(raw, tables).awaitTermination()),
-        )
-        _together(
-            spark,
-            lambda: views.refresh_validated(tables),
-            *wanted(rule_quarantine=lambda: views.refresh_rule_quarantine(tables)),
-        )
-        _together(
-            spark,
-            *wanted(
-                anomalies=lambda: views.refresh_anomalies(tables),
-                daily_summary=lambda: views.refresh_daily_summary(tables),
-            ),
-        )
+        is_stream = isinstance(source, DataFrame)
+        split(source if is_stream else ingest(SharedPath(spark, source), tables), tables, outputs)
+        refresh(tables, outputs)
     except Exception as error:
         tables.log.record(None, {"status": "FAILED"}, str(error))
         raise
@@ -75,19 +55,53 @@ def run_daily(
     return tables
 
 
-def _ingest(landing: SharedPath, tables: Target) -> DataFrame:
+def ingest(landing: SharedPath, tables: Target) -> DataFrame:
+    """First stage: new files into the raw table, which is returned as a stream."""
     append_raw(landing, tables).awaitTermination()
     return tables.raw.stream()
 
 
-def _together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+def split(raw: DataFrame, tables: Target, outputs: Collection[str] = OUTPUTS) -> None:
+    """Second stage: new raw records into the cleansed table or the cast quarantine."""
+    _stage(
+        tables,
+        outputs,
+        cleansed=lambda tables: append_cleansed(raw, tables).awaitTermination(),
+        cast_quarantine=lambda tables: append_cast_quarantine(raw, tables).awaitTermination(),
+    )
+
+
+def refresh(tables: Target, outputs: Collection[str] = OUTPUTS) -> None:
+    """Last stages: derive the days with new cleansed rows again."""
+    _stage(
+        tables,
+        outputs,
+        validated=views.refresh_validated,
+        rule_quarantine=views.refresh_rule_quarantine,
+    )
+    _stage(
+        tables,
+        outputs,
+        anomalies=views.refresh_anomalies,
+        daily_summary=views.refresh_daily_summary,
+    )
+
+
+def _stage(tables: Target, outputs: Collection[str], **steps: Callable[[Target], None]) -> None:
+    wanted = [step for name, step in steps.items() if name in outputs or name not in OUTPUTS]
+    together(tables.folder.spark, *(partial(step, tables) for step in wanted))
+
+
+def together(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Run steps that do not depend on each other at the same time, and wait for all of them."""
     with ThreadPoolExecutor() as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
             running.result()
 
 
-def daily_run_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_run_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land the archived files, do the daily run, and return the stored daily summary."""
     root = work_folder(spark, output)
     return run_daily(spark, str(restore_landing(root, data_dir)), str(root)).daily_summary.read()
@@ -98,75 +112,3 @@ def daily_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = stream_table(spark, data_dir, "raw_readings")
     events = run_daily(spark, raw, str(work_folder(spark))).log.read()
     return flow_counts(events).select("flow_name", "input_rows", "output_rows")
-
-
-def incremental_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: replay the archived deliveries with a stop, and count what was stored.
-
-    The earlier files are taken in by a complete run. The later ones reach the raw table, and the
-    run stops there. A restart finishes it, and one more run finds nothing to do. Each file's
-    records must then be in the stored tables exactly once.
-    """
-    root = work_folder(spark)
-    landing, tables = root / "landing", Target(root)
-    archive = read_table(spark, data_dir, "csv_files")
-    landed = F.unix_micros("landed_at")
-    midway = archive.agg(F.percentile_approx(landed, 0.5)).first()[0]
-
-    def split_raw() -> None:
-        raw = tables.raw.stream()
-        for query in [append_cleansed(raw, tables), append_cast_quarantine(raw, tables)]:
-            query.awaitTermination()
-
-    restore_files(archive.where(landed <= midway), landing)
-    _ingest(landing, tables)
-    split_raw()
-
-    restore_files(archive.where(landed > midway), landing)
-    _ingest(landing, tables)
-
-    for _ in ("restart", "idle run"):
-        _ingest(landing, tables)
-        split_raw()
-    return rows_per_file(tables).withColumn("file_path", archived_path("file_path"))
-
-
-def rows_per_file(tables: Target) -> DataFrame:
-    """For each file, its rows in the raw and cleansed tables, in quarantine, and in neither."""
-    stored = {
-        "raw_rows": tables.raw,
-        "cleansed_rows": tables.cleansed,
-        "quarantined_rows": tables.cast_quarantine,
-    }
-    tagged = union(
-        table.read().select(F.col("_source_file").alias("file_path"), F.lit(name).alias("table"))
-        for name, table in stored.items()
-    )
-    counts = [F.count_if(F.col("table") == name).alias(name) for name in stored]
-    lost = F.col("raw_rows") - F.col("cleansed_rows") - F.col("quarantined_rows")
-    return tagged.groupBy("file_path").agg(*counts).withColumn("missing_only_rows", lost)
-
-
-def full_refresh_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a rule in dev: build dev and prod, rebuild dev under it, and return both summaries.
-
-    The rule on trial keeps only the wind speeds at which turbines run, 3 to 25 m/s.
-    """
-    root = str(work_folder(spark))
-    raw = stream_table(spark, data_dir, "raw_readings")
-    on_trial = TURBINES.with_bound("valid_wind_speed", "wind_speed BETWEEN 3 AND 25")
-
-    def run(target: str, **options) -> None:
-        run_daily(spark, raw, root, target, outputs=["daily_summary"], **options)
-
-    def try_rule() -> None:
-        run("dev")
-        run("dev", feed=on_trial, full_refresh=True)
-
-    _together(spark, try_rule, lambda: run("prod"))
-    return union(
-        Target(SharedPath(spark, root), name)
-        .daily_summary.read()
-        .select(F.lit(name).alias("target"), "turbine_id", "date", "avg_power_output", "reading_count")
-        for name in ("dev", "prod")
-    )

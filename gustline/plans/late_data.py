@@ -80,7 +80,7 @@ def flag_changes(target: Target, before: int, after: int) -> DataFrame:
 
 
 def _run_twice(spark: SparkSession, data_dir: str, refresh: Callable[[Target], None]) -> Target:
-    """Store the readings that came on time and refresh; then add the late ones and refresh again."""
+    """Store the readings that came on time and refresh; add the late ones and refresh again."""
     target = Target(work_folder(spark))
     readings = read_table(spark, data_dir, "typed_readings")
     late = arrived_late("timestamp", "_ingested_at")
@@ -137,10 +137,11 @@ def _versions(spans: DataFrame) -> DataFrame:
     )
     totals = {"size": F.sum, "total": F.sum, "least": F.min, "greatest": F.max}
     so_far = day.orderBy("valid_from")
-    versions = entries.groupBy(*_DAY, "valid_from").agg(
-        *(add(add(F.when(lasts, F.col(name)))).over(so_far).alias(name) for name, add in totals.items()),
-        *(add(F.when(~lasts, F.col(name))).alias(f"ended_{name}") for name, add in totals.items()),
-    )
+    measures = []
+    for name, add in totals.items():
+        measures.append(add(add(F.when(lasts, F.col(name)))).over(so_far).alias(name))
+        measures.append(add(F.when(~lasts, F.col(name))).alias(f"ended_{name}"))
+    versions = entries.groupBy(*_DAY, "valid_from").agg(*measures)
     size, total = (
         F.coalesce(name, F.lit(0)) + F.coalesce(f"ended_{name}", F.lit(0))
         for name in ("size", "total")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.feed import Rule
-from gustline.operators.rules import all_hold, failure_counts, keep
+from gustline.operators.rules import all_hold, failure_counts
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
 from gustline.sources.tables import SCHEMAS
@@ -40,17 +40,20 @@ class RunLog:
         rules: Sequence[Rule] = (),
         days: Collection[str] = (),
         count_input: Callable[[], int] | None = None,
+        enforce: bool = True,
     ) -> None:
         """Write the `rows` that meet all `rules` to `table`, and log the outcome.
 
-        `count_input` tells, after the write, how many rows went into making `rows`.
+        Unless the rules are to be enforced, their failures are only counted. `count_input` tells,
+        after the write, how many rows went into making `rows`.
         """
         if table.has_batch(batch):
             return
         seen = Observation()
-        totals = [*failure_counts(rules), F.count_if(all_hold(rules)).alias("kept")]
+        kept = all_hold(rules if enforce else ())
+        totals = [*failure_counts(rules), F.count_if(kept).alias("kept")]
         try:
-            table.write(rows, batch, days, lambda final: keep(final.observe(seen, *totals), rules))
+            table.write(rows, batch, days, lambda final: final.observe(seen, *totals).where(kept))
         except Exception as error:
             self.record(table.name, {"status": "FAILED"}, str(error))
             raise

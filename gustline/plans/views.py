@@ -21,6 +21,8 @@ from gustline.sources.store import Change, RefreshedTable
 from gustline.sources.tables import read_table
 
 Derivation = Callable[[DataFrame, Feed], DataFrame]
+# Tables derived from an input table have a target of their own, apart from those of the daily run.
+_TARGET = "from_typed_readings"
 
 
 def refresh_validated(target: Target) -> None:
@@ -62,7 +64,7 @@ def validated_readings(spark: SparkSession, data_dir: str, output: str | None =
     A row out of bounds shifts its day's baseline before it is dropped. Failures per bound go to
     the run log.
     """
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     stored = _rebuild(target, target.validated, data_dir, score, TURBINES.bounds)
     return stored.drop(*context_columns())
 
@@ -71,13 +73,14 @@ def validated_bounds_first(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the validated table with bounds enforced first, so no bad value distorts a baseline."""
-    target = Target(work_folder(spark, output), feed=replace(TURBINES, bounds_first=True))
-    return _rebuild(target, target.validated, data_dir, score).select(*TURBINES.names, *SCORE)
+    feed = replace(TURBINES, bounds_first=True)
+    target = Target(work_folder(spark, output), f"{_TARGET}_bounds_first", feed)
+    return _rebuild(target, target.validated, data_dir, score).select(*feed.names, *SCORE)
 
 
 def rule_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the readings that break a bound or share their key, with the reasons."""
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     return _rebuild(target, target.rule_quarantine, data_dir, suspect_readings)
 
 
@@ -85,7 +88,7 @@ def turbine_daily_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store each turbine's daily power range and mean, wind means and number of valid readings."""
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     return _rebuild(target, target.daily_summary, data_dir, daily_summary)
 
 
@@ -95,7 +98,7 @@ def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None
     def derive(readings: DataFrame, feed: Feed) -> DataFrame:
         return list_anomalies(validate(readings.select(*feed.names), feed), feed)
 
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     return _rebuild(target, target.anomalies, data_dir, derive)
 
 

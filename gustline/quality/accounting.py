@@ -31,16 +31,13 @@ def count_stages(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     )
     cleansed = keep(records, feed.required).drop("malformed")
     parts = [_typing(records, feed), _copies(cleansed, feed), _validation(cleansed, feed)]
-    stages = [name for part in parts for name in part.columns]
-    counts = union(part.unpivot([], part.columns, "stage", "row_count") for part in parts).agg(
-        *(
-            F.coalesce(F.sum(F.when(F.col("stage") == name, F.col("row_count"))), F.lit(0)).alias(name)
-            for name in stages
-        )
-    )
+    counts = union(parts, fill_missing=True)
+    stages = counts.columns
+    counts = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stages))
     for whole, pieces in BALANCES.items():
         balanced = F.col(whole) == sum(F.col(piece) for piece in pieces)
-        counts = counts.where(F.assert_true(balanced, f"{whole} is not {' + '.join(pieces)}").isNull())
+        complaint = f"{whole} is not {' + '.join(pieces)}"
+        counts = counts.where(F.assert_true(balanced, complaint).isNull())
     return counts.unpivot([], stages, "stage", "row_count")
 
 
@@ -57,7 +54,10 @@ def _copies(cleansed: DataFrame, feed: Feed) -> DataFrame:
     copies, out_of_bounds = F.col("copies"), F.col("out_of_bounds")
     return (
         cleansed.groupBy(*feed.key)
-        .agg(F.count("*").alias("copies"), F.count_if(any_broken(feed.bounds)).alias("out_of_bounds"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(any_broken(feed.bounds)).alias("out_of_bounds"),
+        )
         .agg(
             F.sum(copies - 1).alias("duplicates_collapsed"),
             F.count_if(out_of_bounds == copies).alias("bounds_dropped"),
@@ -87,7 +87,7 @@ def count_rule_failures(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
         "cleansed": rule_metrics(records, feed.required),
         "validated": rule_metrics(dedupe(keep(records, feed.required), feed), feed.bounds),
     }
-    return union(metrics.select(F.lit(stage).alias("stage"), "*") for stage, metrics in stages.items())
+    return union(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

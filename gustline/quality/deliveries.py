@@ -10,13 +10,13 @@ from gustline.operators.calendar import distinct_days, for_each_day
 from gustline.operators.joins import lookup
 from gustline.operators.medians import medians
 from gustline.sources.folders import materialize
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, read_tables
 
 # The daily run starts at 10:15 UTC, and expects the files of the day before.
 DEADLINE_SECONDS = DAY + 10 * HOUR + 15 * 60
 # A group's daily file: date, group id and an optional suffix such as "_retry".
 GROUP_FILE = r"(?s)\A(\d{4}-\d\d-\d\d)/group_(\d+)(?:_.*)?\.csv\z"
-_TWO_LINES = r"\S[^\n]*+\n\s*+\S"
+_TWO_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
 
 
 def measure_lateness(readings: DataFrame) -> DataFrame:
@@ -92,9 +92,10 @@ def find_resent(files: DataFrame) -> DataFrame:
             F.octet_length("content").cast("long").alias("content_bytes"),
         )
     )
+    earliest = F.min(F.struct("landed_at", "file_path"))
     originals = (
         digests.groupBy("digest")
-        .agg(F.min(F.struct("landed_at", "file_path")).alias("original"), F.count("*").alias("copies"))
+        .agg(earliest.alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     return (
@@ -116,9 +117,7 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every group's daily file landed, and in time for the run."""
-    return check_completeness(
-        read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "turbine_groups")
-    )
+    return check_completeness(*read_tables(spark, data_dir, "csv_files", "turbine_groups"))
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

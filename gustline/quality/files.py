@@ -25,7 +25,8 @@ def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
     If none is stored yet, that of the earliest file is, and it is never changed afterwards.
     """
     line = F.nullif(F.regexp_extract("content", _HEADER_LINE, 1), F.lit(""))
-    headers = materialize(files.select("file_path", "landed_at", header_names(line).alias("header")))
+    header = header_names(line).alias("header")
+    headers = materialize(files.select("file_path", "landed_at", header))
     if not pin.exists():
         first = headers.dropna(subset="header").orderBy("landed_at", "file_path").first()
         if first is not None:
@@ -52,7 +53,8 @@ def profile_files(landing: SharedPath) -> DataFrame:
         .agg(F.max(width).alias("header_fields"), *(c.alias(name) for name, c in counts.items()))
     )
     # Files without a line give no rows, so they are taken from the listing that the scan made.
-    listed = landing.spark.createDataFrame(pa.table({"_uri": pa.array(lines.inputFiles(), pa.string())}))
+    uris = pa.array(lines.inputFiles(), pa.string())
+    listed = landing.spark.createDataFrame(pa.table({"_uri": uris}))
     paths = listed.select(csv.relative_path(F.col("_uri"), landing).alias("file_path"))
     return paths.join(profiles, "file_path", "left").fillna(0)
 
@@ -64,7 +66,7 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     under any other name are kept in `rescued`, as name=value pairs.
     """
     lines = csv.with_position(csv.read_lines(landing))
-    header, fields = F.col("header"), F.col("fields")
+    header, fields, bound = F.col("header"), F.col("fields"), F.col("bound")
     plain = F.transform(header, lambda name: F.lower(F.trim(name)))
     positions = [(F.array_position(plain, name.lower()) - 1).cast("int") for name in feed.fields]
     drifted = _numbered_blocks(lines, header != F.lit(feed.names)).withColumn(
@@ -74,7 +76,7 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     def labelled(index: Column) -> Column:
         return F.concat(header[index], F.lit("="), field_value(fields, index))
 
-    unbound = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), "bound")
+    unbound = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), bound)
     rescued = F.nullif(F.concat_ws(";", F.transform(unbound, labelled)), F.lit(""))
     return (
         _numbered_lines(lines, drifted)
@@ -82,7 +84,7 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
         .select(
             csv.relative_path(F.col("_uri"), landing).alias("file_path"),
             "record_no",
-            *(field_value(fields, F.col("bound")[i]).alias(name) for i, name in enumerate(feed.fields)),
+            *(field_value(fields, bound[i]).alias(name) for i, name in enumerate(feed.fields)),
             rescued.alias("rescued"),
         )
     )
@@ -108,7 +110,9 @@ def _numbered_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def schema_pinning_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def schema_pinning_check(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pin the column names of the first delivery, and say how every file's header compares."""
     pin = work_folder(spark, output) / "pinned_header.json"
     return check_headers(read_table(spark, data_dir, "csv_files"), pin)

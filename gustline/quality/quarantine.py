@@ -41,12 +41,14 @@ def reason_trend(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
         *(failed.alias(label) for label, failed in casts.items()),
     )
     cleansed = all_hold(feed.required)
-    reasons = {label: F.col(label) for label in casts} | {
-        f"rule {reason}": cleansed & broken for reason, broken in broken_reasons(feed.bounds).items()
-    }
-    per_key = records.groupBy(
-        "ingest_date", *(F.when(cleansed, F.col(name)).alias(name) for name in feed.key)
-    ).agg(F.count("*").alias("rows"), *(F.count_if(met).alias(label) for label, met in reasons.items()))
+    reasons = {label: F.col(label) for label in casts}
+    for reason, broken in broken_reasons(feed.bounds).items():
+        reasons[f"rule {reason}"] = cleansed & broken
+    key = [F.when(cleansed, F.col(name)).alias(name) for name in feed.key]
+    per_key = records.groupBy("ingest_date", *key).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(met).alias(label) for label, met in reasons.items()),
+    )
 
     copies = F.sum("rows").over(Window.partitionBy(*feed.key))
     repeated = F.when(F.col(feed.time).isNotNull() & (copies > 1), F.col("rows"))
@@ -82,11 +84,13 @@ def review_sample(quarantined: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0
     blanks = [F.col(name).isNull() for name in fields]
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *fields, *blanks, "copy"), 12)
     wait = -F.log((bits + 0.5) / 2**52) / (F.col("copies") - F.col("copy"))
+    could_win = F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)
     earlier_copies = Window.partitionBy(REASONS, *fields).orderBy("copy")
+    by_wait = Window.partitionBy(REASONS).orderBy("wait", *fields)
     draws = (
-        distinct.withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+        distinct.withColumn("copy", F.explode(could_win))
         .withColumn("wait", F.sum(wait).over(earlier_copies))
-        .withColumn("sample_no", F.row_number().over(Window.partitionBy(REASONS).orderBy("wait", *fields)))
+        .withColumn("sample_no", F.row_number().over(by_wait))
         .where(F.col("sample_no") <= size)
     )
     return draws.join(strata, REASONS).select(REASONS, "sample_no", "stratum_rows", *fields)

@@ -36,9 +36,10 @@ def flow_counts(events: DataFrame) -> DataFrame:
 def rule_failure_rates(events: DataFrame) -> DataFrame:
     """For each rule and day, its failure rate beside that of the last earlier day it ran."""
     entry, rule = F.col("entry"), ["target", "flow_name", "rule_name"]
+    expectations = F.try_variant_get("details", "$.expectations", "array<variant>")
     entries = (
         _flow_events(events)
-        .withColumn("entry", F.explode(F.try_variant_get("details", "$.expectations", "array<variant>")))
+        .withColumn("entry", F.explode(expectations))
         .select(
             "target",
             "flow_name",

@@ -24,17 +24,17 @@ def restore_files(archive: DataFrame, landing: SharedPath) -> None:
     exposes part of one.
     """
     landing.make_folder()
-    root = unquote(landing.uri()) if landing.uri().startswith("file:") else landing.uri()
+    uri = landing.uri()
+    is_local = uri.startswith("file:")
+    # Arrow knows Hadoop's s3a scheme as s3.
+    root = unquote(uri.removeprefix("file:")) if is_local else uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator) -> Iterator:
         from uuid import uuid4
 
         from pyarrow import fs
 
-        if root.startswith("file:"):
-            files, base = fs.LocalFileSystem(), root.removeprefix("file:")
-        else:
-            files, base = fs.FileSystem.from_uri(root)
+        files, base = (fs.LocalFileSystem(), root) if is_local else fs.FileSystem.from_uri(root)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
                 path = f"{base}/{name.as_py()}"

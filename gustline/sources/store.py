@@ -36,14 +36,12 @@ class Table:
         """Checkpoint of the stream that feeds the table. Batch numbers mean nothing without it."""
         return self.folder / "_progress"
 
-    def exists(self) -> bool:
-        return self._schema_file.exists()
-
     def create(self, schema: StructType) -> None:
         """Record the table's columns, so that it can be read before it has any rows."""
         stored = StructType.fromJson(json.loads(self._schema_file.pin(schema.json())))
-        if stored.simpleString() != schema.simpleString():
-            raise ValueError(f"{self.folder} holds {stored.simpleString()}, not {schema.simpleString()}")
+        columns, offered = stored.simpleString(), schema.simpleString()
+        if columns != offered:
+            raise ValueError(f"{self.folder} holds {columns}, not {offered}")
 
     def batches(self) -> list[int]:
         return self.folder.numbered("batch")
@@ -108,7 +106,7 @@ class Table:
         folders = [self._batch(number) for number in batches]
         if self.day is None:
             return [(None, str(folder)) for folder in folders]
-        return [(day, f"{folder}/day={day}") for folder in folders for day in folder.labelled("day")]
+        return [(day, f"{path}/day={day}") for path in folders for day in path.labelled("day")]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*paths)

@@ -16,6 +16,9 @@ from gustline.sources.folders import work_folder
 from gustline.sources.tables import stream_table
 from gustline.streaming.runner import start
 
+# Tables fed from an input table have a target of their own, apart from those of the daily run.
+_TARGET = "from_raw_readings"
+
 
 def append_cleansed(raw: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
     """Append the typed form of each new record that has a good value in every field."""
@@ -44,13 +47,13 @@ def append_cast_quarantine(
 
 def cleansed_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the new rows of `raw_readings`, and return the cleansed table."""
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     append_cleansed(stream_table(spark, data_dir, "raw_readings"), target).awaitTermination()
     return target.cleansed.read()
 
 
 def cast_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the new rows of `raw_readings` that cannot be typed, and return the quarantine."""
-    target = Target(work_folder(spark, output))
+    target = Target(work_folder(spark, output), _TARGET)
     append_cast_quarantine(stream_table(spark, data_dir, "raw_readings"), target).awaitTermination()
     return target.cast_quarantine.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.feed import Rule
 from gustline.plans.target import Target
 from gustline.sources import landing as csv
 from gustline.sources.archive import archived_path, restore_landing
@@ -16,6 +17,7 @@ from gustline.streaming.runner import start
 
 # Files per batch. This also bounds the list of accepted files that is broadcast, to about 20 MB.
 MAX_FILES_PER_BATCH = 100_000
+HEADER_RULE = Rule("pinned_header", "status = 'ok'", "header")
 _SCAN_COLUMNS = ("_uri", "_header_position")
 
 
@@ -29,7 +31,8 @@ def append_raw(
 
     The first run pins the column names. A file with any other header is refused rather than
     loaded under the wrong columns; the `deliveries` table has the verdict on every file that has
-    a line. Each path is read once, so a file that is sent again needs a new name.
+    a line, and the run log counts the refusals. Each path is read once, so a file that is sent
+    again needs a new name.
     """
     pinned = json.loads((target.folder / "_header.json").pin(json.dumps(target.feed.names)))
     stream = csv.stream_lines(landing, max_files).withColumn("_ingested_at", F.current_timestamp())
@@ -42,7 +45,8 @@ def append_raw(
         lines = csv.with_position(lines)
         files = csv.judge_files(lines, landing, pinned).persist()
         try:
-            target.deliveries.write(files.drop(*_SCAN_COLUMNS), batch)
+            verdicts = files.drop(*_SCAN_COLUMNS)
+            target.log.commit(target.deliveries, batch, verdicts, [HEADER_RULE], enforce=False)
             target.log.commit(target.raw, batch, raw_records(lines, files))
         finally:
             files.unpersist()

@@ -81,7 +81,8 @@ def stream_latest_reading(
 ) -> DataFrame:
     """Follow `typed_readings`, and return each turbine's newest good reading."""
     readings = stream_table(spark, data_dir, "typed_readings")
-    query, table = maintain_latest_readings(readings, work_folder(spark, output) / "latest_readings")
+    folder = work_folder(spark, output) / "latest_readings"
+    query, table = maintain_latest_readings(readings, folder)
     query.awaitTermination()
     return table.read()
 

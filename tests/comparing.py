@@ -56,8 +56,7 @@ def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     instant = pa.timestamp("us", "UTC")
-    table = table.cast(
-        pa.schema((f.name, instant if pa.types.is_timestamp(f.type) else f.type) for f in table.schema)
-    )
+    types = [instant if pa.types.is_timestamp(own) else own for own in table.schema.types]
+    table = table.cast(pa.schema(zip(table.column_names, types)))
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])

@@ -87,12 +87,13 @@ def _typed_readings(rng: random.Random) -> list[tuple]:
     rows = []
     for day in DAYS:
         for turbine in [2, 3, 4, 5, 6, 7, 8, 9, 10, 404]:
-            down = day in (28, 31) and turbine < 6
-            hours = [h for h in range(24) if rng.random() > 0.12 and not (down and 5 < h + turbine < 16)]
+            outage = range(6 - turbine, 16 - turbine) if day in (28, 31) and turbine < 6 else ()
+            hours = [h for h in range(24) if rng.random() > 0.12 and h not in outage]
             frozen = {"speed": 5.5} if (turbine, day) in [(2, 29), (2, 30), (6, 27)] else {}
             idle = {"power": 0.0} if day == 33 and turbine != 2 else {}
             rows += [measured(at(day, hours=h), turbine, **frozen, **idle) for h in hours]
-        burst = [rng.uniform(0, 86_400) for _ in range(60)] + [rng.uniform(-400, 400) for _ in range(40)]
+        burst = [rng.uniform(0, 86_400) for _ in range(60)]
+        burst += [rng.uniform(-400, 400) for _ in range(40)]
         frozen = {"direction": 360} if day in (27, 28) else {}
         rows += [measured(at(day, seconds=s), DENSE_TURBINE, **frozen) for s in burst]
 
@@ -110,7 +111,8 @@ def _typed_readings(rng: random.Random) -> list[tuple]:
     rows += hourly([7.0**n for n in range(24)], 34, turbine=20, direction=180)
     rows += [reading(at(32, microseconds=n), n + 2, 20, direction=90 * n % 360) for n in range(4)]
     rows += [reading(at(33, microseconds=-1), turbine=20), reading(at(40), -1.0, turbine=21)]
-    rows += [reading(datetime(year, 1, 1, 3, tzinfo=timezone.utc), turbine=2) for year in (1969, 2000)]
+    clock_resets = [datetime(year, 1, 1, 3, tzinfo=timezone.utc) for year in (1969, 2000)]
+    rows += [reading(time, turbine=2) for time in clock_resets]
     rng.shuffle(rows)
     return rows
 
@@ -119,7 +121,8 @@ def _raw_readings(rng: random.Random, typed: list[tuple]) -> list[tuple]:
     def written(time: datetime) -> str:
         east = time.astimezone(timezone(timedelta(hours=2)))
         plain = time.replace(tzinfo=None)
-        return rng.choice([str(plain)] * 4 + [f" {plain} ", f"{plain.isoformat()}Z", east.isoformat()])
+        unusual = [f" {plain} ", f"{plain.isoformat()}Z", east.isoformat()]
+        return rng.choice([str(plain)] * 4 + unusual)
 
     rows = []
     for time, turbine, speed, direction, power, ingested, file in rng.sample(typed, 900):
@@ -142,13 +145,16 @@ def _csv_files(raw: list[tuple]) -> list[tuple]:
 
     good = "2024-03-01 00:00:00,1,8.5,120,2.4"
     ragged = [good + ",", good + ",9,9", "2024-03-01 01:00:00,1", ",,,,", HEADER, " \t", good]
-    quoting = ['"say ""hi""",1,"",""""," "', 'a"b,2,c""d,3,4', "# not a comment", '"2024-03-01","1","7.']
+    quoting = ['"say ""hi""",1,"",""""," "', 'a"b,2,c""d,3,4', "# a record", '"2024-03-01","1","7.']
+    quoted = "\r\n".join([HEADER, *(line(row, quoted=True) for row in raw[400:700])])
+    reordered = "turbine_id,timestamp,power_output,wind_direction,wind_speed"
+    widened = [f'{HEADER},"temp, °C",note,temp', f'{good},7,"a;b",', "", good, f"{good},,x,1,2", ""]
     plain = "\n".join([HEADER, *map(line, raw[:400])]) + "\n"
     contents = {
         "2024-03-01/group_1.csv": plain,
         "2024-03-01/group_1_retry.csv": plain,
         "2024-03-01/group_02_é\n.csv": plain,
-        "2024-03-01/group_2.csv": "\ufeff" + "\r\n".join([HEADER, *(line(r, True) for r in raw[400:700])]),
+        "2024-03-01/group_2.csv": "\ufeff" + quoted,
         "2024-03-02/group_2.csv": "\n \r\n" + "\n".join([HEADER, "", *ragged, *quoting]),
         "2024-03-02/group_77.csv": HEADER + "\n",
         "2024-03-03/group_3.csv": HEADER + "\n",
@@ -156,8 +162,8 @@ def _csv_files(raw: list[tuple]) -> list[tuple]:
         "2024-02-30/group_1.csv": "\ufeff\r\n\n",
         "2024-03-04/Group_1.csv": f"{HEADER.upper()}\n{good}\n",
         "_hidden/.a b+c%41*.gz": "\n".join([HEADER, *map(line, raw[700:])]),
-        "../outside.csv": f"turbine_id,timestamp,power_output,wind_direction,wind_speed\n1,{good}\n2",
-        "extra.csv": f'{HEADER},"temp, °C",note,temp\r\n{good},7,"a;b",\r\n\r\n{good}\r\n{good},,x,1,2\r\n',
+        "../outside.csv": f"{reordered}\n1,{good}\n2",
+        "extra.csv": "\r\n".join(widened),
         "missing.csv": f" Timestamp ,wind_speed,wind_speed,\n{good}\n,,\n",
         "quoted.csv": '"' + HEADER.replace(",", '","') + f'"\n{good}\n',
     }
@@ -191,15 +197,17 @@ def _inspections(rng: random.Random) -> list[tuple]:
 def _run_events(rng: random.Random) -> list[tuple]:
     rule = '{"name": "r", "passed": 7, "failed": 1}'
     details = [
-        *(None, "", "[]", "7", "null", "{'status': 'FAILED'}", '{"status": "FAILED", "input_rows": 5'),
+        *(None, "", "[]", "7", "null", "{'status': 'FAILED'}"),
+        '{"status": "FAILED", "input_rows": 5',
         '{"status": "FAILED"}',
         '{"status": "failed", "Input_rows": 3}',
         '{"status": 5, "input_rows": "7", "output_rows": 2}',
         '{"status": null, "input_rows": 7.5, "output_rows": true}',
         '{"status": "RUNNING", "input_rows": 5000000000, "output_rows": 1e3, "expectations": 4}',
-        f'{{"status": "COMPLETED", "input_rows": 9, "output_rows": 8, "expectations": [{rule}, {rule}]}}',
-        '{"expectations": [{"name": "zero", "passed": 0, "failed": 0}, {"name": "r", "passed": 1}, 3]}',
-        '{"expectations": [null, {"name": 1, "passed": 1, "failed": 1}, {"name": "R", "passed": 2, "failed": 2}]}',
+        f'{{"status": "COMPLETED", "input_rows": 9, "expectations": [{rule}, {rule}]}}',
+        '{"expectations": [{"name": "zero", "passed": 0, "failed": 0}, {"name": "r"}, 3]}',
+        '{"expectations": [null, {"name": 1, "passed": 1, "failed": 1}]}',
+        '{"expectations": [{"name": "R", "passed": 2, "failed": 2}, {"name": "r", "passed": 1}]}',
     ]
     events = [
         (

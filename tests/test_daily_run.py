@@ -8,6 +8,7 @@ import pytest
 
 from gustline import TURBINES, jobs, run_daily
 from gustline.cli import main
+from gustline.plans.daily_run import OUTPUTS
 from gustline.plans.history import History
 from gustline.plans.target import Target
 from gustline.quality.runs import flow_counts, rule_failure_rates
@@ -16,8 +17,13 @@ from gustline.sources.store import Table
 from tests.comparing import assert_same_rows
 from tests.tables import HEADER, column_of, csv_lines, frame, hourly, land, rows_of, write_tables
 
-TABLES = ["raw", "cleansed", "cast_quarantine", "validated", "rule_quarantine", "anomalies", "daily_summary"]
-FAULTY = ["2024-03-02 09:00:00,1,bad,120,1", "2024-03-02 10:00:00,1,8.5,120,", "2024-03-02 11:00:00,1,8.5,999,1"]
+TABLES = ["raw", "cleansed", "validated", *OUTPUTS]
+# Made-up faults: text that does not cast, a blank field and a direction out of bounds.
+FAULTY = [
+    "2024-03-02 09:00:00,1,bad,120,1",
+    "2024-03-02 10:00:00,1,8.5,120,",
+    "2024-03-02 11:00:00,1,8.5,999,1",
+]
 
 
 @pytest.fixture
@@ -37,11 +43,13 @@ def assert_same_tables(one: Target, other: Target) -> None:
 
 
 def stored_files(target: Target) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(str(target.folder)).glob("*/batch=*/**/*")}
+    paths = Path(str(target.folder)).glob("*/batch=*/**/*")
+    return {path: path.stat().st_mtime_ns for path in paths}
 
 
 def test_late_files_revise_their_days_as_a_rebuild_would(run, landing):
-    land(landing, "day 1/a+b.csv", csv_lines([1, 1, 1, 1, 7], day=1) + csv_lines([1, 1, 1, 1, 1, 7], day=3))
+    on_time = csv_lines([1, 1, 1, 1, 7], day=1) + csv_lines([1, 1, 1, 1, 1, 7], day=3)
+    land(landing, "day 1/a+b.csv", on_time)
     land(landing, "day 2/a.csv", csv_lines([2, 2], day=2) + FAULTY)
     first = run()
     assert [row["date"].day for row in rows_of(first.anomalies.read())] == [3]
@@ -78,10 +86,12 @@ def test_a_drifted_header_is_reported_and_not_loaded(run, landing):
     (refused,) = rows_of(tables.deliveries.read().where("status != 'ok'"))
     assert (refused["missing_columns"], refused["extra_columns"]) == ("wind_speed", "gusts")
     assert tables.raw.read().where("_ingested_at IS NULL").count() == 0
+    logged = rule_failure_rates(tables.log.read()).where("rule_name = 'pinned_header'")
+    assert column_of(logged, "failure_rate") == [0.5]
 
 
 @pytest.mark.parametrize("stored_first", [False, True])
-def test_a_failure_at_every_table_is_made_good_by_the_next_run(run, landing, monkeypatch, stored_first):
+def test_the_next_run_makes_good_a_failure_at_any_table(run, landing, monkeypatch, stored_first):
     land(landing, "a.csv", csv_lines([1, 1, 1, 1, 1, 7], day=2) + FAULTY)
     write, failed = Table.write, set()
 
@@ -129,8 +139,9 @@ def test_the_log_counts_rows_and_rule_failures_even_if_no_row_survives(run, land
     land(landing, "a.csv", FAULTY)
     events = run().log.read()
 
-    flows = {r["flow_name"]: (r["input_rows"], r["output_rows"]) for r in rows_of(flow_counts(events))}
-    assert flows == {
+    flows = rows_of(flow_counts(events))
+    assert {row["flow_name"]: (row["input_rows"], row["output_rows"]) for row in flows} == {
+        "deliveries": (1, 1),
         "raw": (3, 3),
         "cleansed": (3, 1),
         "cast_quarantine": (3, 1),
@@ -140,7 +151,7 @@ def test_the_log_counts_rows_and_rule_failures_even_if_no_row_survives(run, land
         "daily_summary": (0, 0),
     }
     rates = rows_of(rule_failure_rates(events), "flow_name", "rule_name")
-    assert len(rates) == 8
+    assert len(rates) == 9
     assert [(r["flow_name"], r["rule_name"], r["passed"]) for r in rates if r["failed"]] == [
         ("cleansed", "valid_power_output", 2),
         ("cleansed", "valid_wind_speed", 2),

@@ -16,13 +16,14 @@ from gustline.quality.casts import frequent_bad_values
 from gustline.quality.quarantine import review_sample
 from gustline.sources.tables import read_table
 from tests.comparing import assert_same_rows
-from tests.tables import at, frame, record, rows_of
+from tests.tables import at, column_of, frame, record, rows_of
 
 
 def many_readings(spark, count: int):
     """More distinct readings over ten days than the sketches hold."""
+    second = int(at().timestamp()) + F.col("id") * 864_000 / count
     return spark.range(count, numPartitions=7).select(
-        F.timestamp_seconds(int(at().timestamp()) + F.col("id") * 864_000 / count).alias("timestamp"),
+        F.timestamp_seconds(second).alias("timestamp"),
         (F.col("id") * 7919 % 90_001).alias("turbine_id"),
         (F.rand(1) * 25).alias("wind_speed"),
         F.lit(1).alias("wind_direction"),
@@ -105,7 +106,7 @@ def test_identical_rows_each_have_the_same_chance(spark):
         F.when(F.col("id") < 5_000, F.col("id")).alias("lone"),
     )
     sample = review_sample(rows)
-    per_stratum = [row["n"] for row in rows_of(sample.groupBy(REASONS).agg(F.count("lone").alias("n")))]
+    per_stratum = column_of(sample.groupBy(REASONS).agg(F.count("lone").alias("n")), "n")
     # The hypergeometric distribution of 20 draws has mean 2 and variance 1.45.
     assert abs(np.mean(per_stratum) - 2) < 0.2
     assert abs(np.var(per_stratum) - 1.45) < 0.35

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gustline import jobs
 from gustline.models.clusters import FEATURES, cluster_profiles
@@ -80,7 +81,8 @@ def test_the_power_curve_predicts_nothing_without_training_data(run):
 def test_faulty_days_rank_first_whatever_the_later_verdicts(run, fleet):
     result = run(jobs.fault_day_classifier)
     rows = table(result)
-    faulty, healthy = (rows.fault_probability[rows.fault_found == v].to_numpy() for v in (True, False))
+    probability = rows.fault_probability.to_numpy()
+    faulty, healthy = probability[rows.fault_found], probability[~rows.fault_found]
 
     assert len(rows) == 9 * len(TURBINES)
     assert (faulty[:, None] > healthy).mean() > 0.95
@@ -108,7 +110,8 @@ def test_the_forecast_beats_persistence_and_ignores_the_future(run, fleet):
 
     altered = with_power(fleet["typed_readings"], 0.0, lambda time: time >= at(APRIL + 3))
     again = run(jobs.next_day_power_forecast, typed_readings=altered)
-    assert_same_rows(*(r.where("date <= '2024-04-04'").drop("avg_power_output") for r in (result, again)))
+    known = F.col("date") <= at(APRIL + 3).date()
+    assert_same_rows(*(r.where(known).drop("avg_power_output") for r in (result, again)))
 
 
 def test_the_forecast_is_persistence_without_training_data(run):
@@ -145,9 +148,10 @@ def test_clusters_are_a_tight_and_stable_split(spark):
 
 
 def test_few_distinct_profiles_give_fewer_clusters(run):
-    readings = [row for n, powers in enumerate([[0, 2], [3], [0, 2], [0]]) for row in hourly(powers, turbine=n)]
-    rows = table(run(jobs.turbine_behaviour_clusters, typed_readings=readings)).sort_values("turbine_id")
-    assert rows[FEATURES].values.tolist() == [[0.5, 0.5, 0.5], [1, 0, 0], [0.5, 0.5, 0.5], [0, 0, 1]]
+    days = [[0, 2], [3], [0, 2], [0]]
+    readings = [row for n, powers in enumerate(days) for row in hourly(powers, turbine=n)]
+    rows = table(run(jobs.turbine_behaviour_clusters, typed_readings=readings).sort("turbine_id"))
+    assert rows[FEATURES].values.tolist() == [[0.5] * 3, [1, 0, 0], [0.5] * 3, [0, 0, 1]]
     assert rows.cluster_id.tolist() == [1, 2, 1, 0]
 
 
@@ -178,7 +182,8 @@ def test_the_weibull_fit_maximises_the_likelihood(spark):
         for turbine, speeds in (fitted | unfitted).items()
         for second, speed in enumerate(speeds)
     ]
-    fits = table(fit_weibull(frame(spark, "typed_readings", rows + rows[:100]))).set_index("turbine_id")
+    readings = frame(spark, "typed_readings", rows + rows[:100])
+    fits = table(fit_weibull(readings)).set_index("turbine_id")
 
     assert sorted(fits.index) == list(fitted)
     for turbine, speeds in fitted.items():

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.intervals import with_covering_intervals
+from gustline.operators.joins import union
 from gustline.operators.medians import medians
 from gustline.operators.running import running_totals
 from gustline.operators.runs import runs
@@ -35,8 +36,9 @@ def test_medians_are_exact(spark):
 
 def test_running_totals_carry_over_hours_and_include_ties(spark):
     rng = random.Random(4)
+    times = range(-24_000_000_000, 24_000_000_000, 600_000_000)
     rows = [
-        (n, rng.choice("ab"), rng.randrange(-40, 40) * 600_000_000, rng.randrange(-5, 6), rng.choice([None, n]))
+        (n, rng.choice("ab"), rng.choice(times), rng.randrange(-5, 6), rng.choice([None, n]))
         for n in range(300)
     ]
     source = spark.createDataFrame(rows, "id int, key string, t long, total int, top int")
@@ -53,7 +55,10 @@ def test_covering_intervals_to_the_microsecond(spark):
     def tick() -> int:
         return rng.randrange(-20, 20) * rng.choice([1, 1, 1 << 20, 3_600_000_000])
 
-    intervals = [(rng.choice([1, 2, None]), tick(), rng.choice([tick(), tick(), None]), n) for n in range(200)]
+    intervals = [
+        (rng.choice([1, 2, None]), tick(), rng.choice([tick(), tick(), None]), number)
+        for number in range(200)
+    ]
     moments = sorted({(rng.choice([1, 2, 3]), tick()) for _ in range(300)})
     found = with_covering_intervals(
         spark.createDataFrame(moments, "key int, n long").withColumn("t", F.timestamp_micros("n")),
@@ -65,7 +70,11 @@ def test_covering_intervals_to_the_microsecond(spark):
         F.col("id"),
     )
     for (key, time), row in zip(moments, rows_of(found, "key", "n"), strict=True):
-        covers = [n for k, a, b, n in intervals if k == key and a <= time and (b is None or time < b)]
+        covers = [
+            number
+            for owner, start, end, number in intervals
+            if owner == key and start <= time and (end is None or time < end)
+        ]
         assert (row["cover_count"], row["top_cover"]) == (len(covers), max(covers, default=None))
 
 
@@ -82,11 +91,12 @@ def test_runs_continue_across_slices_and_days(spark, either_layout):
         else:
             expected.append([label, second, second, 1])
 
-    found = [
-        row
+    found = union(
+        runs(line, F.col("wind_direction"), F.col("reading_count") >= 3, max_step_seconds=150_000)
         for line in timelines(frame(spark, "typed_readings", rows))
-        for row in rows_of(runs(line, F.col("wind_direction"), F.col("reading_count") >= 3, 150_000), "started_at")
-    ]
-    assert [(r["label"], r["started_at"], r["ended_at"], r["reading_count"]) for r in found] == [
-        (label, at(seconds=first), at(seconds=last), size) for label, first, last, size in expected if size >= 3
+    ).select("label", "started_at", "ended_at", "reading_count")
+    assert [tuple(row.values()) for row in rows_of(found, "started_at")] == [
+        (label, at(seconds=first), at(seconds=last), size)
+        for label, first, last, size in expected
+        if size >= 3
     ]

@@ -92,7 +92,8 @@ def test_ordinary_readings_are_scanned_shuffled_and_sorted_once(spark, odd_dir,
 
 def test_the_summary_pushes_bounds_down_and_reads_no_lineage(spark, odd_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    scan = plan_of(daily_summary(read_table(spark, odd_dir, "typed_readings"))).partition("FileScan")[2]
+    summary = daily_summary(read_table(spark, odd_dir, "typed_readings"))
+    scan = plan_of(summary).partition("FileScan")[2]
     assert "LessThanOrEqual(wind_direction,360)" in scan
     assert "_source_file" not in scan
 

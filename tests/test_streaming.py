@@ -58,7 +58,7 @@ def deliveries(name: str) -> list[list[tuple]]:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_batch_borders_and_a_replayed_batch_do_not_matter(feed_and_run, tmp_path, monkeypatch, name):
+def test_batch_borders_and_replays_do_not_matter(feed_and_run, tmp_path, monkeypatch, name):
     first, second, third = deliveries(name)
     feed_and_run(name, first)
 
@@ -85,7 +85,8 @@ def test_batch_borders_and_a_replayed_batch_do_not_matter(feed_and_run, tmp_path
 def test_a_resend_is_suppressed_and_stored_files_stay(feed_and_run):
     name = "stream_dedupe_readings"
     files = feed_and_run(name, [reading(at(), 5.0, file="first.csv")]).inputFiles()
-    later = feed_and_run(name, [reading(at(), 1.0, ingested=at(400)), reading(at(microseconds=1), 2.0)])
+    resend = reading(at(), 1.0, ingested=at(400))
+    later = feed_and_run(name, [resend, reading(at(microseconds=1), 2.0)])
     assert column_of(later, "power_output", "timestamp") == [5, 2]
     assert set(files) < set(later.inputFiles())
 
