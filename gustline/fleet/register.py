@@ -27,11 +27,6 @@ def grouped(turbines: DataFrame) -> DataFrame:
     return turbines.where(F.col("group_id").isNotNull())
 
 
-def model_name() -> Column:
-    """The `model` without the differences in case and spacing that the register has."""
-    return F.coalesce(F.nullif(F.lower(F.trim("model")), F.lit("")), F.lit(UNKNOWN))
-
-
 def with_register(
     rows: DataFrame, turbines: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
@@ -39,6 +34,12 @@ def with_register(
     return lookup(rows, turbines.select("turbine_id", *columns), ["turbine_id"], how)
 
 
+def with_model(rows: DataFrame, turbines: DataFrame, *columns: str) -> DataFrame:
+    """Add the `model`, free of the register's differences in case and spacing, and `columns`."""
+    tidied = turbines.withColumn("model", F.nullif(F.lower(F.trim("model")), F.lit("")))
+    return with_register(rows, tidied, "model", *columns, how="left").fillna({"model": UNKNOWN})
+
+
 def find_mismatches(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Per turbine and `issue`, the usable readings that contradict the register.
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.fleet.register import grouped, model_name, with_register
+from gustline.fleet.register import grouped, with_model, with_register
 from gustline.functions.stats import sample_sigma
-from gustline.operators.dedupe import usable_readings
 from gustline.operators.joins import lookup, union
 from gustline.operators.medians import medians
 from gustline.operators.timeline import usable_by_day, usable_timelines
@@ -137,9 +136,7 @@ def speed_bin(width: float = CURVE_BIN_WIDTH) -> Column:
 def measure_power_curves(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Level and spread of power in each bin of wind speed, for each turbine model."""
     cell = ["model", "bin_start"]
-    binned = with_register(usable_readings(readings), turbines, "model", how="left").withColumns(
-        {"model": model_name(), "bin_start": speed_bin()}
-    )
+    binned = with_model(usable_by_day(readings), turbines).withColumn("bin_start", speed_bin())
     totals = binned.groupBy(*cell).agg(
         F.count("*").alias("reading_count"),
         F.count_distinct("turbine_id").alias("turbine_count"),

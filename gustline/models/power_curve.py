@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.fleet.register import has_rating, model_name, rated, with_register
+from gustline.fleet.register import has_rating, rated, with_model
 from gustline.functions.stats import clamp
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import usable_by_day
@@ -69,7 +69,7 @@ class PowerCurves:
             .select(*KIND, "knot", blended.alias("_from"))
             .withColumn("_to", F.lead("_from").over(Window.partitionBy(*KIND).orderBy("knot")))
         )
-        return cls(by_kind, fleet)
+        return cls(materialize(by_kind), fleet)
 
     def with_expected_load(self, readings: DataFrame) -> DataFrame:
         """Add `expected_load`, between 0 and 1. A kind that was not seen gets the fleet's curve."""
@@ -85,8 +85,7 @@ class PowerCurves:
 def with_kind(readings: DataFrame, turbines: DataFrame, *columns: str) -> DataFrame:
     """Add the tidied `model`, the `rated_power` where it is usable, and further `columns`."""
     register = turbines.withColumn("rated_power", F.when(has_rating(), F.col("rated_power")))
-    joined = with_register(readings, register, *KIND, *columns, how="left")
-    return joined.withColumn("model", model_name())
+    return with_model(readings, register, "rated_power", *columns)
 
 
 def _position() -> Column:

@@ -38,28 +38,36 @@ def runs(
         F.lag(time).over(line.in_order).isNull().alias("_opens"),
         F.lead(time).over(line.in_order).isNull().alias("_closes"),
     )
-    pieces = _join_pieces(singles, line.slice, F.lit(True), max_step_seconds)
-
     at_border = F.col("_opens") | F.col("_closes")
-    candidates = pieces.where(at_border | wanted).withColumn(
-        "_complete", F.when(~at_border, F.col("started_at"))
-    )
-    joined = _join_pieces(candidates, [entity, "_complete"], F.col("_opens"), max_step_seconds)
-    return joined.where(wanted).drop("_complete", "_opens", "_closes")
+    pieces = _join_pieces(singles, line.slice, F.lit(True), max_step_seconds, at_border | wanted)
+    # A piece inside a slice is complete, and passes through in a window partition of its own.
+    pieces = pieces.withColumn("_complete", F.when(~at_border, F.col("started_at")))
+    joined = _join_pieces(pieces, [entity, "_complete"], F.col("_opens"), max_step_seconds, wanted)
+    return joined.drop("_complete", "_opens", "_closes")
 
 
 def _join_pieces(
-    pieces: DataFrame, within: Sequence[str], adjacent: Column, max_step_seconds: float
+    pieces: DataFrame,
+    within: Sequence[str],
+    adjacent: Column,
+    max_step_seconds: float,
+    kept: Column,
 ) -> DataFrame:
-    """Merge each piece into the one before, if it is `adjacent` to it and continues it."""
+    """Merge each piece into the one before, if it is `adjacent` to it and continues it.
+
+    Only results that meet `kept` are returned. Most pieces merge with nothing, and are judged
+    before the aggregation.
+    """
     order = Window.partitionBy(*within).orderBy("started_at")
     step = seconds_between(F.lag("ended_at").over(order), "started_at")
     same_label = F.lag("label").over(order) == F.col("label")
     continues = adjacent & same_label & (step <= max_step_seconds)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merges = F.col("_start").isNull() | F.lead(F.col("_start").isNull(), 1, False).over(order)
     return (
         pieces.withColumn("_start", F.when(continues, None).otherwise(F.col("started_at")))
-        .withColumn("started_at", F.max("_start").over(so_far))
+        .withColumns({"started_at": F.max("_start").over(so_far), "_merges": merges})
+        .where(F.col("_merges") | kept)
         .groupBy(*within, "started_at", "label")
         .agg(
             F.max("ended_at").alias("ended_at"),
@@ -68,4 +76,5 @@ def _join_pieces(
             F.max("_opens").alias("_opens"),
             F.max("_closes").alias("_closes"),
         )
+        .where(kept)
     )

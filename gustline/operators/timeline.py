@@ -18,7 +18,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
-from gustline.operators.rules import all_hold, is_usable
+from gustline.operators.rules import all_hold, all_of, is_usable
 
 # Session setting: an entity with more rows than this on one day is crowded.
 CROWDED_DAY_SETTING = "spark.gustline.crowdedDayRows"
@@ -119,12 +119,15 @@ def split_by_load(
 def timelines(
     readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
 ) -> list[Timeline]:
-    """The parts of `split_by_load`, deduped."""
+    """The parts of `split_by_load`, deduped. A row without entity or time is on no timeline."""
     slice_of_day = F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY))
 
     def deduped(part: Days) -> Timeline:
         key = [*part.day, feed.time]
-        rows = first_per_key(part.rows.drop("_slice"), key, preference(readings, feed))
+        # Saying so here also keeps a later join from adding this filter to just one of two
+        # readers of these rows, which could then no longer share a shuffle.
+        placed = part.rows.drop("_slice").where(all_of(F.col(name).isNotNull() for name in key))
+        rows = first_per_key(placed, key, preference(readings, feed))
         if part.crowded:
             rows = rows.withColumn("_slice", slice_of_day.cast("int"))
         return Timeline(rows, feed, part.crowded)

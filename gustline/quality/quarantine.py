@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.feed import LINEAGE, TURBINES, Feed
-from gustline.functions.casts import strict_cast
 from gustline.functions.clock import utc_date
-from gustline.operators.casting import failed_casts, malformed_records, typed, with_typed_columns
+from gustline.operators.casting import (
+    cast_fields,
+    failed_casts,
+    malformed_records,
+    typed,
+    with_typed_columns,
+)
 from gustline.operators.repeats import DUPLICATE
-from gustline.operators.rules import REASONS, all_hold, all_of, broken_reasons
+from gustline.operators.rules import REASONS, all_hold, any_broken, broken_reasons, keep
 from gustline.sources.folders import materialize, work_folder
 from gustline.sources.store import RefreshedTable
 from gustline.sources.tables import read_table
@@ -97,20 +102,17 @@ def review_sample(quarantined: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0
 
 
 def try_repairs(quarantined: DataFrame, feed: Feed = TURBINES) -> DataFrame:
-    """Add `<field>_typed`, repairing the text where it fails as it is, and `releasable`."""
-    records = with_typed_columns(quarantined, feed)
-    repaired = {
-        f"{name}_typed": F.coalesce(typed(name), strict_cast(_repair(name), feed.fields[name]))
-        for name in feed.fields
-        if name in REPAIRS
-    }
-    releasable = all_of(typed(name).isNotNull() for name in feed.fields)
-    return records.withColumns(repaired).withColumn("releasable", releasable)
+    """The typed fields after `REPAIRS`, null where they still fail, beside the `original` record.
+
+    No repair changes text that already casts, so good fields keep their value.
+    """
+    repaired = [_repair(name).alias(name) for name in feed.fields]
+    return cast_fields(quarantined.select(*repaired, F.struct("*").alias("original")), feed)
 
 
 def _repair(name: str) -> Column:
     text = F.trim(name)
-    for pattern, replacement in REPAIRS[name]:
+    for pattern, replacement in REPAIRS.get(name, []):
         text = F.regexp_replace(text, pattern, replacement)
     return text
 
@@ -133,15 +135,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = N
     folder = work_folder(spark, output)
     quarantined = malformed_records(read_table(spark, data_dir, "raw_readings"))
     tried = materialize(try_repairs(quarantined))
-    results = {
-        "still_quarantined": tried.where("NOT releasable").select(*quarantined.columns),
-        "released": tried.where("releasable").select(
-            *(typed(name).alias(name) for name in TURBINES.fields),
-            *LINEAGE,
-            F.col(REASONS).alias("repaired_fields"),
-        ),
-    }
-    for name, rows in results.items():
-        table = RefreshedTable(folder / name)
-        table.write(rows, table.last_batch() + 1)
-    return RefreshedTable(folder / "released").read()
+    released = keep(tried, TURBINES.required).select(
+        *TURBINES.names,
+        *(f"original.{name}" for name in LINEAGE),
+        F.col("original")[REASONS].alias("repaired_fields"),
+    )
+    still_failing = tried.where(any_broken(TURBINES.required)).select("original.*")
+    RefreshedTable(folder / "still_quarantined").replace(still_failing)
+    return RefreshedTable(folder / "released").replace(released)

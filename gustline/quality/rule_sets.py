@@ -86,7 +86,7 @@ def rule_set_filter(spark: SparkSession, data_dir: str, output: str | None = Non
     sets = load_rule_sets(read_table(spark, data_dir, "quality_rules"))
     readings = cast_fields(read_table(spark, data_dir, "raw_readings"))
     kept = RefreshedTable(work_folder(spark, output) / "kept_by_rule_set")
-    kept.write(kept_by_sets(readings, sets), kept.last_batch() + 1)
+    kept.replace(kept_by_sets(readings, sets))
     return losses_by_file(readings, sets)
 
 

@@ -150,6 +150,12 @@ class RefreshedTable(Table):
         """The change that replaces everything by what is derived from `rows`."""
         return Change(self.last_batch() + 1, self.days_since(-1), rows)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content, and read it back."""
+        change = self.rebuild(rows)
+        self.write(rows, change.batch, change.days)
+        return self.read()
+
     def refresh(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Derive the changed days of `source` again and leave all other days as they are."""
         if change := self.pending(source):
