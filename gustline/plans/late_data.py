@@ -11,10 +11,10 @@ from gustline.feed import TURBINES
 from gustline.functions.clock import arrived_late, utc_date
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold
-from gustline.operators.summary import daily_summary
 from gustline.operators.timeline import split_by_load
 from gustline.plans import views
 from gustline.plans.target import Target
+from gustline.plans.upsert import upsert_summary
 from gustline.sources.folders import work_folder
 from gustline.sources.store import RefreshedTable
 from gustline.sources.tables import read_table
@@ -26,13 +26,13 @@ _DAY = ["turbine_id", "date"]
 def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after late readings were added, beside each day's count before them."""
     target = _run_twice(
-        spark, data_dir, lambda tables: tables.daily_summary.refresh(tables.cleansed, daily_summary)
+        spark, data_dir, lambda tables: upsert_summary(tables.daily_summary, tables.cleansed)
     )
     before = target.daily_summary.read(as_of=_ON_TIME).select(
         *_DAY, F.col("reading_count").alias("previous_count")
     )
     reopened = (
-        target.cleansed.read_batch(_LATE)
+        target.cleansed.read_since(_ON_TIME)
         .select("turbine_id", utc_date("timestamp").alias("date"))
         .distinct()
         .withColumn("had_late_rows", F.lit(True))

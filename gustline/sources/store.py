@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from gustline.sources.folders import SharedPath
 from gustline.sources.tables import file_stream
 
+# The day of a folder of data, if its table is split by day, and its path.
+_Part = tuple[str | None, str]
+
 
 class Table:
     """An append-only table. `day` gives a row's date, if the table is to be split by day."""
@@ -55,8 +58,7 @@ class Table:
 
     def days_since(self, batch: int) -> set[str]:
         """The days that batches after `batch` have touched."""
-        later = [number for number in self.batches() if number > batch]
-        return {day for number in later for day in self._batch(number).labelled("day")}
+        return {day for day, _ in self._parts_since(batch) if day is not None}
 
     def write(
         self,
@@ -87,28 +89,32 @@ class Table:
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The table's rows: only those of `days`, and as they stood after batch `as_of`."""
         batches = [number for number in self.batches() if as_of is None or number <= as_of]
-        parts = self._visible(self._parts(batches))
-        return self._scan([path for day, path in parts if days is None or day in days])
+        return self._scan(self._visible(self._parts(batches)), days)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([path for _, path in self._parts([batch])])
+    def read_since(self, batch: int, days: Collection[str] | None = None) -> DataFrame:
+        """The rows that batches after `batch` have written, optionally only those of `days`."""
+        return self._scan(self._parts_since(batch), days)
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream."""
         reader = file_stream(self.spark).option("recursiveFileLookup", True)
         return reader.schema(self._schema()).parquet(str(self.folder))
 
-    def _visible(self, parts: list[tuple[str | None, str]]) -> list[tuple[str | None, str]]:
+    def _visible(self, parts: list[_Part]) -> list[_Part]:
         return parts
 
-    def _parts(self, batches: list[int]) -> list[tuple[str | None, str]]:
-        """The day and the path of each folder of data, oldest batch first."""
+    def _parts_since(self, batch: int) -> list[_Part]:
+        return self._parts([number for number in self.batches() if number > batch])
+
+    def _parts(self, batches: list[int]) -> list[_Part]:
+        """The folders of data, oldest batch first."""
         folders = [self._batch(number) for number in batches]
         if self.day is None:
             return [(None, str(folder)) for folder in folders]
         return [(day, f"{path}/day={day}") for path in folders for day in path.labelled("day")]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, parts: list[_Part], days: Collection[str] | None) -> DataFrame:
+        paths = [path for day, path in parts if days is None or day in days]
         return self.spark.read.schema(self._schema()).parquet(*paths)
 
     def _schema(self) -> StructType:
@@ -156,15 +162,10 @@ class RefreshedTable(Table):
         self.write(rows, change.batch, change.days)
         return self.read()
 
-    def refresh(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Derive the changed days of `source` again and leave all other days as they are."""
-        if change := self.pending(source):
-            self.write(derive(change.rows), change.batch, change.days)
-
     def superseded(self) -> list[str]:
         """Folders that only reads of older versions need, for a retention policy to clear."""
         parts = self._parts(self.batches())
         return sorted(path for _, path in set(parts) - set(self._visible(parts)))
 
-    def _visible(self, parts: list[tuple[str | None, str]]) -> list[tuple[str | None, str]]:
+    def _visible(self, parts: list[_Part]) -> list[_Part]:
         return list(dict(parts).items())

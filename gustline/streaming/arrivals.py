@@ -54,8 +54,8 @@ def append_arrival_alerts(
 
     def store(rows: DataFrame, batch: int) -> None:
         _append_unseen(rows, seen, batch, feed, ["_ingested_at", *feed.measures])
-        known = seen.read(seen.days_since(batch - 1), as_of=batch)
-        alerts.write(arrival_alerts(seen.read_batch(batch), known, feed), batch)
+        known = seen.read(seen.days_since(batch - 1))
+        alerts.write(arrival_alerts(seen.read_since(batch - 1), known, feed), batch)
 
     return start(usable, seen, store, every), alerts
 

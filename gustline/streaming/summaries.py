@@ -1,8 +1,8 @@
 """Summaries that stay right while late and revised readings stream in.
 
 A resend can replace a reading that a minimum or a mean already holds, which no running aggregate
-can undo. So each batch is appended to a table of readings by day, and the days that it touched
-are summarised again.
+can undo. So each batch is appended to a table of readings by day, and what it touched is
+summarised again.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from gustline.operators.casting import cleanse
 from gustline.operators.dedupe import usable_readings
 from gustline.operators.joins import lookup
 from gustline.operators.rules import is_usable, keep
-from gustline.operators.summary import daily_summary, summarise_days
+from gustline.operators.summary import summarise_days
+from gustline.plans.upsert import upsert_summary
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.store import RefreshedTable, Table
 from gustline.sources.tables import read_table, stream_table
@@ -40,7 +41,7 @@ def maintain_daily_summary(
 
     def store(rows: DataFrame, batch: int) -> None:
         readings.write(rows, batch)
-        summary.refresh(readings, lambda days: daily_summary(days, feed))
+        upsert_summary(summary, readings, feed)
 
     return start(valid, readings, store, every), summary
 
@@ -62,7 +63,8 @@ def maintain_group_windows(
 
     def store(rows: DataFrame, batch: int) -> None:
         readings.write(rows, batch)
-        panes.refresh(readings, lambda days: _panes(days, turbines))
+        if change := panes.pending(readings):
+            panes.write(_panes(change.rows, turbines), change.batch, change.days)
         days = shifted_days(panes.days_since(windows.last_batch()), [-1, 0])
         rebuilt = _windows(panes.read(shifted_days(days, [0, 1])))
         windows.write(rebuilt.where(windows.day.cast("string").isin(list(days))), batch, days)

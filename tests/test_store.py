@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import utc_date
@@ -31,6 +32,7 @@ def test_a_batch_is_stored_once(spark, folder):
     assert powers(table.read()) == [1, 2, 3]
     assert powers(table.read(["2024-03-02"])) == [2, 3]
     assert powers(table.read(as_of=0)) == [1, 2]
+    assert powers(table.read_since(0)) == [3]
     assert table.days_since(0) == {"2024-03-02"}
 
 
@@ -49,16 +51,17 @@ def test_a_refresh_replaces_changed_days_only_and_can_empty_one(spark, folder):
     source = Table(folder / "source", utc_date("timestamp"))
     lone = RefreshedTable(folder / "lone", utc_date("timestamp"))
 
-    def lone_readings(rows):
-        lone_days = rows.groupBy(utc_date("timestamp").alias("d")).count().where("count = 1")
-        return rows.join(lone_days, utc_date("timestamp") == lone_days.d, "left_semi")
+    def keep_lone_readings() -> None:
+        change = lone.pending(source)
+        alone = F.count("*").over(Window.partitionBy(source.day)) == 1
+        lone.write(change.rows.withColumn("alone", alone).where("alone"), change.batch, change.days)
 
     source.write(days(spark, d0=[1], d1=[2]), 0)
-    lone.refresh(source, lone_readings)
+    keep_lone_readings()
     untouched = lone.read(["2024-03-01"]).inputFiles()
     source.write(days(spark, d1=[3]), 1)
     source.write(days(spark, d2=[4]), 2)
-    lone.refresh(source, lone_readings)
+    keep_lone_readings()
 
     assert powers(lone.read()) == [1, 4]
     assert powers(lone.read(as_of=0)) == [1, 2]

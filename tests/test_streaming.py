@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from gustline import jobs
+from gustline import daily_summary, jobs
+from gustline.plans import upsert
 from gustline.plans.target import Target
 from gustline.sources.store import Table
 from gustline.sources.tables import read_table, stream_table
@@ -116,6 +117,27 @@ def test_an_alert_is_withdrawn_when_its_file_turns_out_well(feed_and_run):
     assert feed_and_run(name, [record()] * 18).count() == 0
 
 
+def test_an_upsert_summarises_only_the_turbine_days_with_new_rows(feed_and_run, monkeypatch):
+    name = "stream_daily_summary_upsert"
+    feed_and_run(name, [record(turbine="1"), record(turbine="2")])
+    summarised = []
+
+    def watched(readings, feed):
+        summarised.extend(column_of(readings, "turbine_id"))
+        return daily_summary(readings, feed)
+
+    monkeypatch.setattr(upsert, "daily_summary", watched)
+    new_day = record(time="2024-03-02 00:00:00", turbine="3")
+    summary = feed_and_run(name, [record(turbine="2", power="1"), new_day])
+    assert sorted(summarised) == [2, 2, 3]
+    assert column_of(summary, "avg_power_output", "turbine_id") == [2.4, 1, 2.4]
+
+
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.cleansed_readings(spark, str(tmp_path))
+
+
 def test_a_job_can_keep_running(spark, tmp_path, folder):
     add_file(tmp_path, "raw_readings", [record(power="3")])
     raw = stream_table(spark, str(tmp_path), "raw_readings")
