@@ -10,6 +10,7 @@ totals are aggregated and joined back on a salted key, and windows only ever see
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,10 +53,10 @@ class Days:
         """Columns naming a part of one entity's day that is small enough for one task."""
         return [*self.day, "_slice"] if self.crowded else self.day
 
-    def with_rows(self, rows: DataFrame):
+    def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
 
-    def with_day_totals(self, **aggregates: Column):
+    def with_day_totals(self, **aggregates: Column) -> Self:
         """Add aggregates over the whole day to each of its readings."""
         if self.crowded:
             totals = [total.alias(name) for name, total in aggregates.items()]
@@ -64,7 +65,7 @@ class Days:
         totals = [total.over(whole_day).alias(name) for name, total in aggregates.items()]
         return self.with_rows(self.rows.select("*", *totals))
 
-    def with_day_facts(self, facts: DataFrame):
+    def with_day_facts(self, facts: DataFrame) -> Self:
         """Join a frame with one row per entity and date; the slice salts a crowded day's key."""
         if self.crowded:
             slices = F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.functions.csv_text import count_filled, field_value, header_names, split_fields
+from gustline.operators.joins import lookup
 from gustline.sources import landing as csv
 from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, materialize, work_folder
@@ -37,26 +38,38 @@ def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
 
 def profile_files(landing: SharedPath) -> DataFrame:
     """For every file in a folder, whatever its header: records, ragged lines and blank fields."""
-    lines = csv.with_position(csv.read_lines(landing))
-    blocks = _numbered_blocks(lines).withColumn("width", F.size("header")).drop("header")
-    fields, width = F.col("fields"), F.col("width")
-    is_record = F.col("record_no") > 0
-    counts = {
-        "record_count": F.count_if(is_record),
-        "short_records": F.count_if(F.size(fields) < width),
-        "long_records": F.count_if(F.size(fields) > width),
-        "null_fields": F.sum(F.when(is_record, width - count_filled(F.slice(fields, 1, width)))),
-    }
+    lines = csv.read_lines(landing)
+    header = split_fields(F.col("_header_line"))
+    shapes = materialize(
+        csv.first_lines(csv.with_position(lines)).select(
+            "_uri", F.size(header).alias("header_fields"), count_filled(header).alias("named")
+        )
+    )
+
+    # The header is counted like any line, and then taken off again.
+    fields, width = F.col("fields"), F.col("header_fields")
+    blanks = F.sum(width - count_filled(F.slice(fields, 1, width))) - (width - F.col("named"))
     profiles = (
-        _numbered_lines(lines, blocks)
-        .groupBy(csv.relative_path(F.col("_uri"), landing).alias("file_path"))
-        .agg(F.max(width).alias("header_fields"), *(c.alias(name) for name, c in counts.items()))
+        lookup(lines, shapes, ["_uri"])
+        .withColumn("fields", split_fields(F.col("line")))
+        .groupBy("_uri", width, "named")
+        .agg(
+            (F.count("*") - 1).alias("record_count"),
+            F.count_if(F.size(fields) < width).alias("short_records"),
+            F.count_if(F.size(fields) > width).alias("long_records"),
+            blanks.alias("null_fields"),
+        )
     )
+
     # Files without a line give no rows, so they are taken from the listing that the scan made.
     uris = pa.array(lines.inputFiles(), pa.string())
     listed = landing.spark.createDataFrame(pa.table({"_uri": uris}))
-    paths = listed.select(csv.relative_path(F.col("_uri"), landing).alias("file_path"))
-    return paths.join(profiles, "file_path", "left").fillna(0)
+    file_path = csv.relative_path(F.col("_uri"), landing).alias("file_path")
+    return (
+        listed.select(file_path)
+        .join(profiles.select(file_path, "*").drop("_uri", "named"), "file_path", "left")
+        .fillna(0)
+    )
 
 
 def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
@@ -69,20 +82,23 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     header, fields, bound = F.col("header"), F.col("fields"), F.col("bound")
     plain = F.transform(header, lambda name: F.lower(F.trim(name)))
     positions = [(F.array_position(plain, name.lower()) - 1).cast("int") for name in feed.fields]
-    drifted = _numbered_blocks(lines, header != F.lit(feed.names)).withColumn(
-        "bound", F.array(*positions)
+    drifted = materialize(
+        csv.judge_files(lines, landing, feed.names)
+        .where("status != 'ok'")
+        .withColumn("bound", F.array(*positions))
+        .withColumn("unbound", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), bound))
     )
 
     def labelled(index: Column) -> Column:
         return F.concat(header[index], F.lit("="), field_value(fields, index))
 
-    unbound = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), bound)
-    rescued = F.nullif(F.concat_ws(";", F.transform(unbound, labelled)), F.lit(""))
+    numbered = csv.with_record_numbers(lookup(lines, drifted, ["_uri"], "left_semi"))
+    rescued = F.nullif(F.concat_ws(";", F.transform("unbound", labelled)), F.lit(""))
     return (
-        _numbered_lines(lines, drifted)
-        .where("record_no > 0")
+        lookup(numbered.where("record_no > 0"), drifted, ["_uri"])
+        .withColumn("fields", split_fields(F.col("line")))
         .select(
-            csv.relative_path(F.col("_uri"), landing).alias("file_path"),
+            F.col("_source_file").alias("file_path"),
             "record_no",
             *(field_value(fields, bound[i]).alias(name) for i, name in enumerate(feed.fields)),
             rescued.alias("rescued"),
@@ -90,26 +106,6 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     )
 
 
-def _numbered_blocks(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Each block's `header`, and the `offset` that turns its positions into record numbers."""
-    file = Window.partitionBy("_uri").orderBy("_block")
-    lines_before = F.sum("lines").over(file) - F.col("lines")
-    blocks = csv.blocks(lines).select(
-        "_uri",
-        "_block",
-        header_names(F.first("first.line").over(file)).alias("header"),
-        (lines_before - F.col("first._position")).alias("offset"),
-    )
-    return materialize(blocks if wanted is None else blocks.where(wanted))
-
-
-def _numbered_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lines split into `fields`; the header is `record_no` 0. No join key exceeds one block."""
-    return lines.join(blocks, ["_uri", "_block"]).withColumns(
-        {"record_no": F.col("_position") + F.col("offset"), "fields": split_fields(F.col("line"))}
-    )
-
-
 def schema_pinning_check(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -119,7 +115,7 @@ def schema_pinning_check(
 
 
 def csv_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived files, and read those with the usual header as text, storing nothing."""
+    """Land the archived files, and read those with the usual header once, as text."""
     records = csv.read_records(restore_landing(work_folder(spark), data_dir), TURBINES.names)
     return records.withColumn("_source_file", archived_path("_source_file"))
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gustline.functions.csv_text import field_value, header_names, split_fields
 from gustline.operators.joins import lookup
-from gustline.sources.folders import SharedPath
+from gustline.sources.folders import SharedPath, materialize
 from gustline.sources.tables import file_stream
 
 
@@ -29,28 +30,47 @@ def stream_lines(landing: SharedPath, max_files: int) -> DataFrame:
 
 
 def with_position(lines: DataFrame) -> DataFrame:
-    """Add `_position`, which counts up by one within a block and is the same on every scan."""
+    """Add `_position`, which counts up by one within a block.
+
+    Spark cuts files into blocks by the cores that it has at the time, so positions agree between
+    two uses of a stream's batch, or of materialized lines, but not between two scans of a folder.
+    """
     return lines.withColumn("_position", F.monotonically_increasing_id())
 
 
-def blocks(lines: DataFrame) -> DataFrame:
-    """One row per block of `with_position`: its `first` line, with position, and its `lines`."""
-    return lines.groupBy("_uri", "_block").agg(
-        F.min(F.struct("_position", "line")).alias("first"), F.count("*").alias("lines")
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file of `with_position`: its `_header_line` and the `_header_position`."""
+    first = F.min(F.struct("_block", "_position", "line"))
+    return lines.groupBy("_uri").agg(
+        first["_position"].alias("_header_position"), first["line"].alias("_header_line")
+    )
+
+
+def with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Add `record_no` to whole files of `with_position`. It counts from 0 for the header.
+
+    Each block is numbered on its own, from the sizes of the blocks before it.
+    """
+    lines = materialize(lines)
+    size = F.count("*")
+    before = F.sum(size).over(Window.partitionBy("_uri").orderBy("_block")) - size
+    offsets = lines.groupBy("_uri", "_block").agg((before - F.min("_position")).alias("_offset"))
+    return (
+        lines.join(offsets, ["_uri", "_block"])
+        .withColumn("record_no", F.col("_position") + F.col("_offset"))
+        .drop("_position", "_offset")
     )
 
 
 def judge_files(lines: DataFrame, landing: SharedPath, pinned: Sequence[str]) -> DataFrame:
     """One row per file of `with_position`: its `_source_file`, `header` and `header_check`."""
-    first = F.min(F.struct("_block", "_position", "line")).alias("first")
     return (
-        lines.groupBy("_uri")
-        .agg(first)
+        first_lines(lines)
         .select(
             "_uri",
-            F.col("first._position").alias("_header_position"),
+            "_header_position",
             relative_path(F.col("_uri"), landing).alias("_source_file"),
-            header_names(F.col("first.line")).alias("header"),
+            header_names(F.col("_header_line")).alias("header"),
         )
         .select("*", *header_check(F.col("header"), pinned))
     )
@@ -77,7 +97,7 @@ def records(lines: DataFrame, accepted: DataFrame, names: Sequence[str], *keep:
 
 def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
     """Scan a folder once, without keeping progress: the records of the files with this header."""
-    lines = with_position(read_lines(landing))
+    lines = materialize(with_position(read_lines(landing)))
     return records(lines, accepted_files(judge_files(lines, landing, names)), names)
 
 
@@ -109,8 +129,7 @@ def header_check(header: Column, pinned: Sequence[str]) -> list[Column]:
     ]
 
 
-def _lines(reader, landing: SharedPath) -> DataFrame:
-    landing.make_folder()
+def _lines(reader: DataFrameReader | DataStreamReader, landing: SharedPath) -> DataFrame:
     # The text reader drops a byte order mark by itself.
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(str(landing))
     value = F.col("value")

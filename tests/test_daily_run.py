@@ -68,6 +68,9 @@ def test_late_files_revise_their_days_as_a_rebuild_would(run, landing):
 
 
 def test_a_run_without_new_files_changes_nothing(run, landing):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run()
+    landing.mkdir()
     assert run().daily_summary.read().count() == 0
     land(landing, "a.csv", csv_lines([1, 2]))
     before = stored_files(run())

@@ -26,7 +26,10 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_order(spark, tmp_path
     data_dir = write_tables(tmp_path, csv_files=files)
     configure("spark.sql.files.maxPartitionBytes", 300)
     configure("spark.sql.files.openCostInBytes", 0)
-    assert_same_rows(getattr(jobs, name)(spark, data_dir), defined_result(data_dir, name))
+    result = getattr(jobs, name)(spark, data_dir)
+    # As on a cluster that loses executors, later scans cut the files at other places.
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    assert_same_rows(result, defined_result(data_dir, name))
 
 
 def test_a_large_file_is_read_in_blocks(spark, tmp_path, folder, configure):
