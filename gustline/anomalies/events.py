@@ -1,4 +1,4 @@
-"""From single readings to events: episodes of anomalies, frozen sensors and service visits."""
+"""From single readings to events: episodes, frozen sensors, stoppages and service visits."""
 
 from __future__ import annotations
 
@@ -19,6 +19,9 @@ EPISODE_STEP_SECONDS = HOUR
 STUCK_FIELDS = ("wind_speed", "wind_direction")
 STUCK_READINGS = 6
 STUCK_SECONDS = 3 * HOUR
+# Wind speeds in m/s, safely inside cut-in and cut-out, at which any working turbine produces.
+WORKING_WIND = (5, 22)
+STOPPAGE_STEP_SECONDS = 2 * HOUR
 
 
 def find_episodes(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
@@ -57,24 +60,34 @@ def find_stuck_sensors(readings: DataFrame) -> DataFrame:
     )
 
 
-def explain_by_visits(readings: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each anomaly with the number of visits open at its time, and the one opened last."""
-    flagged = materialize(
-        validate(readings.select(*TURBINES.names))
-        .where("is_anomaly")
-        .select(*TURBINES.key, "power_output", "deviation_sigmas")
+def find_stoppages(readings: DataFrame) -> DataFrame:
+    """Runs of at least two consecutive readings without power in a wind that should give some.
+
+    The daily score misses a long one, because the standstill becomes the day's baseline.
+    """
+    standing = (F.col("power_output") == 0) & F.col("wind_speed").between(*WORKING_WIND)
+    wanted = F.col("label") & (F.col("reading_count") >= 2)
+    stoppages = union(
+        runs(line, standing, wanted, STOPPAGE_STEP_SECONDS, peak=F.col("wind_speed"))
+        for line in usable_timelines(readings)
     )
+    top_speed = F.col("peak").alias("max_wind_speed")
+    return stoppages.select("turbine_id", "started_at", "ended_at", "reading_count", top_speed)
+
+
+def with_visits(events: DataFrame, time: str, visits: DataFrame) -> DataFrame:
+    """Add the number of the turbine's visits that are open at `time`, and the one opened last."""
     covered = with_covering_intervals(
-        flagged,
+        materialize(events),
         visits,
         key="turbine_id",
-        time="timestamp",
+        time=time,
         start=F.col("opened_at"),
         end=F.col("closed_at"),
         rank=F.struct("opened_at", "visit_id", "visit_kind"),
     )
     return covered.select(
-        *flagged.columns,
+        *events.columns,
         F.col("cover_count").alias("visit_count"),
         "top_cover.visit_id",
         "top_cover.visit_kind",
@@ -93,4 +106,13 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomalies_during_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies, with the maintenance visit that explains each, if there is one."""
-    return explain_by_visits(*read_tables(spark, data_dir, "typed_readings", "service_visits"))
+    readings, visits = read_tables(spark, data_dir, "typed_readings", "service_visits")
+    flagged = validate(readings.select(*TURBINES.names)).where("is_anomaly")
+    scores = flagged.select(*TURBINES.key, "power_output", "deviation_sigmas")
+    return with_visits(scores, "timestamp", visits)
+
+
+def turbine_stoppages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When turbines stood still in a good wind, and whether a visit was open as they stopped."""
+    readings, visits = read_tables(spark, data_dir, "typed_readings", "service_visits")
+    return with_visits(find_stoppages(readings), "started_at", visits)

@@ -9,7 +9,12 @@ from gustline.anomalies.daily import (
     scoring_order_differences,
     top_anomalous_turbines,
 )
-from gustline.anomalies.events import anomalies_during_service, anomaly_episodes, stuck_sensor_runs
+from gustline.anomalies.events import (
+    anomalies_during_service,
+    anomaly_episodes,
+    stuck_sensor_runs,
+    turbine_stoppages,
+)
 from gustline.anomalies.peers import peer_deviation, underperformance_alarms
 from gustline.fleet.availability import (
     gap_interpolation,
@@ -61,7 +66,12 @@ from gustline.quality.casts import (
     null_profile,
     typed_columns,
 )
-from gustline.quality.deliveries import delivery_completeness, delivery_lateness, resent_files
+from gustline.quality.deliveries import (
+    clock_faults,
+    delivery_completeness,
+    delivery_lateness,
+    resent_files,
+)
 from gustline.quality.duplicates import dedupe_readings, duplicate_key_report
 from gustline.quality.files import (
     csv_batch_profile,
@@ -94,6 +104,7 @@ __all__ = [
     "cast_quarantine",
     "circular_wind_direction",
     "cleansed_readings",
+    "clock_faults",
     "csv_batch_profile",
     "csv_batch_scan",
     "daily_baseline",
@@ -159,6 +170,7 @@ __all__ = [
     "trailing_week_anomalies",
     "turbine_behaviour_clusters",
     "turbine_daily_summary",
+    "turbine_stoppages",
     "typed_columns",
     "underperformance_alarms",
     "validated_bounds_first",

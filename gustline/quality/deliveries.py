@@ -14,6 +14,8 @@ from gustline.sources.tables import read_table, read_tables
 
 # The daily run starts at 10:15 UTC, and expects the files of the day before.
 DEADLINE_SECONDS = DAY + 10 * HOUR + 15 * 60
+# No logger holds readings back for this long.
+MAX_AGE_DAYS = 365
 # A group's daily file: date, group id and an optional suffix such as "_retry".
 GROUP_FILE = r"(?s)\A(\d{4}-\d\d-\d\d)/group_(\d+)(?:_.*)?\.csv\z"
 _TWO_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
@@ -56,6 +58,26 @@ def measure_lateness(readings: DataFrame) -> DataFrame:
     )
 
 
+def find_clock_faults(readings: DataFrame, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+    """Per turbine and file, the rows stamped after their own ingest or implausibly long before.
+
+    They pass every rule, and then open days in the summary on which nothing happened.
+    """
+    age = seconds_between("timestamp", "_ingested_at")
+    fault = F.when(age < 0, "ahead").when(age > max_age_days * DAY, "reset")
+    return (
+        readings.withColumn("fault", fault)
+        .dropna(subset="fault")
+        .groupBy("turbine_id", "_source_file", "fault")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("timestamp").alias("first_stamp"),
+            F.max("timestamp").alias("last_stamp"),
+            F.count_distinct(utc_date("timestamp")).alias("false_days"),
+        )
+    )
+
+
 def check_completeness(files: DataFrame, groups: DataFrame) -> DataFrame:
     """For each group and each date that any file is named after: on time, late or missing."""
     named = files.select(
@@ -115,6 +137,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_lateness(read_table(spark, data_dir, "typed_readings"))
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turbines and files with readings from a clock that was reset or runs ahead."""
+    return find_clock_faults(read_table(spark, data_dir, "typed_readings"))
+
+
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every group's daily file landed, and in time for the run."""
     return check_completeness(*read_tables(spark, data_dir, "csv_files", "turbine_groups"))

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # A task may fail once and is then retried, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "OFF",

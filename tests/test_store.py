@@ -5,10 +5,14 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gustline import TURBINES
 from gustline.functions.clock import utc_date
+from gustline.plans.run_log import RunLog
+from gustline.quality.runs import flow_counts
 from gustline.sources.folders import CHECKPOINT_SETTING, materialize, work_folder
 from gustline.sources.store import RefreshedTable, Table
 from tests.tables import column_of, frame, hourly
@@ -47,6 +51,22 @@ def test_a_failed_write_leaves_nothing_to_read(spark, folder):
     assert table.read().count() == 20
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_retried_tasks_neither_repeat_rows_nor_count_them_twice(spark, folder, by_day):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = days(spark, d0=range(-5, 15), d1=range(20))
+    table = Table(folder / "t", utc_date("timestamp") if by_day else None)
+    log = RunLog(folder / "log", "dev")
+    log.commit(table, 0, rows.mapInArrow(lost_on_first_attempt, rows.schema), TURBINES.bounds)
+
+    assert powers(table.read()) == sorted([*range(15), *range(20)])
+    assert flow_counts(log.read()).select("input_rows", "output_rows").collect() == [(40, 35)]
+
+
 def test_a_refresh_replaces_changed_days_only_and_can_empty_one(spark, folder):
     source = Table(folder / "source", utc_date("timestamp"))
     lone = RefreshedTable(folder / "lone", utc_date("timestamp"))
