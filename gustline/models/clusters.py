@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.fleet.register import rated, with_register
-from gustline.functions.stats import exact_sigma
+from gustline.functions.stats import clamp, exact_sigma
 from gustline.operators.timeline import usable_by_day
 from gustline.sources.folders import materialize
 from gustline.sources.tables import read_tables
@@ -16,6 +15,8 @@ from gustline.sources.tables import read_tables
 CLUSTERS = 4
 FEATURES = ["mean_load", "sigma_load", "idle_share"]
 _SEEDS = range(10)
+# A load that overflowed is placed here, where its squared distances still are numbers.
+_FARTHEST = 1e100
 
 
 def operating_profiles(readings: DataFrame, turbines: DataFrame) -> DataFrame:
@@ -36,21 +37,20 @@ def operating_profiles(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add `cluster_id` by k-means. None is empty, so few distinct profiles give fewer clusters."""
-    profiles = materialize(profiles)
-    few = sorted(profiles.select(*FEATURES).distinct().take(clusters + 1))
+    point = F.array(*(clamp(F.col(name), -_FARTHEST, _FARTHEST) for name in FEATURES))
+    points = materialize(profiles.withColumn("point", point))
+    few = sorted(row.point for row in points.select("point").distinct().take(clusters + 1))
     if len(few) <= clusters:
-        points = F.array(*(F.lit(list(point)) for point in few)).cast("array<array<double>>")
-        position = F.array_position(points, F.array(*FEATURES))
-        return profiles.withColumn("cluster_id", (position - 1).cast("int"))
+        position = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return points.withColumn("cluster_id", (position - 1).cast("int")).drop("point")
 
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(profiles)
+    means = KMeans(featuresCol="point", predictionCol="cluster_id", k=clusters, maxIter=300)
     # Now and then k-means ends with a centre that has no points; another start then helps.
     for seed in _SEEDS:
-        means = KMeans(k=clusters, maxIter=300, tol=1e-4, seed=seed, predictionCol="cluster_id")
-        model = means.fit(vectors)
+        model = means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-    return model.transform(vectors).drop("features")
+    return model.transform(points).drop("point")
 
 
 def turbine_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

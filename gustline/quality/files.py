@@ -29,8 +29,8 @@ def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
     header = header_names(line).alias("header")
     headers = materialize(files.select("file_path", "landed_at", header))
     if not pin.exists():
-        first = headers.dropna(subset="header").orderBy("landed_at", "file_path").first()
-        if first is not None:
+        by_arrival = headers.dropna(subset="header").orderBy("landed_at", "file_path")
+        if first := by_arrival.select("header").first():
             pin.pin(json.dumps(first.header))
     pinned = json.loads(pin.read_text()) if pin.exists() else []
     return headers.select("file_path", *csv.header_check(F.col("header"), pinned))
