@@ -19,8 +19,10 @@ SECTOR_DEGREES = 30
 SPEED_CLASS_WIDTH = 5
 TOP_SPEED_CLASS = 4
 CURVE_BIN_WIDTH = 0.5
-MAX_VANE_OFFSET = 15
+# A vane is judged against this many neighbours, on days when all keep to one side of the compass.
+MIN_VANE_PEERS = 2
 MIN_STEADINESS = 0.5
+MAX_VANE_OFFSET = 15
 
 
 def sector() -> Column:
@@ -104,7 +106,8 @@ def find_misaligned_vanes(readings: DataFrame, turbines: DataFrame) -> DataFrame
     steady = F.least(F.hypot("east", "north"), F.col("site_steadiness")) >= MIN_STEADINESS
     return (
         vane_offsets(days)
-        .where((F.col("peers") >= 2) & steady & (F.abs("offset_degrees") > MAX_VANE_OFFSET))
+        .where((F.col("peers") >= MIN_VANE_PEERS) & steady)
+        .where(F.abs("offset_degrees") > MAX_VANE_OFFSET)
         .select("turbine_id", "date", "group_id", "reading_count", "peers", "offset_degrees")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +45,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         position = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
         return points.withColumn("cluster_id", (position - 1).cast("int")).drop("point")
 
-    means = KMeans(featuresCol="point", predictionCol="cluster_id", k=clusters, maxIter=300)
+    vectors = points.withColumn("features", array_to_vector("point"))
+    means = KMeans(k=clusters, maxIter=300, predictionCol="cluster_id")
     # Now and then k-means ends with a centre that has no points; another start then helps.
     for seed in _SEEDS:
-        model = means.setSeed(seed).fit(points)
+        model = means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-    return model.transform(points).drop("point")
+    return model.transform(vectors).drop("point", "features")
 
 
 def turbine_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
