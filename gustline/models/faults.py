@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from gustline.sources.tables import read_tables
 
 FIRST_TEST_DAY = date(2024, 4, 1)
 FEATURES = ["shortfall", "surplus", "spike", "idle", "frozen", "misaligned"]
+# Every feature speaks for a fault. Left free, one that no inspected day has shown yet would get
+# whatever weight its noise suggests, and could rank that fault below the healthy days.
+MIN_WEIGHT = 1.0
 # An expected load that a working turbine clearly shows.
 _PRODUCING = 0.02
 # Added to both sides of a ratio of loads, so that a windless day comes out near 1.
@@ -85,7 +89,10 @@ def fault_probabilities(training: DataFrame, days: DataFrame) -> DataFrame:
         return days.withColumn("fault_probability", F.lit((faults + 1) / (verdicts + 2)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     labelled = vectors.transform(training.withColumn("label", F.col("fault_found").cast("double")))
-    model = LogisticRegression(regParam=0.01, maxIter=50).fit(labelled)
+    least = Matrices.dense(1, len(FEATURES), [MIN_WEIGHT] * len(FEATURES))
+    model = LogisticRegression(
+        regParam=1e-4, standardization=False, lowerBoundsOnCoefficients=least
+    ).fit(labelled)
     log_odds = linear(FEATURES, model.coefficients, model.intercept)
     return days.withColumn("fault_probability", 1 / (1 + F.exp(-log_odds)))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline import jobs
+from gustline.models import faults
 from gustline.models.clusters import FEATURES, cluster_profiles
 from gustline.models.weibull import fit_weibull
 from gustline.operators.dedupe import usable_readings
@@ -28,12 +29,12 @@ def fleet() -> dict[str, list[tuple]]:
     wind = np.full(3, 8.0)
     readings, inspections = [], []
     for day in range(10, 40):
-        faults = {n: rng.choice(FAULTS) for n, *_ in TURBINES if rng.random() < 0.2}
-        inspections += [(day * 100 + n, n, at(day).date(), n in faults) for n, *_ in TURBINES]
+        broken = {n: rng.choice(FAULTS) for n, *_ in TURBINES if rng.random() < 0.2}
+        inspections += [(day * 100 + n, n, at(day).date(), n in broken) for n, *_ in TURBINES]
         for hour in range(24):
             wind = np.abs(8 + 0.95 * (wind - 8) + rng.normal(0, 0.9, 3))
             for n, site, _, rated, *_ in TURBINES:
-                fault, speed = faults.get(n), abs(wind[site] + rng.normal(0, 0.3))
+                fault, speed = broken.get(n), abs(wind[site] + rng.normal(0, 0.3))
                 load = rng.normal(1, 0.02) / (1 + math.exp(rated + 5.5 - speed))
                 power = rated * load * (0.5 if fault == "derated" else 1)
                 direction = int(350 + rng.normal(0, 10) + 35 * (fault == "misaligned")) % 360
@@ -92,6 +93,19 @@ def test_faulty_days_rank_first_whatever_the_later_verdicts(run, fleet):
     assert_same_rows(result.drop("fault_found"), again.drop("fault_found"))
 
 
+def test_a_fault_unseen_in_training_still_ranks_above_a_healthy_day(spark):
+    def day(fault_found: bool, **signs: float) -> tuple:
+        return (fault_found, *(signs.get(name, 0.0) for name in faults.FEATURES))
+
+    columns = ["fault_found", *faults.FEATURES]
+    # By chance, only the healthy days have a trace of misalignment.
+    training = [day(True, shortfall=0.4)] * 5 + [day(False, misaligned=0.01)] * 20
+    later = [day(False), day(True, misaligned=1.0)]
+    frames = [spark.createDataFrame(rows, columns) for rows in (training, later)]
+    healthy, misaligned = table(faults.fault_probabilities(*frames)).fault_probability
+    assert misaligned > healthy
+
+
 def test_fault_probabilities_exist_without_both_verdicts(run, fleet):
     healthy = [row for row in fleet["inspections"] if not row[3]]
     rows = table(run(jobs.fault_day_classifier, inspections=healthy))
