@@ -3,36 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.operators.joins import lookup
 from gustline.operators.summary import daily_summary
 from gustline.sources.folders import materialize
 from gustline.sources.store import RefreshedTable, Table
 
+# The most entity-days that are broadcast, at about 20 bytes each.
+MAX_TOUCHED = 1_000_000
+
 
 def upsert_summary(summary: RefreshedTable, readings: Table, feed: Feed = TURBINES) -> None:
     """Insert or replace the summary rows of the entity-days that have new `readings`.
 
     Late rows reopen many days, but each for only a few entities. Only these are shuffled and
-    summarised again; the other rows of a reopened day are carried over as they are.
+    summarised again; the other rows of a reopened day are carried over as they are. If they are
+    too many to broadcast, picking them out would cost the shuffle that it is meant to save, and
+    the days are summarised whole.
     """
     change = summary.pending(readings)
     if change is None:
         return
     reopened = change.days & summary.days_since(-1)
-    if not reopened:
+    touched = _touched(readings, summary.last_batch(), reopened, feed) if reopened else None
+    if touched is None or touched.count() > MAX_TOUCHED:
         summary.write(daily_summary(change.rows, feed), change.batch, change.days)
         return
 
-    key = [feed.entity, "_day"]
-    late = readings.read_since(summary.last_batch(), reopened)
-    touched = materialize(late.withColumn("_day", readings.day).select(*key).distinct())
-
     def against_touched(rows: DataFrame, day: Column, how: str) -> DataFrame:
-        return lookup(rows.withColumn("_day", day), touched, key, how).drop("_day")
+        joined = rows.withColumn("_day", day).join(F.broadcast(touched), touched.columns, how)
+        return joined.select(*rows.columns)
 
     affected = against_touched(readings.read(reopened), readings.day, "left_semi")
     fresh = daily_summary(affected.unionByName(readings.read(change.days - reopened)), feed)
     carried = against_touched(summary.read(reopened), summary.day, "left_anti")
     summary.write(fresh.unionByName(carried), change.batch, change.days)
+
+
+def _touched(readings: Table, batch: int, days: set[str], feed: Feed) -> DataFrame:
+    """The entity-days among `days` that have rows in a batch after `batch`."""
+    late = readings.read_since(batch, days)
+    return materialize(late.select(feed.entity, readings.day.alias("_day")).distinct())

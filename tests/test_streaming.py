@@ -117,8 +117,12 @@ def test_an_alert_is_withdrawn_when_its_file_turns_out_well(feed_and_run):
     assert feed_and_run(name, [record()] * 18).count() == 0
 
 
-def test_an_upsert_summarises_only_the_turbine_days_with_new_rows(feed_and_run, monkeypatch):
+@pytest.mark.parametrize(("most", "expected"), [(1, [2, 2, 3]), (0, [1, 2, 2, 3])])
+def test_an_upsert_summarises_touched_turbine_days_or_else_whole_days(
+    feed_and_run, monkeypatch, most, expected
+):
     name = "stream_daily_summary_upsert"
+    monkeypatch.setattr(upsert, "MAX_TOUCHED", most)
     feed_and_run(name, [record(turbine="1"), record(turbine="2")])
     summarised = []
 
@@ -129,7 +133,7 @@ def test_an_upsert_summarises_only_the_turbine_days_with_new_rows(feed_and_run,
     monkeypatch.setattr(upsert, "daily_summary", watched)
     new_day = record(time="2024-03-02 00:00:00", turbine="3")
     summary = feed_and_run(name, [record(turbine="2", power="1"), new_day])
-    assert sorted(summarised) == [2, 2, 3]
+    assert sorted(summarised) == expected
     assert column_of(summary, "avg_power_output", "turbine_id") == [2.4, 1, 2.4]
 
 
