@@ -20,6 +20,9 @@ NEVER = (1 << 24) - 1
 # A stretch of this many bytes in which every neighbouring pair occurs in some piece is cut anyway.
 MAX_WORD_BYTES = 1024
 
+# A symbol's length, the highest rank merged before this stage, and the rank that ends the stage.
+Stage = tuple[int, int, int]
+
 # Field numbers and enumeration values of the model file, from sentencepiece_model.proto.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _TYPE = 1, 2, 3
@@ -78,22 +81,21 @@ class PieceModel:
         return {piece: places[score] for piece, (_, score) in self.pieces.items()}
 
 
-def merge_history(piece: str, ranks: dict[str, int]) -> list[tuple[int, int, int, int]] | None:
-    """The stages by which merges build `piece` from its characters, or None if they never do.
-
-    A stage has the lengths of the first and last symbol, the highest rank merged so far, and the
-    rank of the next merge.
-    """
-    symbols, highest, stages = list(piece), 0, []
-    while len(symbols) > 1:
+def merge_history(piece: str, ranks: dict[str, int]) -> tuple[list[Stage], list[Stage]] | None:
+    """The stages of the first and of the last symbol as merges build `piece`, if they ever do."""
+    symbols, highest, heads, tails = list(piece), 0, [], []
+    while True:
         pairs = (a + b for a, b in zip(symbols, symbols[1:]))
-        rank, at = min((ranks.get(pair, NEVER), at) for at, pair in enumerate(pairs))
+        options = ((ranks.get(pair, NEVER), at) for at, pair in enumerate(pairs))
+        rank, at = min(options, default=(NEVER, 0))
+        for stages, length in ((heads, len(symbols[0])), (tails, len(symbols[-1]))):
+            # While ranks rise, merges elsewhere in the piece only prolong a symbol's stage.
+            prolongs = stages and stages[-1][0] == length and rank >= highest
+            stages.append((length, stages.pop()[1] if prolongs else highest, rank))
         if rank == NEVER:
-            return None
-        stages.append((len(symbols[0]), len(symbols[-1]), highest, rank))
+            return (heads, tails) if len(symbols) == 1 else None
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         highest = max(highest, rank)
-    return [*stages, (len(piece), len(piece), highest, NEVER)]
 
 
 class WordCutter:

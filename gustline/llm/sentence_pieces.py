@@ -29,7 +29,7 @@ _CHUNK_BYTES = 2 << 20
 _UNKNOWN_PENALTY = 10.0
 # A stage of a merge history is one number: a symbol's length, the highest rank, the next rank.
 _RANK_BITS = NEVER.bit_length()
-_PIECES = "piece string, id int, score double, rank int, heads array<long>, tails array<long>"
+_FACTS = "struct<id int, score float, rank int, heads array<long>, tails array<long>>"
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -86,36 +86,26 @@ def segment(words: DataFrame, model: PieceModel, key: str, carried: str) -> Data
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(_piece_table(words.sparkSession, model))
     # A single character is an edge even without a piece: its bytes spell it.
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR end - start = 1")
-    lowest = min((score for _, score in model.pieces.values()), default=0.0)
-    unknown = 0.0 if model.merges else lowest - _UNKNOWN_PENALTY
-    lone = F.array(F.lit(_pack_stage(1, 0, NEVER)))
-    edge = F.struct(
-        "end",
-        "start",
-        F.coalesce("score", F.lit(unknown)).alias("score"),
-        "id",
-        "rank",
-        F.coalesce("heads", lone).alias("heads"),
-        F.coalesce("tails", lone).alias("tails"),
-    )
+    edges = substrings.join(pieces, "piece", "left").where("facts IS NOT NULL OR end - start = 1")
     lattices = edges.groupBy("word", key).agg(
-        F.sort_array(F.collect_list(edge)).alias("edges"),
+        F.sort_array(F.collect_list(F.struct("end", "start", "facts"))).alias("edges"),
         F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried),
     )
-    return lattices.select("word", carried, _viterbi(F.col("edges"), model).alias("ids"))
+    lattice = F.col("edges")
+    last_edges = _allowed_edges(lattice) if model.merges else _likeliest_edges(lattice, model)
+    ids = _trace_back(F.col("word"), lattice, last_edges, model)
+    return lattices.select("word", carried, ids.alias("ids"))
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
     ranks, rows = model.ranks(), []
     for piece, (number, score) in model.pieces.items():
-        if not model.merges:
-            rows.append((piece, number, score, 0, [], []))
-        elif stages := merge_history(piece, ranks):
-            heads = [_pack_stage(first, *rest) for first, _, *rest in stages]
-            tails = [_pack_stage(*rest) for _, *rest in stages]
-            rows.append((piece, number, 0.0, ranks[piece], heads, tails))
-    return spark.createDataFrame(rows, _PIECES)
+        if not model.merges or len(piece) == 1:
+            rows.append((piece, (number, score, NEVER, None, None)))
+        elif history := merge_history(piece, ranks):
+            heads, tails = ([_pack_stage(*stage) for stage in stages] for stages in history)
+            rows.append((piece, (number, score, ranks[piece], heads, tails)))
+    return spark.createDataFrame(rows, f"piece string, facts {_FACTS}")
 
 
 def _pack_stage(length: int, highest: int, following: int) -> int:
@@ -127,39 +117,73 @@ def _unpack_stage(stage: Column) -> tuple[Column, Column, Column]:
     return F.shiftright(stage, 2 * _RANK_BITS), highest, stage.bitwiseAND(NEVER)
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold the edges, in order of their ends, into the best path to each position."""
+def _indices(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1)
+
+
+def _likeliest_edges(edges: Column, model: PieceModel) -> Column:
+    """For each end, the index of the last edge of the path with the best score to it.
+
+    Spark copies a fold's state at every step, so states hold indices and not paths.
+    """
+    unknown = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
+
+    def cell(score: Column, index: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), index.alias("edge")))
+
+    def extend(best: Column, index: Column) -> Column:
+        edge = edges[index]
+        score = best[edge.start].score + F.coalesce(edge.facts.score, F.lit(unknown))
+        wins = (F.size(best) == edge.end) | (score > best[edge.end].score)
+        improved = F.concat(F.slice(best, 1, edge.end), cell(score, index))
+        return F.when(wins, improved).otherwise(best)
+
+    root = cell(F.lit(0.0), F.lit(-1)).cast("array<struct<score double, edge int>>")
+    return F.slice(F.aggregate(_indices(edges), root, extend).edge, 2, F.size(edges))
+
+
+def _allowed_edges(edges: Column) -> Column:
+    """For each end, the index of the last edge of the one path to it that merges allow."""
+
+    def fold(ranks: Column) -> Column:
+        def extend(last: Column, index: Column) -> Column:
+            edge = edges[index]
+            clashes = _merges_across(edges[last[edge.start - 1]], edge, ranks)
+            # Edges come longest first, so a single character is the only choice left.
+            certain = (edge.start == 0) | (edge.end - edge.start == 1)
+            wins = (F.size(last) < edge.end) & (certain | ~clashes)
+            return F.when(wins, F.concat(last, F.array(index))).otherwise(last)
+
+        return F.aggregate(_indices(edges), F.array().cast("array<int>"), extend)
+
+    joining = F.filter(edges, lambda edge: edge.end - edge.start > 1)
+    ranks = F.transform(joining, lambda e: F.struct(_span(e.start, e.end), e.facts.rank))
+    return _once(F.map_from_entries(ranks), fold)
+
+
+def _trace_back(word: Column, edges: Column, last_edges: Column, model: PieceModel) -> Column:
+    """The ids along the path that ends with the last of `last_edges`."""
     byte_ids = F.lit(np.array(model.byte_ids, np.int32))
 
-    def ids_of(edge: Column) -> Column:
-        digits = F.hex(F.col("word").substr(edge.end, F.lit(1)).cast("binary"))
+    def step_back(path: Column, index: Column) -> Column:
+        on_path = (F.size(path) == 0) | (edges[index].end == edges[path[0]].start)
+        return F.when(on_path, F.concat(F.array(index), path)).otherwise(path)
+
+    def ids_of(index: Column) -> Column:
+        edge = edges[index]
+        digits = F.hex(word.substr(edge.end, F.lit(1)).cast("binary"))
         spelled = F.transform(
             F.regexp_extract_all(digits, F.lit(".."), 0),
             lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")],
         )
-        return F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(spelled)
+        return F.when(edge.facts.isNotNull(), F.array(edge.facts.id)).otherwise(spelled)
 
-    def fold(ranks: Column) -> Column:
-        def extend(best: Column, edge: Column) -> Column:
-            before = best[edge.start]
-            score = before.score + edge.score
-            wins = (F.size(best) == edge.end) | (score > best[edge.end].score)
-            if model.merges:
-                wins = (F.size(best) == edge.end) & ~_merges_across(before.tails, edge, ranks)
-            path = _path(score, F.concat(before.ids, ids_of(edge)), edge.tails)
-            return F.when(wins, F.concat(F.slice(best, 1, edge.end), F.array(path))).otherwise(best)
-
-        empty = _path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<long>"))
-        kind = "array<struct<score double, ids array<int>, tails array<long>>>"
-        return F.element_at(F.aggregate(edges, F.array(empty).cast(kind), extend), -1).ids
-
-    joining = F.filter(edges, lambda edge: edge.end - edge.start > 1)
-    ranks = F.transform(joining, lambda edge: F.struct(_span(edge.start, edge.end), edge.rank))
-    return _once(F.map_from_entries(ranks), fold)
+    path = F.aggregate(F.reverse(last_edges), F.array().cast("array<int>"), step_back)
+    return F.flatten(F.transform(path, ids_of))
 
 
-def _merges_across(tails: Column, edge: Column, ranks: Column) -> Column:
-    """Whether merging the last piece's text together with the edge's would join them somewhere.
+def _merges_across(before: Column, edge: Column, ranks: Column) -> Column:
+    """Whether merging the text of two adjacent edges together would join them somewhere.
 
     Left to themselves, both are built in the order of their highest rank so far, the left one
     first on ties. That tells which of their stages coincide. The two symbols that then meet at
@@ -176,11 +200,9 @@ def _merges_across(tails: Column, edge: Column, ranks: Column) -> Column:
             & (F.coalesce(rank, F.lit(NEVER)) < F.least(left_next, right_next + 1))
         )
 
-    return F.exists(tails, lambda tail: F.exists(edge.heads, lambda head: interrupts(tail, head)))
-
-
-def _path(score: Column, ids: Column, tails: Column) -> Column:
-    return F.struct(score.alias("score"), ids.alias("ids"), tails.alias("tails"))
+    lone = F.array(F.lit(_pack_stage(1, 0, NEVER)))
+    tails, heads = F.coalesce(before.facts.tails, lone), F.coalesce(edge.facts.heads, lone)
+    return F.exists(tails, lambda tail: F.exists(heads, lambda head: interrupts(tail, head)))
 
 
 def _span(start: Column, end: Column) -> Column:
