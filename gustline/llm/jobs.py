@@ -12,7 +12,7 @@ from gustline.llm.exact_dedup import exact_duplicates
 from gustline.llm.main_text import extract_main_text
 from gustline.llm.piece_model import PieceModel
 from gustline.llm.secret_scan import PLAIN_KINDS, describe_spans, scan_secrets
-from gustline.llm.sentence_pieces import decode, encode
+from gustline.llm.sentence_pieces import encode
 from gustline.llm.simhash import near_duplicates
 from gustline.llm.suffix_dedup import remove_repeats
 from gustline.llm.tables import among, read_table
@@ -84,12 +84,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """`doc_id`, `ids`, `n_tokens` and `round_trip`: whether decoding gives the text back."""
-    model = PieceModel.load(model_path)
-    return decode(encode(docs, model), model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    return encode(docs, PieceModel.load(model_path)).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
     )
 
 

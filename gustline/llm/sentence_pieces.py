@@ -33,14 +33,14 @@ _FACTS = "struct<id int, score float, rank int, heads array<long>, tails array<l
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`doc_id`, the `ids` of the whole text, and a `text_hash` to check a decoding against.
+    """`doc_id`, the `ids` of the whole text, and `round_trip`: whether they decode to it.
 
     Every row gets a result, and a null or empty text has no ids. The ids are those of the
     SentencePiece library, which also reads "▁" as a space. They can differ from it only inside
     an unbroken word of over `MAX_WORD_BYTES`, and still decode exactly there.
     """
-    cutter = WordCutter(model)
-    blocks = Blocks(texts(docs).withColumn("text_hash", F.xxhash64("text")))
+    cutter, speller = WordCutter(model), Speller(model)
+    blocks = Blocks(texts(docs))
     requests = blocks.ask(lambda rows: _distinct_words(rows, cutter), "word string")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     words = (
@@ -54,8 +54,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
     return blocks.answer(
         answers,
-        lambda rows, known: _assemble(rows, known, cutter),
-        "doc_id long, text_hash long, ids array<int>",
+        lambda rows, known: _assemble(rows, known, cutter, speller),
+        "doc_id long, ids array<int>, round_trip boolean",
     )
 
 
@@ -219,11 +219,15 @@ def _distinct_words(batches: Batches, cutter: WordCutter) -> pa.Array:
     return pc.unique(pa.chunked_array(found, pa.large_string()))
 
 
-def _assemble(batches: Batches, answers: pa.Table, cutter: WordCutter) -> Iterator[Columns]:
+def _assemble(
+    batches: Batches, answers: pa.Table, cutter: WordCutter, speller: Speller
+) -> Iterator[Columns]:
     known = answers["word"].combine_chunks().cast(pa.large_string())
     spellings = answers["ids"].combine_chunks()
     for chunk in chunks(batches, size=_CHUNK_BYTES):
         words, offsets = cutter.cut(chunk["text"])
         ids = spellings.take(pc.index_in(words, value_set=known))
         borders = offsets_of(ids.value_lengths().to_numpy())[offsets].astype(np.int32)
-        yield chunk["doc_id"], chunk["text_hash"], pa.ListArray.from_arrays(borders, ids.flatten())
+        sequences = pa.ListArray.from_arrays(borders, ids.flatten())
+        decoded = pa.array(speller.spell(sequences), pa.string())
+        yield chunk["doc_id"], sequences, pc.equal(decoded, chunk["text"])
