@@ -31,6 +31,7 @@ BLOCK_BYTES = 32 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _PACKING_BYTES = 16 << 20
 _REQUESTS_PER_BATCH = 1 << 16
+_COMPRESSION_LEVEL = 7
 
 
 class Blocks:
@@ -80,7 +81,7 @@ class Blocks:
 
 
 def _pack(batches: Batches) -> Iterator[Columns]:
-    compressor = zstandard.ZstdCompressor()
+    compressor = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL)
     for chunk in chunks(batches, size=_PACKING_BYTES):
         blocks = chunk["block"].to_numpy()
         order = np.argsort(blocks, kind="stable")
