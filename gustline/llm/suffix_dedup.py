@@ -35,7 +35,7 @@ from gustline.llm.arrays import (
     ranges,
 )
 from gustline.llm.suffix_runs import Entry, common_prefix, decode_run, encode_run, merge_runs
-from gustline.llm.tables import identified_texts, text_bytes
+from gustline.llm.tables import deal, identified_texts, text_bytes
 from gustline.sources.folders import materialize
 
 # Bytes of text for each shard, whose suffixes take about 3.5 times as much.
@@ -141,7 +141,7 @@ def repeated_spans(rows: DataFrame, anchoring: Anchoring, shard_bytes: int) -> D
         lambda batches: _sort_locally(batches, anchoring, shards),
         "shard int, run binary, spans binary",
     )
-    exchanged = runs.repartition("shard").sortWithinPartitions("shard")
+    exchanged = deal(runs, "shard", shards).sortWithinPartitions("shard")
     return map_batches(exchanged, lambda batches: _merge(batches, window, shortest), _SPANS)
 
 

@@ -16,6 +16,7 @@ SCHEMAS = {
 }
 
 MAX_BROADCAST_IDS = 1_000_000
+MAX_TASKS = 1 << 17
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +43,14 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def deal(rows: DataFrame, unit: str, units: int) -> DataFrame:
+    """A task for each of the `units` numbered from 0; beyond `MAX_TASKS` they take turns.
+
+    Hashing the numbers would leave some tasks idle and give others several units.
+    """
+    return rows.repartitionById(min(units, MAX_TASKS), F.col(unit))
+
+
 def among(docs: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
     """The documents whose `doc_id` is in `ids`; with `how="anti"`, the others.
 
