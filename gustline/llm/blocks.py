@@ -25,7 +25,7 @@ from gustline.llm.arrays import (
     map_batches,
     record_batch,
 )
-from gustline.llm.tables import text_bytes
+from gustline.llm.tables import deal, text_bytes
 
 BLOCK_BYTES = 32 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
@@ -47,7 +47,7 @@ class Blocks:
         self.count = max(math.ceil(size / block_bytes), busy, 1)
         self._schema = to_arrow_schema(rows.schema)
         dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)))
-        self._packs = map_batches(dealt, _pack, "block int, pack binary").repartition("block")
+        self._packs = deal(map_batches(dealt, _pack, "block int, pack binary"), "block", self.count)
 
     def ask(self, keys_of: Callable[[Batches], pa.Array], key_ddl: str) -> DataFrame:
         """`block` and each key that `keys_of` finds in the block's rows."""
@@ -76,7 +76,7 @@ class Blocks:
             return pa.Table.from_batches([record_batch(part, schema) for part in results], schema)
 
         others = [name for name in answers.columns if name != "block"]
-        named = answers.select(F.col("block").alias("asker"), *others)
+        named = deal(answers.select(F.col("block").alias("asker"), *others), "asker", self.count)
         return self._packs.groupBy("block").cogroup(named.groupBy("asker")).applyInArrow(apply, ddl)
 
 
