@@ -26,10 +26,10 @@ from gustline.llm.arrays import (
     map_batches,
     offsets_of,
 )
-from gustline.llm.tables import identified_texts
+from gustline.llm.tables import deal, identified_texts
 from gustline.sources.folders import work_folder
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 # The directory has at most 2**22 slots. Owners stream their entries, so fuller buckets work too.
 MAX_DEPTH = 22
 KEY_BITS = 63
@@ -73,12 +73,16 @@ class Directory:
                 self.local_depths, splits = self.local_depths.repeat(2), splits.repeat(2)
             self.local_depths += splits
 
+    def numbers(self) -> np.ndarray:
+        """The bucket of each slot. Buckets are numbered from 0, in the order of their keys."""
+        spans = 1 << self.depth - self.local_depths.astype(np.int64)
+        return np.cumsum(np.arange(len(spans)) % spans == 0) - 1
+
     def bucket(self, key: Column) -> Column:
-        """The first slot of the bucket that owns `key`."""
-        slot = F.shiftright(key, KEY_BITS - self.depth)
-        spare_bits = F.lit((self.depth - self.local_depths).astype(np.uint8).tobytes())
-        spare = F.conv(F.hex(F.substring(spare_bits, (slot + 1).cast("int"), F.lit(1))), 16, 10)
-        return slot - slot % F.pow(F.lit(2), spare.cast("int")).cast("long")
+        """The number of the bucket that owns `key`, looked up in the directory as one constant."""
+        slot = F.shiftright(key, KEY_BITS - self.depth).cast("int")
+        table = F.lit(self.numbers().astype(">u4").tobytes())
+        return F.conv(F.hex(F.substring(table, 4 * slot + 1, F.lit(4))), 16, 10).cast("int")
 
 
 class TextIndex:
@@ -124,14 +128,12 @@ class TextIndex:
     def groups(self) -> DataFrame:
         """One row for each document added so far, as `exact_duplicates` describes."""
         entries = self._entries(self._pages())
-        owned = (
-            entries.select(
-                self.directory().bucket(F.col("key")).alias("bucket"),
-                *("key", "text", "entry", "first_id", "copies"),
-            )
-            .repartition("bucket")
-            .sortWithinPartitions("key")
+        directory = self.directory()
+        placed = entries.select(
+            directory.bucket(F.col("key")).alias("bucket"),
+            *("key", "text", "entry", "first_id", "copies"),
         )
+        owned = deal(placed, "bucket", int(directory.numbers()[-1]) + 1).sortWithinPartitions("key")
         resolved = map_batches(owned, _own, _GROUPS)
         members = entries.select("entry", "doc_ids").join(resolved, "entry")
         return members.select("*", F.posexplode("doc_ids").alias("place", "doc_id")).select(

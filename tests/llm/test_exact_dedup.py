@@ -59,4 +59,4 @@ def test_only_overfull_buckets_split(spark):
     assert directory.local_depths.tolist() == [3, 3, 2, 2, 1, 1, 1, 1]
     keys = spark.range(8).select(F.shiftleft("id", KEY_BITS - 3).alias("key"))
     buckets = keys.select(directory.bucket(F.col("key"))).collect()
-    assert [row[0] for row in buckets] == [0, 1, 2, 2, 4, 4, 4, 4]
+    assert [row[0] for row in buckets] == [0, 1, 2, 2, 3, 3, 3, 3]
