@@ -15,6 +15,8 @@ from gustline.sources.folders import materialize
 from gustline.sources.tables import read_tables
 
 MIN_PEERS = 2
+# Loads are totalled in bands that each span this many powers of two.
+_BAND_BITS = 12
 # The daily shortfall in load that is put down to chance, and the sum beyond it that is an alarm.
 CUSUM_ALLOWANCE = 0.02
 CUSUM_LIMIT = 0.15
@@ -24,20 +26,31 @@ def compare_with_peers(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Each turbine-day's mean load beside that of the group's other turbines at the same moments.
 
     The peers' total is the group's total less the turbine's own, so turbines are never paired.
+    Loads of very different size are totalled apart, or a huge one would swallow the others.
     """
     moment, load = ["group_id", "timestamp"], F.col("load")
-    loads = with_register(
-        usable_readings(readings), grouped(rated(turbines)), "group_id", "rated_power"
-    ).withColumn("load", F.col("power_output") / F.col("rated_power"))
+    register = grouped(rated(turbines))
+    loads = (
+        with_register(usable_readings(readings), register, "group_id", "rated_power")
+        .withColumn("load", F.col("power_output") / F.col("rated_power"))
+        .withColumn("band", F.floor(F.log2(load) / _BAND_BITS + 0.5))
+    )
+    bands = Window.partitionBy(*moment).orderBy("band")
+    total, nothing = F.sum(load), F.lit(0.0)
+    below = F.sum(total).over(bands.rowsBetween(Window.unboundedPreceding, -1))
+    above = F.sum(total).over(bands.rowsBetween(1, Window.unboundedFollowing))
     totals = (
-        loads.groupBy(*moment)
-        .agg((F.count("*") - 1).alias("peers"), F.sum(load).alias("total"))
+        loads.groupBy(*moment, "band")
+        .agg(
+            (F.sum(F.count("*")).over(Window.partitionBy(*moment)) - 1).alias("peers"),
+            total.alias("own_band"),
+            (F.coalesce(below, nothing) + F.coalesce(above, nothing)).alias("other_bands"),
+        )
         .where(F.col("peers") >= MIN_PEERS)
     )
-    # Adding zeros is exact, so idle peers come out as exactly 0.
-    peer_load = (F.col("total") - load) / F.col("peers")
+    peer_load = (F.col("own_band") - load + F.col("other_bands")) / F.col("peers")
     return (
-        lookup(loads, totals, moment)
+        lookup(loads, totals, [*moment, "band"])
         .groupBy("turbine_id", utc_date("timestamp").alias("date"), "group_id")
         .agg(
             F.count("*").alias("compared_count"),

@@ -34,11 +34,16 @@ _CALM = 0.002
 _FULL_OFFSET_DEGREES = 30
 
 
-def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
-    """The `FEATURES`, each from 0 to 1, of every turbine-day with usable readings."""
+def describe_days(
+    readings: DataFrame, turbines: DataFrame, curves_before: date = date.max
+) -> DataFrame:
+    """The `FEATURES`, each from 0 to 1, of every turbine-day with usable readings.
+
+    Expected power is learned from the days before `curves_before`.
+    """
     speed = F.col("wind_speed")
     marked = union(
-        line.rows.withColumn("repeats", speed == F.lag(speed).over(line.in_order)).drop("_slice")
+        line.with_previous("previous_speed", speed).rows.drop("_slice")
         for line in usable_timelines(readings)
     )
     rows = with_kind(marked, turbines, "group_id")
@@ -49,7 +54,7 @@ def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     ratio = (F.avg(measured) + _CALM) / (F.avg(expected) + _CALM)
     angle = F.radians("wind_direction")
     days = materialize(
-        PowerCurves.fit(rows)
+        PowerCurves.fit(rows.where(F.col("date") < F.lit(curves_before)))
         .with_expected_load(rows)
         .groupBy("turbine_id", "date", "group_id")
         .agg(
@@ -57,7 +62,7 @@ def describe_days(readings: DataFrame, turbines: DataFrame) -> DataFrame:
             (ratio - 1).alias("surplus"),
             F.max(measured - expected).alias("spike"),
             _share((F.col("power_output") == 0) & (expected > _PRODUCING)).alias("idle"),
-            _share(F.col("repeats") & (speed > 0)).alias("frozen"),
+            _share((speed == F.col("previous_speed")) & (speed > 0)).alias("frozen"),
             F.avg(F.sin(angle)).alias("east"),
             F.avg(F.cos(angle)).alias("north"),
         )
@@ -109,7 +114,8 @@ def classify_later_days(
         .groupBy("turbine_id", F.col("inspected_on").alias("date"))
         .agg(F.bool_or("fault_found").alias("fault_found"))
     )
-    examples = materialize(describe_days(readings, turbines).join(verdicts, ["turbine_id", "date"]))
+    days = describe_days(readings, turbines, curves_before=first_test_day)
+    examples = materialize(days.join(verdicts, ["turbine_id", "date"]))
     later = F.col("date") >= F.lit(first_test_day)
     return fault_probabilities(examples.where(~later), examples.where(later)).drop(*FEATURES)
 

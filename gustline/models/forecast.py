@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import DAY, HOUR, MICROS, micros_into_day
 from gustline.functions.stats import linear
 from gustline.operators.joins import union
+from gustline.operators.medians import medians
 from gustline.operators.timeline import usable_timelines
 from gustline.sources.folders import materialize
 from gustline.sources.tables import read_table
@@ -23,24 +24,41 @@ from gustline.sources.tables import read_table
 FIRST_FORECAST_DAY = date(2024, 4, 1)
 EVENING_HOURS = 3
 HISTORY_DAYS = 28
-# No wind turbine comes near this many MW. Spikes beyond it would dominate a least-squares fit.
-MAX_PLAUSIBLE_POWER = 30.0
+# One spike would dominate a least-squares fit, so a day's levels are held to this multiple of the
+# median daily peak of the training days. No reading is left out.
+CEILING_FACTOR = 10
 FEATURES = ["day_level", "evening_level", "usual_level"]
 
 
-def examples(readings: DataFrame) -> DataFrame:
-    """Each turbine-day that follows one with readings, with `FEATURES` from earlier days only."""
+def daily_levels(readings: DataFrame) -> DataFrame:
+    """Each turbine-day's mean power, that of its last hours, and its peak."""
     power = F.col("power_output")
-    plausible = F.when(power <= MAX_PLAUSIBLE_POWER, power)
     in_evening = micros_into_day("timestamp") >= (DAY - EVENING_HOURS * HOUR) * MICROS
-    days = union(
+    return union(
         line.rows.groupBy(*line.day).agg(
             F.avg(power).alias("avg_power_output"),
-            F.coalesce(F.avg(plausible), F.lit(MAX_PLAUSIBLE_POWER)).alias("level"),
-            F.avg(F.when(in_evening, plausible)).alias("evening"),
+            F.avg(F.when(in_evening, power)).alias("evening"),
+            F.max(power).alias("peak"),
         )
         for line in usable_timelines(readings)
     )
+
+
+def level_ceiling(levels: DataFrame) -> float:
+    """The most that a level counts for, judged by the days of `levels` that had any power."""
+    producing = levels.where("peak > 0").withColumn("fleet", F.lit(0))
+    usual = medians(producing, ["fleet"], F.col("peak"), "peak").first()
+    return CEILING_FACTOR * usual.peak if usual else float("inf")
+
+
+def examples(levels: DataFrame, ceiling: float) -> DataFrame:
+    """Each turbine-day that follows one with readings, with `FEATURES` from earlier days only."""
+    days = levels.withColumns(
+        {
+            "level": F.least("avg_power_output", F.lit(ceiling)),
+            "evening": F.least(F.coalesce("evening", "avg_power_output"), F.lit(ceiling)),
+        }
+    )
     order = Window.partitionBy("turbine_id").orderBy(F.unix_date("date"))
     yesterday = order.rangeBetween(-1, -1)
     return days.select(
@@ -50,15 +68,15 @@ def examples(readings: DataFrame) -> DataFrame:
         F.max("avg_power_output").over(yesterday).alias("previous_day_power"),
         "level",
         F.max("level").over(yesterday).alias("day_level"),
-        F.max(F.coalesce("evening", "level")).over(yesterday).alias("evening_level"),
+        F.max("evening").over(yesterday).alias("evening_level"),
         F.avg("level").over(order.rangeBetween(-HISTORY_DAYS, -1)).alias("usual_level"),
     ).dropna(subset="previous_day_power")
 
 
 def forecast_later_days(readings: DataFrame, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Forecast the days from `first_day` on. Without earlier days, tomorrow is like today."""
-    days = materialize(examples(readings))
-    later = F.col("date") >= F.lit(first_day)
+    levels, later = materialize(daily_levels(readings)), F.col("date") >= F.lit(first_day)
+    days = materialize(examples(levels, level_ceiling(levels.where(~later))))
     training = days.where(~later)
     if training.isEmpty():
         forecast = F.col("previous_day_power")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gustline.functions.stats import clamp
 from gustline.operators.joins import lookup
 from gustline.operators.timeline import Timeline
+from gustline.sources.folders import materialize
 
 # Histogram bins grow with their distance from zero; each spans 0.025% of its value.
 _BINS_PER_E_FOLD = 4096
@@ -24,12 +25,15 @@ _LOG_OFFSET = 750
 
 def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """`keys` and, as `name`, the median of the finite `value`; an even count gives a midpoint."""
-    counts = rows.groupBy(*keys, value.cast("double").alias("_value")).count()
+    values = rows.select(*keys, value.cast("double").alias("_value"))
     narrowed = clamp(F.col("_value"), F.col("_low"), F.col("_high"))
+    # Stored, the brackets have a known size, so Spark can broadcast them and no value is shuffled.
     return (
-        lookup(counts, _brackets(counts, keys), keys)
+        lookup(values, materialize(_brackets(values, keys)), keys)
+        .groupBy(*keys, narrowed.alias("_value"))
+        .count()
         .groupBy(*keys)
-        .agg(F.percentile(narrowed, 0.5, F.col("count")).alias(name))
+        .agg(F.percentile("_value", 0.5, F.col("count")).alias(name))
     )
 
 
@@ -40,12 +44,12 @@ def with_day_median(line: Timeline, value: Column, name: str) -> Timeline:
     return line.with_day_totals(**{name: F.median(value)})
 
 
-def _brackets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     value = F.col("_value")
     magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_E_FOLD)
     bin_number = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    bins = counts.groupBy(*keys, bin_number.alias("_bin")).agg(
-        F.sum("count").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    bins = values.groupBy(*keys, bin_number.alias("_bin")).agg(
+        F.count("*").alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
     )
     group = Window.partitionBy(*keys)
     through = F.sum("_size").over(group.orderBy("_bin"))

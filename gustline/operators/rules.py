@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,19 @@ REASONS = "validation_errors_summary"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combine(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combine(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _combine(join: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """A balanced tree, as Spark walks expressions recursively and thousands would be too deep."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0]
+    return join(_combine(join, conditions[:half]), _combine(join, conditions[half:]))
 
 
 def all_hold(rules: Sequence[Rule]) -> Column:

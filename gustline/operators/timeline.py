@@ -24,8 +24,7 @@ from gustline.operators.rules import all_hold, all_of, is_usable
 # Session setting: an entity with more rows than this on one day is crowded.
 CROWDED_DAY_SETTING = "spark.gustline.crowdedDayRows"
 CROWDED_DAY_ROWS = 100_000
-# The crowded entities become a list in the plan. If more qualify, the largest days go first; the
-# others are processed as whole days, none of which can then exceed 1/10,000 of the rows.
+# The crowded entities become a list in the plan. If more qualify, all are treated as crowded.
 MAX_CROWDED_ENTITIES = 10_000
 
 SLICE_SECONDS = 300
@@ -81,9 +80,37 @@ class Timeline(Days):
         """The readings of a slice, by time."""
         return Window.partitionBy(*self.slice).orderBy(self.feed.time)
 
+    def with_previous(self, name: str, value: Column) -> Self:
+        """Add the non-null `value` of the reading before on the same day, across slices."""
+        previous = F.lag(value).over(self.in_order)
+        if not self.crowded:
+            return self.with_rows(self.rows.withColumn(name, previous))
+        slices = Window.partitionBy(*self.day).orderBy("_slice")
+        last_before = F.lag(F.max_by(value, self.feed.time)).over(slices)
+        return self._stitched(name, previous, last_before)
+
+    def with_next_time(self, name: str) -> Self:
+        """Add the time of the entity's next reading, across slices and days."""
+        first = F.min(self.feed.time)
+        first_after = F.lead(first).over(Window.partitionBy(self.feed.entity).orderBy(first))
+        return self._stitched(name, F.lead(self.feed.time).over(self.in_order), first_after)
+
+    def _stitched(self, name: str, within: Column, from_neighbour: Column) -> Self:
+        borders = self.rows.groupBy(*self.slice).agg(from_neighbour.alias("_border"))
+        joined = self.rows.join(borders, self.slice)
+        value = F.coalesce(within, "_border").alias(name)
+        return self.with_rows(joined.select(*self.rows.columns, value))
+
+
+def slice_of_day(feed: Feed = TURBINES) -> Column:
+    return F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY)).cast("int")
+
 
 def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
-    """The entities that have a day too large for one task. Runs a job."""
+    """The entities that have a day too large for one task, up to one beyond the limit.
+
+    Runs a job.
+    """
     most = int(readings.sparkSession.conf.get(CROWDED_DAY_SETTING, str(CROWDED_DAY_ROWS)))
     largest = (
         readings.groupBy(feed.entity, period_number(feed.time, DAY))
@@ -92,7 +119,7 @@ def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
         .groupBy(feed.entity)
         .agg(F.max("count").alias("count"))
         .orderBy(F.desc("count"), feed.entity)
-        .limit(MAX_CROWDED_ENTITIES)
+        .limit(MAX_CROWDED_ENTITIES + 1)
     )
     return [row[feed.entity] for row in largest.collect()]
 
@@ -110,7 +137,9 @@ def split_by_load(
     if not crowded:
         return [Days(dated.repartition(feed.entity, "date"), feed, crowded=False)]
 
-    is_crowded = F.col(feed.entity).isin(crowded) & F.col(feed.time).isNotNull()
+    entity = F.col(feed.entity)
+    listed = entity.isin(crowded) if len(crowded) <= MAX_CROWDED_ENTITIES else entity.isNotNull()
+    is_crowded = listed & F.col(feed.time).isNotNull()
     ordinary = dated.where(~is_crowded.eqNullSafe(True)).repartition(feed.entity, "date")
     # Nothing in a row tells identical copies apart, but the task that read them does.
     spread = dated.where(is_crowded).withColumn("_slice", F.spark_partition_id() % SLICES_PER_DAY)
@@ -121,7 +150,6 @@ def timelines(
     readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
 ) -> list[Timeline]:
     """The parts of `split_by_load`, deduped. A row without entity or time is on no timeline."""
-    slice_of_day = F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY))
 
     def deduped(part: Days) -> Timeline:
         key = [*part.day, feed.time]
@@ -130,7 +158,7 @@ def timelines(
         placed = part.rows.drop("_slice").where(all_of(F.col(name).isNotNull() for name in key))
         rows = first_per_key(placed, key, preference(readings, feed))
         if part.crowded:
-            rows = rows.withColumn("_slice", slice_of_day.cast("int"))
+            rows = rows.withColumn("_slice", slice_of_day(feed))
         return Timeline(rows, feed, part.crowded)
 
     return [deduped(part) for part in split_by_load(readings, feed, where)]

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
+from gustline.functions.stats import beyond
 from gustline.operators.casting import cast_fields, failed_casts, typed, with_typed_columns
 from gustline.operators.dedupe import dedupe
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, any_broken, any_of, keep, rule_metrics
-from gustline.operators.scoring import scored_timelines
+from gustline.operators.scoring import with_score
+from gustline.operators.timeline import Days, slice_of_day, split_by_load
 from gustline.sources.folders import materialize
 from gustline.sources.tables import read_table
 
@@ -30,7 +32,7 @@ def count_stages(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
         )
     )
     cleansed = keep(records, feed.required).drop("malformed")
-    parts = [_typing(records, feed), _copies(cleansed, feed), _validation(cleansed, feed)]
+    parts = [_typing(records, feed), *map(_validation, split_by_load(cleansed, feed))]
     counts = union(parts, fill_missing=True)
     stages = counts.columns
     counts = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stages))
@@ -50,34 +52,29 @@ def _typing(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _copies(cleansed: DataFrame, feed: Feed) -> DataFrame:
-    copies, out_of_bounds = F.col("copies"), F.col("out_of_bounds")
-    return (
-        cleansed.groupBy(*feed.key)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(any_broken(feed.bounds)).alias("out_of_bounds"),
-        )
-        .agg(
-            F.sum(copies - 1).alias("duplicates_collapsed"),
-            F.count_if(out_of_bounds == copies).alias("bounds_dropped"),
-            F.sum(F.when(copies > 1, copies).otherwise(out_of_bounds)).alias("rule_quarantine"),
-        )
-    )
-
-
-def _validation(cleansed: DataFrame, feed: Feed) -> DataFrame:
-    days = union(
-        keep(line.rows, feed.bounds)
-        .groupBy(*line.day)
-        .agg(F.count("*").alias("validated"), F.count_if("is_anomaly").alias("anomalies"))
-        for line in scored_timelines(cleansed, feed)
-    )
-    return days.agg(
-        F.sum("validated").alias("validated"),
-        F.sum("anomalies").alias("anomalies"),
-        F.count("*").alias("summary_rows"),
+def _validation(part: Days) -> DataFrame:
+    """Copies, bounds and scores of cleansed rows, which for ordinary days share one shuffle."""
+    feed, copies, broken = part.feed, F.col("copies"), F.col("kept.broken")
+    out_of_bounds = any_broken(feed.bounds)
+    keys = part.rows.groupBy(*part.day, feed.time).agg(
+        F.count("*").alias("copies"),
+        F.count_if(out_of_bounds).alias("out_of_bounds"),
+        F.min(F.struct(out_of_bounds.alias("broken"), *feed.measures)).alias("kept"),
     )
+    if part.crowded:
+        keys = keys.withColumn("_slice", slice_of_day(feed))
+    value = F.when(~broken | F.lit(not feed.bounds_first), F.col("kept")[feed.measure])
+    scored = with_score(part.with_rows(keys), "score", value)
+    counts = {
+        "duplicates_collapsed": F.sum(copies - 1),
+        "bounds_dropped": F.count_if(F.col("out_of_bounds") == copies),
+        "rule_quarantine": F.sum(F.when(copies > 1, copies).otherwise(F.col("out_of_bounds"))),
+        "validated": F.count_if(~broken),
+        "anomalies": F.count_if(~broken & beyond(F.col("score"), feed.threshold)),
+    }
+    days = scored.rows.groupBy(*part.day).agg(*(n.alias(name) for name, n in counts.items()))
+    totals = [F.sum(name).alias(name) for name in counts]
+    return days.agg(*totals, F.count_if(F.col("validated") > 0).alias("summary_rows"))
 
 
 def count_rule_failures(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:

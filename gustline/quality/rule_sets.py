@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed, Rule
 from gustline.operators.casting import cast_fields
+from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, any_broken
-from gustline.sources.folders import work_folder
+from gustline.sources.folders import materialize, work_folder
 from gustline.sources.store import RefreshedTable
 from gustline.sources.tables import read_table
 
 # Rules are configuration: each becomes an expression of the plan instead of a row to join with.
-MAX_RULES = 2_000
+# So that no plan grows too large, sets are applied in portions of about this many rules.
+RULES_PER_PORTION = 500
 
 RuleSets = Mapping[str, Sequence[Rule]]
 
 
 def load_rule_sets(rules: DataFrame, feed: Feed = TURBINES) -> RuleSets:
     """The rules of each `rule_set`, in `rule_id` order."""
-    rows = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; apply them a few sets at a time")
     sets: dict[str, list[Rule]] = {}
-    for row in rows:
+    for row in rules.orderBy("rule_id").toLocalIterator():
         rule = Rule(row.rule_name, _condition(row, feed), row.field_name)
         sets.setdefault(row.rule_set, []).append(rule)
     return sets
 
 
+def portions(sets: RuleSets) -> Iterator[RuleSets]:
+    """Whole sets, as many at a time as `RULES_PER_PORTION` allows; at least one portion."""
+    portion: dict[str, Sequence[Rule]] = {}
+    for name, rules in sets.items():
+        if portion and sum(map(len, portion.values())) + len(rules) > RULES_PER_PORTION:
+            yield portion
+            portion = {}
+        portion[name] = rules
+    yield portion
+
+
 def _condition(row: Row, feed: Feed) -> str:
     """A rule on anything but a measure of the feed can never hold."""
     if row.field_name not in feed.measures:
@@ -83,11 +93,13 @@ def out_of_bounds(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
 
 def rule_set_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw readings that each set of `quality_rules` keeps, and report losses per file."""
-    sets = load_rule_sets(read_table(spark, data_dir, "quality_rules"))
+    parts = list(portions(load_rule_sets(read_table(spark, data_dir, "quality_rules"))))
     readings = cast_fields(read_table(spark, data_dir, "raw_readings"))
+    if len(parts) > 1:
+        readings = materialize(readings)
     kept = RefreshedTable(work_folder(spark, output) / "kept_by_rule_set")
-    kept.replace(kept_by_sets(readings, sets))
-    return losses_by_file(readings, sets)
+    kept.replace(union(kept_by_sets(readings, sets) for sets in parts))
+    return union(losses_by_file(readings, sets) for sets in parts)
 
 
 def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:

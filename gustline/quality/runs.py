@@ -1,6 +1,7 @@
 """Reports on an event log of runs: an export, or a target's own `log.read()`.
 
-Exports overlap and cut off long details, so events count once and bad JSON supplies nothing.
+Exports overlap and cut off long details, so events count once and bad JSON supplies nothing. A total
+that does not fit 64 bits is null.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def flow_counts(events: DataFrame) -> DataFrame:
     latest = F.max(F.when(status.isNotNull(), F.struct("event_time", "event_id", "status")))
     return parsed.groupBy("target", "run_id", "flow_name").agg(
         F.count("*").alias("event_count"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("input_rows", "output_rows")),
+        *(_total(name) for name in ("input_rows", "output_rows")),
         F.count_if(status == "FAILED").alias("failed_batches"),
         latest["status"].alias("last_status"),
         seconds_between(F.min("event_time"), F.max("event_time")).alias("duration_seconds"),
@@ -50,15 +51,20 @@ def rule_failure_rates(events: DataFrame) -> DataFrame:
         )
         .dropna()
     )
+    checked = F.col("passed").cast("double") + F.col("failed")
     days = Window.partitionBy(*rule).orderBy("date")
     return (
         entries.groupBy(*rule, "date")
-        .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
-        .withColumn("failure_rate", F.try_divide("failed", F.col("passed") + F.col("failed")))
+        .agg(_total("passed"), _total("failed"))
+        .withColumn("failure_rate", F.try_divide("failed", checked))
         .withColumn("previous_rate", F.lag("failure_rate").over(days))
     )
 
 
+def _total(name: str) -> Column:
+    return F.try_sum(F.coalesce(name, F.lit(0))).alias(name)
+
+
 def _flow_events(events: DataFrame) -> DataFrame:
     of_tables = events.where("event_type = 'flow_progress' AND flow_name IS NOT NULL")
     once = first_per_key(of_tables.drop("message"), ["event_id"], ["event_time"])

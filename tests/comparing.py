@@ -31,7 +31,9 @@ def defined_result(data_dir: str | Path, job: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(job))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE
+) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by rounding."""
     actual, expected = _ordered(actual), _ordered(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -40,7 +42,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         ours, theirs = actual[name], expected[name]
         if pa.types.is_floating(ours.type):
             values = [column.fill_null(0).to_numpy() for column in (ours, theirs)]
-            same = np.isclose(*values, rtol=TOLERANCE, atol=TOLERANCE, equal_nan=True)
+            same = np.isclose(*values, rtol=tolerance, atol=tolerance, equal_nan=True)
         else:
             same = pc.equal(ours, theirs).fill_null(True).to_numpy()
         same = same & pc.equal(ours.is_null(), theirs.is_null()).to_numpy()

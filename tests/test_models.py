@@ -13,6 +13,7 @@ from gustline.models import faults
 from gustline.models.clusters import FEATURES, cluster_profiles
 from gustline.models.weibull import fit_weibull
 from gustline.operators.dedupe import usable_readings
+from gustline.operators.timeline import CROWDED_DAY_SETTING
 from gustline.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.tables import at, frame, hourly, reading, write_tables
@@ -20,6 +21,7 @@ from tests.tables import at, frame, hourly, reading, write_tables
 TURBINES = [(n, n % 3, f"Model {n % 2}", 2.0 + n % 2, 3600, None) for n in range(18)]
 FAULTS = ["derated", "frozen", "misaligned"]
 APRIL = 31
+FORECASTS = ("forecast_power", "previous_day_power")
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,47 @@ def with_power(rows: list[tuple], power: float, where) -> list[tuple]:
     return [(*row[:4], power, *row[5:]) if where(row[0]) else row for row in rows]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.fault_day_classifier,
+        jobs.next_day_power_forecast,
+        jobs.power_curve_model,
+        jobs.multivariate_anomaly_model,
+        jobs.weibull_wind_fit,
+        jobs.turbine_behaviour_clusters,
+    ],
+)
+def test_a_model_answers_alike_for_whole_and_sliced_days(run, configure, job):
+    whole = run(job).toArrow()
+    configure(CROWDED_DAY_SETTING, 0)
+    assert_same_rows(run(job), whole, tolerance=1e-5)
+
+
+def test_a_frozen_sensor_shows_across_slices(spark, either_layout):
+    readings = frame(spark, "typed_readings", hourly([1] * 24))
+    (day,) = faults.describe_days(readings, frame(spark, "turbines", TURBINES)).collect()
+    assert day.frozen == pytest.approx(23 / 24)
+
+
+def test_later_readings_do_not_shape_the_training_features(spark, fleet):
+    def training_days(readings: list[tuple]):
+        tables = frame(spark, "typed_readings", readings), frame(spark, "turbines", TURBINES)
+        return faults.describe_days(*tables, at(31).date()).where("date < '2024-04-01'")
+
+    readings = fleet["typed_readings"]
+    idle_april = with_power(readings, 0.0, lambda time: time >= at(31))
+    assert_same_rows(training_days(idle_april), training_days(readings))
+
+
+def test_the_forecast_serves_turbines_of_any_size_and_survives_a_spike(run, fleet):
+    larger = [(*row[:4], 100 * row[4], *row[5:]) for row in fleet["typed_readings"]]
+    larger[500] = (*larger[500][:4], 3.4e38, *larger[500][5:])
+    days = table(run(jobs.next_day_power_forecast, typed_readings=larger))
+    error, naive = (abs(days[name] - days.avg_power_output).mean() for name in FORECASTS)
+    assert error < naive
+
+
 def test_the_power_curve_predicts_held_out_days_without_seeing_them(run, fleet):
     result = run(jobs.power_curve_model)
     rows = table(result)

@@ -7,7 +7,7 @@ import pytest
 from gustline import TURBINES, jobs, malformed_records
 from gustline.quality import accounting, rule_sets
 from gustline.sources.store import RefreshedTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined_result
 from tests.odd_tables import RULES
 from tests.tables import column_of, frame, record, write_tables
 
@@ -39,10 +39,23 @@ def test_each_rule_set_stores_the_rows_that_it_reports_as_kept(spark, odd_dir, f
     assert narrow and all(3 <= speed <= 9.5 for speed in narrow)
 
 
-def test_too_many_rules_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(rule_sets, "MAX_RULES", len(RULES) - 1)
-    with pytest.raises(ValueError, match="more than"):
-        rule_sets.load_rule_sets(frame(spark, "quality_rules", RULES))
+def test_thousands_of_rules_are_all_applied(spark, tmp_path):
+    # One set of 1,001 rules, and ten sets of a hundred. Each rule asks for a little more power.
+    names = ["large"] * 1001 + [f"small {n // 100}" for n in range(1000)]
+    rules = [(n, name, f"r{n}", "power_output", float(n), None) for n, name in enumerate(names)]
+    raw = [record(power="999"), record(power="1999.5")]
+    data_dir = write_tables(tmp_path, quality_rules=rules, raw_readings=raw)
+    found = {row.rule_set: row for row in jobs.rule_set_filter(spark, data_dir).collect()}
+    assert [found[name].rows_kept for name in sorted(found)] == [1] * 10 + [0]
+    assert found["large"].broken_rules == "r1000"
+
+
+def test_portions_of_rule_sets_give_the_same_losses(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(rule_sets, "RULES_PER_PORTION", 1)
+    sets = rule_sets.load_rule_sets(frame(spark, "quality_rules", RULES))
+    assert len(list(rule_sets.portions(sets))) == len(sets) > 1
+    expected = defined_result(odd_dir, "rule_set_filter")
+    assert_same_rows(jobs.rule_set_filter(spark, odd_dir), expected)
 
 
 def test_stage_counts_fail_if_rows_go_missing(spark, monkeypatch):
