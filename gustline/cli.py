@@ -1,4 +1,4 @@
-"""The command line: the daily run, and any other job by name."""
+"""The command line: the daily run, withdrawals, and any other job by name."""
 
 from __future__ import annotations
 
@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 from gustline import jobs
 from gustline.feed import TURBINES
-from gustline.plans.daily_run import run_daily
+from gustline.plans.daily_run import PERIODS, run_daily
+from gustline.plans.target import Target
+from gustline.plans.withdrawal import withdraw
 from gustline.session import build_session, local_session
+from gustline.sources.folders import SharedPath
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,9 +29,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in jobs.__all__:
             print(f"{name:30}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
     elif options.command == "run":
-        feed = replace(TURBINES, bounds_first=options.bounds_first)
+        run_daily(
+            _session(options),
+            options.landing,
+            options.root,
+            options.target,
+            replace(TURBINES, bounds_first=options.bounds_first),
+            options.full_refresh,
+            period=options.period,
+            recovery=options.recovery,
+            database=options.database,
+        )
+    elif options.command == "withdraw":
         spark = _session(options)
-        run_daily(spark, options.landing, options.root, options.target, feed, options.full_refresh)
+        files = spark.createDataFrame([(name,) for name in options.files], "_source_file string")
+        withdraw(Target(SharedPath(spark, options.root), options.target), files)
     else:
         job = getattr(jobs, options.name)
         if options.output and "output" not in inspect.signature(job).parameters:
@@ -53,10 +68,17 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="take in new CSV files and bring all tables up to date")
     run.add_argument("--landing", required=True, help="folder in which the CSV files arrive")
-    run.add_argument("--root", required=True, help="folder that holds the tables of all targets")
-    run.add_argument("--target", default="dev", help="which copy of the tables (default: dev)")
     run.add_argument("--full-refresh", action="store_true", help="build all tables anew")
     run.add_argument("--bounds-first", action="store_true", help="enforce bounds before scoring")
+    run.add_argument("--period", choices=PERIODS, default="day", help="of the summary")
+    run.add_argument("--recovery", action="store_true", help="count drifted and repaired records")
+    run.add_argument("--database", help="keep views of the tables in this database")
+
+    retract = commands.add_parser("withdraw", help="keep files out of the tables from the next run")
+    retract.add_argument("files", nargs="+", help="paths below the landing folder")
+    for command in (run, retract):
+        command.add_argument("--root", required=True, help="folder with the tables of all targets")
+        command.add_argument("--target", default="dev", help="which copy of them (default: dev)")
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")
     job.add_argument("name", choices=jobs.__all__, metavar="name", help="see the command `jobs`")

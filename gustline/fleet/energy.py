@@ -1,4 +1,4 @@
-"""Energy from irregular power readings."""
+"""Energy from irregular power readings: what was made, and what was lost."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from gustline.fleet.register import rated, with_register
 from gustline.functions.clock import DAY, HOUR, MICROS, micros_between, micros_into_day
-from gustline.operators.joins import union
+from gustline.operators.intervals import with_covering_intervals
+from gustline.operators.joins import lookup, union
+from gustline.operators.medians import medians
 from gustline.operators.timeline import Timeline, usable_timelines
+from gustline.sources.folders import materialize
 from gustline.sources.tables import read_tables
 
 _HOUR_MICROS = HOUR * MICROS
 # A reading says nothing about the time more than an hour after it.
 MAX_HOLD_MICROS = _HOUR_MICROS
+SPEED_BIN = 0.5
 
 
 def integrate_power(readings: DataFrame, turbines: DataFrame) -> DataFrame:
@@ -50,6 +54,44 @@ def integrate_power(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     )
 
 
+def attribute_losses(readings: DataFrame, visits: DataFrame) -> DataFrame:
+    """Energy made, expected and lost per turbine, UTC date and cause.
+
+    A turbine is expected to make its own median power, when running, in that bin of wind speed.
+    The cause is service during any visit, else standstill at zero power, else running. A reading
+    holds until the next, for an hour at most, and counts for its own date.
+    """
+    speed, power, hours = F.col("wind_speed"), F.col("power_output"), F.col("hours")
+    held = materialize(
+        union(
+            line.with_next_time("following").rows.select(
+                *line.day,
+                "timestamp",
+                power,
+                (speed - speed % SPEED_BIN).alias("speed_bin"),
+                (_hold("timestamp", F.col("following")) / _HOUR_MICROS).alias("hours"),
+            )
+            for line in usable_timelines(readings)
+        )
+    )
+    curve = ["turbine_id", "speed_bin"]
+    usual = materialize(medians(held.where(power > 0), curve, power, "usual"))
+    covered = with_covering_intervals(
+        held, visits, "turbine_id", "timestamp", F.col("opened_at"), F.col("closed_at"), F.lit(0)
+    )
+    cause = F.when(F.col("cover_count") > 0, "service").when(power == 0, "standstill")
+    return (
+        lookup(covered, usual, curve, "left")
+        .groupBy("turbine_id", "date", cause.otherwise("running").alias("cause"))
+        .agg(
+            F.sum(hours).alias("held_hours"),
+            F.sum(power * hours).alias("energy_mwh"),
+            F.sum(F.coalesce("usual", F.lit(0.0)) * hours).alias("expected_mwh"),
+        )
+        .withColumn("lost_mwh", F.col("expected_mwh") - F.col("energy_mwh"))
+    )
+
+
 def _slice_totals(line: Timeline) -> DataFrame:
     """Time held and power times time of all but a slice's last reading, and that reading."""
     following = F.col("following")
@@ -79,3 +121,8 @@ def _share(date: Column, micros: Column, work: Column) -> Column:
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy in MWh and capacity factor per turbine and day."""
     return integrate_power(*read_tables(spark, data_dir, "typed_readings", "turbines"))
+
+
+def lost_energy_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy each turbine lost against its own power curve: in service, idle or running."""
+    return attribute_losses(*read_tables(spark, data_dir, "typed_readings", "service_visits"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -41,6 +41,12 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
+def positions_of(names: Sequence[str], header: Column) -> Column:
+    """Where each name first stands in a header, whatever its case and outer spaces; else -1."""
+    plain = F.transform(header, lambda name: F.lower(F.trim(name)))
+    return F.array(*((F.array_position(plain, name.lower()) - 1).cast("int") for name in names))
+
+
 def list_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in order and joined by commas; '' if none is."""
     return F.concat_ws(",", *(F.when(met, F.lit(label)) for label, met in conditions.items()))

@@ -22,7 +22,7 @@ from gustline.fleet.availability import (
     reporting_gaps,
     sensor_downtime,
 )
-from gustline.fleet.energy import daily_energy
+from gustline.fleet.energy import daily_energy, lost_energy_by_cause
 from gustline.fleet.register import registry_mismatches
 from gustline.fleet.sketches import approx_power_quantiles, approx_reporting_turbines
 from gustline.fleet.summaries import (
@@ -44,14 +44,25 @@ from gustline.models.forecast import next_day_power_forecast
 from gustline.models.power_curve import power_curve_model
 from gustline.models.unusual import multivariate_anomaly_model
 from gustline.models.weibull import weibull_wind_fit
-from gustline.plans.daily_run import daily_run_end_to_end, daily_run_metrics
+from gustline.plans.daily_run import (
+    arrival_audit_trail,
+    daily_run_alerts,
+    daily_run_end_to_end,
+    daily_run_metrics,
+    recovery_run_end_to_end,
+)
 from gustline.plans.history import history_merge
 from gustline.plans.late_data import (
     late_data_flag_changes,
     late_data_refresh,
     summary_revision_history,
 )
-from gustline.plans.rehearsals import full_refresh_by_target, incremental_run_restart
+from gustline.plans.rehearsals import (
+    delivery_withdrawal,
+    full_refresh_by_target,
+    hourly_summary_switchover,
+    incremental_run_restart,
+)
 from gustline.plans.views import (
     anomaly_report,
     rule_quarantine,
@@ -93,89 +104,4 @@ from gustline.streaming.sessions import stream_reporting_sessions
 from gustline.streaming.status import invalid_row_alerts, stream_latest_reading
 from gustline.streaming.summaries import stream_daily_summary_upsert, stream_sliding_group_power
 
-__all__ = [
-    "anomalies_during_service",
-    "anomaly_episodes",
-    "anomaly_report",
-    "anomaly_summary_join",
-    "approx_frequent_bad_values",
-    "approx_power_quantiles",
-    "approx_reporting_turbines",
-    "cast_quarantine",
-    "circular_wind_direction",
-    "cleansed_readings",
-    "clock_faults",
-    "csv_batch_profile",
-    "csv_batch_scan",
-    "daily_baseline",
-    "daily_energy",
-    "daily_run_end_to_end",
-    "daily_run_metrics",
-    "dedupe_readings",
-    "delivery_completeness",
-    "delivery_lateness",
-    "drifted_file_recovery",
-    "dropped_rows",
-    "duplicate_key_report",
-    "expectation_metrics",
-    "fault_day_classifier",
-    "flag_anomalies",
-    "fleet_rollup",
-    "full_refresh_by_target",
-    "gap_interpolation",
-    "history_merge",
-    "incomplete_rows",
-    "incremental_run_restart",
-    "invalid_row_alerts",
-    "late_data_flag_changes",
-    "late_data_refresh",
-    "local_day_summary",
-    "median_based_anomalies",
-    "multivariate_anomaly_model",
-    "next_day_power_forecast",
-    "null_profile",
-    "other_feed_daily_scores",
-    "outage_incidents",
-    "peer_deviation",
-    "period_summary",
-    "power_curve_bins",
-    "power_curve_model",
-    "quarantine_reason_trend",
-    "quarantine_replay",
-    "quarantine_review_sample",
-    "raw_landing_ingest",
-    "refused_files",
-    "registry_mismatches",
-    "reporting_gaps",
-    "resent_files",
-    "rule_quarantine",
-    "rule_set_filter",
-    "run_log_flow_counts",
-    "run_log_rule_failures",
-    "schema_pinning_check",
-    "scoring_order_differences",
-    "sensor_downtime",
-    "sigma_clipped_baseline",
-    "stage_counts",
-    "stream_arrival_anomalies",
-    "stream_daily_summary_upsert",
-    "stream_dedupe_readings",
-    "stream_latest_reading",
-    "stream_reporting_sessions",
-    "stream_sliding_group_power",
-    "stuck_sensor_runs",
-    "summary_revision_history",
-    "top_anomalous_turbines",
-    "trailing_24h_summary",
-    "trailing_week_anomalies",
-    "turbine_behaviour_clusters",
-    "turbine_daily_summary",
-    "turbine_stoppages",
-    "typed_columns",
-    "underperformance_alarms",
-    "validated_bounds_first",
-    "validated_readings",
-    "vane_misalignment",
-    "weibull_wind_fit",
-    "wind_rose",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.functions.clock import utc_date
+from gustline.functions.clock import HOUR, period_start, utc_date
 from gustline.operators.joins import union
 from gustline.operators.timeline import valid_timelines
 
@@ -40,6 +40,12 @@ def summarise_days(validated: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     return summarise(validated, [feed.entity, utc_date(feed.time).alias("date")], feed)
 
 
+def summarise_hours(validated: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+    """One summary row per entity and UTC hour, from readings that are already validated."""
+    hour = period_start(feed.time, HOUR).alias("period_start")
+    return summarise(validated, [feed.entity, hour], feed)
+
+
 def daily_summary(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """One summary row per entity and UTC date, straight from typed readings."""
     return union(summarise(line.rows, line.day, feed) for line in valid_timelines(readings, feed))

@@ -11,16 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.feed import TURBINES, Feed
 from gustline.plans import views
+from gustline.plans.recovery import recover
 from gustline.plans.target import Target
+from gustline.plans.withdrawal import reopen_withdrawn_days
 from gustline.quality.runs import flow_counts
-from gustline.sources.archive import restore_landing
+from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.tables import stream_table
+from gustline.streaming.audit import append_alerts, append_audit_trail
 from gustline.streaming.cleansing import append_cast_quarantine, append_cleansed
 from gustline.streaming.ingest import append_raw
 
-# Tables that no other table is derived from. A run may leave any of them out and catch up later.
-OUTPUTS = ("cast_quarantine", "rule_quarantine", "anomalies", "daily_summary")
+# The tables that a run may leave out, to catch up later. The last two need a landing folder.
+READING_OUTPUTS = ("cast_quarantine", "rule_quarantine", "anomalies", "summary")
+OUTPUTS = (*READING_OUTPUTS, "audit_trail", "alerts")
+PERIODS = {"day": views.refresh_daily_summary, "hour": views.refresh_hourly_summary}
 
 
 def run_daily(
@@ -31,6 +36,9 @@ def run_daily(
     feed: Feed = TURBINES,
     full_refresh: bool = False,
     outputs: Collection[str] = OUTPUTS,
+    period: str = "day",
+    recovery: bool = False,
+    database: str | None = None,
 ) -> Target:
     """Take in what is new in `source`, bring the tables of `target` up to date, and stop.
 
@@ -38,23 +46,49 @@ def run_daily(
     elsewhere. Every table keeps its own progress, so a run that was interrupted anywhere is
     completed by the next, and a run without new input changes nothing. With `full_refresh` all
     input is read again into new tables, which is how a change of rules takes effect.
+
+    `period` chooses the daily or the hourly summary; the first run after a switch backfills it.
+    With `recovery`, the records of refused files and repairable ones count too. With `database`,
+    the tables get views there that any SQL client can read.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
+    if period not in PERIODS:
+        raise ValueError(f"the period is one of {sorted(PERIODS)}")
+    if recovery and isinstance(source, DataFrame):
+        raise ValueError("recovery needs the landed files")
+    outputs = {*outputs, "audit_trail", "cast_quarantine"} if recovery else outputs
     tables = Target(SharedPath(spark, root), target, feed, full_refresh)
     tables.pin_feed()
     try:
-        is_stream = isinstance(source, DataFrame)
-        split(source if is_stream else ingest(SharedPath(spark, source), tables), tables, outputs)
-        refresh(tables, outputs)
+        if isinstance(source, DataFrame):
+            split(source, tables, outputs)
+        else:
+            _take_in(SharedPath(spark, source), tables, outputs)
+        if recovery:
+            recover(tables)
+        refresh(tables, outputs, period)
     except Exception as error:
         tables.log.record(None, {"status": "FAILED"}, str(error))
         raise
     tables.mark_complete()
+    if database:
+        tables.publish(database)
     tables.log.record(None, {"status": "COMPLETED"})
     return tables
 
 
+def _take_in(landing: SharedPath, tables: Target, outputs: Collection[str]) -> None:
+    def audit() -> None:
+        if {"audit_trail", "alerts"} & set(outputs):
+            append_audit_trail(landing, tables).awaitTermination()
+        if "alerts" in outputs:
+            append_alerts(tables)
+
+    tables.pinned_header()
+    together(landing.spark, lambda: split(ingest(landing, tables), tables, outputs), audit)
+
+
 def ingest(landing: SharedPath, tables: Target) -> DataFrame:
     """First stage: new files into the raw table, which is returned as a stream."""
     append_raw(landing, tables).awaitTermination()
@@ -71,20 +105,16 @@ def split(raw: DataFrame, tables: Target, outputs: Collection[str] = OUTPUTS) ->
     )
 
 
-def refresh(tables: Target, outputs: Collection[str] = OUTPUTS) -> None:
-    """Last stages: derive the days with new cleansed rows again."""
+def refresh(tables: Target, outputs: Collection[str] = OUTPUTS, period: str = "day") -> None:
+    """Last stages: derive the turbine-days with new or withdrawn readings again."""
+    reopen_withdrawn_days(tables)
     _stage(
         tables,
         outputs,
         validated=views.refresh_validated,
         rule_quarantine=views.refresh_rule_quarantine,
     )
-    _stage(
-        tables,
-        outputs,
-        anomalies=views.refresh_anomalies,
-        daily_summary=views.refresh_daily_summary,
-    )
+    _stage(tables, outputs, anomalies=views.refresh_anomalies, summary=PERIODS[period])
 
 
 def _stage(tables: Target, outputs: Collection[str], **steps: Callable[[Target], None]) -> None:
@@ -103,8 +133,34 @@ def daily_run_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Land the archived files, do the daily run, and return the stored daily summary."""
+    return _run_on_archive(spark, data_dir, output, outputs=READING_OUTPUTS).daily_summary.read()
+
+
+def recovery_run_end_to_end(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The daily summary of the archived files, with drifted files and repairable records in it."""
+    tables = _run_on_archive(spark, data_dir, output, outputs=["summary"], recovery=True)
+    return tables.daily_summary.read()
+
+
+def arrival_audit_trail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every line of the archived files, refused and empty ones included, and what became of it."""
+    trail = _run_on_archive(spark, data_dir, output, outputs=["audit_trail"]).audit_trail.read()
+    path = archived_path("_source_file").alias("file_path")
+    return trail.select(path, "line_no", "line_text", "outcome")
+
+
+def daily_run_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The archived files that are empty, refused, or have over 5% of records with one fault."""
+    alerts = _run_on_archive(spark, data_dir, output, outputs=["alerts"]).alerts.read()
+    path = archived_path("_source_file").alias("file_path")
+    return alerts.select(path, "reason", "total_rows", "affected_rows")
+
+
+def _run_on_archive(spark: SparkSession, data_dir: str, output: str | None, **options) -> Target:
     root = work_folder(spark, output)
-    return run_daily(spark, str(restore_landing(root, data_dir)), str(root)).daily_summary.read()
+    return run_daily(spark, str(restore_landing(root, data_dir)), str(root), **options)
 
 
 def daily_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The event log of a target: one event per table and batch, with row counts and rule failures.
 
 Events have the columns of the `run_events` table, so the reports in `gustline.quality.runs` read
-them as they are. Counts are observed while a batch is written and cost no extra pass.
+them as they are. Rows out and rule failures are observed while a batch is written. Its event is
+committed with its rows and then copied to the log, so a crash in between loses no count.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gustline.feed import Rule
-from gustline.operators.rules import all_hold, failure_counts
+from gustline.operators.rules import all_hold
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
 from gustline.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+_EVENT_NOTE = "event.json"
+
 
 class RunLog:
     """Writes the events of one run."""
@@ -41,44 +44,66 @@ class RunLog:
         days: Collection[str] = (),
         count_input: Callable[[], int] | None = None,
         enforce: bool = True,
+        carried: DataFrame | None = None,
+        mark: str | None = None,
     ) -> None:
         """Write the `rows` that meet all `rules` to `table`, and log the outcome.
 
         Unless the rules are to be enforced, their failures are only counted. `count_input` tells,
-        after the write, how many rows went into making `rows`.
+        after the write, how many rows went into making `rows`. Rows that are `carried` over are
+        written without being checked or counted again, and the batch gets an empty note `mark`.
         """
+        self.catch_up(table)
         if table.has_batch(batch):
             return
-        seen = Observation()
+        seen, is_new = Observation(), F.col("_new")
         kept = all_hold(rules if enforce else ())
-        totals = [*failure_counts(rules), F.count_if(kept).alias("kept")]
+        totals = [
+            F.count_if(is_new).alias("checked"),
+            F.count_if(is_new & kept).alias("kept"),
+            *(F.count_if(is_new & rule.broken).alias(rule.name) for rule in rules),
+        ]
+        rows = rows.withColumn("_new", F.lit(True))
+        if carried is not None:
+            rows = rows.unionByName(carried.withColumn("_new", F.lit(False)))
+
+        def screen(final: DataFrame) -> DataFrame:
+            return final.observe(seen, *totals).where(kept | ~is_new).drop("_new")
+
+        def notes() -> dict[str, str]:
+            details = _details(seen.get, rules, count_input)
+            event = self._event(table.name, details, f"batch {batch}")
+            return {_EVENT_NOTE: json.dumps(event)} | ({mark: ""} if mark else {})
+
         try:
-            table.write(rows, batch, days, lambda final: final.observe(seen, *totals).where(kept))
+            table.write(rows, batch, days, screen, notes)
         except Exception as error:
             self.record(table.name, {"status": "FAILED"}, str(error))
             raise
+        self._store(json.loads(table.note(batch, _EVENT_NOTE)))
 
-        counts = seen.get
-        details = {
-            "status": "COMPLETED",
-            "input_rows": count_input() if count_input else counts["checked"],
-            "output_rows": counts["kept"],
-        }
-        if rules:
-            details["expectations"] = [
-                {
-                    "name": rule.name,
-                    "passed": counts["checked"] - counts[rule.name],
-                    "failed": counts[rule.name],
-                }
-                for rule in rules
-            ]
-        self.record(table.name, details, f"batch {batch}")
+    def append(self, table: Table, origin: str, position: int, rows: DataFrame, **options) -> None:
+        """`commit` as the next batch of a table that has several origins, each taken in once.
+
+        `rows` are what `origin` has had since the table last took from it, up to `position`.
+        """
+        if position <= taken_from(table, origin):
+            self.catch_up(table)
+        else:
+            mark = f"from.{origin}.{position}"
+            self.commit(table, table.last_batch() + 1, rows, mark=mark, **options)
+
+    def catch_up(self, table: Table) -> None:
+        """Log the table's last batch, if a run stopped after storing it and before logging it."""
+        if event := table.note(table.last_batch(), _EVENT_NOTE):
+            self._store(json.loads(event))
 
     def record(self, flow_name: str | None, details: dict, message: str | None = None) -> None:
         """Log an event of one table, or of the whole run if `flow_name` is None."""
-        logger.info("%s %s: %s", self.target, flow_name or "run", details)
-        event = {
+        self._store(self._event(flow_name, details, message))
+
+    def _event(self, flow_name: str | None, details: dict, message: str | None) -> dict:
+        return {
             "event_id": time.time_ns(),
             "run_id": self.run_id,
             "target": self.target,
@@ -88,7 +113,13 @@ class RunLog:
             "message": message,
             "details": json.dumps(details),
         }
-        (self.folder / f"{event['event_id']}-{flow_name or 'run'}.json").pin(json.dumps(event))
+
+    def _store(self, event: dict) -> None:
+        subject = event["flow_name"] or "run"
+        file = self.folder / f"{event['event_id']}-{subject}.json"
+        if not file.exists():
+            logger.info("%s %s: %s", self.target, subject, event["details"])
+            file.pin(json.dumps(event))
 
     def read(self) -> DataFrame:
         """The events of all runs."""
@@ -96,6 +127,27 @@ class RunLog:
         return self.folder.spark.read.schema(SCHEMAS["run_events"]).json(str(self.folder))
 
 
+def taken_from(table: Table, origin: str, after: int = -1) -> int:
+    """The last position of `origin` in the table's batches after `after`; -1 if there is none."""
+    marks = [name for batch, name in table.noted(f"from.{origin}.*") if batch > after]
+    return max((int(name.rpartition(".")[2]) for name in marks), default=-1)
+
+
+def _details(counts: dict, rules: Sequence[Rule], count_input: Callable[[], int] | None) -> dict:
+    checked = counts["checked"]
+    details = {
+        "status": "COMPLETED",
+        "input_rows": count_input() if count_input else checked,
+        "output_rows": counts["kept"],
+    }
+    if rules:
+        details["expectations"] = [
+            {"name": rule.name, "passed": checked - counts[rule.name], "failed": counts[rule.name]}
+            for rule in rules
+        ]
+    return details
+
+
 def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that gives their number once they have been written."""
     seen = Observation()

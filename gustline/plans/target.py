@@ -13,14 +13,15 @@ from gustline.plans.run_log import RunLog
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import RefreshedTable, Table
 
-_COMPLETE = "_complete"
+_COMPLETE, _FEED = "_complete", "_feed.json"
 
 
 class Target:
     """The tables under `<root>/<name>/generation=<n>/`.
 
     A full refresh builds a new generation beside the current one, which readers keep using until
-    the new one is complete. Its progress starts from nothing, and nothing has to be deleted.
+    the new one is complete. Its progress starts from nothing, and nothing has to be deleted. One
+    that was interrupted is resumed by the next full refresh under the same feed.
     """
 
     def __init__(
@@ -30,10 +31,13 @@ class Target:
             raise ValueError(f"not a target name: {name!r}")
         self.name = name
         self.feed = feed
-        self.folder = _generation(root / name, full_refresh)
+        self.folder = _generation(root / name, feed, full_refresh)
 
         measured_on = utc_date(feed.time)
         self.deliveries = Table(self.folder / "deliveries")
+        self.audit_trail = Table(self.folder / "audit_trail")
+        self.alerts = Table(self.folder / "alerts")
+        self.refused_records = Table(self.folder / "refused_records")
         self.raw = Table(self.folder / "raw")
         self.cleansed = Table(self.folder / "cleansed", measured_on)
         self.cast_quarantine = Table(self.folder / "cast_quarantine")
@@ -41,22 +45,44 @@ class Target:
         self.rule_quarantine = RefreshedTable(self.folder / "rule_quarantine", measured_on)
         self.anomalies = RefreshedTable(self.folder / "anomalies", F.col("date"))
         self.daily_summary = RefreshedTable(self.folder / "daily_summary", F.col("date"))
+        self.hourly_summary = RefreshedTable(
+            self.folder / "hourly_summary", utc_date("period_start")
+        )
+        # These two outlast a full refresh.
+        self.withdrawals = Table(root / name / "withdrawals")
         self.log = RunLog(root / name / "run_log", name)
 
     def pin_feed(self) -> None:
         """Refuse to go on under other rules: refreshed days would disagree with the rest."""
-        current = json.dumps(asdict(self.feed))
-        if (self.folder / "_feed.json").pin(current) != current:
+        if (self.folder / _FEED).pin(_describe(self.feed)) != _describe(self.feed):
             raise ValueError(f"the feed of target {self.name!r} has changed; run a full refresh")
 
+    def pinned_header(self) -> list[str]:
+        """The column names that files must have, which the first run fixes."""
+        return json.loads((self.folder / "_header.json").pin(json.dumps(self.feed.names)))
+
+    def publish(self, database: str) -> None:
+        """Give each stored table a view of its current rows, called `<database>.<table>`."""
+        self.folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for table in vars(self).values():
+            if isinstance(table, Table) and table.batches():
+                table.publish(f"`{database}`.`{table.name}`")
+
     def mark_complete(self) -> None:
         """Make this generation the one that readers and later runs use."""
         (self.folder / _COMPLETE).pin("")
 
 
-def _generation(home: SharedPath, full_refresh: bool) -> SharedPath:
+def _describe(feed: Feed) -> str:
+    return json.dumps(asdict(feed))
+
+
+def _generation(home: SharedPath, feed: Feed, full_refresh: bool) -> SharedPath:
     numbers = home.numbered("generation")
-    if full_refresh:
-        return home / f"generation={max(numbers, default=-1) + 1}"
     complete = [n for n in numbers if (home / f"generation={n}" / _COMPLETE).exists()]
-    return home / f"generation={max(complete, default=0)}"
+    if not full_refresh:
+        return home / f"generation={max(complete, default=0)}"
+    last = max(numbers, default=-1)
+    pinned = home / f"generation={last}" / _FEED
+    resumes = last not in complete and pinned.exists() and pinned.read_text() == _describe(feed)
+    return home / f"generation={last if resumes else last + 1}"

@@ -1,47 +1,79 @@
-"""Keeping a stored daily summary current straight from typed readings."""
+"""Refreshing only what new rows touch.
+
+Late rows reopen many days, but each for only a few turbines. Only these are shuffled and derived
+again; the other rows of a reopened day are carried over as they are.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.operators.summary import daily_summary
 from gustline.sources.folders import materialize
-from gustline.sources.store import RefreshedTable, Table
+from gustline.sources.store import Change, RefreshedTable, Table
 
-# The most entity-days that are broadcast, at about 20 bytes each.
+# The most keys that are broadcast, at about 20 bytes each. With more, picking their rows out would
+# cost the shuffle that it is meant to save, so the days are taken whole.
 MAX_TOUCHED = 1_000_000
 
 
-def upsert_summary(summary: RefreshedTable, readings: Table, feed: Feed = TURBINES) -> None:
-    """Insert or replace the summary rows of the entity-days that have new `readings`.
+@dataclass(frozen=True)
+class Touched:
+    """The values of one `key` column on each `_day` that some rows have, or None for all."""
 
-    Late rows reopen many days, but each for only a few entities. Only these are shuffled and
-    summarised again; the other rows of a reopened day are carried over as they are. If they are
-    too many to broadcast, picking them out would cost the shuffle that it is meant to save, and
-    the days are summarised whole.
-    """
-    change = summary.pending(readings)
-    if change is None:
-        return
-    reopened = change.days & summary.days_since(-1)
-    touched = _touched(readings, summary.last_batch(), reopened, feed) if reopened else None
-    if touched is None or touched.count() > MAX_TOUCHED:
-        summary.write(daily_summary(change.rows, feed), change.batch, change.days)
-        return
-
-    def against_touched(rows: DataFrame, day: Column, how: str) -> DataFrame:
-        joined = rows.withColumn("_day", day).join(F.broadcast(touched), touched.columns, how)
+    pairs: DataFrame | None
+
+    @classmethod
+    def by(cls, rows: DataFrame, key: str, day: Column) -> Touched:
+        pairs = materialize(rows.select(key, day.alias("_day")).distinct())
+        return cls(pairs if pairs.count() <= MAX_TOUCHED else None)
+
+    def inside(self, rows: DataFrame, day: Column) -> DataFrame:
+        return rows if self.pairs is None else self._join(rows, day, "left_semi")
+
+    def outside(self, rows: DataFrame, day: Column) -> DataFrame:
+        return rows.limit(0) if self.pairs is None else self._join(rows, day, "left_anti")
+
+    def _join(self, rows: DataFrame, day: Column, how: str) -> DataFrame:
+        joined = rows.withColumn("_day", day).join(F.broadcast(self.pairs), self.pairs.columns, how)
         return joined.select(*rows.columns)
 
-    affected = against_touched(readings.read(reopened), readings.day, "left_semi")
-    fresh = daily_summary(affected.unionByName(readings.read(change.days - reopened)), feed)
-    carried = against_touched(summary.read(reopened), summary.day, "left_anti")
-    summary.write(fresh.unionByName(carried), change.batch, change.days)
 
+def narrow_change(
+    table: RefreshedTable,
+    source: Table,
+    key: str,
+    changed_rows: Callable[[set[str]], DataFrame] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Change | None:
+    """What `table` has to derive from `source`: new days, and the touched keys of reopened ones.
 
-def _touched(readings: Table, batch: int, days: set[str], feed: Feed) -> DataFrame:
-    """The entity-days among `days` that have rows in a batch after `batch`."""
-    late = readings.read_since(batch, days)
-    return materialize(late.select(feed.entity, readings.day.alias("_day")).distinct())
+    `changed_rows` gives the rows that reopened those days, by default the source's new ones.
+    `prepare` is applied to all source rows first, and may add the key.
+    """
+    change = table.pending(source)
+    if change is None:
+        return None
+    reopened = change.days & table.days_since(-1)
+    if not reopened:
+        return Change(change.batch, change.days, prepare(change.rows))
+    if changed_rows:
+        late = changed_rows(reopened)
+    else:
+        late = prepare(source.read_since(table.last_batch(), reopened))
+    touched = Touched.by(late, key, source.day)
+    affected = touched.inside(prepare(source.read(reopened)), source.day)
+    rows = affected.unionByName(prepare(source.read(change.days - reopened)))
+    return Change(change.batch, change.days, rows, touched.outside(table.read(reopened), table.day))
+
+
+def upsert_summary(summary: RefreshedTable, readings: Table, feed: Feed = TURBINES) -> None:
+    """Insert or replace the summary rows of the entity-days that have new `readings`."""
+    if change := narrow_change(summary, readings, feed.entity):
+        rows = change.with_carried(daily_summary(change.rows, feed))
+        summary.write(rows, change.batch, change.days)

@@ -1,7 +1,7 @@
 """The tables that need a whole day of readings, and so are refreshed instead of appended to.
 
-A late or resent reading can change every score of its day, and of no other day. A refresh
-therefore derives the changed days again from all their rows, and gives what a rebuild would.
+A late, resent or withdrawn reading can change every score of its turbine's day, and of no other.
+A refresh derives those turbine-days again from all their rows, and gives what a rebuild would.
 """
 
 from __future__ import annotations
@@ -10,14 +10,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed, Rule
+from gustline.functions.clock import utc_date
+from gustline.operators.calendar import distinct_days
 from gustline.operators.repeats import suspect_readings
 from gustline.operators.scoring import SCORE, context_columns, list_anomalies, score, validate
-from gustline.operators.summary import daily_summary, summarise_days
+from gustline.operators.summary import daily_summary, summarise_days, summarise_hours
 from gustline.plans.target import Target
-from gustline.sources.folders import work_folder
-from gustline.sources.store import Change, RefreshedTable
+from gustline.plans.upsert import narrow_change
+from gustline.plans.withdrawal import changed_readings, trusted
+from gustline.sources.folders import materialize, work_folder
+from gustline.sources.store import Change, RefreshedTable, Table
 from gustline.sources.tables import read_table
 
 Derivation = Callable[[DataFrame, Feed], DataFrame]
@@ -26,36 +31,59 @@ _TARGET = "from_typed_readings"
 
 
 def refresh_validated(target: Target) -> None:
-    table = target.validated
-    apply_change(target, table, table.pending(target.cleansed), score, target.feed.bounds)
+    _refresh(target, target.validated, target.cleansed, score, target.feed.bounds)
 
 
 def refresh_rule_quarantine(target: Target) -> None:
-    table = target.rule_quarantine
-    apply_change(target, table, table.pending(target.cleansed), suspect_readings)
+    _refresh(target, target.rule_quarantine, target.cleansed, suspect_readings)
 
 
 def refresh_anomalies(target: Target) -> None:
-    table = target.anomalies
-    apply_change(target, table, table.pending(target.validated), list_anomalies)
+    _refresh(target, target.anomalies, target.validated, list_anomalies)
 
 
 def refresh_daily_summary(target: Target) -> None:
-    table = target.daily_summary
-    apply_change(target, table, table.pending(target.validated), summarise_days)
+    _refresh(target, target.daily_summary, target.validated, summarise_days)
 
 
-def apply_change(
+def refresh_hourly_summary(target: Target) -> None:
+    _refresh(target, target.hourly_summary, target.validated, summarise_hours)
+
+
+def _refresh(
     target: Target,
     table: RefreshedTable,
-    change: Change | None,
+    source: Table,
     derive: Derivation,
     rules: Sequence[Rule] = (),
 ) -> None:
-    """Derive the changed days, enforce `rules` on the result, store it and log the counts."""
-    if change is not None:
-        rows = derive(change.rows, target.feed)
-        target.log.commit(table, change.batch, rows, rules, change.days, change.rows.count)
+    """Every derived batch has the number of a cleansed one, which so tells what has changed."""
+    change = narrow_change(
+        table,
+        source,
+        target.feed.entity,
+        changed_rows=lambda days: changed_readings(target, table.last_batch(), days),
+        prepare=lambda rows: trusted(target, rows) if source is target.cleansed else rows,
+    )
+    _apply(target, table, change, derive, rules)
+
+
+def _apply(
+    target: Target,
+    table: RefreshedTable,
+    change: Change | None,
+    derive: Derivation,
+    rules: Sequence[Rule],
+) -> None:
+    """Derive what has changed, enforce `rules` on it, store it and log the counts."""
+    if change is None:
+        target.log.catch_up(table)
+        return
+    rows = derive(change.rows, target.feed)
+    # The input is counted by a job of its own, which reads at most the key columns.
+    target.log.commit(
+        table, change.batch, rows, rules, change.days, change.rows.count, carried=change.carried
+    )
 
 
 def validated_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +93,7 @@ def validated_readings(spark: SparkSession, data_dir: str, output: str | None =
     the run log.
     """
     target = Target(work_folder(spark, output), _TARGET)
-    stored = _rebuild(target, target.validated, data_dir, score, TURBINES.bounds)
+    stored = _follow(target, target.validated, data_dir, output, score, TURBINES.bounds)
     return stored.drop(*context_columns())
 
 
@@ -75,13 +103,13 @@ def validated_bounds_first(
     """Store the validated table with bounds enforced first, so no bad value distorts a baseline."""
     feed = replace(TURBINES, bounds_first=True)
     target = Target(work_folder(spark, output), f"{_TARGET}_bounds_first", feed)
-    return _rebuild(target, target.validated, data_dir, score).select(*feed.names, *SCORE)
+    return _follow(target, target.validated, data_dir, output, score).select(*feed.names, *SCORE)
 
 
 def rule_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the readings that break a bound or share their key, with the reasons."""
     target = Target(work_folder(spark, output), _TARGET)
-    return _rebuild(target, target.rule_quarantine, data_dir, suspect_readings)
+    return _follow(target, target.rule_quarantine, data_dir, output, suspect_readings)
 
 
 def turbine_daily_summary(
@@ -89,7 +117,7 @@ def turbine_daily_summary(
 ) -> DataFrame:
     """Store each turbine's daily power range and mean, wind means and number of valid readings."""
     target = Target(work_folder(spark, output), _TARGET)
-    return _rebuild(target, target.daily_summary, data_dir, daily_summary)
+    return _follow(target, target.daily_summary, data_dir, output, daily_summary)
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -99,17 +127,36 @@ def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None
         return list_anomalies(validate(readings.select(*feed.names), feed), feed)
 
     target = Target(work_folder(spark, output), _TARGET)
-    return _rebuild(target, target.anomalies, data_dir, derive)
+    return _follow(target, target.anomalies, data_dir, output, derive)
 
 
-def _rebuild(
+def _follow(
     target: Target,
     table: RefreshedTable,
     data_dir: str,
+    output: str | None,
     derive: Derivation,
     rules: Sequence[Rule] = (),
 ) -> DataFrame:
-    """Bring `table` up to date with `typed_readings`, which does not say which days changed."""
+    """Bring `table` up to date with `typed_readings`.
+
+    A table that is kept in `output` remembers the days of each input file. Only the days of files
+    that were added, changed or removed are derived again, so unchanged input writes nothing.
+    """
     readings = read_table(table.spark, data_dir, "typed_readings")
-    apply_change(target, table, table.rebuild(readings), derive, rules)
+    change = table.rebuild(readings)
+    if output is None:
+        _apply(target, table, change, derive, rules)
+        return table.read()
+
+    day, seen = utc_date(target.feed.time), RefreshedTable(table.folder / "_input_files")
+    version = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    files = materialize(readings.select(*version, day.alias("date")).distinct())
+    if seen.batches() and seen.last_batch() == table.last_batch():
+        differing = files.subtract(seen.read()).union(seen.read().subtract(files))
+        days = set(distinct_days(differing, F.col("date")))
+        rows = readings.where(day.cast("string").isin(list(days)))
+        change = Change(change.batch, days, rows) if days else None
+    _apply(target, table, change, derive, rules)
+    seen.write(files, table.last_batch())
     return table.read()

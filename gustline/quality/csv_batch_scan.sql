@@ -1 +1 @@
-SELECT * FROM landed_records
+SELECT * EXCLUDE (record_no) FROM landed_records

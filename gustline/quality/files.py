@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
-from gustline.functions.csv_text import count_filled, field_value, header_names, split_fields
+from gustline.functions.csv_text import (
+    count_filled,
+    field_value,
+    header_names,
+    positions_of,
+    split_fields,
+)
 from gustline.operators.joins import lookup
 from gustline.sources import landing as csv
 from gustline.sources.archive import archived_path, restore_landing
@@ -61,9 +66,8 @@ def profile_files(landing: SharedPath) -> DataFrame:
         )
     )
 
-    # Files without a line give no rows, so they are taken from the listing that the scan made.
-    uris = pa.array(lines.inputFiles(), pa.string())
-    listed = landing.spark.createDataFrame(pa.table({"_uri": uris}))
+    # No scan gives a row for an empty file, so they are taken from the listing that Spark made.
+    listed = csv.listed_files(lines)
     file_path = csv.relative_path(F.col("_uri"), landing).alias("file_path")
     return (
         listed.select(file_path)
@@ -80,26 +84,24 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     """
     lines = csv.with_position(csv.read_lines(landing))
     header, fields, bound = F.col("header"), F.col("fields"), F.col("bound")
-    plain = F.transform(header, lambda name: F.lower(F.trim(name)))
-    positions = [(F.array_position(plain, name.lower()) - 1).cast("int") for name in feed.fields]
     drifted = materialize(
         csv.judge_files(lines, landing, feed.names)
         .where("status != 'ok'")
-        .withColumn("bound", F.array(*positions))
+        .withColumn("bound", positions_of(feed.names, header))
         .withColumn("unbound", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), bound))
     )
 
     def labelled(index: Column) -> Column:
         return F.concat(header[index], F.lit("="), field_value(fields, index))
 
-    numbered = csv.with_record_numbers(lookup(lines, drifted, ["_uri"], "left_semi"))
+    numbered = csv.with_line_numbers(materialize(lookup(lines, drifted, ["_uri"], "left_semi")))
     rescued = F.nullif(F.concat_ws(";", F.transform("unbound", labelled)), F.lit(""))
     return (
-        lookup(numbered.where("record_no > 0"), drifted, ["_uri"])
+        lookup(numbered.where("line_no > 1"), drifted, ["_uri"])
         .withColumn("fields", split_fields(F.col("line")))
         .select(
             F.col("_source_file").alias("file_path"),
-            "record_no",
+            (F.col("line_no") - 1).alias("record_no"),
             *(field_value(fields, bound[i]).alias(name) for i, name in enumerate(feed.fields)),
             rescued.alias("rescued"),
         )

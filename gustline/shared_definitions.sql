@@ -98,7 +98,8 @@ landed_records AS (
         nullif(fields[3], '') AS wind_speed,
         nullif(fields[4], '') AS wind_direction,
         nullif(fields[5], '') AS power_output,
-        file_path AS _source_file
+        file_path AS _source_file,
+        record_no
     FROM file_records
     WHERE accepted
 ),

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.sources.folders import SharedPath
+from gustline.sources.folders import SharedPath, require_shared
 from gustline.sources.tables import read_table
 
 # Paths that are safe to use as they are. Any other could leave the folder, be hidden from Spark
@@ -23,6 +23,7 @@ def restore_files(archive: DataFrame, landing: SharedPath) -> None:
     Executors do the writing. A file gets its name only when complete, so a retried task never
     exposes part of one.
     """
+    require_shared(landing)
     landing.make_folder()
     uri = landing.uri()
     is_local = uri.startswith("file:")

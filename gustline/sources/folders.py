@@ -40,8 +40,19 @@ class SharedPath:
 
     def labelled(self, prefix: str) -> list[str]:
         """The values of the children called `<prefix>=<value>`."""
-        found = self._fs.globStatus((self / f"{prefix}=*")._path) or []
-        return [status.getPath().getName().partition("=")[2] for status in found]
+        return [name.partition("=")[2] for name in self.matching(f"{prefix}=*")]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this one that match a glob, relative to it, from one listing."""
+        jvm = self.spark._jvm
+        found = self._fs.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # As one text, the paths cross from the JVM in one call instead of several each.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        base = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return f",{listed}".split(f",{base}/")[1:]
 
     def move_to(self, other: SharedPath) -> None:
         """Rename this path, which must not replace anything."""
@@ -96,11 +107,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def require_shared(path: SharedPath) -> None:
+    """Refuse a `file:` path on a cluster, unless it lies in the folder that executors share."""
+    if path.uri().startswith("file:") and not _is_local(path.spark):
+        shared = SharedPath(path.spark, _scratch_root(path.spark)).uri()
+        if not path.uri().startswith(f"{shared}/"):
+            raise ValueError(f"{path} would be on each executor's own disk")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="gustline-")
     spark.sparkContext.setCheckpointDir(root)

@@ -18,15 +18,36 @@ from gustline.operators.joins import lookup
 from gustline.sources.folders import SharedPath, materialize
 from gustline.sources.tables import file_stream
 
+# Files per batch. This also bounds the verdicts on files that are broadcast, to about 20 MB.
+MAX_FILES_PER_BATCH = 100_000
+
 
 def read_lines(landing: SharedPath) -> DataFrame:
     """The lines that are not blank, with their file's `_uri` and the `_block` they were read in."""
-    return _lines(landing.spark.read, landing)
+    return not_blank(_lines(landing.spark.read, landing))
 
 
-def stream_lines(landing: SharedPath, max_files: int) -> DataFrame:
+def stream_lines(landing: SharedPath, max_files: int, blank_too: bool = False) -> DataFrame:
     """`read_lines` as a stream, with at most `max_files` files in a batch."""
-    return _lines(file_stream(landing.spark).option("maxFilesPerTrigger", max_files), landing)
+    lines = _lines(file_stream(landing.spark).option("maxFilesPerTrigger", max_files), landing)
+    return lines if blank_too else not_blank(lines)
+
+
+def listed_files(lines: DataFrame) -> DataFrame:
+    """The `_uri` of every file that `read_lines` found. The list never leaves the JVM."""
+    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
+    files = lines._jdf.inputFiles()
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files)
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("_uri")
+
+
+def has_text(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def not_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(has_text(F.col("line")))
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -38,42 +59,41 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_position", F.monotonically_increasing_id())
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per file of `with_position`: its `_header_line` and the `_header_position`."""
+def first_lines(lines: DataFrame, *totals: Column) -> DataFrame:
+    """One row per file of `with_position`: its `_header_line`, `_header_position` and `totals`."""
     first = F.min(F.struct("_block", "_position", "line"))
     return lines.groupBy("_uri").agg(
-        first["_position"].alias("_header_position"), first["line"].alias("_header_line")
+        first["_position"].alias("_header_position"), first["line"].alias("_header_line"), *totals
     )
 
 
-def with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add `record_no` to whole files of `with_position`. It counts from 0 for the header.
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1, to whole files of `with_position` in a batch or materialized.
 
     Each block is numbered on its own, from the sizes of the blocks before it.
     """
-    lines = materialize(lines)
     size = F.count("*")
     before = F.sum(size).over(Window.partitionBy("_uri").orderBy("_block")) - size
     offsets = lines.groupBy("_uri", "_block").agg((before - F.min("_position")).alias("_offset"))
-    return (
-        lines.join(offsets, ["_uri", "_block"])
-        .withColumn("record_no", F.col("_position") + F.col("_offset"))
-        .drop("_position", "_offset")
-    )
+    numbered = lookup(lines, materialize(offsets), ["_uri", "_block"])
+    return numbered.withColumn("line_no", F.col("_position") + F.col("_offset") + 1).drop("_offset")
 
 
-def judge_files(lines: DataFrame, landing: SharedPath, pinned: Sequence[str]) -> DataFrame:
+def judge_files(
+    lines: DataFrame, landing: SharedPath, pinned: Sequence[str], *totals: Column
+) -> DataFrame:
     """One row per file of `with_position`: its `_source_file`, `header` and `header_check`."""
-    return (
-        first_lines(lines)
-        .select(
-            "_uri",
-            "_header_position",
-            relative_path(F.col("_uri"), landing).alias("_source_file"),
-            header_names(F.col("_header_line")).alias("header"),
-        )
-        .select("*", *header_check(F.col("header"), pinned))
-    )
+    return _judged(_by_path(first_lines(lines, *totals), landing), pinned)
+
+
+def judge_all_files(
+    lines: DataFrame, files: DataFrame, landing: SharedPath, pinned: Sequence[str]
+) -> DataFrame:
+    """`judge_files` for each `_uri` of `files`. One that has no lines gets the status empty."""
+    # Listings and scans spell the same URI in different ways.
+    listed = _by_path(files, landing).drop("_uri")
+    headed = _by_path(first_lines(lines), landing)
+    return _judged(listed.join(headed, "_source_file", "full"), pinned)
 
 
 def accepted_files(judged: DataFrame) -> DataFrame:
@@ -86,19 +106,26 @@ def records(lines: DataFrame, accepted: DataFrame, names: Sequence[str], *keep:
 
     Absent and empty fields are null, and surplus ones are ignored.
     """
-    fields = [field_value(F.col("_fields"), i).alias(name) for i, name in enumerate(names)]
-    return (
-        lookup(lines, accepted, ["_uri"])
-        .where("_position != _header_position")
-        .withColumn("_fields", split_fields(F.col("line")))
-        .select(*fields, *keep, "_source_file")
-    )
+    after_header = lookup(lines, accepted, ["_uri"]).where("_position != _header_position")
+    return _fields(after_header, names, *keep, "_source_file")
 
 
 def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
-    """Scan a folder once, without keeping progress: the records of the files with this header."""
-    lines = materialize(with_position(read_lines(landing)))
-    return records(lines, accepted_files(judge_files(lines, landing, names)), names)
+    """Scan a folder, without keeping progress: the records of the files with this header.
+
+    Positions do not carry over from the scan that judges the files to the one that reads them. So
+    the second leaves out every line that equals the header, and the first says how many of them
+    were records.
+    """
+    lines, line, usual = read_lines(landing), F.col("line"), ",".join(names)
+    like_header = F.replace(line, F.lit('"')) == usual
+    is_header = like_header & (header_names(line) == F.lit(list(names)))
+    headers = F.count_if(is_header).cast("int").alias("_headers")
+    judged = judge_files(with_position(lines), landing, names, headers).where("status = 'ok'")
+    accepted = materialize(judged.select("_uri", "_source_file", "_headers"))
+    repeated = F.explode(F.array_repeat(F.lit(usual), F.col("_headers") - 1)).alias("line")
+    others = lookup(lines.where(~is_header), accepted, ["_uri"]).select("line", "_source_file")
+    return _fields(others.union(accepted.select(repeated, "_source_file")), names, "_source_file")
 
 
 def relative_path(uri: Column, landing: SharedPath) -> Column:
@@ -129,12 +156,26 @@ def header_check(header: Column, pinned: Sequence[str]) -> list[Column]:
     ]
 
 
+def _by_path(files: DataFrame, landing: SharedPath) -> DataFrame:
+    return files.withColumn("_source_file", relative_path(F.col("_uri"), landing))
+
+
+def _judged(files: DataFrame, pinned: Sequence[str]) -> DataFrame:
+    headed = files.withColumn("header", header_names(F.col("_header_line"))).drop("_header_line")
+    return headed.select("*", *header_check(F.col("header"), pinned))
+
+
+def _fields(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    fields = [field_value(F.col("_fields"), i).alias(name) for i, name in enumerate(names)]
+    return lines.withColumn("_fields", split_fields(F.col("line"))).select(*fields, *keep)
+
+
 def _lines(reader: DataFrameReader | DataStreamReader, landing: SharedPath) -> DataFrame:
     # The text reader drops a byte order mark by itself.
     text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(str(landing))
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.where(value.rlike(r"\S")).select(
+    return text.select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         line.alias("line"),

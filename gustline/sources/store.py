@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from gustline.sources.folders import SharedPath
-from gustline.sources.tables import file_stream
+from gustline.sources.tables import portioned_stream
 
-# The day of a folder of data, if its table is split by day, and its path.
-_Part = tuple[str | None, str]
+# The day of a folder of data, if its table is split by day, and its batch.
+_Part = tuple[str | None, int]
 
 
 class Table:
@@ -58,7 +59,7 @@ class Table:
 
     def days_since(self, batch: int) -> set[str]:
         """The days that batches after `batch` have touched."""
-        return {day for day, _ in self._parts_since(batch) if day is not None}
+        return {day for day, _ in self._parts(after=batch) if day is not None}
 
     def write(
         self,
@@ -66,56 +67,100 @@ class Table:
         batch: int,
         days: Collection[str] = (),
         screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        notes: Callable[[], Mapping[str, str]] = dict,
     ) -> None:
         """Commit `rows` as batch number `batch`, which touches `days` even if they get no rows.
 
         `screen` may filter or observe the rows. It runs in the tasks that write, where Spark
-        counts each row once, however many tasks are retried.
+        counts each row once, however many tasks are retried. `notes` gives, once the rows are
+        written, the names and texts of small files that are committed together with them.
         """
         if self.has_batch(batch):
             return
-        self.create(rows.schema)
         draft = self.folder / "_drafts" / f"{batch}-{uuid.uuid4().hex}"
         if self.day is None:
-            screen(rows).write.parquet(str(draft))
+            final = screen(rows)
+            self.create(final.schema)
+            final.write.parquet(str(draft))
         else:
             # Rebalancing gives each day as few files as its size allows, and a large day many.
-            by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
-            screen(by_day).write.partitionBy("day").parquet(str(draft))
+            final = screen(rows.withColumn("day", self.day).hint("rebalance", "day"))
+            self.create(final.drop("day").schema)
+            final.write.partitionBy("day").parquet(str(draft))
+        for name, text in notes().items():
+            (draft / f"_{name}").pin(text)
         for day in set(days) - set(draft.labelled("day")):
             (draft / f"day={day}").make_folder()
         draft.move_to(self._batch(batch))
 
+    def note(self, batch: int, name: str) -> str | None:
+        """The text of a note of one batch, if it has that note."""
+        file = self._batch(batch) / f"_{name}"
+        return file.read_text() if file.exists() else None
+
+    def noted(self, pattern: str) -> list[tuple[int, str]]:
+        """The batch and name of each note whose name matches a glob."""
+        found = (path.partition("/_") for path in self.folder.matching(f"batch=*/_{pattern}"))
+        return [(_number(batch), name) for batch, _, name in found]
+
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The table's rows: only those of `days`, and as they stood after batch `as_of`."""
-        batches = [number for number in self.batches() if as_of is None or number <= as_of]
-        return self._scan(self._visible(self._parts(batches)), days)
+        return self._scan(self._visible(self._parts(days, until=as_of)))
 
     def read_since(self, batch: int, days: Collection[str] | None = None) -> DataFrame:
         """The rows that batches after `batch` have written, optionally only those of `days`."""
-        return self._scan(self._parts_since(batch), days)
+        return self._scan(self._parts(days, after=batch))
+
+    def publish(self, view: str) -> None:
+        """Create or replace a view of the current rows in Spark's catalog, for SQL and BI tools."""
+        fields, current = self._schema().fields, self.read().inputFiles()
+        if not current:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            query = f"SELECT {', '.join(nulls)} WHERE false"
+        else:
+            # The filter is on partition columns, so replaced versions are never read.
+            place = "concat(batch, '/', day)" if self.day is not None else "concat(batch, '/')"
+            parts = (f"'{batch}/{day or ''}'" for day, batch in self._visible(self._parts()))
+            query = (
+                f"SELECT {', '.join(f'`{field.name}`' for field in fields)} "
+                f"FROM parquet.`{self.folder}` WHERE {place} IN ({', '.join(parts)})"
+            )
+        self.spark.catalog.refreshByPath(str(self.folder))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream."""
-        reader = file_stream(self.spark).option("recursiveFileLookup", True)
+        reader = portioned_stream(self.spark).option("recursiveFileLookup", True)
         return reader.schema(self._schema()).parquet(str(self.folder))
 
     def _visible(self, parts: list[_Part]) -> list[_Part]:
         return parts
 
-    def _parts_since(self, batch: int) -> list[_Part]:
-        return self._parts([number for number in self.batches() if number > batch])
-
-    def _parts(self, batches: list[int]) -> list[_Part]:
-        """The folders of data, oldest batch first."""
-        folders = [self._batch(number) for number in batches]
+    def _parts(
+        self, days: Collection[str] | None = None, after: int | None = None, until: int | None = None
+    ) -> list[_Part]:
+        """The folders of data, oldest batch first, from a single listing."""
         if self.day is None:
-            return [(None, str(folder)) for folder in folders]
-        return [(day, f"{path}/day={day}") for path in folders for day in path.labelled("day")]
-
-    def _scan(self, parts: list[_Part], days: Collection[str] | None) -> DataFrame:
-        paths = [path for day, path in parts if days is None or day in days]
-        return self.spark.read.schema(self._schema()).parquet(*paths)
+            parts = [(None, number) for number in self.batches()]
+        else:
+            # For one day, the listing looks at no other.
+            only = next(iter(days)) if days is not None and len(days) == 1 else "*"
+            found = (path.split("/day=") for path in self.folder.matching(f"batch=*/day={only}"))
+            parts = sorted(((day, _number(batch)) for batch, day in found), key=itemgetter(1))
+        return [
+            (day, batch)
+            for day, batch in parts
+            if (days is None or day in days)
+            and (after is None or batch > after)
+            and (until is None or batch <= until)
+        ]
+
+    def _path(self, part: _Part) -> str:
+        day, batch = part
+        return str(self._batch(batch)) if day is None else f"{self._batch(batch)}/day={day}"
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(*map(self._path, parts))
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
@@ -130,11 +175,18 @@ class Table:
 
 @dataclass(frozen=True)
 class Change:
-    """Input for one batch of a refreshed table: all source `rows` of the `days` to replace."""
+    """Input for one batch of a refreshed table, which replaces `days`.
+
+    Their new content is what is derived from the source `rows`, and any rows `carried` over.
+    """
 
     batch: int
     days: set[str]
     rows: DataFrame
+    carried: DataFrame | None = None
+
+    def with_carried(self, derived: DataFrame) -> DataFrame:
+        return derived if self.carried is None else derived.unionByName(self.carried)
 
 
 class RefreshedTable(Table):
@@ -164,8 +216,12 @@ class RefreshedTable(Table):
 
     def superseded(self) -> list[str]:
         """Folders that only reads of older versions need, for a retention policy to clear."""
-        parts = self._parts(self.batches())
-        return sorted(path for _, path in set(parts) - set(self._visible(parts)))
+        parts = self._parts()
+        return sorted(map(self._path, set(parts) - set(self._visible(parts))))
 
     def _visible(self, parts: list[_Part]) -> list[_Part]:
         return list(dict(parts).items())
+
+
+def _number(batch_folder: str) -> int:
+    return int(batch_folder.removeprefix("batch="))

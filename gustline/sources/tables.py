@@ -7,6 +7,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from gustline.sources.folders import SharedPath
 
+# Session setting: the most bytes of a stored table that one batch of a stream takes.
+BATCH_BYTES_SETTING = "spark.gustline.maxBytesPerBatch"
+BATCH_BYTES = 256 << 30
+
 _LINEAGE = "_ingested_at timestamp, _source_file string"
 
 # Declared schemas spare a job per read, and make times without a zone read as UTC.
@@ -52,12 +56,24 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: a query takes each of its files once, including those added later."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_portions: bool = True
+) -> DataFrame:
+    """The table as a stream: a query takes each of its files once, including those added later.
+
+    A backlog comes in batches of bounded size, or else in one batch.
+    """
     if not (SharedPath(spark, data_dir) / f"{name}.parquet").exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}")
+    reader = portioned_stream(spark) if in_portions else file_stream(spark)
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a file too.
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def portioned_stream(spark: SparkSession) -> DataStreamReader:
+    """A `file_stream` whose batches stay within `BATCH_BYTES_SETTING`, or have a single file."""
+    most = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return file_stream(spark).option("maxBytesPerTrigger", most)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -1,7 +1,7 @@
 """Acting on each reading once, when it first arrives.
 
-The keys seen so far are the stored table itself, of which a batch reads only its own days. A
-state store would have to hold every key for ever, and would take all copies of one in one task.
+The keys seen so far are the stored table itself, of which a batch takes only its own turbine-days.
+A state store would have to hold every key for ever, and would take all copies of one in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from gustline.operators.calendar import distinct_days
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import lookup
 from gustline.operators.rules import is_usable
+from gustline.plans.upsert import Touched
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.store import Table
 from gustline.sources.tables import stream_table
@@ -54,8 +55,11 @@ def append_arrival_alerts(
 
     def store(rows: DataFrame, batch: int) -> None:
         _append_unseen(rows, seen, batch, feed, ["_ingested_at", *feed.measures])
-        known = seen.read(seen.days_since(batch - 1))
-        alerts.write(arrival_alerts(seen.read_since(batch - 1), known, feed), batch)
+        arrived = known = seen.read_since(batch - 1)
+        if batch:
+            stored = seen.read(seen.days_since(batch - 1))
+            known = Touched.by(arrived, feed.entity, seen.day).inside(stored, seen.day)
+        alerts.write(arrival_alerts(arrived, known, feed), batch)
 
     return start(usable, seen, store, every), alerts
 
@@ -105,7 +109,8 @@ def _append_unseen(
         return
     unseen = first_per_key(rows, feed.key, order)
     if table.batches():
-        stored = table.read(distinct_days(rows, utc_date(feed.time)))
+        days = table.read(distinct_days(rows, table.day))
+        stored = Touched.by(rows, feed.entity, table.day).inside(days, table.day)
         # Spark would move an anti join below the dedupe, where a key still has all its copies.
         unseen = (
             unseen.join(stored.select(*feed.key, F.lit(True).alias("_seen")), feed.key, "left")
@@ -129,7 +134,8 @@ def stream_arrival_anomalies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Alert on the readings of `typed_readings` as they arrive, and return all alerts."""
-    readings = stream_table(spark, data_dir, "typed_readings")
+    # The table's files need not be in the order of their runs, so a backlog is taken at once.
+    readings = stream_table(spark, data_dir, "typed_readings", in_portions=False)
     query, alerts = append_arrival_alerts(readings, work_folder(spark, output) / "arrival_alerts")
     query.awaitTermination()
     return alerts.read()

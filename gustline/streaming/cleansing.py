@@ -18,6 +18,8 @@ from gustline.streaming.runner import start
 
 # Tables fed from an input table have a target of their own, apart from those of the daily run.
 _TARGET = "from_raw_readings"
+# Both tables also take recovered records, so their batches say where they came from.
+_ORIGIN = "raw"
 
 
 def append_cleansed(raw: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
@@ -26,7 +28,7 @@ def append_cleansed(raw: DataFrame, target: Target, every: str | None = None) ->
     target.cleansed.create(typed.schema)
 
     def store(rows: DataFrame, batch: int) -> None:
-        target.log.commit(target.cleansed, batch, rows, target.feed.required)
+        target.log.append(target.cleansed, _ORIGIN, batch, rows, rules=target.feed.required)
 
     return start(typed, target.cleansed, store, every)
 
@@ -40,7 +42,8 @@ def append_cast_quarantine(
 
     def store(rows: DataFrame, batch: int) -> None:
         rows, count = counting(rows)
-        target.log.commit(table, batch, malformed_records(rows, target.feed), count_input=count)
+        malformed = malformed_records(rows, target.feed)
+        target.log.append(table, _ORIGIN, batch, malformed, count_input=count)
 
     return start(raw, table, store, every)
 

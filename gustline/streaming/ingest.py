@@ -1,9 +1,7 @@
-"""Landed CSV files into the raw table: an audit trail of everything that arrived, as text."""
+"""Landed CSV files into the raw table, as text."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +11,8 @@ from gustline.plans.target import Target
 from gustline.sources import landing as csv
 from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, work_folder
-from gustline.streaming.runner import start
+from gustline.streaming.runner import batch_files, start
 
-# Files per batch. This also bounds the list of accepted files that is broadcast, to about 20 MB.
-MAX_FILES_PER_BATCH = 100_000
 HEADER_RULE = Rule("pinned_header", "status = 'ok'", "header")
 _SCAN_COLUMNS = ("_uri", "_header_position")
 
@@ -25,16 +21,16 @@ def append_raw(
     landing: SharedPath,
     target: Target,
     every: str | None = None,
-    max_files: int = MAX_FILES_PER_BATCH,
+    max_files: int = csv.MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the records of new files to the raw table, stamped with time and source.
 
     The first run pins the column names. A file with any other header is refused rather than
-    loaded under the wrong columns; the `deliveries` table has the verdict on every file that has
-    a line, and the run log counts the refusals. Each path is read once, so a file that is sent
-    again needs a new name.
+    loaded under the wrong columns; the `deliveries` table has the verdict on every file, empty
+    ones included, and the run log counts those not taken. Each path is read once, so a file that
+    is sent again needs a new name.
     """
-    pinned = json.loads((target.folder / "_header.json").pin(json.dumps(target.feed.names)))
+    pinned = target.pinned_header()
     stream = csv.stream_lines(landing, max_files).withColumn("_ingested_at", F.current_timestamp())
 
     def raw_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -43,7 +39,8 @@ def append_raw(
 
     def store(lines: DataFrame, batch: int) -> None:
         lines = csv.with_position(lines)
-        files = csv.judge_files(lines, landing, pinned).persist()
+        listed = batch_files(target.raw, batch)
+        files = csv.judge_all_files(lines, listed, landing, pinned).persist()
         try:
             verdicts = files.drop(*_SCAN_COLUMNS)
             target.log.commit(target.deliveries, batch, verdicts, [HEADER_RULE], enforce=False)
@@ -65,7 +62,7 @@ def raw_landing_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def refused_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the archived files, ingest them, and list those refused for their header, and why."""
+    """Land the archived files, ingest them, and list those that were empty or refused, and why."""
     deliveries = _ingest_archive(spark, data_dir, output).deliveries.read()
     return deliveries.where("status != 'ok'").select(
         archived_path("_source_file").alias("file_path"),

@@ -7,3 +7,5 @@ FROM (
     FROM file_headers
 )
 WHERE header <> pinned
+UNION ALL
+SELECT file_path, 'empty', '', '' FROM csv_files ANTI JOIN file_headers USING (file_path)

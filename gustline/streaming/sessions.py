@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import MICROS, period_number, seconds_between, utc_date
 from gustline.operators.calendar import distinct_days
+from gustline.plans.upsert import MAX_TOUCHED
 from gustline.sources.folders import SharedPath, materialize, work_folder
 from gustline.sources.store import RefreshedTable
 from gustline.sources.tables import stream_table
@@ -30,8 +31,8 @@ def maintain_sessions(
 ) -> tuple[StreamingQuery, RefreshedTable]:
     """Keep each entity's sessions: rows, good or bad, at most `max_silence` seconds apart.
 
-    Sessions are stored under the day on which they end. A batch rewrites only the days of those
-    that it touches.
+    Sessions are stored under the day on which they end. A batch links again only the sessions
+    within reach of the same entity's new rows, and rewrites only the days of those it touches.
     """
     ends_on = utc_date("ended_at")
     table = RefreshedTable(folder, ends_on)
@@ -46,13 +47,25 @@ def maintain_sessions(
             return
 
         spells = materialize(spells)
-        reach = F.timestamp_micros(F.unix_micros(F.min("started_at")) - max_silence * MICROS)
-        since = spells.agg(utc_date(reach).cast("string")).first()[0]
-        stored = table.read([day for day in table.days_since(-1) if since and day >= since])
-        pieces = spells.unionByName(stored.withColumn("fresh", F.lit(False)))
+        reach = _reach(spells, feed, max_silence)
+        earliest = utc_date(F.timestamp_micros(F.min("_from"))).cast("string")
+        since, entities = reach.agg(earliest, F.count("*")).first()
+        reach = F.broadcast(reach) if entities <= MAX_TOUCHED else reach
+
+        def stored(days: list[str], how: str) -> DataFrame:
+            near = (
+                (F.col(feed.entity) == F.col("_entity"))
+                & (F.unix_micros("ended_at") >= F.col("_from"))
+                & (F.unix_micros("started_at") <= F.col("_until"))
+            )
+            return table.read(days).join(reach, near, how)
+
+        nearby = stored([day for day in table.days_since(-1) if since and day >= since], "semi")
+        pieces = spells.unionByName(nearby.withColumn("fresh", F.lit(False)))
         linked = materialize(_linked(pieces, feed, max_silence))
         days = distinct_days(linked.where("touched"), ends_on)
-        table.write(_sessions(linked, feed).where(ends_on.cast("string").isin(days)), batch, days)
+        relinked = _sessions(linked, feed).where(ends_on.cast("string").isin(days))
+        table.write(relinked.unionByName(stored(days, "anti")), batch, days)
 
     return start(readings.select(*feed.key), table, store, every), table
 
@@ -74,6 +87,14 @@ def _spells(rows: DataFrame, feed: Feed, max_silence: int) -> DataFrame:
     )
 
 
+def _reach(spells: DataFrame, feed: Feed, max_silence: int) -> DataFrame:
+    """For each `_entity`, the microseconds between which a session could meet its spells."""
+    return spells.groupBy(F.col(feed.entity).alias("_entity")).agg(
+        (F.unix_micros(F.min("started_at")) - max_silence * MICROS).alias("_from"),
+        (F.unix_micros(F.max("ended_at")) + max_silence * MICROS).alias("_until"),
+    )
+
+
 def _linked(spells: DataFrame, feed: Feed, max_silence: int) -> DataFrame:
     """Add each spell's `session`, and whether that is `touched` by a fresh spell."""
     order = Window.partitionBy(feed.entity).orderBy("started_at")

@@ -15,11 +15,11 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import HOUR, period_start, utc_date
 from gustline.operators.calendar import shifted_days
 from gustline.operators.casting import cleanse
-from gustline.operators.dedupe import usable_readings
+from gustline.operators.dedupe import first_per_key
 from gustline.operators.joins import lookup
 from gustline.operators.rules import is_usable, keep
 from gustline.operators.summary import summarise_days
-from gustline.plans.upsert import upsert_summary
+from gustline.plans.upsert import narrow_change, upsert_summary
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.store import RefreshedTable, Table
 from gustline.sources.tables import read_table, stream_table
@@ -51,20 +51,24 @@ def maintain_group_windows(
 ) -> tuple[StreamingQuery, RefreshedTable]:
     """Keep each group's power and wind in six-hour windows that start every two hours.
 
-    Readings are first totalled in two-hour panes. A window that reaches over midnight is then
-    rebuilt from its neighbour's panes, not from that day's readings.
+    Readings are first totalled in two-hour panes, of the group-days that a batch touches. A window
+    that reaches over midnight is then rebuilt from its neighbour's panes, not from its readings.
     """
     usable = typed.select(*TURBINES.names).where(is_usable())
     readings = Table(folder / "readings", utc_date("timestamp"))
     panes = RefreshedTable(folder / "panes", utc_date("pane"))
     windows = RefreshedTable(folder / "windows", utc_date("window_start"))
     readings.create(usable.schema)
-    windows.create(_windows(_panes(readings.read(days=()), turbines)).schema)
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        return lookup(rows, turbines.select("turbine_id", "group_id").dropna(), ["turbine_id"])
+
+    windows.create(_windows(_panes(with_group(readings.read(days=())))).schema)
 
     def store(rows: DataFrame, batch: int) -> None:
         readings.write(rows, batch)
-        if change := panes.pending(readings):
-            panes.write(_panes(change.rows, turbines), change.batch, change.days)
+        if change := narrow_change(panes, readings, "group_id", prepare=with_group):
+            panes.write(change.with_carried(_panes(change.rows)), change.batch, change.days)
         days = shifted_days(panes.days_since(windows.last_batch()), [-1, 0])
         rebuilt = _windows(panes.read(shifted_days(days, [0, 1])))
         windows.write(rebuilt.where(windows.day.cast("string").isin(list(days))), batch, days)
@@ -72,10 +76,9 @@ def maintain_group_windows(
     return start(usable, readings, store, every), windows
 
 
-def _panes(readings: DataFrame, turbines: DataFrame) -> DataFrame:
-    groups = turbines.select("turbine_id", "group_id").dropna()
+def _panes(readings: DataFrame) -> DataFrame:
     return (
-        lookup(usable_readings(readings), groups, ["turbine_id"])
+        first_per_key(readings, TURBINES.key, TURBINES.measures)
         .groupBy("group_id", period_start("timestamp", SLIDE_HOURS * HOUR).alias("pane"))
         .agg(
             F.count("*").alias("readings"),

@@ -8,16 +8,29 @@ import pytest
 
 from gustline import TURBINES, jobs, run_daily
 from gustline.cli import main
-from gustline.plans.daily_run import OUTPUTS
+from gustline.plans import upsert, views
+from gustline.plans.daily_run import READING_OUTPUTS
 from gustline.plans.history import History
 from gustline.plans.target import Target
+from gustline.plans.withdrawal import withdraw
 from gustline.quality.runs import flow_counts, rule_failure_rates
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
 from tests.comparing import assert_same_rows
-from tests.tables import HEADER, column_of, csv_lines, frame, hourly, land, rows_of, write_tables
-
-TABLES = ["raw", "cleansed", "validated", *OUTPUTS]
+from tests.tables import (
+    HEADER,
+    add_file,
+    column_of,
+    csv_lines,
+    frame,
+    hourly,
+    land,
+    rows_of,
+    write_tables,
+)
+
+DERIVED = ["validated", "rule_quarantine", "anomalies", "daily_summary"]
+TABLES = ["raw", "audit_trail", "alerts", "cleansed", "cast_quarantine", *DERIVED]
 # Made-up faults: text that does not cast, a blank field and a direction out of bounds.
 FAULTY = [
     "2024-03-02 09:00:00,1,bad,120,1",
@@ -37,11 +50,23 @@ def run(spark, tmp_path, landing):
     return lambda **options: run_daily(spark, str(landing), str(tmp_path / "tables"), **options)
 
 
-def assert_same_tables(one: Target, other: Target) -> None:
-    for name in TABLES:
+def assert_same_tables(one: Target, other: Target, names: list[str] = TABLES) -> None:
+    for name in names:
         assert_same_rows(*(getattr(t, name).read().drop("_ingested_at") for t in (one, other)))
 
 
+def logged_counts(target: Target) -> tuple[list, list]:
+    """Rows in and out of each table, and the results of each rule, over all runs."""
+    events = target.log.read()
+    flows = flow_counts(events).groupBy("flow_name").sum("input_rows", "output_rows")
+    rules = rule_failure_rates(events).groupBy("flow_name", "rule_name").sum("passed", "failed")
+    return sorted(flows.collect()), sorted(rules.collect())
+
+
+def of_turbine(turbine: int, lines: list[str]) -> list[str]:
+    return [line.replace(",1,", f",{turbine},", 1) for line in lines]
+
+
 def stored_files(target: Target) -> dict[Path, int]:
     paths = Path(str(target.folder)).glob("*/batch=*/**/*")
     return {path: path.stat().st_mtime_ns for path in paths}
@@ -67,6 +92,112 @@ def test_late_files_revise_their_days_as_a_rebuild_would(run, landing):
     assert_same_tables(second, run(target="rebuilt"))
 
 
+@pytest.mark.parametrize(("most_touched", "rescored"), [(100, 4), (0, 10)])
+def test_one_late_row_rescores_one_turbine_day(run, landing, monkeypatch, most_touched, rescored):
+    monkeypatch.setattr(upsert, "MAX_TOUCHED", most_touched)
+    land(landing, "a.csv", csv_lines([1, 2, 3]) + of_turbine(2, csv_lines([1, 1, 1, 1, 1, 7])))
+    run(outputs=READING_OUTPUTS)
+    land(landing, "late.csv", csv_lines([4], first_hour=3))
+    tables = run(outputs=READING_OUTPUTS)
+
+    latest = flow_counts(tables.log.read()).where(f"run_id = {tables.log.run_id}")
+    taken = {row.flow_name: row.input_rows for row in latest.collect()}
+    assert [taken[name] for name in DERIVED] == [rescored] * 4
+    assert_same_tables(tables, run(target="rebuilt", outputs=READING_OUTPUTS), DERIVED)
+
+
+def test_views_give_one_row_per_key_after_a_late_file(spark, run, landing):
+    land(landing, "a.csv", csv_lines([1]) + csv_lines([1], day=2))
+    run(outputs=["summary", "anomalies"], database="published")
+    land(landing, "late.csv", csv_lines([2], first_hour=1))
+    tables = run(outputs=["summary", "anomalies"], database="published")
+
+    assert column_of(spark.table("published.daily_summary"), "reading_count", "date") == [2, 1]
+    for name in ("raw", "validated", "anomalies"):
+        assert_same_rows(spark.table(f"published.{name}"), getattr(tables, name).read())
+
+
+def test_an_interrupted_full_refresh_goes_on_where_it_stopped(run, landing, monkeypatch):
+    land(landing, "a.csv", csv_lines([1, 2]))
+    run(outputs=[])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(views, "refresh_validated", lambda tables: 1 / 0)
+        run(outputs=[], full_refresh=True)
+    resumed = run(outputs=[], full_refresh=True)
+
+    assert str(resumed.folder).endswith("generation=1")
+    assert dict((row[0], row[2]) for row in logged_counts(resumed)[0])["raw"] == 2 * 2
+    assert resumed.validated.read().count() == 2
+
+
+def test_the_trail_and_the_alerts_cover_every_file_once(run, landing):
+    land(landing, "a.csv", ["", *csv_lines([1]), *FAULTY])
+    run(outputs=["alerts"])
+    land(landing, "refused.csv", ["1,2"], "x,y")
+    (landing / "nothing.csv").touch()
+    run(outputs=["alerts"])
+    (landing / "nothing either.csv").touch()
+    run(outputs=["alerts"])
+    tables = run(outputs=["alerts"])
+
+    assert column_of(tables.audit_trail.read(), "outcome", "_source_file", "line_no") == [
+        *("header", "blank", "cleansed", "quarantined", "missing_only", "cleansed"),
+        *("empty", "empty", "header", "refused"),
+    ]
+    assert sorted(map(tuple, tables.alerts.read().collect())) == [
+        *(("a.csv", fault, 4, 1) for fault in ("failed_cast", "missing_only", "out_of_bounds")),
+        ("nothing either.csv", "empty", 0, 0),
+        ("nothing.csv", "empty", 0, 0),
+        ("refused.csv", "refused", 1, 1),
+    ]
+    statuses = column_of(tables.deliveries.read(), "status", "_source_file")
+    assert statuses == ["ok", "empty", "empty", "changed"]
+
+
+def test_drifted_and_repaired_records_reach_the_summary_once(run, landing):
+    drifted = ["2,2024-03-01 01:00:00,1,8.5,120", '"3,0",2024-03-01 02:00:00,1,8,90°', "x,y"]
+    land(landing, "a.csv", [*csv_lines([1]), "2024-03-01 03:00:00,1.0,8.5 m/s,120,4 MW"])
+    land(landing, "b.csv", drifted, "POWER_OUTPUT,timestamp,turbine_id,wind_speed,wind_direction")
+    assert column_of(run(outputs=["summary"]).daily_summary.read(), "reading_count") == [1]
+    run(outputs=["summary"], recovery=True)
+    land(landing, "c.csv", csv_lines([5], first_hour=4))
+    before = stored_files(run(outputs=["summary"], recovery=True))
+    tables = run(outputs=["summary"], recovery=True)
+
+    assert stored_files(tables) == before
+    cleansed = tables.cleansed.read().orderBy("power_output").select("power_output", "_source_file")
+    assert cleansed.collect() == list(enumerate(["a.csv", "b.csv", "b.csv", "a.csv", "c.csv"], 1))
+    assert column_of(tables.daily_summary.read(), "avg_power_output") == [3]
+    assert "x" in column_of(tables.cast_quarantine.read(), "power_output")
+
+
+def test_a_withdrawn_file_stays_out_and_other_copies_step_in(spark, run, landing):
+    land(landing, "good.csv", csv_lines([5, 6]) + of_turbine(2, csv_lines([2])))
+    land(landing, "bad.csv", csv_lines([1]) + csv_lines([9], day=2))
+    bad = spark.createDataFrame([("bad.csv",)], "_source_file string")
+    withdraw(run(outputs=["summary"]), bad)
+    before = stored_files(tables := run(outputs=["summary"]))
+    assert column_of(tables.daily_summary.read(), "avg_power_output", "turbine_id") == [5.5, 2]
+    assert tables.raw.read().count() == 5
+
+    withdraw(tables, bad)
+    assert stored_files(run(outputs=["summary"])) == before
+    land(landing, "late.csv", csv_lines([7], first_hour=2))
+    for tables in (run(outputs=["summary"]), run(outputs=["summary"], full_refresh=True)):
+        assert column_of(tables.daily_summary.read(), "avg_power_output", "turbine_id") == [6, 2]
+
+
+def test_the_hourly_summary_is_backfilled_and_then_kept_current(run, landing):
+    land(landing, "a.csv", csv_lines([1, 2]))
+    run(outputs=["summary"])
+    hours = run(outputs=["summary"], period="hour").hourly_summary
+    assert column_of(hours.read(), "avg_power_output", "period_start") == [1, 2]
+    land(landing, "late.csv", ["2024-03-01 01:59:59,1,8.5,120,4"])
+    tables = run(outputs=["summary"], period="hour")
+    assert column_of(hours.read(), "avg_power_output", "period_start") == [1, 3]
+    assert tables.raw.read().count() == 3
+
+
 def test_a_run_without_new_files_changes_nothing(run, landing):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         run()
@@ -117,7 +248,9 @@ def test_the_next_run_makes_good_a_failure_at_any_table(run, landing, monkeypatc
 
     assert failed == {*TABLES, "deliveries"}
     assert recovered.log.read().where("details LIKE '%FAILED%'").count() >= len(TABLES)
-    assert_same_tables(recovered, run(target="undisturbed"))
+    undisturbed = run(target="undisturbed")
+    assert_same_tables(recovered, undisturbed)
+    assert logged_counts(recovered) == logged_counts(undisturbed)
 
 
 def test_changed_rules_need_a_full_refresh_of_that_target_alone(spark, run, landing, tmp_path):
@@ -146,6 +279,8 @@ def test_the_log_counts_rows_and_rule_failures_even_if_no_row_survives(run, land
     assert {row["flow_name"]: (row["input_rows"], row["output_rows"]) for row in flows} == {
         "deliveries": (1, 1),
         "raw": (3, 3),
+        "audit_trail": (4, 4),
+        "alerts": (4, 3),
         "cleansed": (3, 1),
         "cast_quarantine": (3, 1),
         "validated": (1, 0),
@@ -172,6 +307,19 @@ def test_a_stored_view_follows_its_input_from_run_to_run(spark, tmp_path):
     assert summary(*hourly([1, 2, 3], day=1)) == [3]
 
 
+@pytest.mark.parametrize("job", [jobs.turbine_daily_summary, jobs.validated_readings])
+def test_a_stored_view_rewrites_only_the_days_of_new_files(spark, tmp_path, job):
+    def files() -> set[str]:
+        return set(job(spark, str(tmp_path / "data"), str(tmp_path / "out")).inputFiles())
+
+    add_file(tmp_path / "data", "typed_readings", hourly([1]) + hourly([2], day=1))
+    first = files()
+    written = set((tmp_path / "out").rglob("*"))
+    assert files() == first and set((tmp_path / "out").rglob("*")) == written
+    add_file(tmp_path / "data", "typed_readings", hourly([2, 3], day=1))
+    assert ["day=2024-03-01" in path for path in files() & first] == [True]
+
+
 def test_merging_a_delivery_again_changes_no_measure(spark, folder):
     history = History(folder / "history")
     history.merge(frame(spark, "typed_readings", hourly([1, 2, 3]) + hourly([4], day=1)))

@@ -8,6 +8,7 @@ import pytest
 
 from gustline import jobs
 from gustline.definitions import sql_definition
+from gustline.operators import timeline
 from gustline.operators.timeline import CROWDED_DAY_SETTING
 from tests.comparing import assert_same_rows, defined_result
 from tests.tables import write_tables
@@ -22,28 +23,11 @@ CORE = [
     "anomaly_report",
     "turbine_daily_summary",
     "stage_counts",
-]
-# The jobs that do more with a crowded turbine's slices than aggregate them.
-SLICED = [
-    "anomaly_episodes",
-    "anomaly_summary_join",
-    "daily_energy",
-    "duplicate_key_report",
-    "flag_anomalies",
-    "gap_interpolation",
-    "median_based_anomalies",
-    "other_feed_daily_scores",
-    "period_summary",
-    "reporting_gaps",
-    "rule_quarantine",
-    "scoring_order_differences",
-    "sensor_downtime",
-    "sigma_clipped_baseline",
-    "stuck_sensor_runs",
-    "summary_revision_history",
-    "trailing_24h_summary",
-    "trailing_week_anomalies",
-    "validated_readings",
+    "arrival_audit_trail",
+    "daily_run_alerts",
+    "recovery_run_end_to_end",
+    "delivery_withdrawal",
+    "hourly_summary_switchover",
 ]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
@@ -57,14 +41,14 @@ def check(spark, data_dir: str, name: str) -> int:
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd_dir, name):
+def test_on_odd_rows_under_both_layouts(spark, odd_dir, configure, monkeypatch, name):
+    counts, count = [], timeline.crowded_entities
+    monkeypatch.setattr(timeline, "crowded_entities", lambda *a: counts.append(a) or count(*a))
     assert check(spark, odd_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", SLICED)
-def test_with_crowded_turbines(spark, odd_dir, configure, name):
-    configure(CROWDED_DAY_SETTING, 23)
-    check(spark, odd_dir, name)
+    # A job that asked which turbines are crowded runs again with some that are.
+    if counts:
+        configure(CROWDED_DAY_SETTING, 23)
+        check(spark, odd_dir, name)
 
 
 @pytest.mark.parametrize("name", CORE)

@@ -90,6 +90,31 @@ def test_ordinary_readings_are_scanned_shuffled_and_sorted_once(spark, odd_dir,
     assert [len(re.findall(step, plan)) for step in ("FileScan", "Exchange", r"\bSort ")] == [1] * 3
 
 
+@pytest.mark.parametrize(
+    ("name", "ordinary", "crowded"),
+    [
+        ("stage_counts", (2, 3), (4, 8)),
+        ("delivery_lateness", (3, 5), (3, 5)),
+        ("csv_batch_scan", (3, 0), (3, 0)),
+        ("anomaly_summary_join", (1, 1), (3, 8)),
+    ],
+)
+def test_scans_and_shuffles_of_the_final_plan(spark, odd_dir, configure, name, ordinary, crowded):
+    def steps() -> tuple[int, ...]:
+        plan = plan_of(getattr(jobs, name)(spark, odd_dir))
+        return tuple(len(re.findall(step, plan)) for step in ("FileScan", r"- Exchange "))
+
+    configure("spark.sql.adaptive.enabled", "false")
+    whole = steps()
+    configure(CROWDED_DAY_SETTING, 2)
+    assert (whole, steps()) == (ordinary, crowded)
+
+
+def test_beyond_the_list_of_crowded_turbines_all_days_are_split(skewed, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_CROWDED_ENTITIES", 0)
+    assert largest_task_share(flag_anomalies(skewed)) < 0.1
+
+
 def test_the_summary_pushes_bounds_down_and_reads_no_lineage(spark, odd_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     summary = daily_summary(read_table(spark, odd_dir, "typed_readings"))

@@ -13,7 +13,14 @@ from gustline import TURBINES
 from gustline.functions.clock import utc_date
 from gustline.plans.run_log import RunLog
 from gustline.quality.runs import flow_counts
-from gustline.sources.folders import CHECKPOINT_SETTING, materialize, work_folder
+from gustline.sources import folders
+from gustline.sources.archive import restore_files
+from gustline.sources.folders import (
+    CHECKPOINT_SETTING,
+    SharedPath,
+    materialize,
+    work_folder,
+)
 from gustline.sources.store import RefreshedTable, Table
 from tests.tables import column_of, frame, hourly
 
@@ -90,6 +97,24 @@ def test_a_refresh_replaces_changed_days_only_and_can_empty_one(spark, folder):
     assert lone.superseded() == [f"{lone.folder}/batch=0/day=2024-03-02"]
 
 
+def test_reading_one_day_takes_one_listing(spark, folder, monkeypatch):
+    table = Table(folder / "a, b", utc_date("timestamp"))
+    for batch in range(4):
+        table.write(days(spark, d0=[batch], d1=[9]), batch)
+    patterns, matching = [], SharedPath.matching
+    monkeypatch.setattr(SharedPath, "matching", lambda p, g: patterns.append(g) or matching(p, g))
+    assert powers(table.read(["2024-03-01"])) == [0, 1, 2, 3]
+    assert patterns == ["batch=*/day=2024-03-01"]
+
+
+def test_a_cluster_refuses_to_land_files_on_local_disks(spark, folder, monkeypatch):
+    monkeypatch.setattr(folders, "_is_local", lambda spark: False)
+    archive = frame(spark, "csv_files", [])
+    with pytest.raises(ValueError, match="own disk"):
+        restore_files(archive, folder / "landing")
+    restore_files(archive, work_folder(spark) / "landing")
+
+
 def test_a_table_refuses_other_columns(spark, folder):
     table = Table(folder / "t")
     table.write(days(spark, d0=[1]), 0)

@@ -11,7 +11,8 @@ from gustline import daily_summary, jobs
 from gustline.plans import upsert
 from gustline.plans.target import Target
 from gustline.sources.store import Table
-from gustline.sources.tables import read_table, stream_table
+from gustline.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
+from gustline.streaming import arrivals, sessions, summaries
 from gustline.streaming.ingest import append_raw
 from gustline.streaming.summaries import maintain_daily_summary
 from tests.comparing import assert_same_rows, defined_result
@@ -83,6 +84,40 @@ def test_batch_borders_and_replays_do_not_matter(feed_and_run, tmp_path, monkeyp
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("name", ["stream_reporting_sessions", "stream_sliding_group_power"])
+def test_a_backlog_is_taken_in_portions(feed_and_run, tmp_path, configure, name):
+    configure(BATCH_BYTES_SETTING, 1)
+    for rows in deliveries(name):
+        add_file(tmp_path / "data", SOURCES[name], rows)
+    assert_same_rows(feed_and_run(name), defined_result(tmp_path / "data", name))
+    assert len(list((tmp_path / "output").glob("**/_progress/commits/[0-9]"))) == 4
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "step", "argument"),
+    [
+        ("stream_reporting_sessions", sessions, "_linked", 0),
+        ("stream_sliding_group_power", summaries, "_panes", 0),
+        ("stream_arrival_anomalies", arrivals, "arrival_alerts", 1),
+    ],
+)
+def test_a_reset_clock_makes_no_other_turbine_be_worked_on_again(
+    feed_and_run, monkeypatch, name, module, step, argument
+):
+    one, other, *_ = {group: n for n, group, *_ in TURBINES if group is not None}.values()
+    feed_and_run(name, [reading(at(day), turbine=n) for day in (0, 1) for n in (one, other)])
+    seen, plain = set(), getattr(module, step)
+
+    def watched(*arguments):
+        seen.update(column_of(arguments[argument], "turbine_id"))
+        return plain(*arguments)
+
+    monkeypatch.setattr(module, step, watched)
+    times = at(-8826), at(0.5)
+    feed_and_run(name, [reading(time, turbine=one, ingested=at(9)) for time in times])
+    assert seen == {one}
+
+
 def test_a_resend_is_suppressed_and_stored_files_stay(feed_and_run):
     name = "stream_dedupe_readings"
     files = feed_and_run(name, [reading(at(), 5.0, file="first.csv")]).inputFiles()
