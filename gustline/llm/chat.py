@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.tables import text_or_empty
+from gustline.operators.dedupe import first_per_key
 from gustline.operators.joins import lookup
 from gustline.sources.folders import materialize
 
 UNKNOWN_ROLE = "unknown"
 # Windows span this many turn numbers, so that no task holds all of a very long conversation.
 _TURNS_PER_BLOCK = 256
+_LAST_TURN = 2**63 - 1
+_MESSAGE = ["conv_id", "turn", "digest"]
 _LANES = ("hash_1", "hash_2")
 _PREFIX = ["position", *_LANES]
 
@@ -48,50 +51,43 @@ def format_chats(
     A conversation is dropped if its turns begin a longer one; of equal ones the smallest
     `conv_id` stays. It is one row unless it has over `turns_per_part` turns, and its parts then
     concatenate to the whole. `loss_spans` are the code points of the learned role's messages and
-    their closing markers. `number_turns` says what becomes of nulls, ties and repeats.
+    their closing markers.
+
+    Turns are ordered by `turn`, null last, and ties by a digest of role and text. Repeated rows
+    count once, a null text is empty, a null role is "unknown", and rows without a `conv_id` are
+    left out.
     """
-    numbered = number_turns(turns)
+    messages = _messages(turns)
+    numbered = number_turns(messages)
     kept = lookup(numbered, maximal_conversations(numbered).select("conv_id"), ["conv_id"], "semi")
-    return render(kept, template, turns_per_part)
-
+    # Texts move only now. A rank limit drops repeated rows in each task before they are shuffled.
+    distinct = first_per_key(messages, _MESSAGE, ["role"])
+    placed = distinct.join(kept.select(*_MESSAGE, "position"), _MESSAGE)
+    return render(placed, template, turns_per_part)
 
-def number_turns(turns: DataFrame) -> DataFrame:
-    """Each turn with its `position` from 1, and a 128-bit hash of the conversation up to it.
 
-    Repeated rows count once. Turns are ordered by `turn`, null last, then by role and text. A null
-    text is empty, a null role is "unknown", and rows without a `conv_id` are left out.
-    """
+def number_turns(messages: DataFrame) -> DataFrame:
+    """Each message's `position` from 1, and a 128-bit hash of its conversation up to it."""
     distinct = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select(
-            "conv_id",
-            F.col("turn").cast("long"),
-            F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
-            text_or_empty(),
-        )
+        messages.select(*_MESSAGE)
         .distinct()
-        .withColumn("block", F.coalesce(F.expr(f"turn div {_TURNS_PER_BLOCK}"), F.lit(2**63 - 1)))
-    )
-    block = Window.partitionBy("conv_id", "block")
-    placed = materialize(
-        distinct.withColumn("place", F.row_number().over(block.orderBy("turn", "role", "text")))
-    )
-    positioned = _with_earlier_blocks(placed, before=(F.sum, F.lit(1))).withColumn(
-        "position", F.col("before") + F.col("place")
+        .withColumn("block", F.expr(f"turn div {_TURNS_PER_BLOCK}"))
     )
+    block = Window.partitionBy("conv_id", "block").orderBy("turn", "digest")
+    placed = materialize(distinct.withColumn("place", F.row_number().over(block)))
+    position = F.col("before") + F.col("place")
     # A turn's hash includes its position, so combining hashes by XOR still depends on their order.
-    content = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
-    hashed = positioned.withColumns(
-        {f"own_{lane}": F.xxhash64(F.lit(lane), "position", content) for lane in _LANES}
+    own = {f"own_{lane}": F.xxhash64(F.lit(lane), position, "digest") for lane in _LANES}
+    hashed = _with_earlier_blocks(placed, before=(F.sum, F.lit(1))).withColumns(
+        {"position": position, **own}
     )
     carried = _with_earlier_blocks(
         hashed, **{lane: (F.bit_xor, F.col(f"own_{lane}")) for lane in _LANES}
     )
-    so_far = block.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     rolling = [
-        F.bit_xor(f"own_{lane}").over(so_far).bitwiseXOR(F.col(lane)).alias(lane) for lane in _LANES
+        F.bit_xor(f"own_{lane}").over(block).bitwiseXOR(F.col(lane)).alias(lane) for lane in _LANES
     ]
-    return materialize(carried.select("conv_id", "position", "role", "text", *rolling))
+    return materialize(carried.select(*_MESSAGE, "position", *rolling))
 
 
 def maximal_conversations(numbered: DataFrame) -> DataFrame:
@@ -140,6 +136,18 @@ def render(numbered: DataFrame, template: Template, turns_per_part: int) -> Data
     )
 
 
+def _messages(turns: DataFrame) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
+    known = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
+        role.alias("role"),
+        text_or_empty(),
+    )
+    content = F.concat_ws(":", F.length("role"), "role", "text")
+    return known.withColumn("digest", F.substring(F.unhex(F.sha2(content, 256)), 1, 16))
+
+
 def _with_earlier_blocks(rows: DataFrame, **totals: tuple) -> DataFrame:
     """Add, for each `name=(aggregate, value)`, its total over the conversation's earlier blocks."""
     earlier = (

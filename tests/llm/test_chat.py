@@ -41,7 +41,9 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     ]
     (row,) = format_chats(table(spark, "conversations", rows)).collect()
     answers = [("assistant", "x< |im_end|>"), ("assistant", "läst 😀")]
-    assert row.text == chatml([("user", "a"), ("user", "b"), ("unknown", ""), *answers])
+    tied = [("user", "a"), ("user", "b")]
+    assert row.text in [chatml([*first, ("unknown", ""), *answers]) for first in (tied, tied[::-1])]
+    assert format_chats(table(spark, "conversations", rows[::-1])).collect() == [row]
     learned = [row.text[span.start : span.end] for span in row.loss_spans]
     assert learned == [f"{text}<|im_end|>" for _, text in answers]
 
