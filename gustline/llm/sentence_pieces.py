@@ -9,6 +9,7 @@ one that merging gives.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -85,8 +86,10 @@ def segment(words: DataFrame, model: PieceModel, key: str, carried: str) -> Data
     )
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(_piece_table(words.sparkSession, model))
-    # A single character is an edge even without a piece: its bytes spell it.
-    edges = substrings.join(pieces, "piece", "left").where("facts IS NOT NULL OR end - start = 1")
+    # A single character is always a way on, spelled in bytes if need be. Among merges it has no
+    # score to bring, so there only the first is a row, which keeps words without other edges.
+    lone = end == 1 if model.merges else end - start == 1
+    edges = substrings.join(pieces, "piece", "left").where(F.col("facts").isNotNull() | lone)
     lattices = edges.groupBy("word", key).agg(
         F.sort_array(F.collect_list(F.struct("end", "start", "facts"))).alias("edges"),
         F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried),
@@ -100,9 +103,9 @@ def segment(words: DataFrame, model: PieceModel, key: str, carried: str) -> Data
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
     ranks, rows = model.ranks(), []
     for piece, (number, score) in model.pieces.items():
-        if not model.merges or len(piece) == 1:
+        if not model.merges:
             rows.append((piece, (number, score, NEVER, None, None)))
-        elif history := merge_history(piece, ranks):
+        elif len(piece) > 1 and (history := merge_history(piece, ranks)):
             heads, tails = ([_pack_stage(*stage) for stage in stages] for stages in history)
             rows.append((piece, (number, score, ranks[piece], heads, tails)))
     return spark.createDataFrame(rows, f"piece string, facts {_FACTS}")
@@ -143,43 +146,55 @@ def _likeliest_edges(edges: Column, model: PieceModel) -> Column:
 
 
 def _allowed_edges(edges: Column) -> Column:
-    """For each end, the index of the last edge of the one path to it that merges allow."""
+    """For each end, the index of the last edge of the one path to it that merges allow.
+
+    Where no edge is allowed the path ends in a single character, and the index is -1 or absent.
+    """
 
     def fold(ranks: Column) -> Column:
         def extend(last: Column, index: Column) -> Column:
             edge = edges[index]
-            clashes = _merges_across(edges[last[edge.start - 1]], edge, ranks)
-            # Edges come longest first, so a single character is the only choice left.
-            certain = (edge.start == 0) | (edge.end - edge.start == 1)
-            wins = (F.size(last) < edge.end) & (certain | ~clashes)
-            return F.when(wins, F.concat(last, F.array(index))).otherwise(last)
+            before = F.get(edges, F.get(last, edge.start - 1))
+            allowed = (edge.start == 0) | ~_merges_across(before, edge, ranks)
+            skipped = F.array_repeat(F.lit(-1), edge.end - 1 - F.size(last))
+            extended = F.concat(last, skipped, F.array(index))
+            return F.when((F.size(last) < edge.end) & allowed, extended).otherwise(last)
 
         return F.aggregate(_indices(edges), F.array().cast("array<int>"), extend)
 
-    joining = F.filter(edges, lambda edge: edge.end - edge.start > 1)
-    ranks = F.transform(joining, lambda e: F.struct(_span(e.start, e.end), e.facts.rank))
+    ranks = F.transform(edges, lambda edge: F.struct(_span(edge.start, edge.end), edge.facts.rank))
     return _once(F.map_from_entries(ranks), fold)
 
 
 def _trace_back(word: Column, edges: Column, last_edges: Column, model: PieceModel) -> Column:
-    """The ids along the path that ends with the last of `last_edges`."""
+    """The ids along the path to the end of the word."""
     byte_ids = F.lit(np.array(model.byte_ids, np.int32))
+    singles = {piece: number for piece, (number, _) in model.pieces.items() if len(piece) == 1}
+    character_ids = F.from_json(F.lit(json.dumps(singles)), "map<string, int>")
 
-    def step_back(path: Column, index: Column) -> Column:
-        on_path = (F.size(path) == 0) | (edges[index].end == edges[path[0]].start)
-        return F.when(on_path, F.concat(F.array(index), path)).otherwise(path)
+    def spelled(character: Column) -> Column:
+        pairs = F.regexp_extract_all(F.hex(character.cast("binary")), F.lit(".."), 0)
+        in_bytes = F.transform(pairs, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
+        own = F.array_compact(F.array(F.try_element_at(character_ids, character)))
+        return _once(own, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(in_bytes))
 
-    def ids_of(index: Column) -> Column:
-        edge = edges[index]
-        digits = F.hex(word.substr(edge.end, F.lit(1)).cast("binary"))
-        spelled = F.transform(
-            F.regexp_extract_all(digits, F.lit(".."), 0),
-            lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")],
-        )
-        return F.when(edge.facts.isNotNull(), F.array(edge.facts.id)).otherwise(spelled)
+    def trace(last: Column) -> Column:
+        def edge_to(end: Column) -> Column:
+            return F.get(edges, F.get(last, end - 1))
+
+        def step_back(ends: Column, end: Column) -> Column:
+            start = F.coalesce(edge_to(end).start, end - 1)
+            return F.when(end == ends[0], F.concat(F.array(start), ends)).otherwise(ends)
+
+        def ids_to(end: Column) -> Column:
+            facts, character = edge_to(end).facts, word.substr(end, F.lit(1))
+            return F.when(facts.isNotNull(), F.array(facts.id)).otherwise(spelled(character))
+
+        length = F.length(word)
+        ends = F.aggregate(F.sequence(length, F.lit(1)), F.array(length), step_back)
+        return F.flatten(F.transform(F.array_remove(ends, 0), ids_to))
 
-    path = F.aggregate(F.reverse(last_edges), F.array().cast("array<int>"), step_back)
-    return F.flatten(F.transform(path, ids_of))
+    return _once(last_edges, trace)
 
 
 def _merges_across(before: Column, edge: Column, ranks: Column) -> Column:
