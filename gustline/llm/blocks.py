@@ -29,7 +29,8 @@ from gustline.llm.tables import deal, text_bytes
 
 BLOCK_BYTES = 32 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
-_PACKING_BYTES = 16 << 20
+_PACKING_BYTES = 8 << 20
+_UNPACKING_BYTES = 3 << 19
 _REQUESTS_PER_BATCH = 1 << 16
 _COMPRESSION_LEVEL = 7
 
@@ -98,8 +99,10 @@ def _unpack(packs: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         data = pa.py_buffer(decompressor.decompress(pack.as_py()))
         waiting.append(pa.ipc.read_record_batch(data, schema))
         size += data.size
-        if size >= _SMALLEST_BLOCK_BYTES:
+        if size >= _UNPACKING_BYTES:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
+            # Arrow would otherwise keep what the work on these rows has freed.
+            pa.default_memory_pool().release_unused()
     if waiting:
         yield pa.concat_batches(waiting)

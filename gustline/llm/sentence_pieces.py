@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import Batches, Columns, chunks, offsets_of
+from gustline.llm.arrays import Batches, Columns, arrow_schema, chunks, offsets_of, record_batch
 from gustline.llm.blocks import Blocks
 from gustline.llm.piece_model import NEVER, PieceModel, Speller, WordCutter, merge_history
 from gustline.llm.tables import texts
@@ -108,7 +108,10 @@ def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
         elif len(piece) > 1 and (history := merge_history(piece, ranks)):
             heads, tails = ([_pack_stage(*stage) for stage in stages] for stages in history)
             rows.append((piece, (number, score, ranks[piece], heads, tails)))
-    return spark.createDataFrame(rows, f"piece string, facts {_FACTS}")
+    # From Arrow the table reaches the executors without starting any Python there.
+    schema = arrow_schema(f"piece string, facts {_FACTS}")
+    columns = [[row[index] for row in rows] for index in (0, 1)]
+    return spark.createDataFrame(pa.Table.from_batches([record_batch(columns, schema)]))
 
 
 def _pack_stage(length: int, highest: int, following: int) -> int:
@@ -244,5 +247,8 @@ def _assemble(
         ids = spellings.take(pc.index_in(words, value_set=known))
         borders = offsets_of(ids.value_lengths().to_numpy())[offsets].astype(np.int32)
         sequences = pa.ListArray.from_arrays(borders, ids.flatten())
-        decoded = pa.array(speller.spell(sequences), pa.string())
-        yield chunk["doc_id"], sequences, pc.equal(decoded, chunk["text"])
+        start = 0
+        for part in chunks([chunk]):
+            own, start = sequences.slice(start, part.num_rows), start + part.num_rows
+            decoded = pa.array(speller.spell(own), pa.string())
+            yield part["doc_id"], own, pc.equal(decoded, part["text"])
