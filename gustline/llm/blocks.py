@@ -27,7 +27,7 @@ from gustline.llm.arrays import (
 )
 from gustline.llm.tables import deal, text_bytes
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 40 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _PACKING_BYTES = 8 << 20
 _UNPACKING_BYTES = 3 << 19
