@@ -1,7 +1,7 @@
 """Reports on an event log of runs: an export, or a target's own `log.read()`.
 
-Exports overlap and cut off long details, so events count once and bad JSON supplies nothing. A total
-that does not fit 64 bits is null.
+Exports overlap and cut off long details, so events count once and bad JSON supplies nothing. A
+total that does not fit 64 bits is null.
 """
 
 from __future__ import annotations

@@ -137,7 +137,10 @@ class Table:
         return parts
 
     def _parts(
-        self, days: Collection[str] | None = None, after: int | None = None, until: int | None = None
+        self,
+        days: Collection[str] | None = None,
+        after: int | None = None,
+        until: int | None = None,
     ) -> list[_Part]:
         """The folders of data, oldest batch first, from a single listing."""
         if self.day is None:

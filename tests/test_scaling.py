@@ -93,7 +93,7 @@ def test_ordinary_readings_are_scanned_shuffled_and_sorted_once(spark, odd_dir,
 @pytest.mark.parametrize(
     ("name", "ordinary", "crowded"),
     [
-        ("stage_counts", (2, 3), (4, 8)),
+        ("stage_counts", (2, 3), (4, 7)),
         ("delivery_lateness", (3, 5), (3, 5)),
         ("csv_batch_scan", (3, 0), (3, 0)),
         ("anomaly_summary_join", (1, 1), (3, 8)),
