@@ -20,7 +20,8 @@ CLASHING = (
 
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:

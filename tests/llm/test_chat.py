@@ -17,7 +17,7 @@ def test_only_maximal_conversations_stay(spark):
     messages = [(role, text) for role in ("user", "assistant") for text in ("a", "b")]
     chats = {i: tuple(chance.choices(messages, k=chance.randint(1, 4))) for i in range(150)}
     # Turn numbers have gaps and start anywhere, so equal conversations span different blocks.
-    rows = [(i, (i % 7 - 3) * 100 + 170 * n, *turn) for i in chats for n, turn in enumerate(chats[i])]
+    rows = [(i, (i % 7 - 3) * 100 + 170 * n, *t) for i in chats for n, t in enumerate(chats[i])]
 
     def is_covered(i: int) -> bool:
         own = chats[i]
@@ -50,7 +50,7 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
 
 def test_a_very_long_conversation_comes_in_parts(spark):
     turns = [("user", f"turn {n}") for n in range(2500)] + [("assistant", "long " * 100_000)]
-    rows = [(i, n, *turn) for i, size in ((1, 1500), (2, 2501)) for n, turn in enumerate(turns[:size])]
+    rows = [(i, n, *t) for i, size in ((1, 1500), (2, 2501)) for n, t in enumerate(turns[:size])]
     parts = format_chats(table(spark, "conversations", rows)).orderBy("part").collect()
     assert [(row.conv_id, row.n_turns) for row in parts] == [(2, 1024), (2, 1024), (2, 453)]
     assert "".join(row.text for row in parts) == chatml(turns)

@@ -32,7 +32,8 @@ def all_against_all(docs, items, threshold=0.8) -> list[tuple[int, int, float]]:
 def test_the_search_equals_all_against_all(spark, monkeypatch, threshold, slot_bits):
     monkeypatch.setattr(decontamination, "MAX_SLOT_BITS", slot_bits)
     chance, preamble = random.Random(7), prose(999, 8)
-    items = [(i, f"{preamble * (i % 2)} {prose(500 + i, chance.randint(5, 70))}") for i in range(40)]
+    sizes = [chance.randint(5, 70) for _ in range(40)]
+    items = [(i, f"{preamble * (i % 2)} {prose(500 + i, size)}") for i, size in enumerate(sizes)]
     items += [(40, None), (41, "?!"), (42, "two words"), (43, items[0][1].upper()), items[1]]
     docs = odd_documents() + [(20, preamble)]
     for doc_id in range(100, 300):

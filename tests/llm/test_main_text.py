@@ -35,9 +35,9 @@ def unmarked(number: int, article: str, remark: str) -> str:
         ("<p>a &amp; b&nbsp;&#233;&#x21;\n\t c</p>", "a & b é! c"),
         ("<article><h1>Head</h1><p>o<b>n</b>e<br>two<p><b>three<p>four", "Head one two three four"),
         ('<title>T</title><script>x="</p><p>no"</script><style>p{}</style><!-- c --><p>y', "y"),
-        ("<nav>menu menu menu</nav><main><p>story</p></main><footer>long long line</footer>", "story"),
+        ("<nav>menu menu menu</nav><main><p>story</p></main><footer>a long line</footer>", "story"),
         ('<article><p>a</p><div class="ad-slot">buy</div><form>Name</form><p>b</article>', "a b"),
-        ('<article><p>short</p></article><div id="comments"><p>a much longer remark</div>', "short"),
+        ('<article><p>short</p></article><div id="comments"><p>much longer remark</div>', "short"),
         ("<article><header><h1>Head</h1><p>By me</p></header><p>body</p></article>", "Head body"),
         ('<div class="has-sidebar"><p>kept<p hidden>no<p style="display: none">no</div>', "kept"),
         ('<form><div class="content"><p>all in a form</p></div></form>', "all in a form"),
@@ -73,7 +73,7 @@ def test_odd_pages_each_get_a_row(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "<p>no url"), (2, "::", None), (3, "u", ""), (None, "u", f"<p>{long}")]
     result = extract_main_text(table(spark, "pages", [*rows, rows[0]]))
-    assert sorted(row.text for row in result.collect()) == sorted(["", "", "no url", "no url", long])
+    assert sorted(row.text for row in result.collect()) == sorted(2 * ["", "no url"] + [long])
     assert extract_main_text(table(spark, "pages", [])).count() == 0
 
 

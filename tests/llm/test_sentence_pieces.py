@@ -36,8 +36,8 @@ def encoded_pieces(spark, words: list[str], model: PieceModel) -> list[list[str]
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
     chance = random.Random(8)
     pieces = [library.id_to_piece(i).replace("▁", " ") for i in range(259, 32_000)]
-    hard = ["  two  spaces ", " " * 45, "<s><0x41>", "a\r\n\tb", "=" * 70, "aaaaaaaaaaa", "𐍈 ﬁ 12"]
-    hard += ["".join(chance.choices(pieces[: chance.choice([60, 900, None])], k=40)) for _ in range(300)]
+    hard = ["  two  spaces ", " " * 45, "<s><0x41>", "a\r\n\tb", "=" * 70, "a" * 11, "𐍈 ﬁ 12"]
+    hard += ["".join(chance.choices(pieces[:known], k=40)) for known in [60, 900, None] * 100]
     rows = odd_documents() + [*enumerate(hard, 100)]
     result = tokenize(documents(spark, rows)).collect()
     assert len(result) == len(rows) and all(row.round_trip for row in result)
@@ -54,15 +54,19 @@ def test_an_endless_word_and_the_space_mark(spark, library):
 def test_merges_in_any_order_and_with_ties(spark):
     chance = random.Random(3)
     longer = ["".join(letters) for n in (2, 3, 4) for letters in product("ab", repeat=n)]
-    scores = {piece: float(-chance.randrange(8)) for piece in ["a", "b", *chance.sample(longer, 20)]}
+    pieces = ["a", "b", *chance.sample(longer, 20)]
+    scores = {piece: float(-chance.randrange(8)) for piece in pieces}
     words = ["".join(letters) for n in range(1, 10) for letters in product("ab", repeat=n)]
 
     def merged(word: str) -> list[str]:
         parts = list(word)
-        while joins := [(-scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
-            _, at = min(joins)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        while True:
+            pairs = enumerate(map("".join, zip(parts, parts[1:])))
+            joins = [(-scores[pair], at, pair) for at, pair in pairs if pair in scores]
+            if not joins:
+                return parts
+            _, at, pair = min(joins)
+            parts[at : at + 2] = [pair]
 
     assert encoded_pieces(spark, words, toy_model(scores, True)) == list(map(merged, words))
 

@@ -49,7 +49,8 @@ def training(spark):
     rows = [(i, insulting(i) if i % 5 == 0 else prose(i, 60)) for i in range(300)]
     # Forty copies of one toxic text, which alone has the word "wxyzzy".
     rows += [(i, f"{insulting(1000)} wxyzzy") for i in range(300, 340)]
-    labels = [(i, None, int(i % 5 == 0 or i >= 300)) for i, _ in rows] + [(1, 1, None), (None, 0, 1)]
+    labels = [(i, None, int(i % 5 == 0 or i >= 300)) for i, _ in rows]
+    labels += [(1, 1, None), (None, 0, 1)]
     return documents(spark, rows), table(spark, "labels", labels)
 
 
@@ -92,6 +93,7 @@ def test_without_labels_or_documents_nothing_is_toxic(spark, training):
 
 def test_accuracy_on_held_out_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    judged = document_toxicity(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    judged = document_toxicity(spark, data_dir).join(labels, "doc_id")
     flagged = dict(judged.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
