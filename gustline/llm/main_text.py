@@ -81,7 +81,9 @@ def best_path(blocks: Sequence[Block]) -> str | None:
             value *= _OUTER_CREDIT
     scores = {container: value * _weight(container) for container, value in credit.items()}
     best = max(scores, key=scores.get, default=None)
-    return ">".join(best.path) if best is not None and scores[best] else None
+    if best is None or not scores[best]:
+        return None
+    return ">".join(_with_headline(best, blocks).path)
 
 
 def text_under(blocks: Sequence[Block], path: str) -> str:
@@ -106,6 +108,16 @@ def _containers(block: Block) -> Iterator[Element]:
         element = element.parent
 
 
+def _with_headline(best: Element, blocks: Sequence[Block]) -> Element:
+    """`best`, or the container around it if only that has the headline, and so any lead too."""
+    headlines = (b for b in blocks if b.element.tag == "h1" and not b.linked_chars)
+    headed = {container for block in headlines for container in _containers(block)}
+    around = best.parent
+    while around is not None and around.tag not in CONTAINERS:
+        around = around.parent
+    return around if best not in headed and around in headed and around.path else best
+
+
 def _weight(container: Element) -> float:
     if container.clutter_depth >= 0 and not (container.named_content or container.in_article):
         return 0.0

@@ -47,8 +47,9 @@ def unmarked(number: int, article: str, remark: str) -> str:
         ("<p>&#" + "9" * 5000 + ";x", "�x"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("plain text", "plain text"),
+        ('<div><h1>Head</h1><div>Lead</div><div class="text">a story', "Head Lead a story"),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_a_page_on_its_own(page, text):
     assert alone(page) == text
