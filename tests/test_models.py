@@ -193,6 +193,15 @@ def test_impossible_combinations_outscore_ordinary_readings(run, fleet):
     assert rows.anomaly_score[minute == 3].item() > rows.anomaly_score.quantile(0.8)
 
 
+def test_readings_that_engineers_found_faulty_score_higher(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    checks = spark.read.parquet(f"{data_dir}/reading_checks.parquet").dropna(subset="fault_found")
+    scored = jobs.multivariate_anomaly_model(spark, data_dir)
+    judged = table(scored.join(checks, ["turbine_id", "timestamp"]))
+    faulty, ranks = judged.fault_found, judged.anomaly_score.rank()
+    assert (ranks[faulty].mean() - (faulty.sum() + 1) / 2) / (~faulty).sum() > 0.7
+
+
 def test_clusters_are_a_tight_and_stable_split(spark):
     rng = np.random.default_rng(12)
     points = np.concatenate([rng.normal(centre, 0.02, (40, 3)) for centre in (0.1, 0.3, 0.5, 0.9)])
