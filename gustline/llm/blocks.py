@@ -30,9 +30,9 @@ from gustline.llm.tables import deal, text_bytes
 BLOCK_BYTES = 40 << 20
 _SMALLEST_BLOCK_BYTES = 1 << 20
 _PACKING_BYTES = 8 << 20
-_UNPACKING_BYTES = 3 << 19
+_UNPACKING_BYTES = 3 << 20
 _REQUESTS_PER_BATCH = 1 << 16
-_COMPRESSION_LEVEL = 7
+_COMPRESSION_LEVEL = 5
 
 
 class Blocks:

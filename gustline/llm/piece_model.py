@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gustline.llm.arrays import flat_bytes, offsets_of, ranges
+from gustline.llm.arrays import flat_bytes, offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -139,18 +139,15 @@ class Speller:
             spellings[number] = piece.encode()
         for value, number in enumerate(model.byte_ids):
             spellings[number] = bytes([value])
-        self._lengths = np.array([len(spelling) for spelling in spellings])
-        self._starts = offsets_of(self._lengths)[:-1]
-        self._data = np.frombuffer(b"".join(spellings), np.uint8)
+        self._spellings = pa.array(spellings, pa.large_binary())
         self._prefix = b" " if model.dummy_prefix else b""
 
     def spell(self, sequences: pa.ListArray) -> list[str]:
-        ids = sequences.flatten().fill_null(-1).to_numpy()
-        ids = np.where(ids < len(self._lengths), np.maximum(ids, -1), -1)
-        lengths = self._lengths[ids]
-        data = self._data[ranges(self._starts[ids], lengths)].tobytes()
+        ids, nothing = sequences.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
+        joined, offsets = flat_bytes(self._spellings.take(ids))
         counts = sequences.value_lengths().fill_null(0).to_numpy()
-        borders = offsets_of(lengths)[offsets_of(counts)].tolist()
+        data, borders = joined.tobytes(), offsets[offsets_of(counts)].tolist()
         spelled = (data[start:end] for start, end in zip(borders, borders[1:]))
         return [text.removeprefix(self._prefix).decode(errors="replace") for text in spelled]
 

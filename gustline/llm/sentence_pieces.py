@@ -26,7 +26,7 @@ from gustline.llm.tables import texts
 # A word is solved once for this many blocks, which bounds the list of those that wait for it.
 _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 4
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 _UNKNOWN_PENALTY = 10.0
 # A stage of a merge history is one number: a symbol's length, the highest rank, the next rank.
 _RANK_BITS = NEVER.bit_length()
@@ -76,20 +76,21 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def segment(words: DataFrame, model: PieceModel, key: str, carried: str) -> DataFrame:
     """The `ids` of each non-empty `word`. Rows are distinct in `word` and `key`."""
-    longest = max(map(len, model.pieces), default=1)
+    longest = max(2, *map(len, model.pieces))
     start, end = F.col("start"), F.col("end")
     length = F.length("word")
+    # A single character is always a way on, spelled in bytes if need be. Among merges it has no
+    # score to bring, so there only the first is a row, which keeps words without other edges.
+    first_end = F.when(start == 0, 1).otherwise(start + 2) if model.merges else start + 1
+    last_start = F.greatest(length - 2, F.lit(0)) if model.merges else length - 1
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
+        words.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("end", F.explode(F.sequence(first_end, F.least(start + longest, length))))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
     )
     # The piece table is as large as the model file, whatever the corpus.
     pieces = F.broadcast(_piece_table(words.sparkSession, model))
-    # A single character is always a way on, spelled in bytes if need be. Among merges it has no
-    # score to bring, so there only the first is a row, which keeps words without other edges.
-    lone = end == 1 if model.merges else end - start == 1
-    edges = substrings.join(pieces, "piece", "left").where(F.col("facts").isNotNull() | lone)
+    edges = substrings.join(pieces, "piece", "left").where("facts IS NOT NULL OR end - start = 1")
     lattices = edges.groupBy("word", key).agg(
         F.sort_array(F.collect_list(F.struct("end", "start", "facts"))).alias("edges"),
         F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried),
