@@ -3,8 +3,8 @@
 Nearly every job dedupes readings and then looks at an entity's day. For an ordinary entity one
 shuffle by entity and day serves all of that. A test machine or a logger stuck in a resend loop
 can put a third of all rows into a few days, though, so a cheap count of two columns first names
-the crowded entities, and they take another route: copies are collapsed before the shuffle, day
-totals are aggregated and joined back on a salted key, and windows only ever see five minutes.
+the crowded entities, and they take another route: copies are collapsed before the shuffle, the
+rest are set aside once, day totals are joined back on a salted key, and windows see five minutes.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, all_of, is_usable
+from gustline.sources.folders import materialize
 
 # Session setting: an entity with more rows than this on one day is crowded.
 CROWDED_DAY_SETTING = "spark.gustline.crowdedDayRows"
@@ -158,7 +159,8 @@ def timelines(
         placed = part.rows.drop("_slice").where(all_of(F.col(name).isNotNull() for name in key))
         rows = first_per_key(placed, key, preference(readings, feed))
         if part.crowded:
-            rows = rows.withColumn("_slice", slice_of_day(feed))
+            # Jobs read these rows several times. Stored, they spare the scans of all the others.
+            rows = materialize(rows.withColumn("_slice", slice_of_day(feed)))
         return Timeline(rows, feed, part.crowded)
 
     return [deduped(part) for part in split_by_load(readings, feed, where)]

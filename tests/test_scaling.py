@@ -96,7 +96,7 @@ def test_ordinary_readings_are_scanned_shuffled_and_sorted_once(spark, odd_dir,
         ("stage_counts", (2, 3), (4, 7)),
         ("delivery_lateness", (3, 5), (3, 5)),
         ("csv_batch_scan", (3, 0), (3, 0)),
-        ("anomaly_summary_join", (1, 1), (3, 8)),
+        ("anomaly_summary_join", (1, 1), (5, 6)),
     ],
 )
 def test_scans_and_shuffles_of_the_final_plan(spark, odd_dir, configure, name, ordinary, crowded):
