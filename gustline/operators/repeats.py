@@ -9,10 +9,11 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.csv_text import list_where
 from gustline.operators.joins import union
 from gustline.operators.rules import REASONS, broken_reasons
-from gustline.operators.timeline import Days, split_by_load
+from gustline.operators.timeline import SLICES_PER_DAY, Days, in_every_slice, split_by_load
+from gustline.sources.folders import materialize
 
 DUPLICATE = "duplicate"
-# The most repeated keys, whose counts are broadcast. No other key has over 1/10,000 of the rows.
+# Up to this many hot keys have their counts broadcast. More are joined on a salted key.
 MAX_BROADCAST_KEYS = 10_000
 
 
@@ -27,18 +28,16 @@ def _counted(part: Days) -> DataFrame:
     if not part.crowded:
         return part.rows.withColumn("copies", F.count("*").over(Window.partitionBy(*key)))
 
-    most_repeated = (
-        part.rows.groupBy(*key)
-        .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-        .orderBy(F.desc("copies"), *key)
-        .limit(MAX_BROADCAST_KEYS)
-    )
+    # A hot key has more copies than there are slices, so salting never outgrows the readings.
+    counts = part.rows.groupBy(*key).agg(F.count("*").alias("copies"))
+    hot = materialize(counts.where(F.col("copies") > SLICES_PER_DAY))
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        known = part.rows.join(F.broadcast(hot), key, "left")
+    else:
+        known = part.rows.join(in_every_slice(hot).hint("merge"), [*key, "_slice"], "left")
     # Copies of a key whose count is known need not meet in one task.
     rest = Window.partitionBy(*key, F.when(F.col("copies").isNotNull(), F.col("_slice")))
-    return part.rows.join(F.broadcast(most_repeated), key, "left").withColumn(
-        "copies", F.coalesce("copies", F.count("*").over(rest))
-    )
+    return known.withColumn("copies", F.coalesce("copies", F.count("*").over(rest)))
 
 
 def suspect_readings(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:

@@ -67,10 +67,8 @@ class Days:
 
     def with_day_facts(self, facts: DataFrame) -> Self:
         """Join a frame with one row per entity and date; the slice salts a crowded day's key."""
-        if self.crowded:
-            slices = F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))
-            facts = facts.withColumn("_slice", F.explode(slices))
-        return self.with_rows(self.rows.join(facts, self.slice))
+        salted = in_every_slice(facts) if self.crowded else facts
+        return self.with_rows(self.rows.join(salted, self.slice))
 
 
 class Timeline(Days):
@@ -107,6 +105,11 @@ def slice_of_day(feed: Feed = TURBINES) -> Column:
     return F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY)).cast("int")
 
 
+def in_every_slice(facts: DataFrame) -> DataFrame:
+    """A copy of each row for every `_slice`, to join crowded rows wherever they lie."""
+    return facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))))
+
+
 def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
     """The entities that have a day too large for one task, up to one beyond the limit.
 

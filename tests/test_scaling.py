@@ -115,6 +115,16 @@ def test_beyond_the_list_of_crowded_turbines_all_days_are_split(skewed, monkeypa
     assert largest_task_share(flag_anomalies(skewed)) < 0.1
 
 
+def test_hot_keys_too_many_to_broadcast_are_split_and_counted(skewed, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_KEYS", 0)
+    counted = repeats.with_copies(skewed)
+    assert "BroadcastExchange" not in plan_of(counted)
+    assert largest_task_share(counted) < 0.1
+    keys = counted.groupBy("turbine_id", "timestamp", "copies").agg(F.count("*").alias("rows"))
+    found = keys.agg(F.sum("rows"), F.max("copies"), F.count_if(F.col("rows") != F.col("copies")))
+    assert tuple(found.first()) == (ROWS, ROWS // 3, 0)
+
+
 def test_the_summary_pushes_bounds_down_and_reads_no_lineage(spark, odd_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     summary = daily_summary(read_table(spark, odd_dir, "typed_readings"))
