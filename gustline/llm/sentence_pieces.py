@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Batches, Columns, arrow_schema, chunks, offsets_of, record_batch
 from gustline.llm.blocks import Blocks
-from gustline.llm.piece_model import NEVER, PieceModel, Speller, WordCutter, merge_history
+from gustline.llm.piece_model import NEVER, PieceModel, Speller, Stage, WordCutter, merge_history
 from gustline.llm.tables import texts
 
 # A word is solved once for this many blocks, which bounds the list of those that wait for it.
 _BLOCKS_PER_GROUP = 1024
-_LATTICE_TASKS_PER_BLOCK = 4
+_LATTICE_TASKS_PER_BLOCK = 6
 _CHUNK_BYTES = 4 << 20
 _UNKNOWN_PENALTY = 10.0
-# A stage of a merge history is one number: a symbol's length, the highest rank, the next rank.
-_RANK_BITS = NEVER.bit_length()
-_FACTS = "struct<id int, score float, rank int, heads array<long>, tails array<long>>"
+# An edge is known by its span, which is its end times this number plus its start.
+_SPAN_BASE = 1 << 32
+_STAGES = "array<struct<reach long, since int, until int, deadline int>>"
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -89,143 +89,144 @@ def segment(words: DataFrame, model: PieceModel, key: str, carried: str) -> Data
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
     )
     # The piece table is as large as the model file, whatever the corpus.
-    pieces = F.broadcast(_piece_table(words.sparkSession, model))
-    edges = substrings.join(pieces, "piece", "left").where("facts IS NOT NULL OR end - start = 1")
+    pieces = _piece_table(words.sparkSession, model)
+    span = (end.cast("long") * _SPAN_BASE + start).alias("span")
+    edges = (
+        substrings.join(F.broadcast(pieces), "piece", "left")
+        .where("ids IS NOT NULL OR end - start = 1")
+        .select(
+            "word",
+            key,
+            F.when(end == 1, F.col(carried)).alias(carried),
+            F.struct(span, F.struct(start, end, span, *pieces.columns[1:])).alias("edge"),
+        )
+    )
     lattices = edges.groupBy("word", key).agg(
-        F.sort_array(F.collect_list(F.struct("end", "start", "facts"))).alias("edges"),
-        F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried),
+        F.map_from_entries(F.sort_array(F.collect_list("edge"))).alias("lattice"),
+        F.first(carried, ignorenulls=True).alias(carried),
     )
-    lattice = F.col("edges")
-    last_edges = _allowed_edges(lattice) if model.merges else _likeliest_edges(lattice, model)
-    ids = _trace_back(F.col("word"), lattice, last_edges, model)
+    lattice = F.col("lattice")
+    last_spans = _allowed_spans(lattice) if model.merges else _likeliest_spans(lattice, model)
+    ids = _trace_back(F.col("word"), lattice, last_spans, model)
     return lattices.select("word", carried, ids.alias("ids"))
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    ranks, rows = model.ranks(), []
-    for piece, (number, score) in model.pieces.items():
-        if not model.merges:
-            rows.append((piece, (number, score, NEVER, None, None)))
-        elif len(piece) > 1 and (history := merge_history(piece, ranks)):
-            heads, tails = ([_pack_stage(*stage) for stage in stages] for stages in history)
-            rows.append((piece, (number, score, ranks[piece], heads, tails)))
+    """Each `piece` with all that the fold needs of it.
+
+    Spark interprets higher-order functions, so whatever depends on the piece alone is done here.
+    """
+    if model.merges:
+        ddl, ranks, rows = f"rank int, heads {_STAGES}, tails {_STAGES}", model.ranks(), []
+        for piece, (number, _) in model.pieces.items():
+            if len(piece) > 1 and (history := merge_history(piece, ranks)):
+                heads, tails = [*map(_head, history[0])], [*map(_tail, history[1])]
+                rows.append((piece, [number], ranks[piece], heads, tails))
+    else:
+        ddl = "score float"
+        rows = [(piece, [number], score) for piece, (number, score) in model.pieces.items()]
     # From Arrow the table reaches the executors without starting any Python there.
-    schema = arrow_schema(f"piece string, facts {_FACTS}")
-    columns = [[row[index] for row in rows] for index in (0, 1)]
+    schema = arrow_schema(f"piece string, ids array<int>, {ddl}")
+    columns = [[row[index] for row in rows] for index in range(len(schema))]
     return spark.createDataFrame(pa.Table.from_batches([record_batch(columns, schema)]))
 
 
-def _pack_stage(length: int, highest: int, following: int) -> int:
-    return (length << _RANK_BITS | highest) << _RANK_BITS | following
+def _tail(stage: Stage) -> dict[str, int]:
+    """A stage of a piece's last symbol, as seen from the border after the piece.
 
-
-def _unpack_stage(stage: Column) -> tuple[Column, Column, Column]:
-    highest = F.shiftright(stage, _RANK_BITS).bitwiseAND(NEVER)
-    return F.shiftright(stage, 2 * _RANK_BITS), highest, stage.bitwiseAND(NEVER)
+    `reach` widens a span at that border over the symbol. The stage lasts from rank `since` to rank
+    `until`, and only a merge that ranks below `deadline` can take the symbol away.
+    """
+    length, highest, rank = stage
+    return {"reach": -length, "since": highest, "until": max(highest, rank), "deadline": rank}
 
 
-def _indices(values: Column) -> Column:
-    return F.sequence(F.lit(0), F.size(values) - 1)
+def _head(stage: Stage) -> dict[str, int]:
+    """The same for a piece's first symbol, whose own merges lose ties to those on their left."""
+    length, _, rank = stage
+    return _tail(stage) | {"reach": length * _SPAN_BASE, "deadline": rank + 1}
 
 
-def _likeliest_edges(edges: Column, model: PieceModel) -> Column:
-    """For each end, the index of the last edge of the path with the best score to it.
+def _likeliest_spans(lattice: Column, model: PieceModel) -> Column:
+    """For each end, the span of the last edge of the path with the best score to it.
 
-    Spark copies a fold's state at every step, so states hold indices and not paths.
+    Spark copies a fold's state at every step, so states hold spans and not paths.
     """
     unknown = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
 
-    def cell(score: Column, index: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), index.alias("edge")))
+    def cell(score: Column, span: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), span.alias("span")))
 
-    def extend(best: Column, index: Column) -> Column:
-        edge = edges[index]
-        score = best[edge.start].score + F.coalesce(edge.facts.score, F.lit(unknown))
+    def extend(best: Column, edge: Column) -> Column:
+        score = best[edge.start].score + F.coalesce(edge.score, F.lit(unknown))
         wins = (F.size(best) == edge.end) | (score > best[edge.end].score)
-        improved = F.concat(F.slice(best, 1, edge.end), cell(score, index))
+        improved = F.concat(F.slice(best, 1, edge.end), cell(score, edge.span))
         return F.when(wins, improved).otherwise(best)
 
-    root = cell(F.lit(0.0), F.lit(-1)).cast("array<struct<score double, edge int>>")
-    return F.slice(F.aggregate(_indices(edges), root, extend).edge, 2, F.size(edges))
+    root = cell(F.lit(0.0), F.lit(0)).cast("array<struct<score double, span long>>")
+    return F.slice(F.aggregate(F.map_values(lattice), root, extend).span, 2, F.size(lattice))
 
 
-def _allowed_edges(edges: Column) -> Column:
-    """For each end, the index of the last edge of the one path to it that merges allow.
+def _allowed_spans(lattice: Column) -> Column:
+    """For each end, the span of the last edge of the one path to it that merges allow.
 
-    Where no edge is allowed the path ends in a single character, and the index is -1 or absent.
+    Where no edge is allowed the path ends in a single character, and the span is null or absent.
     """
+    lone = F.from_json(F.lit(json.dumps([_tail((1, 0, NEVER))])), _STAGES)
+
+    def extend(last: Column, edge: Column) -> Column:
+        before = F.try_element_at(lattice, F.get(last, edge.start - 1))
+        merged = _merges_across(F.coalesce(before.tails, lone), edge, lattice)
+        allowed = (F.size(last) < edge.end) & ((edge.start == 0) | ~merged)
+        return F.when(allowed, F.array_insert(last, edge.end, edge.span)).otherwise(last)
+
+    return F.aggregate(F.map_values(lattice), F.array().cast("array<long>"), extend)
 
-    def fold(ranks: Column) -> Column:
-        def extend(last: Column, index: Column) -> Column:
-            edge = edges[index]
-            before = F.get(edges, F.get(last, edge.start - 1))
-            allowed = (edge.start == 0) | ~_merges_across(before, edge, ranks)
-            skipped = F.array_repeat(F.lit(-1), edge.end - 1 - F.size(last))
-            extended = F.concat(last, skipped, F.array(index))
-            return F.when((F.size(last) < edge.end) & allowed, extended).otherwise(last)
 
-        return F.aggregate(_indices(edges), F.array().cast("array<int>"), extend)
+def _merges_across(tails: Column, edge: Column, lattice: Column) -> Column:
+    """Whether merging would join `edge` somewhere to the piece before it, which has these `tails`.
+
+    Left to themselves, both are built in the order of their highest rank so far, the left one
+    first on ties. That tells which of their stages coincide. The two symbols that then meet at
+    the border merge if they are an edge that ranks before the next merge on either side.
+    """
+    border = edge.start * (_SPAN_BASE + 1)
+
+    def interrupts(tail: Column, head: Column) -> Column:
+        joined = F.try_element_at(lattice, border + tail.reach + head.reach)
+        coincide = (tail.since <= head.until) & (head.since < tail.until)
+        comes_first = joined.rank < F.least(tail.deadline, head.deadline)
+        return coincide & comes_first
 
-    ranks = F.transform(edges, lambda edge: F.struct(_span(edge.start, edge.end), edge.facts.rank))
-    return _once(F.map_from_entries(ranks), fold)
+    found = F.exists(tails, lambda tail: F.exists(edge.heads, lambda head: interrupts(tail, head)))
+    return found.eqNullSafe(True)
 
 
-def _trace_back(word: Column, edges: Column, last_edges: Column, model: PieceModel) -> Column:
+def _trace_back(word: Column, lattice: Column, last_spans: Column, model: PieceModel) -> Column:
     """The ids along the path to the end of the word."""
     byte_ids = F.lit(np.array(model.byte_ids, np.int32))
-    singles = {piece: number for piece, (number, _) in model.pieces.items() if len(piece) == 1}
-    character_ids = F.from_json(F.lit(json.dumps(singles)), "map<string, int>")
+    singles = {piece: [number] for piece, (number, _) in model.pieces.items() if len(piece) == 1}
+    character_ids = F.from_json(F.lit(json.dumps(singles)), "map<string, array<int>>")
 
     def spelled(character: Column) -> Column:
         pairs = F.regexp_extract_all(F.hex(character.cast("binary")), F.lit(".."), 0)
         in_bytes = F.transform(pairs, lambda pair: byte_ids[F.conv(pair, 16, 10).cast("int")])
-        own = F.array_compact(F.array(F.try_element_at(character_ids, character)))
-        return _once(own, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(in_bytes))
+        return F.coalesce(F.try_element_at(character_ids, character), in_bytes)
 
     def trace(last: Column) -> Column:
-        def edge_to(end: Column) -> Column:
-            return F.get(edges, F.get(last, end - 1))
-
         def step_back(ends: Column, end: Column) -> Column:
-            start = F.coalesce(edge_to(end).start, end - 1)
-            return F.when(end == ends[0], F.concat(F.array(start), ends)).otherwise(ends)
+            start = F.coalesce((F.try_element_at(last, end) % _SPAN_BASE).cast("int"), end - 1)
+            return F.when(end == ends[0], F.array_prepend(ends, start)).otherwise(ends)
 
         def ids_to(end: Column) -> Column:
-            facts, character = edge_to(end).facts, word.substr(end, F.lit(1))
-            return F.when(facts.isNotNull(), F.array(facts.id)).otherwise(spelled(character))
+            edge = F.try_element_at(lattice, F.try_element_at(last, end))
+            return F.coalesce(edge.ids, spelled(word.substr(end, F.lit(1))))
 
         length = F.length(word)
         ends = F.aggregate(F.sequence(length, F.lit(1)), F.array(length), step_back)
         return F.flatten(F.transform(F.array_remove(ends, 0), ids_to))
 
-    return _once(last_edges, trace)
-
-
-def _merges_across(before: Column, edge: Column, ranks: Column) -> Column:
-    """Whether merging the text of two adjacent edges together would join them somewhere.
-
-    Left to themselves, both are built in the order of their highest rank so far, the left one
-    first on ties. That tells which of their stages coincide. The two symbols that then meet at
-    the border merge if they are an edge that ranks before the next merge on either side.
-    """
-
-    def interrupts(tail: Column, head: Column) -> Column:
-        left_length, left_done, left_next = _unpack_stage(tail)
-        right_length, right_done, right_next = _unpack_stage(head)
-        rank = F.try_element_at(ranks, _span(edge.start - left_length, edge.start + right_length))
-        return (
-            (left_done <= F.greatest(right_done, right_next))
-            & (right_done < F.greatest(left_done, left_next))
-            & (F.coalesce(rank, F.lit(NEVER)) < F.least(left_next, right_next + 1))
-        )
-
-    lone = F.array(F.lit(_pack_stage(1, 0, NEVER)))
-    tails, heads = F.coalesce(before.facts.tails, lone), F.coalesce(edge.facts.heads, lone)
-    return F.exists(tails, lambda tail: F.exists(heads, lambda head: interrupts(tail, head)))
-
-
-def _span(start: Column, end: Column) -> Column:
-    return F.shiftleft(start.cast("long"), 32).bitwiseOR(end.cast("long"))
+    return _once(last_spans, trace)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
