@@ -143,7 +143,8 @@ class Speller:
         self._prefix = b" " if model.dummy_prefix else b""
 
     def spell(self, sequences: pa.ListArray) -> list[str]:
-        ids, nothing = sequences.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        ids = sequences.flatten().fill_null(-1).to_numpy().astype(np.int64)
+        nothing = len(self._spellings) - 1
         ids = np.where((ids >= 0) & (ids < nothing), ids, nothing)
         joined, offsets = flat_bytes(self._spellings.take(ids))
         counts = sequences.value_lengths().fill_null(0).to_numpy()

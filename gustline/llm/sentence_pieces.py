@@ -26,7 +26,7 @@ from gustline.llm.tables import texts
 # A word is solved once for this many blocks, which bounds the list of those that wait for it.
 _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 6
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _UNKNOWN_PENALTY = 10.0
 # An edge is known by its span, which is its end times this number plus its start.
 _SPAN_BASE = 1 << 32
@@ -50,14 +50,17 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy("word", "group")
         .agg(F.collect_list("block").alias("blocks"))
     )
+    # A task holds all ids of its block at once, so they are as narrow as the model allows.
+    narrow = "array<short>" if model.size <= 1 << 15 else "array<int>"
     answers = segment(words, model, "group", "blocks").select(
-        F.explode("blocks").alias("block"), "word", "ids"
+        F.explode("blocks").alias("block"), "word", F.col("ids").cast(narrow)
     )
-    return blocks.answer(
+    encoded = blocks.answer(
         answers,
         lambda rows, known: _assemble(rows, known, cutter, speller),
-        "doc_id long, ids array<int>, round_trip boolean",
+        f"doc_id long, ids {narrow}, round_trip boolean",
     )
+    return encoded.withColumn("ids", F.col("ids").cast("array<int>"))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -242,11 +245,9 @@ def _distinct_words(batches: Batches, cutter: WordCutter) -> pa.Array:
 def _assemble(
     batches: Batches, answers: pa.Table, cutter: WordCutter, speller: Speller
 ) -> Iterator[Columns]:
-    known = answers["word"].combine_chunks().cast(pa.large_string())
-    spellings = answers["ids"].combine_chunks()
     for chunk in chunks(batches, size=_CHUNK_BYTES):
         words, offsets = cutter.cut(chunk["text"])
-        ids = spellings.take(pc.index_in(words, value_set=known))
+        ids = _ids_of(words, answers)
         borders = offsets_of(ids.value_lengths().to_numpy())[offsets].astype(np.int32)
         sequences = pa.ListArray.from_arrays(borders, ids.flatten())
         start = 0
@@ -254,3 +255,11 @@ def _assemble(
             own, start = sequences.slice(start, part.num_rows), start + part.num_rows
             decoded = pa.array(speller.spell(own), pa.string())
             yield part["doc_id"], own, pc.equal(decoded, part["text"])
+
+
+def _ids_of(words: pa.Array, answers: pa.Table) -> pa.ListArray:
+    """Each word's ids. The hash table is of these few words, and the block's answers probe it."""
+    encoded = words.dictionary_encode()
+    places = pc.index_in(answers["word"], value_set=encoded.dictionary.cast(pa.string()))
+    needed = answers["ids"].filter(places.is_valid()).combine_chunks()
+    return needed.take(pc.sort_indices(places.drop_null())).take(encoded.indices)
