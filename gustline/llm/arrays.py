@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ Columns = Sequence[object]
 CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 32
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 # An odd multiplier, which therefore has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -27,14 +30,27 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order that `ddl` names them."""
     schema = arrow_schema(ddl)
+    bound_batches(rows.sparkSession)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield record_batch(columns, schema)
+        # The worker outlives its task, and would keep what Arrow has freed while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in batches of `BATCH_BYTES`, unless the session names a size.
+
+    Batches of documents otherwise grow to tens of megabytes. Their buffers lie outside the heap,
+    are too large for the JVM's pool, and stay with the process long after they are freed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -50,8 +66,8 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def chunks(
     batches: Batches, column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices with at most `size` bytes of `column`; a longer row is a slice of its own."""
-    for batch in batches:
+    """Runs of rows with at most `size` bytes of `column`; a longer row is a run of its own."""
+    for batch in _gathered(batches, size):
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         ends = offsets_of(lengths.astype(np.int64) + _ROW_BYTES)
         start = 0
@@ -61,6 +77,26 @@ def chunks(
             start = stop
 
 
+def _gathered(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches joined into one, as long as that has at most `size` bytes."""
+    waiting, held = [], 0
+    for batch in batches:
+        if waiting and held + batch.nbytes > size:
+            yield _drained(waiting)
+            held = 0
+        waiting.append(batch)
+        held += batch.nbytes
+    if waiting:
+        yield _drained(waiting)
+
+
+def _drained(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The waiting batches as one. The list is emptied, so that no row is held twice."""
+    joined = waiting[0] if len(waiting) == 1 else pa.concat_batches(waiting)
+    waiting.clear()
+    return joined
+
+
 def byte_strings(values: pa.Array) -> list[bytes]:
     return values.cast(pa.large_binary()).to_pylist()
 
