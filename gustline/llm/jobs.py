@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import perplexity, toxicity
+from gustline.llm import language_id, perplexity, toxicity
 from gustline.llm.chat import format_chats
+from gustline.llm.collocations import mine_collocations
 from gustline.llm.decontamination import find_leaks
 from gustline.llm.exact_dedup import exact_duplicates
 from gustline.llm.main_text import extract_main_text
@@ -106,3 +107,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", digits.alias("fingerprint"), "component_id"
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third of them that is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most closely knit phrases, of those that occur 100 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
