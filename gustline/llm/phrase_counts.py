@@ -4,7 +4,8 @@ The texts are stored as segments of bounded size. Prefix polynomials over a segm
 Rabin-Karp fingerprint for each of its n-grams. Each distinct one is shuffled with its count and a
 pointer to one occurrence, so a phrase that is everywhere sends one entry a segment. The pointers of
 the fingerprints that reach the threshold go back to their segments, which spell them out. Those
-phrases are then counted by their text, which parts any that only shared a fingerprint.
+phrases return to their shards and are counted by their text, which parts any that only shared a
+fingerprint. All three exchanges move compressed runs, so Spark has a row for no rare phrase.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import math
 import re
 import string
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,6 @@ SEGMENT_BYTES = 6 << 20
 FINGERPRINT_BITS = 32
 _SEGMENTS_PER_SHARD = 2
 _PASSAGE_BYTES = 64
-_PHRASES_PER_BATCH = 1 << 15
 
 # Texts are read with A-Z in lower case, a space between words and a line end between pieces.
 _PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
@@ -58,7 +59,8 @@ _PLAIN = bytes.maketrans(
 # those come the few words with which such a phrase can end.
 _PASSAGES = pa.schema({"lang": pa.string(), "text": pa.large_binary(), "own": pa.int64()})
 _RUNS = "shard int, width int, segment bigint, entries binary"
-_POINTERS = "asked bigint, width int, entries binary"
+_POINTERS = "asked bigint, shard int, width int, entries binary"
+_SPELLINGS = "shard int, phrases binary"
 _PHRASES = "lang string, phrase string, width int, count bigint"
 
 
@@ -85,20 +87,27 @@ def frequent_phrases(
     bits = FINGERPRINT_BITS
     runs = map_batches(segments, lambda batches: _runs(batches, max_words, shards, bits), _RUNS)
 
-    pointer_schema, phrase_schema = arrow_schema(_POINTERS), arrow_schema(_PHRASES)
-    pointers = (
-        deal(runs, "shard", shards)
-        .groupBy("shard", "width")
-        .applyInArrow(lambda own: _table(_frequent(own, min_count), pointer_schema), _POINTERS)
-    )
+    schemas = {ddl: arrow_schema(ddl) for ddl in (_POINTERS, _SPELLINGS, _PHRASES)}
+
+    def choose(own: pa.Table) -> pa.Table:
+        return _table(_frequent(own, min_count), schemas[_POINTERS])
+
+    def spell(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        return _table(_spell(stored, asked, shards, schemas[_PHRASES]), schemas[_SPELLINGS])
+
+    def verify(spellings: pa.Table) -> pa.Table:
+        return _count_by_text(spellings, min_count, schemas[_PHRASES])
+
     tasks = min(max(count, 1), MAX_TASKS)
+    pointers = deal(runs, "shard", shards).groupBy("shard", "width").applyInArrow(choose, _POINTERS)
     spelled = (
         segments.repartition(tasks, "segment")
         .groupBy("segment")
         .cogroup(pointers.repartition(tasks, "asked").groupBy("asked"))
-        .applyInArrow(lambda own, asked: _table(_spell(own, asked), phrase_schema), _PHRASES)
+        .applyInArrow(spell, _SPELLINGS)
     )
-    counted = spelled.groupBy("lang", "phrase", "width").agg(F.sum("count").alias("count"))
+    verified = deal(spelled, "shard", shards).groupBy("shard").applyInArrow(verify, _PHRASES)
+    counted = verified.groupBy("lang", "phrase", "width").agg(F.sum("count").alias("count"))
     return counted.where(F.col("count") >= min_count)
 
 
@@ -106,7 +115,7 @@ class _Segment:
     """The words of a stored segment. A pointer is a word's position among them."""
 
     def __init__(self, stored: bytes):
-        passages = pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(stored)), _PASSAGES)
+        passages = _decompressed(stored, _PASSAGES)
         text, offsets = flat_bytes(passages["text"])
         piece_ends = text == ord("\n")
         in_word = (text != ord(" ")) & ~piece_ends
@@ -131,8 +140,7 @@ class _Segment:
         hashes = _hashes(coded.dictionary)[words] ^ mix(_hashes(self.lang_names))[self.langs]
         return words.astype(np.int64) * len(self.lang_names) + self.langs, hashes
 
-    def phrases(self, pointers: np.ndarray, width: int) -> pa.Array:
-        widths = np.full(len(pointers), width)
+    def phrases(self, pointers: np.ndarray, widths: np.ndarray) -> pa.Array:
         words = self.words.take(ranges(pointers, widths))
         listed = pa.LargeListArray.from_arrays(offsets_of(widths), words)
         return pc.binary_join(listed, pa.scalar(b" ", pa.large_binary()))
@@ -140,7 +148,7 @@ class _Segment:
 
 def _segments(batches: Batches, segment_bytes: int, max_words: int) -> Iterator[Columns]:
     def stored(passages: list[tuple]) -> bytes:
-        return zstandard.compress(record_batch(list(zip(*passages)), _PASSAGES).serialize())
+        return _compressed(list(zip(*passages)), _PASSAGES)
 
     waiting, size = [], 0
     for passage in _passages(batches, max(segment_bytes // 8, 1), max_words):
@@ -213,23 +221,43 @@ def _frequent(runs: pa.Table, min_count: int) -> Iterator[Columns]:
     wanted = np.array(pc.is_in(prints, frequent))
     packs = [_pack(*run[1:, wanted[a:b]]) for run, (a, b) in zip(entries, pairwise(borders))]
     asked = np.flatnonzero(np.logical_or.reduceat(wanted, borders[:-1]))
-    named = (runs[name].to_numpy()[asked] for name in ("segment", "width"))
+    named = (runs[name].to_numpy()[asked] for name in ("segment", "shard", "width"))
     yield *named, [packs[run] for run in asked]
 
 
-def _spell(stored: pa.Table, asked: pa.Table) -> Iterator[Columns]:
-    """A segment's number of words in each language, and the phrases that it is asked for."""
-    segment = _Segment(stored["passages"][0].as_py())
+def _spell(stored: pa.Table, asked: pa.Table, shards: int, schema: pa.Schema) -> Iterator[Columns]:
+    """For each shard, the phrases that it has asked of a segment, with their counts there.
+
+    The segment's number of words in each language goes to any one shard, as the empty phrase.
+    """
+    content = stored["passages"][0].as_py()
+    segment = _Segment(content)
     names = segment.lang_names
     words = np.bincount(segment.langs[segment.room > 0], minlength=len(names))
-    yield names, [""] * len(names), [0] * len(names), words
-    for width in pc.unique(asked["width"]).to_pylist():
-        runs = asked["entries"].filter(pc.equal(asked["width"], width))
-        entries = np.hstack([_unpack(run.as_py(), 2) for run in runs])
-        for first in range(0, entries.shape[1], _PHRASES_PER_BATCH):
-            pointers, counts = entries[:, first : first + _PHRASES_PER_BATCH]
-            langs, widths = names.take(segment.langs[pointers]), np.full(len(pointers), width)
-            yield langs, segment.phrases(pointers, width), widths, counts
+    totals = _compressed([names, [""] * len(names), [0] * len(names), words], schema)
+    yield [xxhash.xxh3_64_intdigest(content) % shards], [totals]
+    for shard, runs in groupby(asked.sort_by("shard").to_pylist(), itemgetter("shard")):
+        entries = {run["width"]: _unpack(run["entries"], 2) for run in runs}
+        pointers, counts = np.hstack(list(entries.values()))
+        widths = np.repeat(list(entries), [own.shape[1] for own in entries.values()])
+        langs, phrases = names.take(segment.langs[pointers]), segment.phrases(pointers, widths)
+        yield [shard], [_compressed([langs, phrases, widths, counts], schema)]
+
+
+def _count_by_text(spellings: pa.Table, min_count: int, schema: pa.Schema) -> pa.Table:
+    """A shard's frequent phrases, and its part of the count of the empty phrase."""
+    runs = [_decompressed(run.as_py(), schema) for run in spellings["phrases"]]
+    grouped = pa.Table.from_batches(runs).group_by(schema.names[:-1], use_threads=False)
+    totals = grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    return totals.filter((pc.field("count") >= min_count) | (pc.field("width") == 0))
+
+
+def _compressed(columns: Columns, schema: pa.Schema) -> bytes:
+    return zstandard.compress(record_batch(columns, schema).serialize())
+
+
+def _decompressed(stored: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(stored)), schema)
 
 
 def _table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
