@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Batches, Columns, chunks, find, map_batches, mix, offsets_of, ranges
-from gustline.llm.tables import text_or_empty, texts
+from gustline.llm.tables import deal, text_or_empty, texts
 from gustline.sources.folders import materialize
 
 UNDETERMINED = "und"
@@ -28,8 +28,8 @@ MAX_LANGUAGES = 4096
 _SLICE_CHARS = 1 << 17
 _TEXTS_PER_PRODUCT = 128
 _GRAMS_PER_PRODUCT = 8192
-_EXAMPLES_PER_TASK = 1000
-_MOST_FITTING_TASKS = 256
+_EXAMPLES_PER_SHARE = 1000
+_MOST_SHARES = 256
 _MOST_FOLDED_WEIGHTS = 1 << 23
 _GRAM_BASE = 0x9E3779B97F4A7C15
 _SPACE = ord(" ")
@@ -249,10 +249,13 @@ def _normal_equations(
             kernel = own.kernel(spectra)
             targets = batch["label"].to_numpy()[:, None] == np.arange(languages)
             sums += kernel.T @ np.hstack([kernel, targets])
-        yield np.arange(count), list(sums)
+        if sums.any():
+            yield np.arange(count), list(sums)
 
-    tasks = min(math.ceil(examples.count() / _EXAMPLES_PER_TASK), _MOST_FITTING_TASKS)
-    spread = examples.repartition(tasks, "place")
+    # Partial sums outweigh a few examples, so their number goes by the examples, not the cluster.
+    shares = min(math.ceil(examples.count() / _EXAMPLES_PER_SHARE), _MOST_SHARES)
+    share = F.pmod(F.hash("place"), F.lit(shares))
+    spread = deal(examples.withColumn("share", share), "share", shares)
     total = F.aggregate(
         F.collect_list("sums"),
         F.array_repeat(F.lit(0.0), count + languages),
