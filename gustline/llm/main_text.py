@@ -1,20 +1,21 @@
 """Extracting the article from web pages by the consensus of each host.
 
 One page alone can mislead: a short article loses to a long comment. But the pages of a host share
-a design. So each page votes for the path of its best container, Spark counts the votes by host,
-and every page is read again along the paths that won.
+their designs. So each page votes for the path of its best container, and Spark counts for each
+host and path how many of the pages that have it voted for it. Every page is then read along that
+one of its own paths which stands best. A host may have any number of designs.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Batches, Columns, chunks, map_batches
-from gustline.llm.page_layout import CONTAINERS, Block, Element, read_blocks
+from gustline.llm.page_layout import Element, read_page
 from gustline.llm.tables import text_or_empty
 from gustline.operators.joins import lookup
 from gustline.sources.folders import materialize
@@ -22,75 +23,124 @@ from gustline.sources.folders import materialize
 # A container gets half the credit of the one inside it, and more if it is marked as content.
 _OUTER_CREDIT = 0.5
 _ARTICLE_BONUS, _NAME_BONUS = 4.0, 1.5
-# Some sites wrap everything in a form or a "sidebar" layout, so content in clutter can still win.
-_CLUTTER_PENALTY = 1e-3
 _CHUNK_BYTES = 4 << 20
-MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_PAGES = 1_000_000
+
+_BALLOTS = "page long, host string, vote long, marked boolean, scores map<long, double>"
+
+
+class Page:
+    """A page's candidates for the article. Paths are known by the hash of all their steps."""
+
+    def __init__(self, html: str):
+        self._containers, self._blocks = read_page(html)
+        credit: dict[Element, float] = defaultdict(float)
+        for block in self._blocks:
+            container, value = block.element.container, block.plain_chars
+            while container and value >= 0.5:
+                credit[container] += value
+                container, value = _around(container), value * _OUTER_CREDIT
+        scores = {container: value * _bonus(container) for container, value in credit.items()}
+        # The best score of the containers on each path, and the path that this page votes for.
+        self.scores = {own.path: scores[own] for own in sorted(scores, key=scores.get)}
+        self.vote, self.is_marked = None, False
+        if best := max(scores, key=scores.get, default=None):
+            self.vote, self.is_marked = self._with_headline(best).path, _bonus(best) > 1
+            self.scores[self.vote] = scores[best]
+
+    def text_under(self, path: int | None) -> str:
+        """The text of all containers on the path, without the clutter inside them."""
+        inside = set()
+        for container in self._containers:
+            if container.path == path or _around(container) in inside:
+                inside.add(container)
+        return " ".join(block.text for block in self._blocks if block.element.container in inside)
+
+    def spell(self, path: int | None) -> str | None:
+        """The steps of one of the page's paths, as `tag.class>tag`."""
+        container, steps = next((own for own in self._containers if own.path == path), None), []
+        while container and container.step:
+            steps.append(container.step)
+            container = _around(container)
+        return container and ">".join(reversed(steps))
+
+    def _with_headline(self, best: Element) -> Element:
+        """`best`, or the container around it if only that has the headline, and so any lead too."""
+        headed = set()
+        for block in self._blocks:
+            container = block.element.container if block.element.tag == "h1" else None
+            while container and container not in headed:
+                headed.add(container)
+                container = _around(container)
+        around = _around(best)
+        return around if best not in headed and around in headed and around.step else best
+
+
+def cast_ballots(pages: DataFrame) -> DataFrame:
+    """For each `page` with a `host` and text: its `vote`, and the `scores` of all its paths."""
+    voters = pages.select(_host(), text_or_empty("html")).where("host IS NOT NULL")
+    return map_batches(voters.withColumn("page", _page()), _vote, _BALLOTS)
+
+
+def host_paths(ballots: DataFrame) -> DataFrame:
+    """Each `host` and `path` that was voted for: its `votes`, and the `pages` that have it."""
+    return (
+        ballots.select("host", "vote", F.explode(F.map_keys("scores")).alias("path"))
+        .groupBy("host", "path")
+        .agg(F.count_if(F.expr("path = vote")).alias("votes"), F.count("*").alias("pages"))
+        .where("votes > 0")
+    )
 
 
-def host_paths(pages: DataFrame, paths_per_host: int = 3, min_share: float = 0.1) -> DataFrame:
-    """Each `host` with its winning `paths`, most votes first; equal votes in order of name.
+def overruled_pages(ballots: DataFrame) -> DataFrame:
+    """Each `page` whose host prefers another of its paths to the one it voted for: the `winner`.
 
-    A host may have several designs, so up to `paths_per_host` paths win, each with at least
-    `min_share` of the leader's votes. Pages without a host or without text do not vote.
+    The path that wins on the greatest share of its pages is taken; on a tie the page's own vote,
+    and then the higher score. A vote that is not for marked content, and that no other page
+    shares, says little: it counts as half against a rival with a tenth of its score or more.
     """
-    ballots = pages.select(_host(), text_or_empty("html")).where("host IS NOT NULL")
-    votes = (
-        map_batches(ballots, _vote, "host string, path string, votes long")
-        .groupBy("host", "path")
-        .agg(F.sum("votes").alias("votes"))
+    vote, score = F.col("vote"), F.col("score")
+    offered = ballots.select(
+        "page",
+        "host",
+        vote,
+        "marked",
+        F.col("scores")[vote].alias("best"),
+        F.explode("scores").alias("path", "score"),
     )
-    standing = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    return (
-        votes.withColumn("place", F.row_number().over(standing))
-        .where(F.col("place") <= paths_per_host)
-        .withColumn("most", F.first("votes").over(standing))
-        .where(F.col("votes") >= min_share * F.col("most"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    share, is_own = F.col("votes") / F.col("pages"), F.col("path") == vote
+    rival = F.struct(share.alias("share"), score, "path")
+    standings = (
+        lookup(offered, materialize(host_paths(ballots)), ["host", "path"])
+        .groupBy("page")
+        .agg(
+            F.max(F.when(is_own, share)).alias("own"),
+            F.bool_or(is_own & F.expr("votes = 1 AND NOT marked")).alias("lone"),
+            F.max(F.when(~is_own, rival)).alias("rival"),
+            F.max("best").alias("best"),
+        )
     )
+    needed = F.expr("own / IF(lone AND rival.score * 10 >= best, 2, 1)")
+    beaten = standings.where(F.col("rival.share") > needed)
+    return beaten.select("page", F.col("rival.path").alias("winner"))
 
 
-def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url`, the article's `text` and the `path` it was found under, for every row.
 
-    A page that has none of its host's paths, or no host, falls back on its own best container.
-    One with null, empty or textless `html` gets an empty text and a null path. Repeated rows are
-    kept, and each votes. `winners` are the `host_paths` of `pages` unless others are given.
+    A page without a host is read along its own best path. One with null, empty or textless `html`
+    gets an empty text and a null path. Repeated rows are kept, and each votes. An empty table gives
+    an empty one. A page is held whole, in time and memory that grow with its size but not with its
+    nesting. No page is shuffled unless over `MAX_BROADCAST_PAGES` are overruled by their hosts.
     """
-    winners = materialize(host_paths(pages) if winners is None else winners)
-    size = winners.agg(F.sum(F.octet_length(F.concat_ws(" ", "host", "paths")) + 64)).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        winners = F.broadcast(winners)
+    overruled = materialize(overruled_pages(materialize(cast_ballots(pages))))
+    if overruled.count() <= MAX_BROADCAST_PAGES:
+        overruled = F.broadcast(overruled)
     located = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), text_or_empty("html")
     )
-    ddl = "page_id long, url string, text string, path string"
-    return map_batches(lookup(located, winners, ["host"], "left"), _extract, ddl)
-
-
-def best_path(blocks: Sequence[Block]) -> str | None:
-    """The path of the container that most looks like the article, judged by this page alone."""
-    credit: dict[Element, float] = defaultdict(float)
-    for block in blocks:
-        value = len(block.text) - block.linked_chars
-        for container in _containers(block):
-            if value < 0.5:
-                break
-            credit[container] += value
-            value *= _OUTER_CREDIT
-    scores = {container: value * _weight(container) for container, value in credit.items()}
-    best = max(scores, key=scores.get, default=None)
-    if best is None or not scores[best]:
-        return None
-    return ">".join(_with_headline(best, blocks).path)
-
-
-def text_under(blocks: Sequence[Block], path: str) -> str:
-    """The text of the containers with this path, without the clutter inside them."""
-    steps = tuple(path.split(">")) if path else ()
-    inside = (block for block in blocks if any(c.path == steps for c in _containers(block)))
-    return " ".join(block.text for block in inside)
+    decided = lookup(located.withColumn("page", _page()), overruled, ["page"], "left")
+    return map_batches(decided, _extract, "page_id long, url string, text string, path string")
 
 
 def _host() -> Column:
@@ -99,51 +149,41 @@ def _host() -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
-def _containers(block: Block) -> Iterator[Element]:
-    """The containers whose own text the block is, from the inside out up to the nearest clutter."""
-    element = block.element
-    while element is not None and element.depth >= block.element.clutter_depth:
-        if element.tag in CONTAINERS:
-            yield element
-        element = element.parent
+def _page() -> Column:
+    """Names a page by all that its result depends on, as ids may be null or repeated."""
+    return F.xxhash64("host", "html")
 
 
-def _with_headline(best: Element, blocks: Sequence[Block]) -> Element:
-    """`best`, or the container around it if only that has the headline, and so any lead too."""
-    headlines = (b for b in blocks if b.element.tag == "h1" and not b.linked_chars)
-    headed = {container for block in headlines for container in _containers(block)}
-    around = best.parent
-    while around is not None and around.tag not in CONTAINERS:
-        around = around.parent
-    return around if best not in headed and around in headed and around.path else best
+def _around(container: Element) -> Element | None:
+    return container.parent and container.parent.container
 
 
-def _weight(container: Element) -> float:
-    if container.clutter_depth >= 0 and not (container.named_content or container.in_article):
-        return 0.0
-    bonus = _ARTICLE_BONUS if container.tag == "article" else _NAME_BONUS**container.named_content
-    return bonus * _CLUTTER_PENALTY if container.clutter_depth >= 0 else bonus
+def _bonus(container: Element) -> float:
+    if container.tag == "article":
+        return _ARTICLE_BONUS
+    return _NAME_BONUS if container.looks.marks & {"article", "content"} else 1.0
 
 
 def _vote(batches: Batches) -> Iterator[Columns]:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        paths = (best_path(read_blocks(page)) for page in chunk["html"].to_pylist())
-        ballots = zip(chunk["host"].to_pylist(), paths)
-        votes = Counter(ballot for ballot in ballots if ballot[1] is not None)
-        yield [host for host, _ in votes], [path for _, path in votes], list(votes.values())
+        read = map(Page, chunk["html"].to_pylist())
+        named = zip(chunk["page"].to_pylist(), chunk["host"].to_pylist(), read)
+        ballots = [
+            (name, host, page.vote, page.is_marked, list(page.scores.items()))
+            for name, host, page in named
+            if page.vote is not None
+        ]
+        if ballots:
+            yield list(zip(*ballots))
 
 
-def _read_article(page: str, winners: Sequence[str]) -> tuple[str, str | None]:
-    blocks = read_blocks(page)
-    for path in winners:
-        if text := text_under(blocks, path):
-            return text, path
-    path = best_path(blocks)
-    return ("", None) if path is None else (text_under(blocks, path), path)
+def _read_article(html: str, winner: int | None) -> tuple[str, str | None]:
+    page = Page(html)
+    path = winner if winner in page.scores else page.vote
+    return page.text_under(path), page.spell(path)
 
 
 def _extract(batches: Batches) -> Iterator[Columns]:
     for chunk in chunks(batches, "html", _CHUNK_BYTES):
-        pages = zip(chunk["html"].to_pylist(), chunk["paths"].to_pylist())
-        found = [_read_article(page, winners or ()) for page, winners in pages]
+        found = map(_read_article, chunk["html"].to_pylist(), chunk["winner"].to_pylist())
         yield chunk["page_id"], chunk["url"], *zip(*found)

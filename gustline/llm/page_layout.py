@@ -5,17 +5,17 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import groupby
+
+import xxhash
+
+from gustline.llm.clutter import HEADINGS, INLINE, Looks, looks_of
 
-# Tags that neither end a block nor contain one.
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
-)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags whose content is not markup, and is never main text.
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 CONTAINERS = frozenset("article aside body center div footer form header main section td".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open tags that a new tag ends without saying so.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -26,53 +26,34 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# What surrounds an article, by tag, by ARIA role, and by a word in the class or id.
-CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template "
-    "video".split()
-)
-CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-CLUTTER_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies disqus footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
-)
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as `has-sidebar` or `tag-social` describes an element without naming what it is.
-_DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# What looks like clutter may wrap the page if it has this many times the text outside it.
+_WRAPPER_DOMINANCE = 4
+# Links with nothing but punctuation between them are a menu, if they are this many and this short.
+_MENU_LINKS, _MENU_WORDS_PER_LINK = 2, 4
 
-_PATH_STEPS = 12
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
-_DIGITS = re.compile(r"\d+")
-_LETTERS = re.compile(r"[a-z]+")
+_WORD = re.compile(r"\w+")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element; `path` generalises its place, so that it is the same on pages of one design."""
-
     tag: str
     parent: Element | None = field(repr=False)
-    path: tuple[str, ...]
-    depth: int = 0
-    # The depth of the innermost clutter element at or around this one, or -1.
-    clutter_depth: int = -1
-    named_content: bool = False
-    hidden: bool = False
-    in_link: bool = False
-    in_article: bool = False
+    looks: Looks = Looks()
+    # The innermost container at or around the element; None if the element is in clutter.
+    container: Element | None = field(default=None, repr=False)
+    # A container's place, generalised so that it is the same on pages of one design: the last
+    # step to it, and the hash of all steps.
+    step: str = ""
+    path: int = 0
+    # Characters outside links, and the marks of content, at or below the element.
+    chars: int = 0
+    marks: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -80,12 +61,18 @@ class Block:
     """A run of text between block-level tags, with its white space collapsed."""
 
     text: str
-    linked_chars: int
     element: Element
+    linked_chars: int
+    # The number of its links if it has no other words, and otherwise 0.
+    bare_links: int
 
+    @property
+    def plain_chars(self) -> int:
+        return max(len(self.text) - self.linked_chars, 0)
 
-def read_blocks(page: str) -> list[Block]:
-    """The visible blocks of text, in page order and with character references decoded."""
+
+def read_page(page: str) -> tuple[list[Element], list[Block]]:
+    """The containers and blocks of text outside clutter, in page order. Takes linear time."""
     reader, at = _Reader(), 0
     while match := _MARKUP.search(page, at):
         if match.start() > at:
@@ -104,33 +91,104 @@ def read_blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
     reader.add_text(page[at:])
     reader.end_block()
-    return reader.blocks
+    containers = _place(reader.elements, _wrappers(reader.elements, reader.blocks))
+    return containers, _without_menus([b for b in reader.blocks if b.element.container])
+
+
+def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements that look like clutter but hold the page, as a form around everything does."""
+    for block in blocks:
+        block.element.chars += block.plain_chars
+    # What each piece of clutter has outside the clutter within it; the root stands for the rest.
+    root = elements[0]
+    region, own_chars, own_marks = {root: root}, {root: root.chars}, {root: set()}
+    for element in elements[1:]:
+        home = region[element] = element if element.looks.clutter else region[element.parent]
+        own_chars[home] = own_chars.get(home, 0) + element.chars
+        own_marks.setdefault(home, set()).update(element.marks)
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        if element.marks:
+            element.parent.marks |= element.marks
+
+    found, chars, marks = {root}, own_chars[root], own_marks[root]
+    for element in list(own_chars)[1:]:
+        dominates = 2 * element.chars > root.chars and element.chars >= _WRAPPER_DOMINANCE * chars
+        is_outermost = region[element.parent] in found
+        if dominates and is_outermost and element.looks.may_wrap(element.marks, marks):
+            found.add(element)
+            chars, marks = chars + own_chars[element], marks | own_marks[element]
+    return found
+
+
+def _place(elements: list[Element], wrappers: set[Element]) -> list[Element]:
+    """Give each element outside clutter its container, and each of those its path."""
+    root = elements[0].container = elements[0]
+    # Of an article's own header only the headings count, in the container around the header.
+    containers, headers = [root], {}
+    for element in elements[1:]:
+        parent, looks = element.parent, element.looks
+        around = parent.container or headers.get(parent)
+        if looks.clutter and element not in wrappers:
+            if looks.clutter == "header" and parent.looks.in_article:
+                headers[element] = around
+        elif parent in headers and element.tag not in HEADINGS:
+            headers[element] = around
+        elif around and element.tag in CONTAINERS:
+            # The sections of a container are parts of one text, whatever their names.
+            named = looks.label and (element.tag != "section" or around is root)
+            element.step = f"{element.tag}.{looks.label}" if named else element.tag
+            element.path = xxhash.xxh3_64_intdigest(element.step.encode(), around.path) >> 1
+            element.container = element
+            containers.append(element)
+        else:
+            element.container = around
+    return containers
+
+
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    kept = []
+    for _, run in groupby(blocks, lambda block: block.bare_links > 0):
+        run = list(run)
+        links = sum(block.bare_links for block in run)
+        words = (len(_WORD.findall(block.text)) for block in run)
+        if links < _MENU_LINKS or sum(words) > _MENU_WORDS_PER_LINK * links:
+            kept += run
+    return kept
 
 
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._current = Element("body", None, ())
+        self.elements = [Element("body", None)]
+        self._current = self._holder = self.elements[0]
         self._open: dict[str, int] = {}
         self._parts: list[str] = []
-        self._linked = 0
-        self._holder = self._current
+        self._linked, self._links, self._has_words = 0, 0, False
+        self._link_is_new = False
+        # Most start tags of a page are repeated, and in surroundings that look the same.
+        self._looks_of = cache(looks_of)
 
     def add_text(self, text: str) -> None:
         element = self._current
-        if element.hidden:
+        if element.looks.hidden:
             return
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         if not self._parts:
             self._holder = element
         self._parts.append(text)
-        self._linked += len(text.strip()) if element.in_link else 0
+        if not element.looks.in_link:
+            self._has_words = self._has_words or bool(_WORD.search(text))
+        elif text.strip():
+            self._linked += len(text.strip())
+            self._links, self._link_is_new = self._links + self._link_is_new, False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._linked, self._holder))
-        self._parts, self._linked = [], 0
+            links = 0 if self._has_words or self._holder.looks.in_text_only else self._links
+            self.blocks.append(Block(text, self._holder, self._linked, links))
+        self._parts, self._linked, self._links, self._has_words = [], 0, 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -142,8 +200,11 @@ class _Reader:
             self.end_block()
             self._close_implied(tag)
         if tag not in VOID and not (tag in ("svg", "path") and attributes.endswith("/")):
-            self._current = _element(tag, attributes, self._current)
+            looks = self._looks_of(tag, attributes, self._current.looks)
+            self._current = Element(tag, self._current, looks, marks=looks.marks)
+            self.elements.append(self._current)
             self._open[tag] = self._open.get(tag, 0) + 1
+            self._link_is_new |= tag == "a"
 
     def close(self, tag: str) -> None:
         if tag in HEADINGS and self._current.tag in HEADINGS:
@@ -169,40 +230,3 @@ class _Reader:
         self._open[closed.tag] -= 1
         self._current = closed.parent
         return closed.tag
-
-
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    label, words, role, hidden = _read_attributes(attributes) if attributes else ("", (), "", False)
-    clutter = tag in CLUTTER_TAGS or role in CLUTTER_ROLES or not CLUTTER_WORDS.isdisjoint(words)
-    depth, path = parent.depth + 1, parent.path
-    clutter_depth = depth if clutter else parent.clutter_depth
-    if tag in HEADINGS and parent.tag == "header" and parent.in_article and not clutter:
-        # An article's own header holds its headline.
-        clutter_depth = parent.parent.clutter_depth
-    if tag in CONTAINERS:
-        path = (*path[1 - _PATH_STEPS :], f"{tag}.{label}" if label else tag)
-    return Element(
-        tag,
-        parent,
-        path,
-        depth,
-        clutter_depth,
-        named_content=tag == "main" or role == "main" or not CONTENT_WORDS.isdisjoint(words),
-        hidden=parent.hidden or hidden or (clutter and tag in INLINE),
-        in_link=parent.in_link or tag == "a",
-        in_article=parent.in_article or tag == "article",
-    )
-
-
-def _read_attributes(attributes: str) -> tuple[str, list[str], str, bool]:
-    """The first class without its numbers, the words of all names, the role, and if hidden."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    naming = " ".join(name for name in names if not name.startswith(_DESCRIBING))
-    hidden = (
-        "hidden" in values
-        or values.get("aria-hidden") == "true"
-        or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    )
-    label = _DIGITS.sub("#", names[0]) if names else ""
-    return label, _LETTERS.findall(naming), values.get("role", ""), hidden

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+import time
+from collections import Counter
 
 import pytest
 
 from gustline.llm import main_text
 from gustline.llm.jobs import page_articles
-from gustline.llm.main_text import best_path, extract_main_text, host_paths, text_under
-from gustline.llm.page_layout import read_blocks
+from gustline.llm.main_text import Page, extract_main_text
 from gustline.llm.tables import read_table
 from tests.llm.corpus import by_id, prose, table
 
 
 def alone(page: str) -> str:
-    blocks = read_blocks(page)
-    path = best_path(blocks)
-    return "" if path is None else text_under(blocks, path)
+    read = Page(page)
+    return read.text_under(read.vote)
 
 
 def unmarked(number: int, article: str, remark: str) -> str:
@@ -55,9 +56,86 @@ def test_a_page_on_its_own(page, text):
     assert alone(page) == text
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_the_host_outvotes_a_page_that_misleads(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(main_text, "MAX_BROADCAST_BYTES", broadcast_bytes)
+STORY, OTHER = prose(1, 40), prose(2, 25)
+LINKS = '<li><a href="/">Home</a><li><a href="/a">About</a><li><a href="/c">Contact us</a>'
+LAYOUTS = [
+    (f'<div class="col main">{STORY}</div><div class="col sidebar">{OTHER}</div>', STORY),
+    (f'<div class="col">{STORY}</div><div class="col comments">{OTHER * 9}</div>', STORY),
+    (f'<div role="navigation">Go</div><div>{STORY}</div><div role="contentinfo">©</div>', STORY),
+    (f"<div><ul>{LINKS}</ul><h1>Head</h1><p>{STORY}</div>", f"Head {STORY}"),
+    (f"<div><a href=/>Home</a> | <a href=/a>About</a><p>{STORY}</div>", STORY),
+    (f"<div><p>{STORY}<p><a href=x>{OTHER}</a><p><a href=y>Map</a>", f"{STORY} {OTHER} Map"),
+    (f'<form id="aspnetForm"><ul>{LINKS}</ul><div><p>{STORY}</div></form>© 2024', STORY),
+    (f'<div class="layout sidebar-right"><div>{STORY}</div><aside>{OTHER}</aside></div>', STORY),
+    (f'<form><div class="page sidebar-left"><div class="nav">Go</div><p>{STORY}', STORY),
+    (f"<header>Site<nav>Go</nav><article>{STORY}</article>", STORY),
+    (f"<div><p>Short news.</p></div><form><p>{STORY}</p></form>", "Short news."),
+    (f'<div id="comments"><div class="text"><p>{STORY}</div></div>', ""),
+    (f'<div><section class="a">{OTHER}</section><section class="b">{STORY}', f"{OTHER} {STORY}"),
+    (f'<article>{STORY}<div id="related-work">A</div><h2 id="social-impact">B', f"{STORY} A B"),
+    (f'<article>{STORY}<div class="related-posts">A</div><p class="x-ad">B', STORY),
+    (f'<article><div class="entry-header"><h1>Head</h1>By me</div>{STORY}', f"Head {STORY}"),
+    (f'<article>{STORY}<pre>x <span class="token comment"># y</span></pre>', f"{STORY} x # y"),
+    (f'<article><p>{STORY} <span class="hljs-comment"># y</span>', f"{STORY} # y"),
+]
+
+
+def test_ordinary_layouts_give_their_article_and_nothing_else(spark, tmp_path):
+    rows = [(n, f"https://h{n}.example/", page) for n, (page, _) in enumerate(LAYOUTS)]
+    table(spark, "pages", rows * 2).write.parquet(str(tmp_path / "pages.parquet"))
+    found = by_id(page_articles(spark, str(tmp_path)))
+    assert {n: row.text for n, row in found.items()} == dict(enumerate(t for _, t in LAYOUTS))
+
+
+def test_a_host_may_have_many_designs_and_a_teaser_wins_on_none(spark):
+    teaser = '<div class="box">Teaser</div>'
+    designs = ['<div class="box">{}</div>'] * 40 + [teaser + "<article>{}</article>"]
+    designs += [teaser + f'<div class="{name}">{{}}</div>' for name in "aabcd"]
+    rows = [(n, "https://a.example/", page.format(prose(n, 50))) for n, page in enumerate(designs)]
+    found = by_id(extract_main_text(table(spark, "pages", rows)))
+    assert [found[n].text for n, _, _ in rows] == [prose(n, 50) for n, _, _ in rows]
+
+
+def test_paths_that_differ_only_far_above_stay_apart():
+    deep = "<div>" * 30 + "{}" + "</div>" * 31
+    assert alone(f'<div class="a">{deep.format(STORY)}<div class="b">{deep.format("no")}') == STORY
+
+
+@pytest.mark.parametrize("tag", ["div", "ul", "form"])
+def test_time_grows_with_the_size_of_a_page_and_not_with_its_nesting(tag):
+    def seconds(blocks: int) -> float:
+        started = time.process_time()
+        assert "word" in alone(f"<{tag}>word" * blocks)
+        return time.process_time() - started
+
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    chance, rows = random.Random(4), []
+    for number in range(300):
+        names = chance.sample(["a", "b", "c", "text", f"x{'y' * (number % 90)}"], 3)
+        parts = (f'<div class="{n}">{prose(number, chance.randint(1, 60))}</div>' for n in names)
+        rows.append((number, f"https://h{number % 3}.example/", "".join(parts)))
+    pages = [(number, url, Page(page)) for number, url, page in rows]
+    votes = Counter((url, page.vote) for _, url, page in pages)
+    having = Counter((url, path) for _, url, page in pages for path in page.scores)
+
+    def chosen(url: str, page: Page) -> int:
+        share = {path: votes[url, path] / having[url, path] for path in page.scores}
+        rival = max(set(share) - {page.vote}, key=lambda p: (share[p], page.scores[p], p))
+        is_lone = votes[url, page.vote] == 1 and not page.is_marked
+        doubt = 2 if is_lone and 10 * page.scores[rival] >= page.scores[page.vote] else 1
+        return rival if share[rival] > share[page.vote] / doubt else page.vote
+
+    found = by_id(extract_main_text(table(spark, "pages", rows)))
+    assert 30 < sum(chosen(url, page) != page.vote for _, url, page in pages) < 270
+    assert all(found[number].path == page.spell(chosen(url, page)) for number, url, page in pages)
+
+
+@pytest.mark.parametrize("broadcast_pages", [0, 100])
+def test_the_host_outvotes_a_page_that_misleads(spark, monkeypatch, broadcast_pages):
+    monkeypatch.setattr(main_text, "MAX_BROADCAST_PAGES", broadcast_pages)
     misleading = unmarked(9, "brief news", prose(9, 200))
     rows = [(i, f"https://A.example/{i}", unmarked(i, prose(i, 80), "nice")) for i in range(3)]
     rows += [(3, "http://me@a.example:80?x", misleading), (4, "http://b.example/", misleading)]
@@ -67,7 +145,6 @@ def test_the_host_outvotes_a_page_that_misleads(spark, monkeypatch, broadcast_by
     assert [found[i].text for i in range(3)] == [prose(i, 80) for i in range(3)]
     assert (found[3].text, found[3].path) == ("brief news", "div.y#")
     assert (found[4].text, found[5].text) == (prose(9, 200), "another design")
-    assert by_id(host_paths(pages))["a.example"].paths == ["div.y#", "div.z", "section"]
 
 
 def test_odd_pages_each_get_a_row(spark):
