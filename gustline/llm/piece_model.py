@@ -17,8 +17,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # The rank of a merge that never happens.
 NEVER = (1 << 24) - 1
-# A stretch of this many bytes in which every neighbouring pair occurs in some piece is cut anyway.
-MAX_WORD_BYTES = 1024
+# In a unigram model, a character that no piece has scores this much below the rarest piece.
+_UNKNOWN_PENALTY = 10.0
 
 # A symbol's length, the highest rank merged before this stage, and the rank that ends the stage.
 Stage = tuple[int, int, int]
@@ -52,6 +52,8 @@ class PieceModel:
 
         Without `path`, the default model is taken from the folder that TOKENIZER_DIR names.
         """
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a model's path, or set TOKENIZER_DIR to find {DEFAULT_MODEL}")
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
             fields = list(_fields(file.read()))
         trainer, normalizer = (dict(_fields(dict(fields)[key])) for key in (_TRAINER, _NORMALIZER))
@@ -74,6 +76,9 @@ class PieceModel:
         prefix = bool(normalizer.get(_DUMMY_PREFIX, True))
         return cls(pieces, byte_ids, len(listed), model_type == _BPE, prefix)
 
+    def unknown_score(self) -> float:
+        return min((score for _, score in self.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
+
     def ranks(self) -> dict[str, int]:
         """Each piece's place in the order of merges, from 1. Equal scores share a rank."""
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
@@ -119,11 +124,6 @@ class WordCutter:
         is_start[1 : len(data)] = self._parts[_pairs(data)]
         is_start[borders] = True
         starts = np.flatnonzero(is_start)
-        for word in np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES):
-            start, end = starts[word : word + 2]
-            characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-            is_start[characters[:: MAX_WORD_BYTES // 4]] = True
-        starts = np.flatnonzero(is_start)
         words = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
         )

@@ -11,23 +11,27 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Batches, Columns, arrow_schema, chunks, offsets_of, record_batch
 from gustline.llm.blocks import Blocks
+from gustline.llm.long_words import LongWordEncoder
 from gustline.llm.piece_model import NEVER, PieceModel, Speller, Stage, WordCutter, merge_history
 from gustline.llm.tables import texts
 
+# Spark's fold takes time by the square of a word's length. Longer words are folded in Python.
+LONG_WORD_BYTES = 1024
 # A word is solved once for this many blocks, which bounds the list of those that wait for it.
 _BLOCKS_PER_GROUP = 1024
 _LATTICE_TASKS_PER_BLOCK = 6
 _CHUNK_BYTES = 2 << 20
-_UNKNOWN_PENALTY = 10.0
 # An edge is known by its span, which is its end times this number plus its start.
 _SPAN_BASE = 1 << 32
 _STAGES = "array<struct<reach long, since int, until int, deadline int>>"
@@ -36,11 +40,13 @@ _STAGES = "array<struct<reach long, since int, until int, deadline int>>"
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """`doc_id`, the `ids` of the whole text, and `round_trip`: whether they decode to it.
 
-    Every row gets a result, and a null or empty text has no ids. The ids are those of the
-    SentencePiece library, which also reads "▁" as a space. They can differ from it only inside
-    an unbroken word of over `MAX_WORD_BYTES`, and still decode exactly there.
+    Every row gets a result, a null or empty text has no ids, and an empty table gives an empty one.
+    The ids are those of the SentencePiece library, which also reads "▁" as a space, for texts and
+    words of any length. A text is held whole.
     """
     cutter, speller = WordCutter(model), Speller(model)
+    # Only a task that meets a long word loads this.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     blocks = Blocks(texts(docs))
     requests = blocks.ask(lambda rows: _distinct_words(rows, cutter), "word string")
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -57,7 +63,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     )
     encoded = blocks.answer(
         answers,
-        lambda rows, known: _assemble(rows, known, cutter, speller),
+        lambda rows, known: _assemble(rows, known, cutter, speller, shared),
         f"doc_id long, ids {narrow}, round_trip boolean",
     )
     return encoded.withColumn("ids", F.col("ids").cast("array<int>"))
@@ -155,7 +161,7 @@ def _likeliest_spans(lattice: Column, model: PieceModel) -> Column:
 
     Spark copies a fold's state at every step, so states hold spans and not paths.
     """
-    unknown = min((score for _, score in model.pieces.values()), default=0.0) - _UNKNOWN_PENALTY
+    unknown = model.unknown_score()
 
     def cell(score: Column, span: Column) -> Column:
         return F.array(F.struct(score.alias("score"), span.alias("span")))
@@ -239,15 +245,21 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _distinct_words(batches: Batches, cutter: WordCutter) -> pa.Array:
     found = [pc.unique(cutter.cut(c["text"])[0]) for c in chunks(batches, size=_CHUNK_BYTES)]
-    return pc.unique(pa.chunked_array(found, pa.large_string()))
+    words = pc.unique(pa.chunked_array(found, pa.large_string()))
+    return words.filter(pc.invert(_is_long(words)))
+
+
+def _is_long(words: pa.Array) -> pa.Array:
+    return pc.greater(pc.binary_length(words), LONG_WORD_BYTES)
 
 
 def _assemble(
-    batches: Batches, answers: pa.Table, cutter: WordCutter, speller: Speller
+    batches: Batches, answers: pa.Table, cutter: WordCutter, speller: Speller, model: Broadcast
 ) -> Iterator[Columns]:
+    encoder = cache(lambda: LongWordEncoder(PieceModel(**model.value)))
     for chunk in chunks(batches, size=_CHUNK_BYTES):
         words, offsets = cutter.cut(chunk["text"])
-        ids = _ids_of(words, answers)
+        ids = _ids_of(words, answers, lambda word: encoder().encode(word))
         borders = offsets_of(ids.value_lengths().to_numpy())[offsets].astype(np.int32)
         sequences = pa.ListArray.from_arrays(borders, ids.flatten())
         start = 0
@@ -257,9 +269,12 @@ def _assemble(
             yield part["doc_id"], own, pc.equal(decoded, part["text"])
 
 
-def _ids_of(words: pa.Array, answers: pa.Table) -> pa.ListArray:
+def _ids_of(words: pa.Array, answers: pa.Table, encode_long: Callable) -> pa.ListArray:
     """Each word's ids. The hash table is of these few words, and the block's answers probe it."""
     encoded = words.dictionary_encode()
+    if long := encoded.dictionary.filter(_is_long(encoded.dictionary)).to_pylist():
+        asked, ids = answers.select(["word", "ids"]), list(map(encode_long, long))
+        answers = pa.concat_tables([asked, pa.table([long, ids], asked.schema)])
     places = pc.index_in(answers["word"], value_set=encoded.dictionary.cast(pa.string()))
     needed = answers["ids"].filter(places.is_valid()).combine_chunks()
     return needed.take(pc.sort_indices(places.drop_null())).take(encoded.indices)

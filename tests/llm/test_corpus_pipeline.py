@@ -11,7 +11,7 @@ from gustline.llm import tables
 from gustline.llm.tables import among, one_row_each
 from tests.llm.corpus import documents, odd_documents, prose, table
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
+needs_model = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
 CLEAN = [(i, prose(i, 60)) for i in range(100, 200)]
 TOXIC = [(i, f"zorbwit {prose(i, 30)} quaxhead {prose(-i, 30)} zorbwit") for i in range(200, 230)]
@@ -41,7 +41,7 @@ def ids(rows) -> list[int]:
         ("exact_dedup", [-1, 2, 7, 9, 300]),
         ("simhash_dedup", [-1, 2, 3, 7, 9, 300, 301]),
         ("decontamination", [302]),
-        ("sentencepiece", []),
+        pytest.param("sentencepiece", [], marks=needs_model),
     ],
 )
 def test_each_stage_drops_its_cases_and_no_others(spark, data_dir, name, dropped):
@@ -52,6 +52,7 @@ def test_each_stage_drops_its_cases_and_no_others(spark, data_dir, name, dropped
     assert stage(spark, documents(spark, []), data_dir).count() == 0
 
 
+@needs_model
 def test_all_stages_in_a_row(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir).collect()
     assert ids(result) == [-10, 1, 4, 5, 6, 7, 8, *ids(CLEAN)]

@@ -8,16 +8,17 @@ import pytest
 import sentencepiece
 
 from gustline.llm.jobs import document_tokens, tokenize
-from gustline.llm.piece_model import DEFAULT_MODEL, MAX_WORD_BYTES, PieceModel
+from gustline.llm.long_words import LongWordEncoder
+from gustline.llm.piece_model import DEFAULT_MODEL, PieceModel
 from gustline.llm.sentence_pieces import decode, encode
 from gustline.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, odd_documents
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
-
 
 @pytest.fixture(scope="module")
 def library():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs TOKENIZER_DIR")
     path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
@@ -30,6 +31,8 @@ def toy_model(scores: dict[str, float], merges: bool) -> PieceModel:
 def encoded_pieces(spark, words: list[str], model: PieceModel) -> list[list[str]]:
     names = {number: piece for piece, (number, _) in model.pieces.items()}
     found = by_id(encode(documents(spark, enumerate(words)), model))
+    encoder = LongWordEncoder(model)
+    assert [found[i].ids for i in range(len(words))] == list(map(encoder.encode, words))
     return [[names[number] for number in found[i].ids] for i in range(len(words))]
 
 
@@ -44,11 +47,19 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
     assert {row.doc_id: row.ids for row in result} == {i: library.encode(t or "") for i, t in rows}
 
 
-def test_an_endless_word_and_the_space_mark(spark, library):
-    rows = [(1, "ab" * 20 * MAX_WORD_BYTES), (2, "é" * 3 * MAX_WORD_BYTES), (3, "a▁b")]
-    found = by_id(tokenize(documents(spark, rows)))
-    assert [found[i].round_trip for i in (1, 2, 3)] == [True, True, False]
-    assert found[3].ids == library.encode("a▁b")
+def test_endless_words_and_the_space_mark(spark, library):
+    bases = "".join(random.Random(1).choices("ACGT", k=100_000))
+    words = ["a" * 1025, "-" * 2000, bases[:3000], bases, "ab" * 20_000, "é" * 3000]
+    texts = [*words, f"a {bases[:1024]} b {'=' * 5001} a", "a▁b"]
+    found = sorted(tokenize(documents(spark, enumerate(texts))).collect())
+    assert [row.round_trip for row in found] == [True] * 7 + [False]
+    assert [row.ids for row in found] == library.encode(texts)
+
+
+def test_a_missing_model_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        PieceModel.load()
 
 
 def test_merges_in_any_order_and_with_ties(spark):
