@@ -5,11 +5,11 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+from collections.abc import Iterator
 
 # DER tags.
 INTEGER, BIT_STRING, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
-_MAX_DEPTH = 16
 
 # The identifiers under which PKCS #5 and PKCS #12 register password-based encryption.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
@@ -67,24 +67,35 @@ def is_signed_token(token: str) -> bool:
     return isinstance(algorithm, str) and len(signature) in SIGNATURE_SIZES.get(algorithm, ())
 
 
-def _der_values(data: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
+def is_ciphertext(data: bytes | None, vector: str) -> bool:
+    """Whether `data` is whole blocks of a cipher with this initialisation vector, given in hex."""
+    block = len(vector) // 2
+    return bool(data) and block in (8, 16) and len(data) % block == 0
+
+
+def _der_values(data: bytes) -> list[tuple[int, bytes]]:
     """The tags and contents that fill `data` exactly, with all nested lengths checked."""
-    values, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data) or depth > _MAX_DEPTH:
-            raise ValueError("cut off or nested too deeply")
-        tag, size = data[at], data[at + 1]
-        at += 2
+    waiting = list(_der_spans(data, 0, len(data)))
+    values = [(tag, data[start:end]) for tag, start, end in waiting]
+    while waiting:
+        tag, start, end = waiting.pop()
+        if tag & _CONSTRUCTED:
+            waiting += _der_spans(data, start, end)
+    return values
+
+
+def _der_spans(data: bytes, at: int, end: int) -> Iterator[tuple[int, int, int]]:
+    while at < end:
+        if at + 2 > end:
+            raise ValueError("a value is cut off")
+        tag, size, at = data[at], data[at + 1], at + 2
         if size >= 0x80:
             digits = size - 0x80
             size, at = int.from_bytes(data[at : at + digits]), at + digits
-        if at + size > len(data):
+        if at + size > end:
             raise ValueError("a length runs past its container")
-        content, at = data[at : at + size], at + size
-        if tag & _CONSTRUCTED:
-            _der_values(content, depth + 1)
-        values.append((tag, content))
-    return values
+        yield tag, at, at + size
+        at += size
 
 
 def _der_kind(data: bytes) -> str | None:
