@@ -3,50 +3,34 @@
 Containment is the share of an item's word shingles that a document has. Items are partitioned by
 size, and each partition has its own length of bottom-k MinHash sketch: one more than the shingles
 that its largest item may miss. A document that contains an item therefore has a hash of the item's
-sketch, so the search loses nothing. Candidates are then verified on the shingles' text.
+sketch, so the search loses nothing.
+
+Documents are read against a Bloom filter of the sketches, and the few hashes that pass are joined
+to the index. Only the candidates found there are read again, and verified on the shingles' text.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.arrays import Batches, Columns, chunks, map_batches
-from gustline.llm.tables import identified_texts, text_or_empty
+from gustline.llm.bloom import BloomFilter
+from gustline.llm.tables import among, identified_texts, text_or_empty
 from gustline.llm.words import WordReader, Words
 from gustline.operators.joins import lookup
 from gustline.sources.folders import materialize
 
 PARTITIONS_PER_DOUBLING = 2
-# The probe table takes one byte a slot. Once it is crowded it lets more through, and loses nothing.
-MAX_SLOT_BITS = 24
-_SLOTS_PER_SHINGLE = 1024
-_ONLY_VERIFIES, _EMPTY = 254, 255
+# Bits of filter for each hash: every shingle of the corpus meets the first, and few the second.
+SKETCH_BITS, SHINGLE_BITS = 32, 10
 _ROUNDING = 1e-9
-
-
-@dataclass(frozen=True)
-class _Probe:
-    """For each slot of the hash space, the smallest partition that has a sketch hash in it."""
-
-    slots: Broadcast[np.ndarray]
-    widths: tuple[int, ...]
-    threshold: float
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        slots = self.slots.value
-        return slots[(hashes & len(slots) - 1).view(np.int64)]
-
-    def largest_partitions(self, shingles: np.ndarray) -> np.ndarray:
-        """The last partition whose items could fit into texts with so many shingles."""
-        sizes = np.maximum(shingles, 1) / self.threshold
-        return np.minimum(np.log2(sizes) * PARTITIONS_PER_DOUBLING + 1e-6, _ONLY_VERIFIES - 1)
+# Rows with one id may have different texts, which are searched apart.
+_TEXT = ["doc_id", "text_hash"]
 
 
 def find_leaks(
@@ -56,26 +40,26 @@ def find_leaks(
 
     Case and punctuation are ignored. An item with fewer than `shingle_words` words must stand in
     the document as a whole phrase. Null texts, texts without words and documents without an id
-    match nothing, and repeated rows give one pair.
+    match nothing, repeated rows give one pair, and empty tables give no pair. A very long document
+    is read in overlapping parts, with the same result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     shingled = _shingle_items(items, shingle_words)
     distinct = shingled.dropDuplicates(["wording"])
     index = materialize(_sketch(distinct, threshold))
-    probe = _probe_table(index, threshold)
-
-    ddl = "doc_id long, hashes array<long>, found array<string>"
-    searched = map_batches(identified_texts(docs), lambda rows: _search(rows, probe), ddl)
-    suspects = materialize(searched.withColumn("suspect", F.monotonically_increasing_id()))
-    hits = suspects.select("suspect", F.size("found").alias("n"), F.explode("hashes").alias("hash"))
-    candidates = (
-        lookup(hits, index.where("in_sketch").select("hash", "wording", "size"), ["hash"])
-        .where(F.col("n") >= _needed(F.col("size"), threshold))
-        .select("suspect", "wording")
+    sketches, widths = index.where("in_sketch"), index.agg(F.collect_set("width")).first()[0]
+
+    rows = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    hits = sketch_hits(rows, BloomFilter.of(sketches, SKETCH_BITS), widths)
+    candidates = materialize(
+        lookup(hits, sketches.select("hash", "wording", "size"), ["hash"])
+        .where(F.col("words") >= _needed(F.col("size"), threshold))
+        .select(*_TEXT, "wording")
         .distinct()
     )
-    evidence = candidates.join(suspects.select("suspect", "doc_id", "found"), "suspect")
+    found = _known_phrases(among(rows, candidates), BloomFilter.of(index, SHINGLE_BITS), widths)
+    evidence = candidates.join(found, _TEXT)
     compared = lookup(evidence, distinct.select("wording", "shingles"), ["wording"])
     shared, size = F.size(F.array_intersect("shingles", "found")), F.size("shingles")
     leaks = compared.where(shared >= _needed(size, threshold)).select(
@@ -143,40 +127,43 @@ def _sketch(items: DataFrame, threshold: float) -> DataFrame:
     return lookup(rows, sharing, ["hash"]).withColumn("in_sketch", place <= length).drop("sharing")
 
 
-def _probe_table(index: DataFrame, threshold: float) -> _Probe:
-    """A table of at most 2**MAX_SLOT_BITS bytes, whatever the size of the benchmark."""
-    count, widths = index.agg(F.count("*"), F.collect_set("width")).first()
-    size = 1 << min(math.ceil(math.log2((count + 1) * _SLOTS_PER_SHINGLE)), MAX_SLOT_BITS)
-    partition = F.when(F.col("in_sketch"), F.col("partition")).otherwise(_ONLY_VERIFIES)
-    filled = (
-        index.groupBy(F.col("hash").bitwiseAND(size - 1).cast("int").alias("slot"))
-        .agg(F.min(partition).cast("short").alias("partition"))
-        .toArrow()
-    )
-    slots = np.full(size, _EMPTY, np.uint8)
-    slots[filled["slot"].to_numpy()] = filled["partition"].to_numpy()
-    return _Probe(index.sparkSession.sparkContext.broadcast(slots), tuple(widths), threshold)
-
-
-def _search(batches: Batches, probe: _Probe) -> Iterator[Columns]:
-    """For documents that hit a sketch: those hashes, and the shingles that any item may have."""
-    reader = WordReader()
-    for chunk in chunks(batches):
-        words = reader.read(chunk["text"])
-        reach = probe.largest_partitions(np.diff(words.offsets))
-        hits: dict[int, set[int]] = {}
-        found: dict[int, set[str]] = {}
-        for width in probe.widths:
-            firsts, hashes = words.shingles(width)
-            partitions = probe.look_up(hashes)
-            known = partitions != _EMPTY
-            firsts, hashes, owners = firsts[known], hashes[known], words.owners(firsts[known])
-            in_sketch = partitions[known] <= reach[owners]
-            signed = hashes[in_sketch].view(np.int64)
-            for text, value in zip(owners[in_sketch].tolist(), signed.tolist()):
-                hits.setdefault(text, set()).add(value)
-            for text in np.unique(owners[in_sketch]).tolist():
-                found.setdefault(text, set()).update(_phrases(words, text, width, firsts, hashes))
-        if hits:
-            ids = chunk["doc_id"].take(list(hits))
-            yield ids, [sorted(hits[text]) for text in hits], [sorted(found[text]) for text in hits]
+def sketch_hits(rows: DataFrame, sketches: BloomFilter, widths: Sequence[int]) -> DataFrame:
+    """Each `hash` of a text that passes the filter, and a bound on the text's number of `words`."""
+
+    def search(batches: Batches) -> Iterator[Columns]:
+        reader = WordReader()
+        for chunk in chunks(batches):
+            sizes, hits = np.zeros(chunk.num_rows, np.int64), set()
+            for words in reader.read_in_parts(chunk["text"], max(widths, default=1) - 1):
+                sizes += np.diff(words.offsets)
+                for _, firsts, hashes in _passing(words, sketches, widths):
+                    hits.update(zip(words.owners(firsts).tolist(), hashes.view(np.int64).tolist()))
+            if hits:
+                owners, hashes = map(list, zip(*hits))
+                yield *chunk.select(_TEXT).take(owners).columns, sizes[owners], hashes
+
+    return map_batches(rows, search, "doc_id long, text_hash long, words long, hash long")
+
+
+def _known_phrases(rows: DataFrame, shingles: BloomFilter, widths: Sequence[int]) -> DataFrame:
+    """For each text, the shingles `found` in it that some item may have."""
+
+    def spell(batches: Batches) -> Iterator[Columns]:
+        reader = WordReader()
+        for chunk in chunks(batches):
+            found = defaultdict(set)
+            for words in reader.read_in_parts(chunk["text"], max(widths, default=1) - 1):
+                for width, firsts, _ in _passing(words, shingles, widths):
+                    for text, first in zip(words.owners(firsts).tolist(), firsts.tolist()):
+                        found[text].add(words.phrase(first, width))
+            yield *chunk.select(_TEXT).columns, [list(found[row]) for row in range(len(chunk))]
+
+    return map_batches(rows, spell, "doc_id long, text_hash long, found array<string>")
+
+
+def _passing(words: Words, known: BloomFilter, widths: Sequence[int]) -> Iterator[tuple]:
+    """For each width, the first words and the hashes of the shingles that pass the filter."""
+    for width in widths:
+        firsts, hashes = words.shingles(width)
+        passed = known.passing(hashes)
+        yield width, firsts[passed], hashes[passed]

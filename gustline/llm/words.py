@@ -1,17 +1,31 @@
 """Finding and hashing the words of many texts at once.
 
-A word is a run of letters, marks and digits, compared in lower case.
+A word is a run of letters, marks and digits, compared in lower case. In scripts that are written
+without spaces, each character is a word.
 """
 
 from __future__ import annotations
 
+import codecs
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from gustline.llm.arrays import RollingHash, mix, offsets_of, ranges
+from gustline.llm.arrays import CHUNK_BYTES, RollingHash, flat_bytes, mix, offsets_of, ranges
+
+# Ranges of code points, each end exclusive: Thai and Lao, Myanmar, Khmer, kana, and ideographs.
+UNSPACED = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+)
 
 
 @dataclass(frozen=True)
@@ -53,13 +67,41 @@ class WordReader:
         self._folding = np.zeros(0, np.uint32)
 
     def read(self, texts: pa.Array) -> Words:
-        strings = texts.to_pylist()
+        return self._split(texts.to_pylist())
+
+    def read_in_parts(self, texts: pa.Array, overlap: int = 0) -> Iterator[Words]:
+        """`read`, but a single long text comes in parts of about `CHUNK_BYTES` or one word.
+
+        A part begins with the last `overlap` words of the one before. Its `text_starts` are
+        shifted, so that positions less that start count from the beginning of the whole text.
+        """
+        data, _ = flat_bytes(texts)
+        if len(texts) != 1 or len(data) <= CHUNK_BYTES:
+            yield self.read(texts)
+            return
+        decoder, text, passed, at = codecs.getincrementaldecoder("utf-8")(), "", 0, 0
+        while at < len(data):
+            size = max(CHUNK_BYTES, len(text))
+            text, at = text + decoder.decode(data[at : at + size].tobytes()), at + size
+            words = self._split([text], goes_on=at < len(data))
+            yield replace(words, text_starts=words.text_starts - passed)
+            done = len(words.starts) - overlap
+            resume = int(words.ends[done - 1] - words.text_starts[0]) if done > 0 else 0
+            text, passed = text[resume:], passed + resume
+
+    def _split(self, strings: list[str], goes_on: bool = False) -> Words:
+        """If the last string `goes_on`, its last word may be cut off and is left out."""
         text_starts = offsets_of([len(text) + 1 for text in strings]) + 1
         joined = " ".join(["", *strings, ""]).encode("utf-32-le")
         folded = self._fold(np.frombuffer(joined, np.uint32))
         inside = folded != 0
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        starts, ends = edges[0::2], edges[1::2]
+        parts = inside[1:] != inside[:-1]
+        if folded.max() >= UNSPACED[0][0]:
+            alone = np.searchsorted(np.ravel(UNSPACED), folded, "right") % 2 == 1
+            parts |= alone[1:] | alone[:-1]
+        edges = np.flatnonzero(parts) + 1
+        whole = slice(-1 if goes_on else None)
+        starts, ends = edges[inside[edges]][whole], edges[inside[edges - 1]][whole]
         self._hash.load(folded)
         hashes = self._hash.between(starts, ends)
         offsets = np.searchsorted(starts, text_starts)

@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gustline.llm import decontamination
-from gustline.llm.decontamination import find_leaks
+from gustline.llm import bloom
+from gustline.llm.decontamination import SKETCH_BITS, find_leaks, sketch_hits
 from gustline.llm.jobs import benchmark_leaks
 from gustline.llm.tables import read_table
 from tests.llm.corpus import documents, identified, odd_documents, prose, table
@@ -28,9 +29,9 @@ def all_against_all(docs, items, threshold=0.8) -> list[tuple[int, int, float]]:
     return sorted(found)
 
 
-@pytest.mark.parametrize(("threshold", "slot_bits"), [(0.8, 24), (0.5, 6)])
-def test_the_search_equals_all_against_all(spark, monkeypatch, threshold, slot_bits):
-    monkeypatch.setattr(decontamination, "MAX_SLOT_BITS", slot_bits)
+@pytest.mark.parametrize(("threshold", "filter_bits"), [(0.8, 1 << 28), (0.5, 64)])
+def test_the_search_equals_all_against_all(spark, monkeypatch, threshold, filter_bits):
+    monkeypatch.setattr(bloom, "MAX_BITS", filter_bits)
     chance, preamble = random.Random(7), prose(999, 8)
     sizes = [chance.randint(5, 70) for _ in range(40)]
     items = [(i, f"{preamble * (i % 2)} {prose(500 + i, size)}") for i, size in enumerate(sizes)]
@@ -54,6 +55,20 @@ def test_the_threshold_itself_is_enough(spark):
     assert leaks.collect() == [(1, 7, 0.8)]
 
 
+def test_an_item_is_found_in_a_script_without_spaces(spark):
+    item = "下列哪一种动物在冬天会换毛"
+    docs = documents(spark, [(1, f"今天的题目是{item}请大家回答abc"), (2, "下列哪一种植物在春天会开花")])
+    assert find_leaks(docs, table(spark, "benchmark", [(7, f"{item}？")])).collect() == [(1, 7, 1)]
+
+
+def test_ten_million_unrelated_shingles_make_few_suspects(spark):
+    # A sketch has up to three tenths of an item's shingles.
+    sketches = spark.range(3_000_000).select(F.xxhash64("id").alias("hash"))
+    docs = documents(spark, [(n, prose(n, 500)) for n in range(1000)])
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    assert sketch_hits(rows, bloom.BloomFilter.of(sketches, SKETCH_BITS), [5]).count() < 10
+
+
 def test_empty_tables(spark):
     items = table(spark, "benchmark", [(1, prose(1, 9))])
     assert find_leaks(documents(spark, []), items).count() == 0
