@@ -9,8 +9,10 @@ how surprising each passage is for a text of its length. Those surprises make th
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -18,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.arrays import Batches, Columns, chunks, map_batches, mix
-from gustline.llm.tables import texts
+from gustline.llm.arrays import Batches, Columns, chunks, map_batches, mix, offsets_of
+from gustline.llm.tables import among, texts
 from gustline.llm.words import WordReader, Words
+from gustline.operators.joins import lookup
 from gustline.sources.folders import materialize
 
 # A word is also known by its first letters, so that unseen inflections score too.
@@ -34,10 +37,17 @@ WORD_COST = 0.01
 # A passage is reported if a clean text of that length has one as strong at most this often.
 SIGNIFICANCE = 0.05
 
-_SKETCH_WORDS = 5
+# Examples are near copies if they have this share of their shingles of five words in common.
+NEAR_COPY_SIMILARITY = 0.8
+_SHINGLE_WORDS = 5
+# The min-hashes in each band. Wide bands pair close copies even among texts that share a passage.
+_BANDS = (1, 1, 2, 4, 8)
 _MAX_TALLIED_TERMS = 1 << 20
 _PASSAGES = "array<struct<start long, end long, score double, e_value double>>"
 
+# The first code point of a segment, the end of its last word, and its score.
+Segment = tuple[int, int, float]
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -52,11 +62,7 @@ class Lexicon:
         """The terms that score. With `own_label`, as if one example with it had not been seen."""
         toxic = np.maximum(self.toxic - (own_label == 1), 0)
         clean = np.maximum(self.clean - (own_label == 0), 0)
-        toxic_total, clean_total = (total + 1 for total in self.totals)
-        toxic = toxic + PRIOR_STRENGTH * toxic_total / (toxic_total + clean_total)
-        clean = clean + PRIOR_STRENGTH * clean_total / (toxic_total + clean_total)
-        log_odds = np.log(toxic / toxic_total) - np.log(clean / clean_total)
-        weights = log_odds - STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean) - LEAST_LOG_ODDS
+        weights = _weight(toxic, clean, self.totals, np)
         return pd.Series(weights[weights > 0], self.terms[weights > 0])
 
 
@@ -91,14 +97,12 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 1 << 19
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> ToxicityModel:
     """Learn from the documents that have a `toxic` label of 0 or 1; of several, the highest.
 
-    At most `max_examples` labels are used, chosen by a hash of the id, and the `max_terms` terms
-    that most toxic examples have. Copies and most near copies count as one example, or their rare
-    words would pass for slurs. Without toxic examples, nothing scores as toxic.
+    At most `max_examples` labels are used, chosen by a hash of the id. Every term that scores in
+    them is kept. Copies and verified near copies count as one example, or their rare words would
+    pass for slurs. Without toxic examples, nothing scores as toxic.
     """
     examples = _examples(docs, labels, max_examples)
     counts = materialize(
@@ -107,8 +111,10 @@ def train(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     totals = tuple(total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
-    common = counts.where("toxic > 1").orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
-    lexicon = Lexicon(*(column.to_numpy() for column in common.columns), totals)
+    # A term scores highest when one of the clean examples that have it is left out.
+    highest = _weight(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), totals, F)
+    scoring = counts.where(highest > -1e-9).toArrow()
+    lexicon = Lexicon(*(column.to_numpy() for column in scoring.columns), totals)
 
     # Each example is scored as if it had not been learned from, so the calibration is honest.
     left_out = [lexicon.weights(own_label=label) for label in (0, 1)]
@@ -131,15 +137,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, `score` from 0 to 1, `predicted` and the significant `passages`, for every row.
 
     Only the text is an input of the score. A passage has its code points, its segment score and
-    its E-value. A null or empty text has no passages and the lowest score. Nothing is shuffled.
+    its E-value. A null or empty text has no passages and the lowest score, and an empty table gives
+    an empty one. Nothing is shuffled. A very long text is read in parts, with the same result, and
+    only its words that score are held all at once.
     """
 
     def score(batches: Batches) -> Iterator[Columns]:
         reader = WordReader()
         for chunk in chunks(batches):
-            words = reader.read(chunk["text"])
-            found = _segments(words, _word_scores(reader, words, model.weights))
-            judged = [_judge(words, text, segments, model) for text, segments in enumerate(found)]
+            found = zip(*_segments(reader, chunk["text"], model.weights))
+            judged = [_judge(length, segments, model) for length, segments in found]
             yield chunk["doc_id"], *zip(*judged)
 
     scored = map_batches(texts(docs), score, f"doc_id long, score double, passages {_PASSAGES}")
@@ -168,32 +175,72 @@ def maximal_segments(lows: Sequence[float], highs: Sequence[float]) -> list[tupl
     return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
+def _weight(toxic, clean, totals: tuple[int, int], functions: ModuleType):
+    """The score of terms with these counts, which are arrays for numpy and columns for Spark."""
+    toxic_total, clean_total = (total + 1 for total in totals)
+    toxic = toxic + PRIOR_STRENGTH * toxic_total / (toxic_total + clean_total)
+    clean = clean + PRIOR_STRENGTH * clean_total / (toxic_total + clean_total)
+    log_odds = functions.log(toxic / toxic_total) - functions.log(clean / clean_total)
+    return log_odds - STANDARD_ERRORS * functions.sqrt(1 / toxic + 1 / clean) - LEAST_LOG_ODDS
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """`text` and `label` of one document for each smallest shingle hash. Broadcasts `limit` ids."""
-    sample = (
+    """`doc_id`, `text` and `label` of all but the near copies. Broadcasts `limit` ids."""
+    sample = materialize(
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    labelled = texts(docs).join(F.broadcast(sample), "doc_id")
-    sketches = map_batches(labelled, _sketch, "doc_id long, label int, sketch long")
-    chosen = sketches.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id"))
-    ids = materialize(chosen.select("doc_id", "label").distinct())
-    return texts(docs).join(F.broadcast(ids), "doc_id").select("text", "label")
+    copies = _near_copies(texts(docs).join(F.broadcast(sample), "doc_id"))
+    ids = materialize(sample.join(copies, "doc_id", "anti"))
+    return texts(docs).join(F.broadcast(ids), "doc_id")
+
+
+def _near_copies(labelled: DataFrame) -> DataFrame:
+    """Each `doc_id` that is a near copy of the first example with its label and one sketch."""
+    group = ["label", "sketch"]
+    sketches = materialize(map_batches(labelled, _sketch, "doc_id long, label int, sketch long"))
+    firsts = sketches.groupBy(*group).agg(F.min("doc_id").alias("first"))
+    paired = lookup(sketches, firsts, group).where("doc_id != first")
+    pairs = materialize(paired.select("doc_id", "first").distinct())
+    involved = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id"))
+    ddl = "doc_id long, own array<long>"
+    shingles = materialize(map_batches(among(labelled, involved), _shingle, ddl))
+    compared = lookup(pairs.join(shingles, "doc_id"), shingles.toDF("first", "other"), ["first"])
+    shared, both = (F.size(join("own", "other")) for join in (F.array_intersect, F.array_union))
+    return compared.where(shared >= NEAR_COPY_SIMILARITY * both).select("doc_id")
+
+
+def _shingle_sets(reader: WordReader, strings: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's shingles. A text too short for one has the sum of its words."""
+    found, sums = [[] for _ in strings], np.zeros(len(strings), np.uint64)
+    for words in reader.read_in_parts(strings, _SHINGLE_WORDS - 1):
+        np.add.at(sums, words.owners(np.arange(len(words.hashes))), words.hashes)
+        firsts, hashes = words.shingles(_SHINGLE_WORDS)
+        for own, part in zip(found, np.split(hashes, np.searchsorted(firsts, words.offsets[1:-1]))):
+            own.append(part)
+    joined = map(np.concatenate, found)
+    return [own if len(own) else sums[text : text + 1] for text, own in enumerate(joined)]
 
 
 def _sketch(batches: Batches) -> Iterator[Columns]:
+    """For each text, a digest of all its shingles and one of each band of its min-hashes."""
+    reader, multipliers = WordReader(), mix(np.arange(1, sum(_BANDS) + 1, dtype=np.uint64)) | 1
+    for chunk in chunks(batches):
+        sets = _shingle_sets(reader, chunk["text"])
+        hashes, starts = np.concatenate(sets), offsets_of([len(own) for own in sets])[:-1]
+        least = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers]
+        bands = np.add.reduceat(least, offsets_of(_BANDS)[:-1])
+        for sketches in (np.add.reduceat(hashes, starts), *bands):
+            yield chunk["doc_id"], chunk["label"], sketches.view(np.int64)
+
+
+def _shingle(batches: Batches) -> Iterator[Columns]:
     reader = WordReader()
     for chunk in chunks(batches):
-        words = reader.read(chunk["text"])
-        # A text too short for a shingle is told apart by the sum of its words.
-        sketches = np.zeros(chunk.num_rows, np.uint64)
-        np.add.at(sketches, words.owners(np.arange(len(words.hashes))), words.hashes)
-        firsts, hashes = words.shingles(_SKETCH_WORDS)
-        np.minimum.at(sketches, words.owners(firsts), hashes >> 32)
-        yield chunk["doc_id"], chunk["label"], sketches.view(np.int64)
+        yield chunk["doc_id"], [own.view(np.int64) for own in _shingle_sets(reader, chunk["text"])]
 
 
 def _terms(reader: WordReader, words: Words) -> np.ndarray:
@@ -204,11 +251,13 @@ def _terms(reader: WordReader, words: Words) -> np.ndarray:
 def _tally(batches: Batches) -> Iterator[Columns]:
     reader, waiting = WordReader(), []
     for chunk in chunks(batches):
-        words = reader.read(chunk["text"])
-        terms = _terms(reader, words).ravel()
-        owners = np.tile(words.owners(np.arange(len(words.hashes))), 2)
-        first = ~pd.Index(terms.view(np.uint64) ^ mix(owners.astype(np.uint64))).duplicated()
-        waiting.append((terms[first], chunk["label"].to_numpy()[owners[first]]))
+        terms = owners = np.zeros(0, np.int64)
+        for words in reader.read_in_parts(chunk["text"]):
+            terms = np.append(terms, _terms(reader, words))
+            owners = np.append(owners, np.tile(words.owners(np.arange(len(words.hashes))), 2))
+            first = ~pd.Index(terms.view(np.uint64) ^ mix(owners.astype(np.uint64))).duplicated()
+            terms, owners = terms[first], owners[first]
+        waiting.append((terms, chunk["label"].to_numpy()[owners]))
         if sum(len(terms) for terms, _ in waiting) > _MAX_TALLIED_TERMS:
             yield _count_terms(waiting)
             waiting = []
@@ -224,17 +273,32 @@ def _count_terms(parts: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
 
 def _word_scores(reader: WordReader, words: Words, weights: pd.Series) -> np.ndarray:
     places = weights.index.get_indexer(_terms(reader, words).ravel())
-    return np.append(weights.to_numpy(), 0.0)[places].reshape(2, -1).max(axis=0) - WORD_COST
-
-
-def _segments(words: Words, scores: np.ndarray) -> Iterator[list[tuple[int, int, float]]]:
-    """For each text, the first word, last word and score of its maximal segments."""
-    for start, end in zip(words.offsets[:-1], words.offsets[1:]):
-        own = scores[start:end]
-        positive = np.flatnonzero(own > 0)
-        highs = np.cumsum(own)[positive] if len(positive) else own[:0]
-        found = maximal_segments((highs - own[positive]).tolist(), highs.tolist())
-        yield [(start + positive[i], start + positive[j], score) for i, j, score in found]
+    return np.append(weights.to_numpy(), 0.0)[places].reshape(2, -1).max(axis=0)
+
+
+def _segments(
+    reader: WordReader, strings: pa.Array, weights: pd.Series
+) -> tuple[np.ndarray, list[list[Segment]]]:
+    """Each text's number of words, and its maximal segments."""
+    lengths, found = np.zeros(len(strings), np.int64), defaultdict(list)
+    for words in reader.read_in_parts(strings):
+        scores = _word_scores(reader, words, weights)
+        scoring = np.flatnonzero(scores)
+        for word, text in zip(scoring.tolist(), words.owners(scoring).tolist()):
+            number, origin = lengths[text] + word - words.offsets[text], words.text_starts[text]
+            span = words.starts[word] - origin, words.ends[word] - origin
+            found[text].append((number, scores[word], *span))
+        lengths += np.diff(words.offsets)
+    return lengths, [_scan(found[text]) if text in found else [] for text in range(len(lengths))]
+
+
+def _scan(scoring: list[tuple]) -> list[Segment]:
+    """The maximal segments of a text, from the number, score and span of each word that scores."""
+    numbers, scores, starts, ends = map(np.array, zip(*scoring))
+    highs, gains = np.cumsum(scores) - (numbers + 1) * WORD_COST, scores - WORD_COST
+    highs, gains, starts, ends = (values[gains > 0] for values in (highs, gains, starts, ends))
+    found = maximal_segments((highs - gains).tolist(), highs.tolist())
+    return [(starts[first], ends[last], score) for first, last, score in found]
 
 
 def _try_out(batches: Batches, weights_by_label: list[pd.Series]) -> Iterator[Columns]:
@@ -242,10 +306,9 @@ def _try_out(batches: Batches, weights_by_label: list[pd.Series]) -> Iterator[Co
     for chunk in chunks(batches):
         for label, weights in enumerate(weights_by_label):
             own = chunk.filter(pa.array(chunk["label"].to_numpy() == label))
-            words = reader.read(own["text"])
-            found = _segments(words, _word_scores(reader, words, weights))
+            lengths, found = _segments(reader, own["text"], weights)
             scores = [[score for _, _, score in segments] for segments in found]
-            yield own["label"], np.diff(words.offsets), scores
+            yield own["label"], lengths, scores
 
 
 def _calibrate(clean_trials: DataFrame) -> Calibration:
@@ -274,17 +337,10 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), max(float(fit[1]), 0.0)
 
 
-def _judge(
-    words: Words, text: int, segments: list[tuple[int, int, float]], model: ToxicityModel
-) -> tuple[float, list[tuple]]:
+def _judge(length: int, segments: list[Segment], model: ToxicityModel) -> tuple[float, list[tuple]]:
     if not segments:
         return model.probability(0), []
-    length, origin = words.offsets[text + 1] - words.offsets[text], words.text_starts[text]
     scores = np.array([score for _, _, score in segments])
     e_values = np.exp(model.calibration.log_e_values(scores, length))
-    passages = [
-        (words.starts[first] - origin, words.ends[last] - origin, score, e_value)
-        for (first, last, score), e_value in zip(segments, e_values)
-        if e_value <= SIGNIFICANCE
-    ]
+    passages = [(*own, value) for own, value in zip(segments, e_values) if value <= SIGNIFICANCE]
     return model.probability(model.calibration.surprises(scores, length).sum()), passages

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -10,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gustline.llm import toxicity
 from gustline.llm.jobs import document_toxicity, judge_toxicity
 from gustline.llm.tables import read_table
 from gustline.llm.toxicity import is_held_out, maximal_segments, score_toxicity, train
@@ -72,6 +75,64 @@ def test_copies_do_not_make_their_rare_words_toxic(spark, model):
     assert (row.predicted, row.passages) == (0, [])
 
 
+def test_only_verified_near_copies_are_left_out(spark):
+    shared = prose(1, 60)
+    rows = [(n, f"{shared} {prose(n + 100, 30)}") for n in range(20)]
+    rows += [(20, rows[5][1] + " more"), (21, rows[5][1]), (22, "a b"), (23, "A, b"), (24, "a c")]
+    labels = table(spark, "labels", [(n, None, 1) for n, _ in rows])
+    kept = toxicity._examples(documents(spark, rows), labels, 100).collect()
+    assert sorted(row.doc_id for row in kept) == [*range(20), 22, 24]
+
+
+def test_the_model_and_its_scores_equal_a_plain_computation(spark):
+    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 20)) for n in range(100)]
+    rows[1] = (1, f"{prose(1, 20)} zorbface")
+    labels = {n: int(n % 4 == 0) for n, _ in rows}
+    docs = documents(spark, rows)
+    model = train(docs, table(spark, "labels", [(n, None, label) for n, label in labels.items()]))
+
+    def terms(word: str) -> set[str]:
+        return {word, f"stem {word[:4]}"}
+
+    counts = [Counter(), Counter()]
+    for n, text in rows:
+        counts[labels[n]].update(set().union(*map(terms, text.split())))
+    totals = [own.total() + 1 for own in counts]
+
+    def weight(term: str, without: int | None) -> float:
+        seen = [max(counts[k][term] - (k == without), 0) for k in (0, 1)]
+        clean, toxic = (seen[k] + 2 * totals[k] / sum(totals) for k in (0, 1))
+        log_odds = math.log(toxic / totals[1] * totals[0] / clean)
+        return max(log_odds - 1.5 * math.sqrt(1 / toxic + 1 / clean) - 1, 0)
+
+    def segments(text: str, without: int | None) -> list[float]:
+        scores = [max(weight(t, without) for t in terms(word)) - 0.01 for word in text.split()]
+        return [score for _, _, score in best_segments(scores)]
+
+    clean = [text for n, text in rows if not labels[n]]
+    by_chance = [1.0, *(score for text in clean for score in segments(text, 0))]
+    rate = len(by_chance) / (sum(len(text.split()) for text in clean) + 100)
+    decay = len(by_chance) / sum(by_chance)
+
+    def evidence(text: str, without: int | None) -> float:
+        words = len(text.split())
+        expected = (rate * words * math.exp(-decay * score) for score in segments(text, without))
+        return math.log1p(sum(math.log1p(1 / e_value) for e_value in expected))
+
+    def probability(x: float) -> float:
+        return 1 / (1 + math.exp(-model.intercept - model.slope * x))
+
+    assert len(model.weights) == sum(weight(term, None) > 0 for term in counts[1])
+    # The logistic fit is where the gradient of its penalised likelihood vanishes.
+    trials = [(evidence(text, labels[n]), labels[n]) for n, text in rows]
+    errors = [(x, label - probability(x)) for x, label in trials]
+    gradient = sum(error for _, error in errors), sum(x * error for x, error in errors)
+    assert gradient == pytest.approx(((model.intercept + 2) / 10, (model.slope - 1) / 10), abs=1e-4)
+    scored = by_id(score_toxicity(docs, model))
+    expected = [probability(evidence(text, None)) for _, text in rows]
+    assert [scored[n].score for n, _ in rows] == pytest.approx(expected, abs=1e-5)
+
+
 def test_odd_documents_are_clean(spark, model):
     scored = score_toxicity(documents(spark, odd_documents()), model).collect()
     assert len(scored) == len(odd_documents())
