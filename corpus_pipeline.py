@@ -8,38 +8,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.llm.arrays import bound_batches
 from gustline.llm.decontamination import find_leaks
 from gustline.llm.exact_dedup import exact_duplicates
-from gustline.llm.jobs import judge_toxicity, tokenize
+from gustline.llm.jobs import judge_toxicity, open_table, tokenize
 from gustline.llm.simhash import near_duplicates
-from gustline.llm.tables import among, one_row_each, read_table
+from gustline.llm.tables import among, one_row_each
 from gustline.sources.folders import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids that a model learned from `labels` rejects. Rows without an id stay."""
-    scored = judge_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    scored = judge_toxicity(docs, open_table(spark, sf_dir, "labels"))
     return among(docs, materialize(scored.where("predicted = 1").select("doc_id")), "anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts keep the smallest id, and one row for it. Rows without an id go."""
+    bound_batches(spark)
     return one_row_each(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of linked fingerprints keep the smallest id, and one row for it. Rows without an id go."""
+    bound_batches(spark)
     return one_row_each(docs, near_duplicates(docs).where("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids whose text contains an item of `benchmark`. Rows without an id stay."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    leaks = find_leaks(docs, open_table(spark, sf_dir, "benchmark"))
     return among(docs, materialize(leaks.select("doc_id")), "anti")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `ids` and `n_tokens`, and whether the ids decode to its text."""
+    bound_batches(spark)
     return tokenize(docs)
 
 
@@ -54,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = open_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

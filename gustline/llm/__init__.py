@@ -1,7 +1,9 @@
 """Preparing text for language models: filtering, deduplicating, formatting and tokenizing.
 
 The operators take DataFrames and read only the columns that they name, so other columns may have
-any name. A null text counts as empty. Nothing else in the library imports this package.
+any name. A null text counts as empty, and an empty table gives an empty result. No text is cut,
+however long; a task holds it whole unless the operator says that it reads in slices. Nothing else
+in the library imports this package.
 """
 
 import sys

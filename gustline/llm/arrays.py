@@ -30,7 +30,6 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order that `ddl` names them."""
     schema = arrow_schema(ddl)
-    bound_batches(rows.sparkSession)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
@@ -45,7 +44,8 @@ def bound_batches(spark: SparkSession) -> None:
     """Have rows sent to Python in batches of `BATCH_BYTES`, unless the session names a size.
 
     Batches of documents otherwise grow to tens of megabytes. Their buffers lie outside the heap,
-    are too large for the JVM's pool, and stay with the process long after they are freed.
+    are too large for the JVM's pool, and stay with the process long after they are freed. The
+    jobs and the pipeline call this; the operators leave the caller's session as it is.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

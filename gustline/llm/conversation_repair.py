@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm import turn_edits
-from gustline.llm.arrays import bound_batches
 from gustline.llm.tables import text_or_empty
 from gustline.sources.folders import work_folder
 
@@ -95,7 +94,6 @@ def report_repairs(turns: DataFrame, waiting_bytes: int = WAITING_BYTES) -> Data
 def _stream(
     turns: DataFrame, waiting_bytes: int, finish: Callable[[Frames], Frames], types: dict[str, str]
 ) -> DataFrame:
-    bound_batches(turns.sparkSession)
     # Arrow knows Hadoop's s3a scheme as s3.
     scratch = work_folder(turns.sparkSession).uri().replace("s3a://", "s3://", 1)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import language_id, perplexity, toxicity
+from gustline.llm.arrays import bound_batches
 from gustline.llm.chat import format_chats
 from gustline.llm.collocations import mine_collocations
 from gustline.llm.decontamination import find_leaks
@@ -19,10 +20,16 @@ from gustline.llm.suffix_dedup import remove_repeats
 from gustline.llm.tables import among, read_table
 
 
+def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, and set the session up to send its texts to Python in small batches."""
+    bound_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    trusted = among(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
+    docs = open_table(spark, data_dir, "documents")
+    trusted = among(docs, open_table(spark, data_dir, "labels").where("quality = 1"))
     return perplexity.classify_quality(docs, perplexity.train(trusted))
 
 
@@ -34,7 +41,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         (total - F.size(F.array_remove("spans.kind", kind))).alias(f"n_{kind}")
         for kind in PLAIN_KINDS
     ]
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return scan_secrets(open_table(spark, data_dir, "documents")).select(
         "doc_id",
         *counts,
         F.sha2(describe_spans(plain), 256).alias("base_sha256"),
@@ -44,15 +51,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+    return extract_main_text(open_table(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path"
     )
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of those held out."""
-    docs = read_table(spark, data_dir, "documents")
-    return judge_toxicity(docs, read_table(spark, data_dir, "labels"))
+    docs = open_table(spark, data_dir, "documents")
+    return judge_toxicity(docs, open_table(spark, data_dir, "labels"))
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -64,23 +71,23 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other continues, rendered as ChatML."""
-    return format_chats(read_table(spark, data_dir, "conversations"))
+    return format_chats(open_table(spark, data_dir, "conversations"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
-    return exact_duplicates(read_table(spark, data_dir, "documents"))
+    return exact_duplicates(open_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that have 80% or more of the five-word shingles of a benchmark item."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = (open_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs, items)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
-    return tokenize(read_table(spark, data_dir, "documents"))
+    return tokenize(open_table(spark, data_dir, "documents"))
 
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -92,7 +99,7 @@ def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeats of 200 bytes or more, and a digest of what is left."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(open_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -104,14 +111,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its group at a distance of up to two bits."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return near_duplicates(read_table(spark, data_dir, "documents")).select(
+    return near_duplicates(open_table(spark, data_dir, "documents")).select(
         "doc_id", digits.alias("fingerprint"), "component_id"
     )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third of them that is held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = open_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -119,4 +126,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 most closely knit phrases, of those that occur 100 times or more."""
-    return mine_collocations(read_table(spark, data_dir, "documents"))
+    return mine_collocations(open_table(spark, data_dir, "documents"))

@@ -108,7 +108,8 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `lang`, `n_bytes` and `perplexity` per byte, for every row of `docs`.
 
     The end of a text is predicted too, so an empty text has a perplexity, usually a high one. The
-    model stays sharded by gram: each block of documents joins its distinct grams to it.
+    model stays sharded by gram: each block of documents joins its distinct grams to it. A very long
+    text is scored in slices, with the same result. An empty table gives an empty one.
     """
     order = model.order
     blocks = Blocks(texts(docs, F.col("lang").cast("string")))
@@ -157,15 +158,26 @@ def _discount(counts: DataFrame, order: int) -> Column:
     return F.array(*by_length)[F.col("length") - 1][F.least("count", F.lit(3)).cast("int") - 1]
 
 
-def _grams(values: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends at each byte and at each text's end, and how many each text has."""
+def _grams(values: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram that ends at each byte and at each text's end, and how many each text has.
+
+    Those of a single text come in slices.
+    """
     strings = byte_strings(values)
     counts = np.array([len(text) + 1 for text in strings], np.int64)
-    padded = b"".join(BEGIN * (order - 1) + text + END for text in strings) + bytes(8)
+    marked = (part for text in strings for part in (BEGIN * (order - 1), text, END))
+    padded = b"".join([*marked, bytes(8)])
     eights = np.ndarray(len(padded) - 7, ">u8", padded, strides=1)
-    starts = ranges(offsets_of(counts + order - 1)[:-1], counts)
-    grams = eights[starts].astype(np.uint64) >> 8 * (8 - order)
-    return grams.view(np.int64) | 1 << 8 * order, counts
+    for done in range(0, counts[0], _CHUNK_BYTES) if len(counts) == 1 else [0]:
+        sizes = np.minimum(counts - done, _CHUNK_BYTES) if len(counts) == 1 else counts
+        starts = ranges(offsets_of(counts + order - 1)[:-1] + done, sizes)
+        grams = eights[starts].astype(np.uint64) >> 8 * (8 - order)
+        yield grams.view(np.int64) | 1 << 8 * order, sizes
+
+
+def _all_grams(batches: Batches, order: int) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
+        yield from (grams for grams, _ in _grams(chunk["text"], order))
 
 
 def _ending(grams: np.ndarray, length: int) -> np.ndarray:
@@ -175,8 +187,7 @@ def _ending(grams: np.ndarray, length: int) -> np.ndarray:
 
 def _tally(batches: Batches, order: int) -> Iterator[Columns]:
     seen = counts = np.zeros(0, np.int64)
-    for chunk in chunks(batches, size=_CHUNK_BYTES):
-        codes, grams = pd.factorize(_grams(chunk["text"], order)[0])
+    for codes, grams in map(pd.factorize, _all_grams(batches, order)):
         places, seen = pd.factorize(np.concatenate([seen, grams]))
         counts = np.bincount(places, np.concatenate([counts, np.bincount(codes)])).astype(np.int64)
         if len(seen) > _MAX_TALLIED_GRAMS:
@@ -187,8 +198,8 @@ def _tally(batches: Batches, order: int) -> Iterator[Columns]:
 
 def _needed_grams(batches: Batches, order: int) -> pa.Array:
     longest = np.zeros(0, np.int64)
-    for chunk in chunks(batches, size=_CHUNK_BYTES):
-        longest = pd.unique(np.concatenate([longest, _grams(chunk["text"], order)[0]]))
+    for grams in _all_grams(batches, order):
+        longest = pd.unique(np.concatenate([longest, grams]))
     endings = [pd.unique(_ending(longest, length)) for length in range(1, order + 1)]
     contexts = [grams >> 8 for grams in endings]
     return pa.array(np.sort(pd.unique(np.concatenate(endings + contexts))))
@@ -200,12 +211,14 @@ def _score(batches: Batches, answers: pa.Table, order: int) -> Iterator[Columns]
     shares = np.append(answers["share"].to_numpy(), 0.0)
     backoffs = np.append(answers["backoff"].to_numpy(), 1.0)
     for chunk in chunks(batches, size=_CHUNK_BYTES):
-        grams, counts = _grams(chunk["text"], order)
-        codes, distinct = pd.factorize(grams)
-        probability = np.full(len(distinct), 1 / SYMBOLS)
-        for length in range(1, order + 1):
-            places, ending = pd.factorize(_ending(distinct, length), sort=True)
-            share, backoff = shares[find(known, ending)], backoffs[find(known, ending >> 8)]
-            probability = share[places] + backoff[places] * probability
-        totals = np.add.reduceat(np.log(probability)[codes], offsets_of(counts)[:-1])
+        totals = counts = 0
+        for grams, sizes in _grams(chunk["text"], order):
+            codes, distinct = pd.factorize(grams)
+            probability = np.full(len(distinct), 1 / SYMBOLS)
+            for length in range(1, order + 1):
+                places, ending = pd.factorize(_ending(distinct, length), sort=True)
+                share, backoff = shares[find(known, ending)], backoffs[find(known, ending >> 8)]
+                probability = share[places] + backoff[places] * probability
+            totals += np.add.reduceat(np.log(probability)[codes], offsets_of(sizes)[:-1])
+            counts += sizes
         yield chunk["doc_id"], chunk["lang"], counts - 1, np.exp(-totals / counts)

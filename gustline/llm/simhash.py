@@ -8,7 +8,8 @@ every link. A variant's group is no larger than a ball, however many copies a te
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -27,7 +28,9 @@ SEED = 42
 # Beyond this distance a ball has tens of thousands of variants.
 MAX_DISTANCE = 4
 
-_HASHES_AT_ONCE = 1 << 15
+# Small enough that 16 bits can count the words of a slice.
+_SLICE_BYTES = 1 << 16
+_REST_OF_WORD = re.compile(rb"\S*")
 _VARIANTS_PER_TASK = 2_000_000
 
 
@@ -37,18 +40,27 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are parted by ASCII white space, and A to Z are lowered. A text with too few words is one
     shingle, and one with no words has the fingerprint zero.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    count = len(words) - width + 1 if words else 0
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8", count)
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, count, _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    votes, count = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "little", signed=True)
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """The text's shingles, from one slice of it at a time."""
+    words, start, any_found = [], 0, False
+    while start < len(text):
+        end = _REST_OF_WORD.match(text, start + _SLICE_BYTES).end()
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= width:
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+            words, any_found = words[len(words) - width + 1 :], True
+    if words and not any_found:
+        yield [b" ".join(words)]
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """`doc_id` and `fingerprint` for every row that has an id."""
 
@@ -91,7 +103,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """`doc_id`, `fingerprint` and `component_id`, the smallest id that links lead to.
 
     Texts without words share the fingerprint zero and are linked like any others. Repeated rows
-    each get a result, and rows without an id are left out.
+    each get a result, rows without an id are left out, and an empty table gives an empty one. A
+    very long text is read in slices, with the same result.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -18,6 +18,7 @@ def test_chunks_join_small_batches_and_cut_large_ones():
 
 
 def test_long_texts_reach_python_in_small_batches(spark):
+    bound_batches(spark)
     texts = spark.range(0, 400, numPartitions=1).select(F.repeat(F.lit("x"), 20_000).alias("text"))
     sizes = map_batches(texts, lambda batches: ([[b.nbytes]] for b in batches), "size long")
     assert sizes.agg(F.max("size")).first()[0] < 2 * BATCH_BYTES

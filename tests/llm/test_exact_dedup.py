@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+
 import duckdb
 import numpy as np
 import pytest
@@ -9,7 +13,7 @@ from gustline.definitions import sql_definition
 from gustline.llm.exact_dedup import KEY_BITS, Directory, TextIndex, exact_duplicates
 from gustline.llm.jobs import exact_copies
 from gustline.llm.tables import read_table
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, identified, odd_documents, prose
 
 SPACED = ["a b", "a \t\r\n\x0b\x0cb", " a b", "\n\na b", "a b ", "A b", "a b", "a\x1cb"]
 ROWS = [
@@ -32,6 +36,18 @@ def test_groups_equal_their_definition(spark, rows):
     assert_as_defined(exact_duplicates(docs), docs)
 
 
+def test_groups_equal_those_of_a_dictionary(spark):
+    groups = defaultdict(list)
+    for doc_id, text in identified(ROWS):
+        groups[re.sub("[ \t-\r]+", " ", text).encode()].append(doc_id)
+    expected = [
+        (doc_id, min(ids), len(ids), place == 0, hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(sorted(ids))
+    ]
+    assert sorted(exact_duplicates(documents(spark, ROWS)).collect()) == sorted(expected)
+
+
 def test_the_job_equals_its_definition(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_as_defined(exact_copies(spark, data_dir), read_table(spark, data_dir, "documents"))

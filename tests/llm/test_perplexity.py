@@ -17,7 +17,7 @@ from gustline.llm.perplexity import (
     perplexities,
     train,
 )
-from gustline.llm.tables import read_table, texts
+from gustline.llm.tables import among, read_table, texts
 from tests.llm.corpus import by_id, documents, odd_documents, prose
 
 
@@ -87,6 +87,18 @@ def test_each_language_has_its_own_threshold_and_ties_stay(spark):
     assert judged[10].threshold > judged[0].threshold
 
 
+@pytest.mark.parametrize("quantile", [0.5, 0.9])
+def test_thresholds_are_the_quantiles_of_a_plain_sort(spark, quantile):
+    model = train(documents(spark, [(seed, prose(seed, 200)) for seed in range(5)]), 2)
+    rows = [(n, prose(n % 170, 1 + n % 17), ["aa", "bb", None][n % 3]) for n in range(400)]
+    judged = classify_quality(documents(spark, rows), model, quantile).collect()
+    for row in judged:
+        own = sorted(other.perplexity for other in judged if other.lang == row.lang)
+        exact = own[math.ceil(quantile * len(own)) - 1]
+        assert exact <= row.threshold <= exact * 1.00025
+        assert row.kept == (row.perplexity <= row.threshold)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train(nothing, 2)
@@ -111,3 +123,12 @@ def test_documents_labelled_bad_are_the_ones_rejected(spark, data_root):
     judged = document_quality(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.45
+
+
+def test_held_out_documents_are_told_apart_too(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.01", n) for n in ("documents", "labels"))
+    held_out = F.col("doc_id") % 3 == 0
+    model = train(among(docs, labels.where("quality = 1").where(~held_out)))
+    judged = classify_quality(docs, model).join(labels.where(held_out), "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] > 0.95 and kept[0] < 0.5
