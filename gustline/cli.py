@@ -11,13 +11,15 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from gustline import jobs
-from gustline.feed import TURBINES
-from gustline.plans.daily_run import PERIODS, run_daily
+from gustline.feed import DELIVERY, TURBINES
+from gustline.plans.daily_run import PERIODS, delivery_report, run_daily, withdraw_now
+from gustline.plans.sites import run_sites
 from gustline.plans.target import Target
-from gustline.plans.withdrawal import withdraw
 from gustline.session import build_session, local_session
 from gustline.sources.folders import SharedPath
 
+_RUN_OPTIONS = "full_refresh reread period recovery buckets target database own_columns".split()
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -28,22 +30,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "jobs":
         for name in jobs.__all__:
             print(f"{name:30}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
-    elif options.command == "run":
-        run_daily(
-            _session(options),
-            options.landing,
-            options.root,
-            options.target,
-            replace(TURBINES, bounds_first=options.bounds_first),
-            options.full_refresh,
-            period=options.period,
-            recovery=options.recovery,
-            database=options.database,
-        )
-    elif options.command == "withdraw":
+    elif options.command in ("run", "run-sites"):
+        chosen = {name: getattr(options, name) for name in _RUN_OPTIONS if name in options}
+        feed = replace(TURBINES, bounds_first=options.bounds_first)
+        run = run_daily if options.command == "run" else run_sites
+        run(_session(options), options.landing, options.root, feed=feed, **chosen)
+    elif options.command in ("withdraw", "deliveries"):
         spark = _session(options)
-        files = spark.createDataFrame([(name,) for name in options.files], "_source_file string")
-        withdraw(Target(SharedPath(spark, options.root), options.target), files)
+        target = Target.stored(SharedPath(spark, options.root), options.target)
+        if options.command == "withdraw":
+            named = [(name, options.delivery) for name in options.files]
+            files = spark.createDataFrame(named, "_source_file string, _delivery bigint")
+            withdraw_now(target, files)
+        else:
+            delivery_report(target).orderBy(*DELIVERY, ascending=False).show(options.rows, False)
     else:
         job = getattr(jobs, options.name)
         if options.output and "output" not in inspect.signature(job).parameters:
@@ -67,17 +67,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", help="take in new CSV files and bring all tables up to date")
-    run.add_argument("--landing", required=True, help="folder in which the CSV files arrive")
-    run.add_argument("--full-refresh", action="store_true", help="build all tables anew")
-    run.add_argument("--bounds-first", action="store_true", help="enforce bounds before scoring")
-    run.add_argument("--period", choices=PERIODS, default="day", help="of the summary")
-    run.add_argument("--recovery", action="store_true", help="count drifted and repaired records")
-    run.add_argument("--database", help="keep views of the tables in this database")
-
-    retract = commands.add_parser("withdraw", help="keep files out of the tables from the next run")
+    run.add_argument("--database", help="enter the tables in this database of Spark's catalog")
+    run.add_argument("--own-columns", action="store_true", help="pin the first file's columns")
+    sites = commands.add_parser("run-sites", help="do a run for each folder of the landing folder")
+    for add in (run.add_argument, sites.add_argument):
+        add("--landing", required=True, help="folder in which the CSV files arrive")
+        add("--full-refresh", action="store_true", help="build all derived tables anew")
+        add("--reread", action="store_true", help="in a full refresh, read the landed files again")
+        add("--bounds-first", action="store_true", help="enforce bounds before scoring")
+        add("--period", choices=PERIODS, default="day", help="of the summary")
+        add("--recovery", action="store_true", help="count drifted and repaired records")
+        add("--buckets", type=int, help="parts of a day that are rewritten on their own")
+
+    retract = commands.add_parser("withdraw", help="take files out of the published tables")
     retract.add_argument("files", nargs="+", help="paths below the landing folder")
-    for command in (run, retract):
+    retract.add_argument("--delivery", type=int, help="only this one of a path's files, from 1")
+    report = commands.add_parser("deliveries", help="show what became of the files that landed")
+    report.add_argument("--rows", type=int, default=50, help="how many, the last paths first")
+    for command in (run, sites, retract, report):
         command.add_argument("--root", required=True, help="folder with the tables of all targets")
+    for command in (run, retract, report):
         command.add_argument("--target", default="dev", help="which copy of them (default: dev)")
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")

@@ -15,7 +15,9 @@ _PACKAGE = Path(__file__).parent
 def sql_definition(job: str) -> str | None:
     """One statement that gives the result of `job`, or None if SQL cannot state it."""
     path = next(_PACKAGE.glob(f"*/{job}.sql"), None)
-    if path is None:
-        return None
+    return path and with_shared_definitions(path.read_text(encoding="utf-8"))
+
+
+def with_shared_definitions(query: str) -> str:
     shared = (_PACKAGE / "shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{query})"

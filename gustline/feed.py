@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Where a stored record came from: the run that took it in and the file that held it.
 LINEAGE = ("_ingested_at", "_source_file")
+# One version of a landed file: its path, and how many files had landed there by then.
+DELIVERY = ("_source_file", "_delivery")
+
+
+def lineage_of(rows: DataFrame) -> list[str]:
+    """The columns of `LINEAGE` and `DELIVERY` that `rows` have."""
+    return [name for name in dict.fromkeys([*LINEAGE, *DELIVERY]) if name in rows.columns]
 
 
 @dataclass(frozen=True)
@@ -79,6 +87,14 @@ class Feed:
         """One not-null rule per field."""
         return tuple(Rule(f"valid_{name}", f"`{name}` IS NOT NULL", name) for name in self.fields)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> Feed:
+        values = json.loads(text)
+        return cls(**values | {"bounds": tuple(Rule(**rule) for rule in values["bounds"])})
+
     def with_bound(self, name: str, condition: str) -> Feed:
         """The same feed with another condition for the bound called `name`."""
         if name not in {rule.name for rule in self.bounds}:

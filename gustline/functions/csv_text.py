@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # A comma and the field after it: quoted, where a cut-off line may lack the closing quote, or bare.
 _FIELD = r',("(?:[^"]++|"")*+(?:"(?=,|\z)|\z)|[^,]*+)'
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?\z'
+# The first line that is not blank, without a byte order mark and without its line end.
+_HEADER_LINE = r"(?s)\A\uFEFF?+(?:\s*\n)?+([^\n]*?\S[^\n]*?)\r?(?:\n|\z)"
 _EMPTY = ("", '"', '""')
 
 
@@ -41,6 +43,11 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
+def content_header(content: Column) -> Column:
+    """The `header_names` of a whole file's text; null if it has none."""
+    return header_names(F.nullif(F.regexp_extract(content, _HEADER_LINE, 1), F.lit("")))
+
+
 def positions_of(names: Sequence[str], header: Column) -> Column:
     """Where each name first stands in a header, whatever its case and outer spaces; else -1."""
     plain = F.transform(header, lambda name: F.lower(F.trim(name)))

@@ -1,5 +1,6 @@
 """Every job that runs on a data folder: `job(spark, data_dir)` returns a DataFrame."""
 
+from gustline.anomalies.backtest import anomaly_rule_backtest
 from gustline.anomalies.baselines import median_based_anomalies, trailing_week_anomalies
 from gustline.anomalies.clipping import sigma_clipped_baseline
 from gustline.anomalies.daily import (
@@ -50,6 +51,7 @@ from gustline.plans.daily_run import (
     daily_run_end_to_end,
     daily_run_metrics,
     recovery_run_end_to_end,
+    stream_batch_metrics,
 )
 from gustline.plans.history import history_merge
 from gustline.plans.late_data import (
@@ -62,7 +64,10 @@ from gustline.plans.rehearsals import (
     full_refresh_by_target,
     hourly_summary_switchover,
     incremental_run_restart,
+    published_anomaly_join,
+    reporting_tables_publish,
 )
+from gustline.plans.sites import site_columns_run
 from gustline.plans.views import (
     anomaly_report,
     rule_quarantine,

@@ -8,6 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import DAY
+from gustline.operators.rules import any_of
+
 
 def distinct_days(rows: DataFrame, date: Column) -> list[str]:
     """The values of `date` as ISO text. Runs a job."""
@@ -15,6 +18,17 @@ def distinct_days(rows: DataFrame, date: Column) -> list[str]:
     return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
 
 
+def within_days(time: str, days: Iterable[str]) -> Column:
+    """Whether `time` is on one of the UTC `days`, as ranges that Parquet's statistics can test."""
+    numbers = np.unique(np.array(list(days), "datetime64[D]").astype(np.int64))
+    runs = np.split(numbers, np.flatnonzero(np.diff(numbers) > 1) + 1) if len(numbers) else []
+
+    def reached(day: np.int64) -> Column:
+        return F.col(time) >= F.timestamp_seconds(F.lit(int(day) * DAY))
+
+    return any_of(reached(run[0]) & ~reached(run[-1] + 1) for run in runs)
+
+
 def shifted_days(days: Iterable[str], offsets: list[int]) -> set[str]:
     """Each of `days` moved by each of `offsets`. Unlike `datetime`, numpy knows year 0."""
     return {str(np.datetime64(day) + offset) for day in days for offset in offsets}

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.feed import LINEAGE, TURBINES, Feed
+from gustline.feed import TURBINES, Feed, lineage_of
 from gustline.functions.casts import strict_cast
 from gustline.functions.csv_text import list_where
 from gustline.operators.rules import REASONS, keep
@@ -21,12 +23,32 @@ def failed_casts(feed: Feed = TURBINES) -> dict[str, Column]:
     return {name: F.col(name).isNotNull() & typed(name).isNull() for name in feed.fields}
 
 
-def with_typed_columns(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
-    """Add `<field>_typed` beside every field, null where the text is blank or malformed."""
-    casts = [
-        strict_cast(F.col(name), sql_type).alias(f"{name}_typed")
-        for name, sql_type in feed.fields.items()
+def field_positions(columns: Sequence[str], feed: Feed = TURBINES) -> dict[str, int]:
+    """Where each field first stands among `columns`, whatever its case; -1 if it is absent."""
+    first = {column.lower(): at for at, column in reversed(list(enumerate(columns)))}
+    return {name: first.get(name.lower(), -1) for name in feed.fields}
+
+
+def fields_by_name(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+    """The feed's fields and the lineage of records with any columns. An absent field is null."""
+    columns = [f"`{column.replace('`', '``')}`" for column in raw.columns]
+    fields = [
+        (F.col(columns[at]) if at >= 0 else F.lit(None).cast("string")).alias(name)
+        for name, at in field_positions(raw.columns, feed).items()
     ]
+    return raw.select(*fields, *lineage_of(raw))
+
+
+def with_typed_columns(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+    """Add `<field>_typed` beside every field, null where the text is blank or malformed.
+
+    A field that has its type already keeps its value.
+    """
+
+    def cast(name: str, sql_type: str) -> Column:
+        return F.col(name) if (name, sql_type) in raw.dtypes else strict_cast(F.col(name), sql_type)
+
+    casts = [cast(*field).alias(f"{field[0]}_typed") for field in feed.fields.items()]
     # Later filters cannot be pushed through a generator, so they reuse these values instead of
     # each parsing the text again.
     return raw.select("*", F.inline(F.array(F.struct(*casts))))
@@ -45,9 +67,8 @@ def cleanse(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
 
 def malformed_records(raw: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """The records with text that does not cast, unchanged and with the failing fields listed."""
-    lineage = [name for name in LINEAGE if name in raw.columns]
     return (
         with_typed_columns(raw, feed)
-        .select(*feed.names, list_where(failed_casts(feed)).alias(REASONS), *lineage)
+        .select(*feed.names, list_where(failed_casts(feed)).alias(REASONS), *lineage_of(raw))
         .where(F.col(REASONS) != "")
     )

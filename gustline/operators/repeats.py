@@ -9,7 +9,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.csv_text import list_where
 from gustline.operators.joins import union
 from gustline.operators.rules import REASONS, broken_reasons
-from gustline.operators.timeline import SLICES_PER_DAY, Days, in_every_slice, split_by_load
+from gustline.operators.timeline import SLICES_PER_DAY, Crowded, Days, in_every_slice, split_by_load
 from gustline.sources.folders import materialize
 
 DUPLICATE = "duplicate"
@@ -17,9 +17,9 @@ DUPLICATE = "duplicate"
 MAX_BROADCAST_KEYS = 10_000
 
 
-def with_copies(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+def with_copies(readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None) -> DataFrame:
     """Add `copies`, the number of rows that share the row's key."""
-    parts = split_by_load(readings, feed)
+    parts = split_by_load(readings, feed, crowded=crowded)
     return union(_counted(part).select(*readings.columns, "copies") for part in parts)
 
 
@@ -40,14 +40,16 @@ def _counted(part: Days) -> DataFrame:
     return known.withColumn("copies", F.coalesce("copies", F.count("*").over(rest)))
 
 
-def suspect_readings(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+def suspect_readings(
+    readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None
+) -> DataFrame:
     """The readings that break a bound or share their key, with the reasons.
 
     Every copy of a repeated key is listed, including the one that validation keeps.
     """
     reasons = {**broken_reasons(feed.bounds), DUPLICATE: F.col("copies") > 1}
     return (
-        with_copies(readings, feed)
+        with_copies(readings, feed, crowded)
         .select(*readings.columns, list_where(reasons).alias(REASONS))
         .where(F.col(REASONS) != "")
     )

@@ -15,7 +15,7 @@ from gustline.functions.clock import utc_date
 from gustline.functions.stats import beyond, exact_sigma, z_score
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, keep
-from gustline.operators.timeline import Days, Timeline, split_by_load, timelines
+from gustline.operators.timeline import Crowded, Days, Timeline, split_by_load, timelines
 
 SCORE = ["deviation_sigmas", "is_anomaly"]
 
@@ -52,7 +52,9 @@ def with_score(days: Days, name: str, value: Column, **totals: Column) -> Days:
     return days.with_rows(scored.drop("_stddev", "_least", "_greatest"))
 
 
-def scored_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:
+def scored_timelines(
+    readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None
+) -> list[Timeline]:
     """Deduped readings with their score, flag and context.
 
     Rows out of bounds are still there, and have shifted their day's baseline, unless the feed
@@ -67,7 +69,7 @@ def scored_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timelin
         flagged = rows.select("*", *_flags(F.col("_score"), feed)).drop("_score")
         return line.with_rows(flagged.withColumnRenamed("_score_mean", mean))
 
-    lines = timelines(readings, feed, in_bounds if feed.bounds_first else None)
+    lines = timelines(readings, feed, in_bounds if feed.bounds_first else None, crowded)
     return [scored(line) for line in lines]
 
 
@@ -76,15 +78,15 @@ def validated_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Time
     return [line.with_rows(keep(line.rows, feed.bounds)) for line in lines]
 
 
-def score(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+def score(readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None) -> DataFrame:
     """`scored_timelines` as one frame: the input's columns, the score and its context."""
     columns = [*readings.columns, *SCORE, *context_columns(feed)]
-    return union(line.rows.select(*columns) for line in scored_timelines(readings, feed))
+    return union(line.rows.select(*columns) for line in scored_timelines(readings, feed, crowded))
 
 
-def validate(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+def validate(readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None) -> DataFrame:
     """One scored, in-bounds row per key."""
-    return keep(score(readings, feed), feed.bounds)
+    return keep(score(readings, feed, crowded), feed.bounds)
 
 
 def list_anomalies(validated: DataFrame, feed: Feed = TURBINES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import HOUR, period_start, utc_date
 from gustline.operators.joins import union
-from gustline.operators.timeline import valid_timelines
+from gustline.operators.timeline import Crowded, valid_timelines
 
 
 def summary_measures(feed: Feed = TURBINES) -> dict[str, Column]:
@@ -46,6 +46,7 @@ def summarise_hours(validated: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     return summarise(validated, [feed.entity, hour], feed)
 
 
-def daily_summary(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+def daily_summary(readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None) -> DataFrame:
     """One summary row per entity and UTC date, straight from typed readings."""
-    return union(summarise(line.rows, line.day, feed) for line in valid_timelines(readings, feed))
+    lines = valid_timelines(readings, feed, crowded)
+    return union(summarise(line.rows, line.day, feed) for line in lines)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
@@ -31,6 +31,10 @@ MAX_CROWDED_ENTITIES = 10_000
 SLICE_SECONDS = 300
 SLICES_PER_DAY = DAY // SLICE_SECONDS
 
+# The crowded entities if the caller knows them, or None to have them counted. A wrong list costs
+# time, and never changes a result.
+Crowded = list | None
+
 
 @dataclass(frozen=True)
 class Days:
@@ -110,12 +114,16 @@ def in_every_slice(facts: DataFrame) -> DataFrame:
     return facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES_PER_DAY - 1))))
 
 
+def crowded_day_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(CROWDED_DAY_SETTING, str(CROWDED_DAY_ROWS)))
+
+
 def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
     """The entities that have a day too large for one task, up to one beyond the limit.
 
     Runs a job.
     """
-    most = int(readings.sparkSession.conf.get(CROWDED_DAY_SETTING, str(CROWDED_DAY_ROWS)))
+    most = crowded_day_rows(readings.sparkSession)
     largest = (
         readings.groupBy(feed.entity, period_number(feed.time, DAY))
         .count()
@@ -129,13 +137,14 @@ def crowded_entities(readings: DataFrame, feed: Feed = TURBINES) -> list:
 
 
 def split_by_load(
-    readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
+    readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None, crowded: Crowded = None
 ) -> list[Days]:
     """The typed readings that pass `where`, as ordinary days and, if there are any, crowded ones.
 
     No entity has readings in both parts, so a job handles each on its own and unions the results.
     """
-    crowded = crowded_entities(readings, feed)
+    if crowded is None:
+        crowded = crowded_entities(readings, feed)
     kept = readings if where is None else readings.where(where)
     dated = kept.withColumn("date", utc_date(feed.time))
     if not crowded:
@@ -151,7 +160,7 @@ def split_by_load(
 
 
 def timelines(
-    readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None
+    readings: DataFrame, feed: Feed = TURBINES, where: Column | None = None, crowded: Crowded = None
 ) -> list[Timeline]:
     """The parts of `split_by_load`, deduped. A row without entity or time is on no timeline."""
 
@@ -166,12 +175,14 @@ def timelines(
             rows = materialize(rows.withColumn("_slice", slice_of_day(feed)))
         return Timeline(rows, feed, part.crowded)
 
-    return [deduped(part) for part in split_by_load(readings, feed, where)]
+    return [deduped(part) for part in split_by_load(readings, feed, where, crowded)]
 
 
-def valid_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:
+def valid_timelines(
+    readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None
+) -> list[Timeline]:
     """Timelines of the fields that validation would keep, without the cost of scoring them."""
-    return timelines(readings.select(*feed.names), feed, all_hold(feed.bounds))
+    return timelines(readings.select(*feed.names), feed, all_hold(feed.bounds), crowded)
 
 
 def usable_timelines(readings: DataFrame, feed: Feed = TURBINES) -> list[Timeline]:

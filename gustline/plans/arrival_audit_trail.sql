@@ -5,7 +5,7 @@ WITH lines AS (
             unnest(pieces) AS line_text, generate_subscripts(pieces, 1) AS line_no
         FROM (
             SELECT file_path,
-                regexp_split_to_array(regexp_replace(content, '^\x{FEFF}|\r$', '', 'g'), '\r?\n') AS pieces
+                regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS pieces
             FROM csv_files
         )
     )

@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from gustline.feed import TURBINES, Feed
+from gustline.feed import DELIVERY, TURBINES, Feed
+from gustline.operators.casting import fields_by_name
 from gustline.plans import views
+from gustline.plans.catalog import register
+from gustline.plans.publishing import REPORTS, Publication, published_tables
 from gustline.plans.recovery import recover
 from gustline.plans.target import Target
-from gustline.plans.withdrawal import reopen_withdrawn_days
-from gustline.quality.runs import flow_counts
+from gustline.plans.withdrawal import reopen_withdrawn_days, withdraw
+from gustline.quality.runs import flow_counts, stream_batches
 from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, work_folder
+from gustline.sources.store import Table
 from gustline.sources.tables import stream_table
 from gustline.streaming.audit import append_alerts, append_audit_trail
 from gustline.streaming.cleansing import append_cast_quarantine, append_cleansed
-from gustline.streaming.ingest import append_raw
+from gustline.streaming.flows import follow
+from gustline.streaming.ingest import append_raw, receive
 
-# The tables that a run may leave out, to catch up later. The last two need a landing folder.
+# What a run may leave out, to catch up later. The trail and the alerts need a landing folder.
 READING_OUTPUTS = ("cast_quarantine", "rule_quarantine", "anomalies", "summary")
-OUTPUTS = (*READING_OUTPUTS, "audit_trail", "alerts")
-PERIODS = {"day": views.refresh_daily_summary, "hour": views.refresh_hourly_summary}
+OUTPUTS = (*READING_OUTPUTS, "audit_trail", "alerts", "published")
+PERIODS = {"day": "daily_summary", "hour": "hourly_summary"}
 
 
 def run_daily(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: str | DataFrame | Table,
     root: str,
     target: str = "dev",
     feed: Feed = TURBINES,
@@ -39,94 +47,166 @@ def run_daily(
     period: str = "day",
     recovery: bool = False,
     database: str | None = None,
+    own_columns: bool = False,
+    buckets: int | None = None,
+    reread: bool = False,
 ) -> Target:
     """Take in what is new in `source`, bring the tables of `target` up to date, and stop.
 
-    `source` is a landing folder of CSV files, or a stream of raw records that are already stored
-    elsewhere. Every table keeps its own progress, so a run that was interrupted anywhere is
+    `source` is a landing folder of CSV files, or a stream or table of records that are already
+    stored elsewhere. Every table keeps its own progress, so a run that was interrupted anywhere is
     completed by the next, and a run without new input changes nothing. With `full_refresh` all
-    input is read again into new tables, which is how a change of rules takes effect.
-
-    `period` chooses the daily or the hourly summary; the first run after a switch backfills it.
-    With `recovery`, the records of refused files and repairable ones count too. With `database`,
-    the tables get views there that any SQL client can read.
+    records are worked into new tables, which is how a change of rules takes effect. Only with
+    `reread` are they also read from the landing folder again, as far as it still has them.
+
+    `period` chooses the daily or the hourly summary; the first run after a switch backfills it,
+    and both stay current from then on. The summaries and anomalies are published as plain Parquet,
+    and a table that was published once is kept current by every run, whatever its `outputs`. With
+    `database`, the tables are entered in that database of the catalog, now and in later runs.
+
+    With `recovery`, the records of refused files and repairable ones count too. With
+    `own_columns`, the raw columns are those of the first delivery instead of the feed's fields,
+    which are then found by name; until a file with a header has landed, no table is made. Days
+    are split into `buckets`, by default as many as suit the largest day of the first run.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     if period not in PERIODS:
         raise ValueError(f"the period is one of {sorted(PERIODS)}")
-    if recovery and isinstance(source, DataFrame):
+    if recovery and not isinstance(source, str):
         raise ValueError("recovery needs the landed files")
-    outputs = {*outputs, "audit_trail", "cast_quarantine"} if recovery else outputs
-    tables = Target(SharedPath(spark, root), target, feed, full_refresh)
+    if reread and not full_refresh:
+        raise ValueError("only a full refresh can read the landed files again")
+    outputs = {*outputs, "audit_trail", "cast_quarantine"} if recovery else {*outputs}
+    outputs |= {"published"} if database else set()
+    tables = Target(SharedPath(spark, root), target, feed, full_refresh, reread)
     tables.pin_feed()
-    try:
-        if isinstance(source, DataFrame):
+    with _logged(tables):
+        if not isinstance(source, str):
             split(source, tables, outputs)
-        else:
+        elif receive(SharedPath(spark, source), tables, own_columns):
             _take_in(SharedPath(spark, source), tables, outputs)
+        else:
+            return tables
         if recovery:
             recover(tables)
-        refresh(tables, outputs, period)
+        refresh(tables, outputs, period, buckets, database)
+    return tables
+
+
+def withdraw_now(tables: Target, files: DataFrame) -> None:
+    """`withdraw` some deliveries, and take them out of every derived and published table."""
+    withdraw(tables, files)
+    if tables.is_complete():
+        tables.pin_feed()
+        stored = tables.tables()
+        periods = [period for period, name in PERIODS.items() if name in stored]
+        with _logged(tables):
+            refresh(tables, [*stored, "summary"] if periods else stored, *periods[:1])
+
+
+@contextmanager
+def _logged(tables: Target) -> Iterator[None]:
+    try:
+        yield
     except Exception as error:
-        tables.log.record(None, {"status": "FAILED"}, str(error))
+        tables.log.close("FAILED", str(error))
         raise
-    tables.mark_complete()
-    if database:
-        tables.publish(database)
-    tables.log.record(None, {"status": "COMPLETED"})
-    return tables
+    tables.log.close("COMPLETED")
 
 
 def _take_in(landing: SharedPath, tables: Target, outputs: Collection[str]) -> None:
+    def ingest() -> None:
+        append_raw(landing, tables)
+        split(tables.raw, tables, outputs)
+
     def audit() -> None:
         if {"audit_trail", "alerts"} & set(outputs):
-            append_audit_trail(landing, tables).awaitTermination()
+            append_audit_trail(landing, tables)
         if "alerts" in outputs:
             append_alerts(tables)
 
-    tables.pinned_header()
-    together(landing.spark, lambda: split(ingest(landing, tables), tables, outputs), audit)
+    together(landing.spark, ingest, audit)
 
 
-def ingest(landing: SharedPath, tables: Target) -> DataFrame:
-    """First stage: new files into the raw table, which is returned as a stream."""
-    append_raw(landing, tables).awaitTermination()
-    return tables.raw.stream()
+def split(raw: DataFrame | Table, tables: Target, outputs: Collection[str] = OUTPUTS) -> None:
+    """New records of a stream or a table into the cleansed table or the cast quarantine."""
 
+    def feed(table: Table, append: Callable[..., StreamingQuery]) -> None:
+        def by_name(records: DataFrame, span: int) -> StreamingQuery:
+            return append(fields_by_name(records, tables.feed), tables, span=span)
 
-def split(raw: DataFrame, tables: Target, outputs: Collection[str] = OUTPUTS) -> None:
-    """Second stage: new raw records into the cleansed table or the cast quarantine."""
-    _stage(
-        tables,
-        outputs,
-        cleansed=lambda tables: append_cleansed(raw, tables).awaitTermination(),
-        cast_quarantine=lambda tables: append_cast_quarantine(raw, tables).awaitTermination(),
-    )
+        if isinstance(raw, Table):
+            follow(raw, table, by_name)
+        else:
+            append(raw, tables).awaitTermination()
 
+    steps = [partial(feed, tables.cleansed, append_cleansed)]
+    if "cast_quarantine" in outputs:
+        steps.append(partial(feed, tables.cast_quarantine, append_cast_quarantine))
+    together(tables.folder.spark, *steps)
+
+
+def refresh(
+    tables: Target,
+    outputs: Collection[str] = OUTPUTS,
+    period: str = "day",
+    buckets: int | None = None,
+    database: str | None = None,
+) -> None:
+    """Derive the turbine-days with new or withdrawn readings again, and publish the outcome."""
+    spark, published = tables.folder.spark, published_tables(tables)
+    reports = published | ({"anomalies"} & set(outputs))
+    if "summary" in outputs:
+        reports |= {PERIODS[period], *(n for n in PERIODS.values() if getattr(tables, n).batches())}
+
+    def validate_and_report() -> None:
+        views.refresh_validated(tables)
+        together(spark, *(partial(views.REFRESHES[name], tables) for name in reports))
 
-def refresh(tables: Target, outputs: Collection[str] = OUTPUTS, period: str = "day") -> None:
-    """Last stages: derive the turbine-days with new or withdrawn readings again."""
     reopen_withdrawn_days(tables)
-    _stage(
-        tables,
-        outputs,
-        validated=views.refresh_validated,
-        rule_quarantine=views.refresh_rule_quarantine,
-    )
-    _stage(tables, outputs, anomalies=views.refresh_anomalies, summary=PERIODS[period])
+    tables.buckets.choose(tables.cleansed, buckets)
+    steps = [validate_and_report]
+    if "rule_quarantine" in outputs:
+        steps.append(partial(views.refresh_rule_quarantine, tables))
+    together(spark, *steps)
+    tables.mark_complete()
+    publish(tables, reports if "published" in outputs else published)
+    register(tables, database)
 
 
-def _stage(tables: Target, outputs: Collection[str], **steps: Callable[[Target], None]) -> None:
-    wanted = [step for name, step in steps.items() if name in outputs or name not in OUTPUTS]
-    together(tables.folder.spark, *(partial(step, tables) for step in wanted))
+def publish(tables: Target, names: Collection[str] = REPORTS) -> None:
+    """Give readers what they lack of these tables. All are written before any is released."""
+    due = [own for name in sorted(names) if (own := Publication(tables, name)).is_due]
+    together(tables.folder.spark, *(publication.write for publication in due))
+    for publication in due:
+        publication.release()
 
 
-def together(spark: SparkSession, *steps: Callable[[], None]) -> None:
-    """Run steps that do not depend on each other at the same time, and wait for all of them."""
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return what each gives."""
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def delivery_report(tables: Target) -> DataFrame:
+    """Each delivery's `status`, and how many of its records the raw and cleansed tables hold.
+
+    The status is ingested, refused, empty if it has no records, or lost.
+    """
+    verdict = F.col("status")
+    status = (
+        F.when(verdict == "lost", verdict)
+        .when(F.col("records") == 0, "empty")
+        .when(verdict == "ok", "ingested")
+        .otherwise("refused")
+    )
+    report = tables.deliveries.read().select(*DELIVERY, status.alias("status"))
+    for table in (tables.raw, tables.cleansed):
+        counts = table.read().groupBy(*DELIVERY).agg(F.count("*").alias(f"{table.name}_rows"))
+        report = report.join(counts, list(DELIVERY), "left")
+    return report.fillna(0)
 
 
 def daily_run_end_to_end(
@@ -168,3 +248,11 @@ def daily_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = stream_table(spark, data_dir, "raw_readings")
     events = run_daily(spark, raw, str(work_folder(spark))).log.read()
     return flow_counts(events).select("flow_name", "input_rows", "output_rows")
+
+
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split `raw_readings`, and list each streamed batch of rows with its counts and times."""
+    tables = Target(work_folder(spark))
+    with _logged(tables):
+        split(stream_table(spark, data_dir, "raw_readings"), tables)
+    return stream_batches(tables.log.read()).where("input_rows > 0").drop("target", "run_id")

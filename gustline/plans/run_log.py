@@ -12,6 +12,7 @@ import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
+from threading import Event
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from gustline.sources.tables import SCHEMAS
 logger = logging.getLogger(__name__)
 
 _EVENT_NOTE = "event.json"
+# Spark may drop a listener's events under load, so the wait for them has an end.
+_PATIENCE_SECONDS = 10
 
 
 class RunLog:
@@ -34,6 +37,8 @@ class RunLog:
         self.folder = folder
         self.target = target
         self.run_id = time.time_ns()
+        # One for each stream, set when all its progress has been logged.
+        self.awaited: list[Event] = []
 
     def commit(
         self,
@@ -45,38 +50,47 @@ class RunLog:
         count_input: Callable[[], int] | None = None,
         enforce: bool = True,
         carried: DataFrame | None = None,
-        mark: str | None = None,
+        source: tuple[str, int] | None = None,
+        confirm: Callable[[], None] = lambda: None,
     ) -> None:
         """Write the `rows` that meet all `rules` to `table`, and log the outcome.
 
         Unless the rules are to be enforced, their failures are only counted. `count_input` tells,
         after the write, how many rows went into making `rows`. Rows that are `carried` over are
-        written without being checked or counted again, and the batch gets an empty note `mark`.
+        not checked again, and are counted apart. The batch notes its `source`, an origin and a
+        position in it. `confirm` runs last, and keeps the batch out if it raises.
         """
         self.catch_up(table)
         if table.has_batch(batch):
             return
-        seen, is_new = Observation(), F.col("_new")
+        seen, is_new, started = Observation(), F.col("_new"), time.monotonic()
         kept = all_hold(rules if enforce else ())
         totals = [
             F.count_if(is_new).alias("checked"),
             F.count_if(is_new & kept).alias("kept"),
+            F.count_if(~is_new).alias("carried"),
             *(F.count_if(is_new & rule.broken).alias(rule.name) for rule in rules),
         ]
         rows = rows.withColumn("_new", F.lit(True))
         if carried is not None:
-            rows = rows.unionByName(carried.withColumn("_new", F.lit(False)))
+            carried = carried.withColumn("_new", F.lit(False))
 
         def screen(final: DataFrame) -> DataFrame:
             return final.observe(seen, *totals).where(kept | ~is_new).drop("_new")
 
         def notes() -> dict[str, str]:
+            confirm()
             details = _details(seen.get, rules, count_input)
+            details["write_seconds"] = round(time.monotonic() - started, 3)
+            marks = {}
+            if source:
+                details["origin"], details["position"] = source
+                marks["from.{}.{}".format(*source)] = ""
             event = self._event(table.name, details, f"batch {batch}")
-            return {_EVENT_NOTE: json.dumps(event)} | ({mark: ""} if mark else {})
+            return {_EVENT_NOTE: json.dumps(event)} | marks
 
         try:
-            table.write(rows, batch, days, screen, notes)
+            table.write(rows, batch, days, screen, notes, carried)
         except Exception as error:
             self.record(table.name, {"status": "FAILED"}, str(error))
             raise
@@ -90,17 +104,25 @@ class RunLog:
         if position <= taken_from(table, origin):
             self.catch_up(table)
         else:
-            mark = f"from.{origin}.{position}"
-            self.commit(table, table.last_batch() + 1, rows, mark=mark, **options)
+            self.commit(table, table.last_batch() + 1, rows, source=(origin, position), **options)
 
     def catch_up(self, table: Table) -> None:
         """Log the table's last batch, if a run stopped after storing it and before logging it."""
         if event := table.note(table.last_batch(), _EVENT_NOTE):
             self._store(json.loads(event))
 
-    def record(self, flow_name: str | None, details: dict, message: str | None = None) -> None:
+    def record(
+        self, flow_name: str | None, details: dict, message: str | None = None, **columns: str
+    ) -> None:
         """Log an event of one table, or of the whole run if `flow_name` is None."""
-        self._store(self._event(flow_name, details, message))
+        self._store(self._event(flow_name, details, message) | columns)
+
+    def close(self, status: str, message: str | None = None) -> None:
+        """Log the end of the run, after the progress of its streams, which have all stopped."""
+        deadline = time.monotonic() + _PATIENCE_SECONDS
+        for logged in self.awaited:
+            logged.wait(deadline - time.monotonic())
+        self.record(None, {"status": status}, message)
 
     def _event(self, flow_name: str | None, details: dict, message: str | None) -> dict:
         return {
@@ -139,6 +161,7 @@ def _details(counts: dict, rules: Sequence[Rule], count_input: Callable[[], int]
         "status": "COMPLETED",
         "input_rows": count_input() if count_input else checked,
         "output_rows": counts["kept"],
+        "carried_rows": counts["carried"],
     }
     if rules:
         details["expectations"] = [
@@ -149,6 +172,15 @@ def _details(counts: dict, rules: Sequence[Rule], count_input: Callable[[], int]
 
 
 def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """`rows`, and a function that gives their number once they have been written."""
+    """`rows`, and a function that gives their number once they have been written.
+
+    Rows that are read again, to make good a lost executor's shuffle, are counted again.
+    """
     seen = Observation()
-    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]
+
+    def count() -> int:
+        # Spark drops a branch of the plan that turns out to give nothing, and its counts with it.
+        observed = seen._jo.getRow().size() > 0
+        return seen.get["rows"] if observed else rows.count()
+
+    return rows.observe(seen, F.count("*").alias("rows")), count

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from collections.abc import Callable, Hashable, Sequence
+from threading import Lock
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
 from gustline.plans.run_log import RunLog
+from gustline.sources.buckets import BucketedTable, Buckets
 from gustline.sources.folders import SharedPath
-from gustline.sources.store import RefreshedTable, Table
+from gustline.sources.readings import ReadingsTable
+from gustline.sources.store import Table
 
-_COMPLETE, _FEED = "_complete", "_feed.json"
+_COMPLETE, _FEED, _HEADER, _INTAKE = "_complete", "_feed.json", "_header.json", "_intake"
 
 
 class Target:
@@ -22,67 +26,117 @@ class Target:
     A full refresh builds a new generation beside the current one, which readers keep using until
     the new one is complete. Its progress starts from nothing, and nothing has to be deleted. One
     that was interrupted is resumed by the next full refresh under the same feed.
+
+    Landed files may have been overwritten or cleared away since they were read. So the record of
+    what arrived is handed on to the new generation, unless its feed has other fields or it is told
+    to `reread` the landing folder.
     """
 
     def __init__(
-        self, root: SharedPath, name: str = "dev", feed: Feed = TURBINES, full_refresh: bool = False
+        self,
+        root: SharedPath,
+        name: str = "dev",
+        feed: Feed = TURBINES,
+        full_refresh: bool = False,
+        reread: bool = False,
     ):
         if not name or "/" in name or name.startswith("."):
             raise ValueError(f"not a target name: {name!r}")
-        self.name = name
-        self.feed = feed
-        self.folder = _generation(root / name, feed, full_refresh)
-
-        measured_on = utc_date(feed.time)
-        self.deliveries = Table(self.folder / "deliveries")
-        self.audit_trail = Table(self.folder / "audit_trail")
-        self.alerts = Table(self.folder / "alerts")
+        self.name, self.feed, self.home = name, feed, root / name
+        self.folder = _current(self.home)
+        if full_refresh:
+            self.folder = _next_generation(self.home, feed, reread)
+        self._intake = self.home / _intake_of(self.folder)
+        self._found, self._finding = {}, Lock()
+
+        self.arrivals = Table(self._intake / "arrivals")
+        self.deliveries = Table(self._intake / "deliveries")
+        self.audit_trail = Table(self._intake / "audit_trail")
+        self.alerts = Table(self._intake / "alerts")
+        self.raw = Table(self._intake / "raw")
+
         self.refused_records = Table(self.folder / "refused_records")
-        self.raw = Table(self.folder / "raw")
-        self.cleansed = Table(self.folder / "cleansed", measured_on)
+        self.cleansed = ReadingsTable(self.folder / "cleansed", feed)
         self.cast_quarantine = Table(self.folder / "cast_quarantine")
-        self.validated = RefreshedTable(self.folder / "validated", measured_on)
-        self.rule_quarantine = RefreshedTable(self.folder / "rule_quarantine", measured_on)
-        self.anomalies = RefreshedTable(self.folder / "anomalies", F.col("date"))
-        self.daily_summary = RefreshedTable(self.folder / "daily_summary", F.col("date"))
-        self.hourly_summary = RefreshedTable(
-            self.folder / "hourly_summary", utc_date("period_start")
-        )
-        # These two outlast a full refresh.
-        self.withdrawals = Table(root / name / "withdrawals")
-        self.log = RunLog(root / name / "run_log", name)
+        self.buckets = Buckets(self.folder / "_buckets")
+        self.validated = self._refreshed("validated", utc_date(feed.time))
+        self.rule_quarantine = self._refreshed("rule_quarantine", utc_date(feed.time))
+        self.anomalies = self._refreshed("anomalies", F.col("date"))
+        self.daily_summary = self._refreshed("daily_summary", F.col("date"))
+        self.hourly_summary = self._refreshed("hourly_summary", utc_date("period_start"))
+        # These two outlast any full refresh.
+        self.withdrawals = Table(self.home / "withdrawals")
+        self.log = RunLog(self.home / "run_log", name)
+
+    @classmethod
+    def stored(cls, root: SharedPath, name: str = "dev") -> Target:
+        """The current tables, under the feed that they were built with."""
+        return cls(root, name, _feed_of(_current(root / name)) or TURBINES)
+
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written to, by name."""
+        return {n: own for n, own in vars(self).items() if isinstance(own, Table) and own.batches()}
 
     def pin_feed(self) -> None:
         """Refuse to go on under other rules: refreshed days would disagree with the rest."""
-        if (self.folder / _FEED).pin(_describe(self.feed)) != _describe(self.feed):
+        if (self.folder / _FEED).pin(self.feed.to_json()) != self.feed.to_json():
             raise ValueError(f"the feed of target {self.name!r} has changed; run a full refresh")
 
-    def pinned_header(self) -> list[str]:
-        """The column names that files must have, which the first run fixes."""
-        return json.loads((self.folder / "_header.json").pin(json.dumps(self.feed.names)))
+    def pin_header(self, names: Sequence[str]) -> None:
+        (self._intake / _HEADER).pin(json.dumps(names))
+
+    def pinned_header(self) -> list[str] | None:
+        """The column names that files must have, once a run has fixed them."""
+        pin = self._intake / _HEADER
+        return json.loads(pin.read_text()) if pin.exists() else None
 
-    def publish(self, database: str) -> None:
-        """Give each stored table a view of its current rows, called `<database>.<table>`."""
-        self.folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        for table in vars(self).values():
-            if isinstance(table, Table) and table.batches():
-                table.publish(f"`{database}`.`{table.name}`")
+    def once(self, question: Hashable, find: Callable[[], object]):
+        """What `find` gives, found once for all the steps of a run that ask the same."""
+        with self._finding:
+            if question not in self._found:
+                self._found[question] = find()
+            return self._found[question]
+
+    def is_complete(self) -> bool:
+        return (self.folder / _COMPLETE).exists()
 
     def mark_complete(self) -> None:
         """Make this generation the one that readers and later runs use."""
         (self.folder / _COMPLETE).pin("")
 
+    def _refreshed(self, name: str, day: Column) -> BucketedTable:
+        return BucketedTable(self.folder / name, day, self.feed.entity, self.buckets)
+
+
+def _current(home: SharedPath) -> SharedPath:
+    generations = [home / f"generation={number}" for number in home.numbered("generation")]
+    complete = [folder for folder in generations if (folder / _COMPLETE).exists()]
+    return complete[-1] if complete else home / "generation=0"
+
+
+def _next_generation(home: SharedPath, feed: Feed, reread: bool) -> SharedPath:
+    current, last = _current(home), max(home.numbered("generation"), default=-1)
+    before = _feed_of(current)
+    inherits = not reread and before is not None and before.names == feed.names
+
+    def intake(number: int) -> str:
+        return _intake_of(current) if inherits else f"generation={number}"
+
+    begun = home / f"generation={last}"
+    is_alike = _feed_of(begun) == feed and _intake_of(begun) == intake(last)
+    if is_alike and not (begun / _COMPLETE).exists():
+        return begun
+    folder = home / f"generation={last + 1}"
+    (folder / _INTAKE).pin(intake(last + 1))
+    return folder
+
 
-def _describe(feed: Feed) -> str:
-    return json.dumps(asdict(feed))
+def _feed_of(generation: SharedPath) -> Feed | None:
+    pin = generation / _FEED
+    return Feed.from_json(pin.read_text()) if pin.exists() else None
 
 
-def _generation(home: SharedPath, feed: Feed, full_refresh: bool) -> SharedPath:
-    numbers = home.numbered("generation")
-    complete = [n for n in numbers if (home / f"generation={n}" / _COMPLETE).exists()]
-    if not full_refresh:
-        return home / f"generation={max(complete, default=0)}"
-    last = max(numbers, default=-1)
-    pinned = home / f"generation={last}" / _FEED
-    resumes = last not in complete and pinned.exists() and pinned.read_text() == _describe(feed)
-    return home / f"generation={last if resumes else last + 1}"
+def _intake_of(generation: SharedPath) -> str:
+    """The name of the generation that holds this one's record of what arrived."""
+    pin = generation / _INTAKE
+    return pin.read_text() if pin.exists() else str(generation).rpartition("/")[2]

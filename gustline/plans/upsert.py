@@ -1,7 +1,8 @@
 """Refreshing only what new rows touch.
 
 Late rows reopen many days, but each for only a few turbines. Only these are shuffled and derived
-again; the other rows of a reopened day are carried over as they are.
+again. The other rows of their buckets are copied into the new version without a shuffle, and the
+day's other buckets are neither read nor written.
 """
 
 from __future__ import annotations
@@ -14,30 +15,50 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.operators.summary import daily_summary
-from gustline.sources.folders import materialize
-from gustline.sources.store import Change, RefreshedTable, Table
+from gustline.sources.readings import ReadingsTable
+from gustline.sources.store import Change, RefreshedTable, Table, day_of
 
 # The most keys that are broadcast, at about 20 bytes each. With more, picking their rows out would
 # cost the shuffle that it is meant to save, so the days are taken whole.
 MAX_TOUCHED = 1_000_000
+# Up to this many keys are also named in the scan, which then skips what holds none of them.
+MAX_PUSHED_KEYS = 200
 
 
 @dataclass(frozen=True)
 class Touched:
-    """The values of one `key` column on each `_day` that some rows have, or None for all."""
+    """The values of one `key` column on each `_day` that some rows have, or None for all.
+
+    `cells` are where those pairs lie in the table that they were found for.
+    """
 
     pairs: DataFrame | None
+    cells: frozenset[str] = frozenset()
+    few_keys: Column | None = None
 
     @classmethod
-    def by(cls, rows: DataFrame, key: str, day: Column) -> Touched:
-        pairs = materialize(rows.select(key, day.alias("_day")).distinct())
-        return cls(pairs if pairs.count() <= MAX_TOUCHED else None)
+    def by(cls, rows: DataFrame, key: str, table: Table) -> Touched:
+        """The pairs of `rows`, which have the columns that `table` is split by. Runs one job."""
+        levels = table.levels
+        places = [place.alias(f"_{name}") for name, place in levels.items()]
+        cell = F.concat_ws("/bucket=", *(f"_{name}" for name in levels)).alias("_cell")
+        pairs = rows.select(key, *places).distinct().select(key, "_day", cell)
+        found = pairs.limit(MAX_TOUCHED + 1).toArrow()
+        if found.num_rows > MAX_TOUCHED:
+            return cls(None)
+        keys = found[key].unique()
+        return cls(
+            rows.sparkSession.createDataFrame(found.select([key, "_day"])),
+            frozenset(found["_cell"].unique().to_pylist()),
+            F.col(key).isin(keys.to_pylist()) if len(keys) <= MAX_PUSHED_KEYS else None,
+        )
 
     def inside(self, rows: DataFrame, day: Column) -> DataFrame:
-        return rows if self.pairs is None else self._join(rows, day, "left_semi")
+        near = rows if self.few_keys is None else rows.where(self.few_keys)
+        return rows if self.pairs is None else self._join(near, day, "left_semi")
 
     def outside(self, rows: DataFrame, day: Column) -> DataFrame:
-        return rows.limit(0) if self.pairs is None else self._join(rows, day, "left_anti")
+        return self._join(rows, day, "left_anti")
 
     def _join(self, rows: DataFrame, day: Column, how: str) -> DataFrame:
         joined = rows.withColumn("_day", day).join(F.broadcast(self.pairs), self.pairs.columns, how)
@@ -48,32 +69,33 @@ def narrow_change(
     table: RefreshedTable,
     source: Table,
     key: str,
-    changed_rows: Callable[[set[str]], DataFrame] | None = None,
+    touched_in: Callable[[set[str]], Touched] | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Change | None:
     """What `table` has to derive from `source`: new days, and the touched keys of reopened ones.
 
-    `changed_rows` gives the rows that reopened those days, by default the source's new ones.
+    `touched_in` tells what has changed in those days; by default it is the source's new rows.
     `prepare` is applied to all source rows first, and may add the key.
     """
     change = table.pending(source)
     if change is None:
         return None
-    reopened = change.days & table.days_since(-1)
-    if not reopened:
+    reopened, touched = change.days & table.days_since(-1), Touched(None)
+    if reopened and touched_in:
+        touched = touched_in(reopened)
+    elif reopened:
+        touched = Touched.by(prepare(source.read_since(table.last_batch(), reopened)), key, source)
+    if touched.pairs is None:
         return Change(change.batch, change.days, prepare(change.rows))
-    if changed_rows:
-        late = changed_rows(reopened)
-    else:
-        late = prepare(source.read_since(table.last_batch(), reopened))
-    touched = Touched.by(late, key, source.day)
-    affected = touched.inside(prepare(source.read(reopened)), source.day)
-    rows = affected.unionByName(prepare(source.read(change.days - reopened)))
-    return Change(change.batch, change.days, rows, touched.outside(table.read(reopened), table.day))
+
+    fresh, cells = change.days - reopened, touched.cells
+    stored = source.read(cells if "bucket" in source.levels else set(map(day_of, cells)))
+    rows = touched.inside(prepare(stored), source.day).unionByName(prepare(source.read(fresh)))
+    return Change(change.batch, fresh | cells, rows, touched.outside(table.read(cells), table.day))
 
 
-def upsert_summary(summary: RefreshedTable, readings: Table, feed: Feed = TURBINES) -> None:
+def upsert_summary(summary: RefreshedTable, readings: ReadingsTable, feed: Feed = TURBINES) -> None:
     """Insert or replace the summary rows of the entity-days that have new `readings`."""
     if change := narrow_change(summary, readings, feed.entity):
-        rows = change.with_carried(daily_summary(change.rows, feed))
-        summary.write(rows, change.batch, change.days)
+        crowded = readings.crowded_entities(set(map(day_of, change.days)))
+        summary.apply(change, daily_summary(change.rows, feed, crowded))

@@ -10,79 +10,103 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed, Rule
-from gustline.functions.clock import utc_date
-from gustline.operators.calendar import distinct_days
+from gustline.operators import timeline
 from gustline.operators.repeats import suspect_readings
 from gustline.operators.scoring import SCORE, context_columns, list_anomalies, score, validate
 from gustline.operators.summary import daily_summary, summarise_days, summarise_hours
+from gustline.operators.timeline import Crowded
+from gustline.plans.input_files import InputFiles
+from gustline.plans.run_log import counting
 from gustline.plans.target import Target
-from gustline.plans.upsert import narrow_change
+from gustline.plans.upsert import Touched, narrow_change
 from gustline.plans.withdrawal import changed_readings, trusted
-from gustline.sources.folders import materialize, work_folder
-from gustline.sources.store import Change, RefreshedTable, Table
+from gustline.sources.folders import work_folder
+from gustline.sources.store import Change, RefreshedTable, Table, day_of
 from gustline.sources.tables import read_table
 
-Derivation = Callable[[DataFrame, Feed], DataFrame]
+# Derives a table from typed readings, given which entities are crowded.
+Derivation = Callable[[DataFrame, Feed, Crowded], DataFrame]
 # Tables derived from an input table have a target of their own, apart from those of the daily run.
 _TARGET = "from_typed_readings"
 
 
 def refresh_validated(target: Target) -> None:
-    _refresh(target, target.validated, target.cleansed, score, target.feed.bounds)
+    _refresh_from_cleansed(target, target.validated, score, target.feed.bounds)
 
 
 def refresh_rule_quarantine(target: Target) -> None:
-    _refresh(target, target.rule_quarantine, target.cleansed, suspect_readings)
+    _refresh_from_cleansed(target, target.rule_quarantine, suspect_readings)
 
 
 def refresh_anomalies(target: Target) -> None:
-    _refresh(target, target.anomalies, target.validated, list_anomalies)
+    _refresh_from_validated(target, target.anomalies, list_anomalies)
 
 
 def refresh_daily_summary(target: Target) -> None:
-    _refresh(target, target.daily_summary, target.validated, summarise_days)
+    _refresh_from_validated(target, target.daily_summary, summarise_days)
 
 
 def refresh_hourly_summary(target: Target) -> None:
-    _refresh(target, target.hourly_summary, target.validated, summarise_hours)
+    _refresh_from_validated(target, target.hourly_summary, summarise_hours)
 
 
-def _refresh(
-    target: Target,
-    table: RefreshedTable,
-    source: Table,
-    derive: Derivation,
-    rules: Sequence[Rule] = (),
+# The reports, which all derive from the validated table, by the name of their table.
+REFRESHES = {
+    "anomalies": refresh_anomalies,
+    "daily_summary": refresh_daily_summary,
+    "hourly_summary": refresh_hourly_summary,
+}
+
+
+def _refresh_from_cleansed(
+    target: Target, table: RefreshedTable, derive: Derivation, rules: Sequence[Rule] = ()
 ) -> None:
-    """Every derived batch has the number of a cleansed one, which so tells what has changed."""
-    change = narrow_change(
-        table,
-        source,
-        target.feed.entity,
-        changed_rows=lambda days: changed_readings(target, table.last_batch(), days),
-        prepare=lambda rows: trusted(target, rows) if source is target.cleansed else rows,
-    )
-    _apply(target, table, change, derive, rules)
+    change = _pending(target, table, target.cleansed, lambda rows: trusted(target, rows))
+    crowded = change and target.cleansed.crowded_entities(set(map(day_of, change.days)))
+    _apply(target, table, change, lambda rows: derive(rows, target.feed, crowded), rules)
+
+
+def _refresh_from_validated(
+    target: Target, table: RefreshedTable, derive: Callable[[DataFrame, Feed], DataFrame]
+) -> None:
+    change = _pending(target, table, target.validated, lambda rows: rows)
+    _apply(target, table, change, lambda rows: derive(rows, target.feed))
+
+
+def _pending(
+    target: Target, table: RefreshedTable, source: Table, prepare: Callable[[DataFrame], DataFrame]
+) -> Change | None:
+    """Every derived batch has the number of a cleansed one, which so tells what has changed.
+
+    The tables share their buckets, so those that are equally far behind share the answer.
+    """
+    entity, since = target.feed.entity, table.last_batch()
+
+    def touched_in(days: set[str]) -> Touched:
+        return target.once(
+            (since, target.cleansed.last_batch(), frozenset(days)),
+            lambda: Touched.by(changed_readings(target, since, days), entity, target.validated),
+        )
+
+    return narrow_change(table, source, entity, touched_in, prepare)
 
 
 def _apply(
     target: Target,
     table: RefreshedTable,
     change: Change | None,
-    derive: Derivation,
-    rules: Sequence[Rule],
+    derive: Callable[[DataFrame], DataFrame],
+    rules: Sequence[Rule] = (),
 ) -> None:
     """Derive what has changed, enforce `rules` on it, store it and log the counts."""
     if change is None:
         target.log.catch_up(table)
         return
-    rows = derive(change.rows, target.feed)
-    # The input is counted by a job of its own, which reads at most the key columns.
+    rows, count = counting(change.rows)
     target.log.commit(
-        table, change.batch, rows, rules, change.days, change.rows.count, carried=change.carried
+        table, change.batch, derive(rows), rules, change.days, count, carried=change.carried
     )
 
 
@@ -123,8 +147,8 @@ def turbine_daily_summary(
 def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the anomalous readings, each with its score, baseline mean and day's reading count."""
 
-    def derive(readings: DataFrame, feed: Feed) -> DataFrame:
-        return list_anomalies(validate(readings.select(*feed.names), feed), feed)
+    def derive(readings: DataFrame, feed: Feed, crowded: Crowded) -> DataFrame:
+        return list_anomalies(validate(readings.select(*feed.names), feed, crowded), feed)
 
     target = Target(work_folder(spark, output), _TARGET)
     return _follow(target, target.anomalies, data_dir, output, derive)
@@ -141,22 +165,13 @@ def _follow(
     """Bring `table` up to date with `typed_readings`.
 
     A table that is kept in `output` remembers the days of each input file. Only the days of files
-    that were added, changed or removed are derived again, so unchanged input writes nothing.
+    that were added, changed or removed are derived again, and unchanged input is not read at all.
     """
-    readings = read_table(table.spark, data_dir, "typed_readings")
-    change = table.rebuild(readings)
-    if output is None:
-        _apply(target, table, change, derive, rules)
-        return table.read()
-
-    day, seen = utc_date(target.feed.time), RefreshedTable(table.folder / "_input_files")
-    version = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
-    files = materialize(readings.select(*version, day.alias("date")).distinct())
-    if seen.batches() and seen.last_batch() == table.last_batch():
-        differing = files.subtract(seen.read()).union(seen.read().subtract(files))
-        days = set(distinct_days(differing, F.col("date")))
-        rows = readings.where(day.cast("string").isin(list(days)))
-        change = Change(change.batch, days, rows) if days else None
-    _apply(target, table, change, derive, rules)
-    seen.write(files, table.last_batch())
+    feed, name = target.feed, "typed_readings"
+    files = None if output is None else InputFiles(table, data_dir, name, feed.time)
+    change = files.change() if files else table.rebuild(read_table(table.spark, data_dir, name))
+    crowded = change and timeline.crowded_entities(change.rows, feed)
+    _apply(target, table, change, lambda rows: derive(rows, feed, crowded), rules)
+    if files:
+        files.remember()
     return table.read()

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
+from gustline.functions.stats import finite
 from gustline.operators.calendar import distinct_days
 from gustline.operators.casting import failed_casts, with_typed_columns
-from gustline.operators.joins import lookup
-from gustline.operators.rules import any_of
+from gustline.operators.rules import all_of, any_of
 from gustline.plans.run_log import taken_from
 from gustline.plans.target import Target
 from gustline.sources.folders import materialize
@@ -36,12 +36,23 @@ def garbled_files(
     )
 
 
+def files_with_non_finite(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
+    """Each `_source_file` that has a typed reading with NaN or an infinity in it."""
+    fractional = [name for name in feed.measures if feed.fields[name] in ("double", "float")]
+    return readings.where(~all_of(map(finite, fractional))).select("_source_file").distinct()
+
+
 def withdraw(target: Target, files: DataFrame) -> None:
-    """Record each `_source_file` of `files` as withdrawn. The next run takes its readings out."""
+    """Record each `_source_file` of `files` as withdrawn. The next refresh takes its readings out.
+
+    With a `_delivery`, only that one of the files that landed at the path is withdrawn. Without
+    one all are, those still to come included.
+    """
     table = target.withdrawals
-    named = files.select("_source_file").dropna().distinct()
+    number = F.col("_delivery") if "_delivery" in files.columns else F.lit(None)
+    named = files.select("_source_file", number.cast("long").alias("_delivery"))
     table.create(named.schema)
-    added = materialize(named.join(table.read(), "_source_file", "left_anti"))
+    added = materialize(named.dropna(subset="_source_file").subtract(table.read()))
     if not added.isEmpty():
         target.log.commit(table, table.last_batch() + 1, added)
 
@@ -50,17 +61,16 @@ def reopen_withdrawn_days(target: Target) -> None:
     """Mark the days of newly withdrawn files as changed."""
     cleansed, position = target.cleansed, target.withdrawals.last_batch()
     if position > (applied := taken_from(cleansed, _ORIGIN)):
-        files = target.withdrawals.read_since(applied)
-        lost = lookup(cleansed.read(), files, ["_source_file"], "left_semi")
+        lost = _matched(cleansed.read(), target.withdrawals.read_since(applied), "left_semi")
         days = distinct_days(lost, cleansed.day)
         target.log.append(cleansed, _ORIGIN, position, cleansed.read(days=()), days=days)
 
 
 def trusted(target: Target, readings: DataFrame) -> DataFrame:
-    """The readings of the files that have not been withdrawn."""
+    """The readings of the deliveries that have not been withdrawn."""
     if not target.withdrawals.batches():
         return readings
-    return lookup(readings, target.withdrawals.read(), ["_source_file"], "left_anti")
+    return _matched(readings, target.withdrawals.read(), "left_anti")
 
 
 def changed_readings(target: Target, batch: int, days: set[str]) -> DataFrame:
@@ -69,5 +79,13 @@ def changed_readings(target: Target, batch: int, days: set[str]) -> DataFrame:
     added = cleansed.read_since(batch, days)
     if taken_from(cleansed, _ORIGIN, after=batch) < 0:
         return added
-    withdrawn = target.withdrawals.read()
-    return added.unionByName(lookup(cleansed.read(days), withdrawn, ["_source_file"], "left_semi"))
+    return added.unionByName(_matched(cleansed.read(days), target.withdrawals.read(), "left_semi"))
+
+
+def _matched(readings: DataFrame, withdrawn: DataFrame, how: str) -> DataFrame:
+    """Join readings to withdrawals. Readings that name no delivery are of their file's first."""
+    own = F.col("_delivery") if "_delivery" in readings.columns else F.lit(1)
+    same_file = F.col("_source_file") == F.col("_withdrawn_file")
+    same_delivery = F.coalesce(own == F.col("_withdrawn_delivery"), F.lit(True))
+    renamed = withdrawn.toDF("_withdrawn_file", "_withdrawn_delivery")
+    return readings.join(renamed, same_file & same_delivery, how)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.functions.csv_text import (
+    content_header,
     count_filled,
     field_value,
-    header_names,
     positions_of,
     split_fields,
 )
@@ -21,17 +21,13 @@ from gustline.sources.archive import archived_path, restore_landing
 from gustline.sources.folders import SharedPath, materialize, work_folder
 from gustline.sources.tables import read_table
 
-# The first line that is not blank, without a byte order mark and without its line end.
-_HEADER_LINE = r"(?s)\A\uFEFF?+(?:\s*\n)?+([^\n]*?\S[^\n]*?)\r?(?:\n|\z)"
-
 
 def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
     """Compare the header in each file's `content` with the one stored at `pin`.
 
     If none is stored yet, that of the earliest file is, and it is never changed afterwards.
     """
-    line = F.nullif(F.regexp_extract("content", _HEADER_LINE, 1), F.lit(""))
-    header = header_names(line).alias("header")
+    header = content_header(F.col("content")).alias("header")
     headers = materialize(files.select("file_path", "landed_at", header))
     if not pin.exists():
         by_arrival = headers.dropna(subset="header").orderBy("landed_at", "file_path")

@@ -13,6 +13,9 @@ from gustline.functions.clock import seconds_between, utc_date
 from gustline.operators.dedupe import first_per_key
 from gustline.sources.tables import read_table
 
+# The tables that others take their batches from by a stream.
+STREAM_ORIGINS = ("arrivals", "raw")
+
 
 def flow_counts(events: DataFrame) -> DataFrame:
     """For each run and table: rows in and out, failed batches, last status and duration."""
@@ -61,6 +64,35 @@ def rule_failure_rates(events: DataFrame) -> DataFrame:
     )
 
 
+def stream_batches(events: DataFrame) -> DataFrame:
+    """For each run, table and streamed batch: its rows in and out, and where its time went.
+
+    The counts and `write_seconds` were committed with the batch. The rest is Spark's report on the
+    stream, whose rows are deliveries where it follows landed files; `raw` has that for `deliveries`
+    too. A batch that is replayed after a crash has the former in the run that stored it, and the
+    latter in the next.
+    """
+    committed = {"input_rows": "bigint", "output_rows": "bigint", "write_seconds": "double"}
+    timed = {"listing": "latestOffset", "planning": "queryPlanning", "trigger": "triggerExecution"}
+
+    def value(path: str, sql_type: str) -> Column:
+        return F.try_variant_get(F.try_parse_json("details"), f"$.{path}", sql_type)
+
+    is_streamed = value("origin", "string").isin(*STREAM_ORIGINS)
+    return (
+        events.where((F.col("event_type") == "stream_progress") | is_streamed)
+        .groupBy("target", "run_id", "flow_name", value("position", "bigint").alias("position"))
+        .agg(
+            *(F.max(value(name, kind)).alias(name) for name, kind in committed.items()),
+            F.max(value("streamed_rows", "bigint")).alias("streamed_rows"),
+            *(
+                F.max(value(f"milliseconds.{step}", "double") / 1000).alias(f"{name}_seconds")
+                for name, step in timed.items()
+            ),
+        )
+    )
+
+
 def _total(name: str) -> Column:
     return F.try_sum(F.coalesce(name, F.lit(0))).alias(name)
 

@@ -78,7 +78,7 @@ file_lines AS (
         ) AS fields
     FROM (
         SELECT file_path, landed_at,
-            unnest(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}|\r$', '', 'g'), '\r?\n')) AS line,
+            unnest(regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')) AS line,
             generate_subscripts(regexp_split_to_array(content, '\n'), 1) AS line_no
         FROM csv_files
     )
@@ -113,9 +113,9 @@ typed_text AS NOT MATERIALIZED (
                 THEN TRY_CAST(trim(timestamp) AS TIMESTAMPTZ)
         END AS timestamp_typed,
         TRY_CAST(regexp_extract(turbine_id, '^ *([+-]?\d+) *$', 1) AS INTEGER) AS turbine_id_typed,
-        CASE WHEN wind_speed NOT LIKE '%$_%' ESCAPE '$' THEN TRY_CAST(wind_speed AS DOUBLE) END AS wind_speed_typed,
+        TRY_CAST(regexp_replace(wind_speed, '[_\r]', '?') AS DOUBLE) AS wind_speed_typed,
         TRY_CAST(regexp_extract(wind_direction, '^ *([+-]?\d+) *$', 1) AS INTEGER) AS wind_direction_typed,
-        CASE WHEN power_output NOT LIKE '%$_%' ESCAPE '$' THEN TRY_CAST(power_output AS DOUBLE) END AS power_output_typed,
+        TRY_CAST(regexp_replace(power_output, '[_\r]', '?') AS DOUBLE) AS power_output_typed,
         list_filter([
             CASE WHEN timestamp IS NOT NULL AND timestamp_typed IS NULL THEN 'timestamp' END,
             CASE WHEN turbine_id IS NOT NULL AND turbine_id_typed IS NULL THEN 'turbine_id' END,

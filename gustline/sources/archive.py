@@ -17,8 +17,8 @@ _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w-]*\.csv\z"
 _ESCAPED_PATH = r"\A%(.*)\.csv\z"
 
 
-def restore_files(archive: DataFrame, landing: SharedPath) -> None:
-    """Write each archived file into the landing folder, unless it is already there.
+def restore_files(archive: DataFrame, landing: SharedPath, folder: Column | None = None) -> None:
+    """Write each archived file into `landing`, or a `folder` of it, unless it is already there.
 
     Executors do the writing. A file gets its name only when complete, so a retried task never
     exposes part of one.
@@ -40,15 +40,16 @@ def restore_files(archive: DataFrame, landing: SharedPath) -> None:
             for name, content in zip(batch["name"], batch["content"]):
                 path = f"{base}/{name.as_py()}"
                 if files.get_file_info(path).type == fs.FileType.NotFound:
-                    folder = path.rpartition("/")[0]
-                    draft = f"{folder}/.{uuid4().hex}"
-                    files.create_dir(folder)
+                    parent = path.rpartition("/")[0]
+                    draft = f"{parent}/.{uuid4().hex}"
+                    files.create_dir(parent)
                     with files.open_output_stream(draft, compression=None) as out:
                         out.write(content.as_buffer())
                     files.move(draft, path)
         return iter(())
 
-    named = archive.select(_restored_name(F.col("file_path")).alias("name"), "content")
+    name = F.concat_ws("/", F.lit(folder).cast("string"), restored_name(F.col("file_path")))
+    named = archive.select(name.alias("name"), "content")
     named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
@@ -66,7 +67,8 @@ def archived_path(column: str) -> Column:
     return F.when(name.startswith("%"), escaped).otherwise(name)
 
 
-def _restored_name(path: Column) -> Column:
+def restored_name(path: Column) -> Column:
+    """The path below the landing folder at which an archived file is restored."""
     escaped = F.replace(F.url_encode(path), F.lit("*"), F.lit("%2A"))
     return F.when(path.rlike(_PLAIN_PATH), path).otherwise(
         F.concat(F.lit("%"), escaped, F.lit(".csv"))

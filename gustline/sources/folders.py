@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How Hadoop prints the status of a file, or of a folder, which has no length.
+_STATUS = re.compile(
+    r"/([^/]*); isDirectory=\w+(?:; length=(\d+)[^/]*?)?; modification_time=(-?\d+);", re.ASCII
+)
+
+
+class Entry(NamedTuple):
+    """A file with its size in bytes and its time in milliseconds. A folder has no size."""
+
+    name: str
+    size: int | None
+    modified: int
+
 
 class SharedPath:
     """A file or folder on any file system that Spark reads: local, HDFS or an object store."""
@@ -30,6 +45,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def qualified(self) -> SharedPath:
+        """The absolute form, which means the same to a catalog as it does here."""
+        return SharedPath(self.spark, self._fs.makeQualified(self._path).toString())
+
     def uri(self) -> str:
         """The absolute, escaped form in which Spark reports the paths of files."""
         return self._fs.makeQualified(self._path).toUri().toString()
@@ -54,8 +73,26 @@ class SharedPath:
         base = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
         return f",{listed}".split(f",{base}/")[1:]
 
+    def entries(self) -> list[Entry]:
+        """What this folder holds, by name, from one listing. A file holds just itself."""
+        found = self._fs.listStatus(self._path)
+        # As one text, the statuses cross from the JVM in one call instead of several each.
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
+        facts = _STATUS.findall(listed)
+        if len(facts) != len(found):
+            facts = map(_facts_of, found)
+        return sorted(Entry(name, int(size) if size else None, int(at)) for name, size, at in facts)
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def move_to(self, other: SharedPath) -> None:
         """Rename this path, which must not replace anything."""
+        self._fs.mkdirs(other._path.getParent())
         if other.exists() or not self._fs.rename(self._path, other._path):
             raise OSError(f"could not move {self} to {other}")
 
@@ -115,8 +152,13 @@ def require_shared(path: SharedPath) -> None:
             raise ValueError(f"{path} would be on each executor's own disk")
 
 
+def _facts_of(status) -> tuple[str, str, int]:
+    size = str(status.getLen()) if status.isFile() else ""
+    return status.getPath().getName(), size, status.getModificationTime()
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _scratch_root(spark: SparkSession) -> str:

@@ -9,28 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from gustline.functions.csv_text import field_value, header_names, split_fields
 from gustline.operators.joins import lookup
 from gustline.sources.folders import SharedPath, materialize
-from gustline.sources.tables import file_stream
+from gustline.sources.listing import exact_paths
 
-# Files per batch. This also bounds the verdicts on files that are broadcast, to about 20 MB.
-MAX_FILES_PER_BATCH = 100_000
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def read_lines(landing: SharedPath) -> DataFrame:
     """The lines that are not blank, with their file's `_uri` and the `_block` they were read in."""
-    return not_blank(_lines(landing.spark.read, landing))
+    return not_blank(_lines(landing, [str(landing)])).select("_uri", "_block", "line")
 
 
-def stream_lines(landing: SharedPath, max_files: int, blank_too: bool = False) -> DataFrame:
-    """`read_lines` as a stream, with at most `max_files` files in a batch."""
-    lines = _lines(file_stream(landing.spark).option("maxFilesPerTrigger", max_files), landing)
-    return lines if blank_too else not_blank(lines)
+def read_files(landing: SharedPath, names: Sequence[str]) -> DataFrame:
+    """`read_lines` for some files below `landing`, with their blank lines."""
+    return _lines(landing, exact_paths(landing, names))
 
 
 def listed_files(lines: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def with_position(lines: DataFrame) -> DataFrame:
     """Add `_position`, which counts up by one within a block.
 
     Spark cuts files into blocks by the cores that it has at the time, so positions agree between
-    two uses of a stream's batch, or of materialized lines, but not between two scans of a folder.
+    two uses of materialized lines, but between two scans only if the number of blocks is fixed.
     """
     return lines.withColumn("_position", F.monotonically_increasing_id())
 
@@ -68,7 +65,7 @@ def first_lines(lines: DataFrame, *totals: Column) -> DataFrame:
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, from 1, to whole files of `with_position` in a batch or materialized.
+    """Add `line_no`, from 1, to whole files of `with_position` whose positions are stable.
 
     Each block is numbered on its own, from the sizes of the blocks before it.
     """
@@ -83,31 +80,47 @@ def judge_files(
     lines: DataFrame, landing: SharedPath, pinned: Sequence[str], *totals: Column
 ) -> DataFrame:
     """One row per file of `with_position`: its `_source_file`, `header` and `header_check`."""
-    return _judged(_by_path(first_lines(lines, *totals), landing), pinned)
+    return with_header_check(_by_path(first_lines(lines, *totals), landing), pinned)
 
 
-def judge_all_files(
-    lines: DataFrame, files: DataFrame, landing: SharedPath, pinned: Sequence[str]
-) -> DataFrame:
-    """`judge_files` for each `_uri` of `files`. One that has no lines gets the status empty."""
-    # Listings and scans spell the same URI in different ways.
-    listed = _by_path(files, landing).drop("_uri")
-    headed = _by_path(first_lines(lines), landing)
-    return _judged(listed.join(headed, "_source_file", "full"), pinned)
+def survey_files(lines: DataFrame, landing: SharedPath) -> DataFrame:
+    """`first_lines` for `read_files`, with each file's `_source_file` and number of `records`.
+
+    `_open_end` is the position of a last line that has no line end.
+    """
+    filled = has_text(F.col("line"))
+    first = F.min(F.when(filled, F.struct("_block", "_position", "line")))
+    last = F.max(F.struct("_block", "_position"))
+    # Counting an LF for every line gives one byte too many if the last has none.
+    surplus = F.sum(F.octet_length("line") + F.col("_return").cast("int") + 1) - F.max("_file_size")
+    is_open = surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
+    files = lines.groupBy("_uri").agg(
+        first["_position"].alias("_header_position"),
+        first["line"].alias("_header_line"),
+        F.when(is_open, last["_position"]).alias("_open_end"),
+        F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("records"),
+    )
+    return _by_path(files, landing)
 
 
-def accepted_files(judged: DataFrame) -> DataFrame:
-    """What `records` needs to know of the files whose header is the pinned one."""
-    return judged.where("status = 'ok'").select("_uri", "_header_position", "_source_file")
+def with_files(lines: DataFrame, surveyed: DataFrame, *keep: str) -> DataFrame:
+    """Give `lines` the columns to `keep` of their file, which must be one of a bounded number.
+
+    A CR ends a line only before an LF, so one at the very end of a file is put back.
+    """
+    facts = surveyed.select("_uri", "_header_position", "_open_end", *keep)
+    cut_short = F.col("_return") & (F.col("_position") == F.col("_open_end"))
+    line = F.when(cut_short, F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
+    return lookup(lines, F.broadcast(facts), ["_uri"]).withColumn("line", line)
 
 
-def records(lines: DataFrame, accepted: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """The records of the `accepted_files` as untrimmed text, with the columns to `keep`.
+def split_records(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
+    """The fields of each line as untrimmed text, with the columns to `keep`.
 
     Absent and empty fields are null, and surplus ones are ignored.
     """
-    after_header = lookup(lines, accepted, ["_uri"]).where("_position != _header_position")
-    return _fields(after_header, names, *keep, "_source_file")
+    fields = [field_value(F.col("_fields"), i).alias(name) for i, name in enumerate(names)]
+    return lines.withColumn("_fields", split_fields(F.col("line"))).select(*fields, *keep)
 
 
 def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
@@ -125,7 +138,8 @@ def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
     accepted = materialize(judged.select("_uri", "_source_file", "_headers"))
     repeated = F.explode(F.array_repeat(F.lit(usual), F.col("_headers") - 1)).alias("line")
     others = lookup(lines.where(~is_header), accepted, ["_uri"]).select("line", "_source_file")
-    return _fields(others.union(accepted.select(repeated, "_source_file")), names, "_source_file")
+    records = others.union(accepted.select(repeated, "_source_file"))
+    return split_records(records, names, "_source_file")
 
 
 def relative_path(uri: Column, landing: SharedPath) -> Column:
@@ -156,27 +170,25 @@ def header_check(header: Column, pinned: Sequence[str]) -> list[Column]:
     ]
 
 
-def _by_path(files: DataFrame, landing: SharedPath) -> DataFrame:
-    return files.withColumn("_source_file", relative_path(F.col("_uri"), landing))
-
-
-def _judged(files: DataFrame, pinned: Sequence[str]) -> DataFrame:
+def with_header_check(files: DataFrame, pinned: Sequence[str]) -> DataFrame:
+    """Replace each file's `_header_line` by its `header` and the `header_check`."""
     headed = files.withColumn("header", header_names(F.col("_header_line"))).drop("_header_line")
     return headed.select("*", *header_check(F.col("header"), pinned))
 
 
-def _fields(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    fields = [field_value(F.col("_fields"), i).alias(name) for i, name in enumerate(names)]
-    return lines.withColumn("_fields", split_fields(F.col("line"))).select(*fields, *keep)
+def _by_path(files: DataFrame, landing: SharedPath) -> DataFrame:
+    return files.withColumn("_source_file", relative_path(F.col("_uri"), landing))
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, landing: SharedPath) -> DataFrame:
+def _lines(landing: SharedPath, paths: list[str]) -> DataFrame:
     # The text reader drops a byte order mark by itself.
-    text = reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(str(landing))
+    text = landing.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    has_return = value.endswith("\r")
     return text.select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
-        line.alias("line"),
+        F.col("_metadata.file_size").alias("_file_size"),
+        has_return.alias("_return"),
+        F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from gustline.sources.folders import SharedPath
-from gustline.sources.tables import portioned_stream
+from gustline.sources.tables import file_stream
 
-# The day of a folder of data, if its table is split by day, and its batch.
+# The cell of a folder of data, if its table is split by day, and its batch. A cell is a day, or
+# one bucket of it such as "2024-03-01/bucket=3". Wherever days are asked for, cells may be named.
 _Part = tuple[str | None, int]
 
 
@@ -40,6 +42,11 @@ class Table:
         """Checkpoint of the stream that feeds the table. Batch numbers mean nothing without it."""
         return self.folder / "_progress"
 
+    @property
+    def levels(self) -> dict[str, Column]:
+        """The levels of folders inside a batch, each with the value that a row has there."""
+        return {} if self.day is None else {"day": self.day}
+
     def create(self, schema: StructType) -> None:
         """Record the table's columns, so that it can be read before it has any rows."""
         stored = StructType.fromJson(json.loads(self._schema_file.pin(schema.json())))
@@ -57,9 +64,19 @@ class Table:
     def has_batch(self, batch: int) -> bool:
         return self._batch(batch).exists()
 
+    def cells_since(self, batch: int) -> set[str]:
+        """The cells that batches after `batch` have touched."""
+        return {cell for cell, _ in self._parts(after=batch) if cell is not None}
+
     def days_since(self, batch: int) -> set[str]:
-        """The days that batches after `batch` have touched."""
-        return {day for day, _ in self._parts(after=batch) if day is not None}
+        return set(map(day_of, self.cells_since(batch)))
+
+    def day_sizes(self, after: int | None = None, until: int | None = None) -> Counter[str]:
+        """The bytes that a range of batches has written to each day."""
+        sizes = Counter()
+        for part in self._parts(None, after, until):
+            sizes[day_of(part[0])] += SharedPath(self.spark, self._path(part)).size()
+        return sizes
 
     def write(
         self,
@@ -68,29 +85,29 @@ class Table:
         days: Collection[str] = (),
         screen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         notes: Callable[[], Mapping[str, str]] = dict,
+        carried: DataFrame | None = None,
     ) -> None:
         """Commit `rows` as batch number `batch`, which touches `days` even if they get no rows.
 
         `screen` may filter or observe the rows. It runs in the tasks that write, where Spark
         counts each row once, however many tasks are retried. `notes` gives, once the rows are
-        written, the names and texts of small files that are committed together with them.
+        written, the names and texts of small files that are committed together with them. Rows
+        that are `carried` over from this table lie by day already, and are not shuffled.
         """
         if self.has_batch(batch):
             return
         draft = self.folder / "_drafts" / f"{batch}-{uuid.uuid4().hex}"
-        if self.day is None:
-            final = screen(rows)
-            self.create(final.schema)
-            final.write.parquet(str(draft))
-        else:
-            # Rebalancing gives each day as few files as its size allows, and a large day many.
-            final = screen(rows.withColumn("day", self.day).hint("rebalance", "day"))
-            self.create(final.drop("day").schema)
-            final.write.partitionBy("day").parquet(str(draft))
+        levels = self.levels
+        if levels:
+            # Rebalancing gives each cell as few files as its size allows, and a large one many.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        final = screen(rows if carried is None else rows.unionByName(carried.withColumns(levels)))
+        self.create(final.drop(*levels).schema)
+        final.write.partitionBy(*levels).parquet(str(draft))
         for name, text in notes().items():
             (draft / f"_{name}").pin(text)
-        for day in set(days) - set(draft.labelled("day")):
-            (draft / f"day={day}").make_folder()
+        for cell in self._cells_of(days):
+            (draft / f"day={cell}").make_folder()
         draft.move_to(self._batch(batch))
 
     def note(self, batch: int, name: str) -> str | None:
@@ -107,31 +124,23 @@ class Table:
         """The table's rows: only those of `days`, and as they stood after batch `as_of`."""
         return self._scan(self._visible(self._parts(days, until=as_of)))
 
-    def read_since(self, batch: int, days: Collection[str] | None = None) -> DataFrame:
+    def read_since(
+        self, batch: int, days: Collection[str] | None = None, until: int | None = None
+    ) -> DataFrame:
         """The rows that batches after `batch` have written, optionally only those of `days`."""
-        return self._scan(self._parts(days, after=batch))
-
-    def publish(self, view: str) -> None:
-        """Create or replace a view of the current rows in Spark's catalog, for SQL and BI tools."""
-        fields, current = self._schema().fields, self.read().inputFiles()
-        if not current:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        else:
-            # The filter is on partition columns, so replaced versions are never read.
-            place = "concat(batch, '/', day)" if self.day is not None else "concat(batch, '/')"
-            parts = (f"'{batch}/{day or ''}'" for day, batch in self._visible(self._parts()))
-            query = (
-                f"SELECT {', '.join(f'`{field.name}`' for field in fields)} "
-                f"FROM parquet.`{self.folder}` WHERE {place} IN ({', '.join(parts)})"
-            )
-        self.spark.catalog.refreshByPath(str(self.folder))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream."""
-        reader = portioned_stream(self.spark).option("recursiveFileLookup", True)
-        return reader.schema(self._schema()).parquet(str(self.folder))
+        return self._scan(self._parts(days, batch, until))
+
+    def current_folders(self) -> list[str]:
+        return [self._path(part) for part in self._visible(self._parts())]
+
+    def stream(self, batches: range | None = None, most_bytes: int | None = None) -> DataFrame:
+        """The appended rows as a stream, optionally only those of some `batches`."""
+        reader = file_stream(self.spark, most_bytes).option("recursiveFileLookup", True)
+        numbers = "*" if batches is None else ",".join(map(str, batches))
+        return reader.schema(self._schema()).parquet(f"{self.folder}/batch={{{numbers}}}")
+
+    def _cells_of(self, days: Collection[str]) -> Collection[str]:
+        return days
 
     def _visible(self, parts: list[_Part]) -> list[_Part]:
         return parts
@@ -147,13 +156,14 @@ class Table:
             parts = [(None, number) for number in self.batches()]
         else:
             # For one day, the listing looks at no other.
-            only = next(iter(days)) if days is not None and len(days) == 1 else "*"
-            found = (path.split("/day=") for path in self.folder.matching(f"batch=*/day={only}"))
-            parts = sorted(((day, _number(batch)) for batch, day in found), key=itemgetter(1))
+            only = {"day": day_of(*days)} if days is not None and len(days) == 1 else {}
+            pattern = "/".join(f"{name}={only.get(name, '*')}" for name in ["batch", *self.levels])
+            found = (path.split("/day=") for path in self.folder.matching(pattern))
+            parts = sorted(((cell, _number(batch)) for batch, cell in found), key=itemgetter(1))
         return [
-            (day, batch)
-            for day, batch in parts
-            if (days is None or day in days)
+            (cell, batch)
+            for cell, batch in parts
+            if (days is None or cell in days or (cell is not None and day_of(cell) in days))
             and (after is None or batch > after)
             and (until is None or batch <= until)
         ]
@@ -188,9 +198,6 @@ class Change:
     rows: DataFrame
     carried: DataFrame | None = None
 
-    def with_carried(self, derived: DataFrame) -> DataFrame:
-        return derived if self.carried is None else derived.unionByName(self.carried)
-
 
 class RefreshedTable(Table):
     """A table in which a batch replaces the days it touches, or everything if it has no days."""
@@ -211,20 +218,25 @@ class RefreshedTable(Table):
         """The change that replaces everything by what is derived from `rows`."""
         return Change(self.last_batch() + 1, self.days_since(-1), rows)
 
+    def apply(self, change: Change, derived: DataFrame) -> None:
+        self.write(derived, change.batch, change.days, carried=change.carried)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and read it back."""
-        change = self.rebuild(rows)
-        self.write(rows, change.batch, change.days)
+        self.apply(self.rebuild(rows), rows)
         return self.read()
 
     def superseded(self) -> list[str]:
         """Folders that only reads of older versions need, for a retention policy to clear."""
-        parts = self._parts()
-        return sorted(map(self._path, set(parts) - set(self._visible(parts))))
+        return sorted(set(map(self._path, self._parts())) - set(self.current_folders()))
 
     def _visible(self, parts: list[_Part]) -> list[_Part]:
         return list(dict(parts).items())
 
 
+def day_of(cell: str) -> str:
+    return cell.partition("/")[0]
+
+
 def _number(batch_folder: str) -> int:
     return int(batch_folder.removeprefix("batch="))

@@ -36,6 +36,10 @@ SCHEMAS = {
     "inspections": (
         "inspection_id bigint, turbine_id bigint, inspected_on date, fault_found boolean"
     ),
+    "reading_checks": (
+        "check_id bigint, turbine_id bigint, timestamp timestamp, fault_found boolean, "
+        "fault_kind string"
+    ),
     "quality_rules": (
         "rule_id bigint, rule_set string, rule_name string, field_name string, "
         "min_value double, max_value double"
@@ -56,26 +60,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, in_portions: bool = True
-) -> DataFrame:
-    """The table as a stream: a query takes each of its files once, including those added later.
-
-    A backlog comes in batches of bounded size, or else in one batch.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream: a query takes each of its files once, including those added later."""
     if not (SharedPath(spark, data_dir) / f"{name}.parquet").exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    reader = portioned_stream(spark) if in_portions else file_stream(spark)
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a file too.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def portioned_stream(spark: SparkSession) -> DataStreamReader:
-    """A `file_stream` whose batches stay within `BATCH_BYTES_SETTING`, or have a single file."""
-    most = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return file_stream(spark).option("maxBytesPerTrigger", most)
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes late files too. By default Spark skips those over a week old."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, most_bytes: int | None = None) -> DataStreamReader:
+    """A stream reader whose batches stay within `most_bytes` or the setting, or have one file.
+
+    It takes late files too. By default Spark skips those over a week old.
+    """
+    most = most_bytes or batch_bytes(spark)
+    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", most)

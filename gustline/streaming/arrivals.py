@@ -6,7 +6,10 @@ A state store would have to hold every key for ever, and would take all copies o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from gustline.operators.rules import is_usable
 from gustline.plans.upsert import Touched
 from gustline.sources.folders import SharedPath, work_folder
 from gustline.sources.store import Table
-from gustline.sources.tables import stream_table
+from gustline.sources.tables import batch_bytes, stream_table
 from gustline.streaming.runner import start
 
 
@@ -39,29 +42,62 @@ def append_unique(
     return start(readings, table, store, every), table
 
 
-def append_arrival_alerts(
-    readings: DataFrame, folder: SharedPath, feed: Feed = TURBINES, every: str | None = None
-) -> tuple[StreamingQuery, Table]:
+def append_arrival_alerts(readings: DataFrame, folder: SharedPath, feed: Feed = TURBINES) -> Table:
     """Append an alert for each reading that is anomalous by what its day had shown on arrival.
 
-    Rows must come in `_ingested_at` order, those of one run in one batch. The first usable copy of
-    a reading counts, and an alert is never changed or withdrawn.
+    The stream is read to its end, and must by then hold the whole of every run that it has begun.
+    Its files need not be in the order of their runs: they are staged by day of ingest, and those
+    days are judged in order, in portions of bounded size. The first usable copy of a reading
+    counts, and an alert is never changed or withdrawn.
     """
     usable = readings.where(is_usable(feed)).select(*feed.names, "_ingested_at")
+    staged = Table(folder / "staged", utc_date("_ingested_at"))
     seen, alerts = Table(folder / "first_arrivals", utc_date(feed.time)), Table(folder / "alerts")
-    seen.create(usable.schema)
+    for table in (staged, seen):
+        table.create(usable.schema)
     nothing = seen.read(days=())
     alerts.create(arrival_alerts(nothing, nothing, feed).schema)
+    start(usable, staged, staged.write).awaitTermination()
 
-    def store(rows: DataFrame, batch: int) -> None:
+    for batch, rows in _portions(staged, folder / "portions", alerts.last_batch() + 1):
         _append_unseen(rows, seen, batch, feed, ["_ingested_at", *feed.measures])
         arrived = known = seen.read_since(batch - 1)
         if batch:
             stored = seen.read(seen.days_since(batch - 1))
-            known = Touched.by(arrived, feed.entity, seen.day).inside(stored, seen.day)
+            known = Touched.by(arrived, feed.entity, seen).inside(stored, seen.day)
         alerts.write(arrival_alerts(arrived, known, feed), batch)
+    return alerts
+
+
+def _portions(staged: Table, plans: SharedPath, first: int) -> Iterator[tuple[int, DataFrame]]:
+    """The staged rows in numbered portions of whole days, from the `first` on.
+
+    Each portion is written down before it is given out, so a restart gets the same one again.
+    """
+
+    def plan_of(number: int) -> dict:
+        before_all = {"until": -1, "later": []}
+        return json.loads((plans / f"portion={number}").read_text()) if number >= 0 else before_all
+
+    for number in count(first):
+        if not (plans / f"portion={number}").exists():
+            if (plan := _next_portion(staged, plan_of(number - 1))) is None:
+                return
+            (plans / f"portion={number}").pin(json.dumps(plan))
+        plan = plan_of(number)
+        yield number, staged.read_since(plan["after"], plan["days"], plan["until"])
 
-    return start(usable, seen, store, every), alerts
+
+def _next_portion(staged: Table, last: dict) -> dict | None:
+    """The next `days` of the batches `after` one and `until` another, and the `later` ones."""
+    if not last["later"]:
+        batches = {"after": last["until"], "until": staged.last_batch()}
+        last = batches | {"later": sorted(staged.day_sizes(**batches).items())}
+    if not last["later"]:
+        return None
+    days, sizes = zip(*last["later"])
+    taken = max(bisect_right(list(accumulate(sizes)), batch_bytes(staged.spark)), 1)
+    return last | {"days": days[:taken], "later": last["later"][taken:]}
 
 
 def arrival_alerts(arrived: DataFrame, known: DataFrame, feed: Feed = TURBINES) -> DataFrame:
@@ -80,16 +116,16 @@ def arrival_alerts(arrived: DataFrame, known: DataFrame, feed: Feed = TURBINES)
     so_far = Window.partitionBy(*day).orderBy("_ingested_at")
     centred = per_run.withColumn("centre", F.first("mean").over(so_far))
     size, offset = F.col("size"), F.col("mean") - F.col("centre")
-    count = F.sum(size).over(so_far)
-    shift = F.sum(size * offset).over(so_far) / count
-    spread = F.sum(F.col("spread") + size * offset * offset).over(so_far) - count * shift * shift
-    stddev = F.sqrt(F.try_divide(F.abs(spread), count - 1))
+    total = F.sum(size).over(so_far)
+    shift = F.sum(size * offset).over(so_far) / total
+    spread = F.sum(F.col("spread") + size * offset * offset).over(so_far) - total * shift * shift
+    stddev = F.sqrt(F.try_divide(F.abs(spread), total - 1))
     sigma = exact_sigma(stddev, F.min("least").over(so_far), F.max("greatest").over(so_far))
     mean = f"mean_{feed.measure}"
     baselines = centred.select(
         *day,
         "_ingested_at",
-        count.alias("observations"),
+        total.alias("observations"),
         (F.col("centre") + shift).alias(mean),
         sigma.alias("sigma"),
     )
@@ -110,7 +146,7 @@ def _append_unseen(
     unseen = first_per_key(rows, feed.key, order)
     if table.batches():
         days = table.read(distinct_days(rows, table.day))
-        stored = Touched.by(rows, feed.entity, table.day).inside(days, table.day)
+        stored = Touched.by(rows, feed.entity, table).inside(days, table.day)
         # Spark would move an anti join below the dedupe, where a key still has all its copies.
         unseen = (
             unseen.join(stored.select(*feed.key, F.lit(True).alias("_seen")), feed.key, "left")
@@ -134,8 +170,5 @@ def stream_arrival_anomalies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Alert on the readings of `typed_readings` as they arrive, and return all alerts."""
-    # The table's files need not be in the order of their runs, so a backlog is taken at once.
-    readings = stream_table(spark, data_dir, "typed_readings", in_portions=False)
-    query, alerts = append_arrival_alerts(readings, work_folder(spark, output) / "arrival_alerts")
-    query.awaitTermination()
-    return alerts.read()
+    readings = stream_table(spark, data_dir, "typed_readings")
+    return append_arrival_alerts(readings, work_folder(spark, output) / "arrival_alerts").read()

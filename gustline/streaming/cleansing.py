@@ -14,7 +14,7 @@ from gustline.plans.run_log import counting
 from gustline.plans.target import Target
 from gustline.sources.folders import work_folder
 from gustline.sources.tables import stream_table
-from gustline.streaming.runner import start
+from gustline.streaming.flows import start_flow
 
 # Tables fed from an input table have a target of their own, apart from those of the daily run.
 _TARGET = "from_raw_readings"
@@ -22,7 +22,9 @@ _TARGET = "from_raw_readings"
 _ORIGIN = "raw"
 
 
-def append_cleansed(raw: DataFrame, target: Target, every: str | None = None) -> StreamingQuery:
+def append_cleansed(
+    raw: DataFrame, target: Target, every: str | None = None, span: int = 0
+) -> StreamingQuery:
     """Append the typed form of each new record that has a good value in every field."""
     typed = cast_fields(raw, target.feed)
     target.cleansed.create(typed.schema)
@@ -30,11 +32,11 @@ def append_cleansed(raw: DataFrame, target: Target, every: str | None = None) ->
     def store(rows: DataFrame, batch: int) -> None:
         target.log.append(target.cleansed, _ORIGIN, batch, rows, rules=target.feed.required)
 
-    return start(typed, target.cleansed, store, every)
+    return start_flow(typed, target.cleansed, target.log, store, every, span)
 
 
 def append_cast_quarantine(
-    raw: DataFrame, target: Target, every: str | None = None
+    raw: DataFrame, target: Target, every: str | None = None, span: int = 0
 ) -> StreamingQuery:
     """Append each new record with text that does not cast, unchanged and with the reasons."""
     table = target.cast_quarantine
@@ -45,7 +47,7 @@ def append_cast_quarantine(
         malformed = malformed_records(rows, target.feed)
         target.log.append(table, _ORIGIN, batch, malformed, count_input=count)
 
-    return start(raw, table, store, every)
+    return start_flow(raw, table, target.log, store, every, span)
 
 
 def cleansed_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,63 +2,112 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from gustline.feed import Rule
+from gustline.feed import DELIVERY, Rule
 from gustline.plans.target import Target
 from gustline.sources import landing as csv
 from gustline.sources.archive import archived_path, restore_landing
+from gustline.sources.arrivals import MAX_FILES_PER_BATCH, Deliveries, first_header, note_arrivals
 from gustline.sources.folders import SharedPath, work_folder
-from gustline.streaming.runner import batch_files, start
+from gustline.sources.store import Table
+from gustline.streaming.flows import follow, start_flow
 
 HEADER_RULE = Rule("pinned_header", "status = 'ok'", "header")
-_SCAN_COLUMNS = ("_uri", "_header_position")
+ORIGIN = "arrivals"
+VERDICTS = (
+    "_source_file string, _delivery bigint, header array<string>, status string, "
+    "missing_columns string, extra_columns string, records bigint"
+)
+_LINEAGE = "_ingested_at timestamp, _source_file string, _delivery bigint"
 
 
-def append_raw(
+def receive(
     landing: SharedPath,
     target: Target,
-    every: str | None = None,
-    max_files: int = csv.MAX_FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Append the records of new files to the raw table, stamped with time and source.
-
-    The first run pins the column names. A file with any other header is refused rather than
-    loaded under the wrong columns; the `deliveries` table has the verdict on every file, empty
-    ones included, and the run log counts those not taken. Each path is read once, so a file that
-    is sent again needs a new name.
+    own_columns: bool = False,
+    max_files: int = MAX_FILES_PER_BATCH,
+) -> bool:
+    """Note the new deliveries in `landing`, and say whether the target's columns are known.
+
+    The first run pins them: the feed's fields or, with `own_columns`, the header of the earliest
+    delivery. Until a file with a header has landed, those are not known.
     """
-    pinned = target.pinned_header()
-    stream = csv.stream_lines(landing, max_files).withColumn("_ingested_at", F.current_timestamp())
+    note_arrivals(landing, target.arrivals, max_files)
+    if target.pinned_header() is None:
+        names = first_header(landing, target.arrivals) if own_columns else target.feed.names
+        if names is None:
+            return False
+        target.pin_header(names)
+    return True
 
-    def raw_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-        accepted = F.broadcast(csv.accepted_files(files))
-        return csv.records(lines, accepted, pinned, "_ingested_at")
 
-    def store(lines: DataFrame, batch: int) -> None:
-        lines = csv.with_position(lines)
-        listed = batch_files(target.raw, batch)
-        files = csv.judge_all_files(lines, listed, landing, pinned).persist()
+def append_raw(landing: SharedPath, target: Target) -> None:
+    """Append the records of the received deliveries to the raw table, with their lineage.
+
+    A file with any header but the pinned one is refused rather than loaded under the wrong
+    columns. The `deliveries` table has the verdict on every delivery, empty and lost ones
+    included, and the run log counts those not taken.
+    """
+    pinned, log = target.pinned_header(), target.log
+    columns, lineage, verdicts = raw_columns(pinned), *map(StructType.fromDDL, (_LINEAGE, VERDICTS))
+    target.deliveries.create(verdicts)
+    target.raw.create(StructType([*(StructField(n, StringType()) for n in columns), *lineage]))
+
+    def store(files: Deliveries, position: int) -> None:
+        judged = files.judge(pinned).persist()
         try:
-            verdicts = files.drop(*_SCAN_COLUMNS)
-            target.log.commit(target.deliveries, batch, verdicts, [HEADER_RULE], enforce=False)
-            target.log.commit(target.raw, batch, raw_records(lines, files))
+            lines = csv.with_files(files.lines, judged.where(HEADER_RULE.holds), *DELIVERY)
+            lines = csv.not_blank(lines).where("_position != _header_position")
+            stamped = lines.withColumn("_ingested_at", F.current_timestamp())
+            records = csv.split_records(stamped, columns, *lineage.names)
+            # The records go first, so that no verdict speaks of rows that a crash has kept out.
+            log.append(target.raw, ORIGIN, position, records, confirm=files.confirm_unchanged)
+            found, rules = judged.select(*verdicts.names), [HEADER_RULE]
+            log.append(target.deliveries, ORIGIN, position, found, rules=rules, enforce=False)
         finally:
-            files.unpersist()
+            judged.unpersist()
+
+    follow_deliveries(landing, target, target.raw, store)
+
 
-    no_lines = csv.with_position(landing.spark.createDataFrame([], stream.schema))
-    no_files = csv.judge_files(no_lines, landing, pinned)
-    target.deliveries.create(no_files.drop(*_SCAN_COLUMNS).schema)
-    target.raw.create(raw_records(no_lines, no_files).schema)
-    return start(stream, target.raw, store, every)
+def follow_deliveries(
+    landing: SharedPath, target: Target, table: Table, store: Callable[[Deliveries, int], None]
+) -> None:
+    """Stream the deliveries that `table` has not had to `store`, one ledger batch at a time."""
+
+    def read_and_store(noted: DataFrame, position: int) -> None:
+        if (files := Deliveries(noted, landing)).count:
+            store(files, position)
+
+    def append(stream: DataFrame, span: int) -> StreamingQuery:
+        return start_flow(stream, table, target.log, read_and_store, span=span)
+
+    follow(target.arrivals, table, append, most_bytes=1)
+
+
+def raw_columns(header: Sequence[str]) -> list[str]:
+    """The names under which a header's columns are stored.
+
+    A name that is empty, repeated or could be taken for lineage becomes `_column_<number>`.
+    """
+    columns, taken = [], {""}
+    for number, name in enumerate(header, 1):
+        usable = name.casefold() not in taken and not name.startswith("_")
+        columns.append(name if usable else f"_column_{number}")
+        taken.add(name.casefold())
+    return columns
 
 
 def raw_landing_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the archived files, ingest them, and return the raw table's text and source files."""
-    raw = _ingest_archive(spark, data_dir, output).raw.read()
-    return raw.drop("_ingested_at").withColumn("_source_file", archived_path("_source_file"))
+    raw = _ingest_archive(spark, data_dir, output).raw.read().drop("_ingested_at", "_delivery")
+    return raw.withColumn("_source_file", archived_path("_source_file"))
 
 
 def refused_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,6 +123,7 @@ def refused_files(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def _ingest_archive(spark: SparkSession, data_dir: str, output: str | None) -> Target:
     root = work_folder(spark, output)
-    target = Target(root)
-    append_raw(restore_landing(root, data_dir), target).awaitTermination()
+    target, landing = Target(root), restore_landing(root, data_dir)
+    receive(landing, target)
+    append_raw(landing, target)
     return target

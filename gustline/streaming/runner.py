@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,9 @@ def start(
     store: Callable[[DataFrame, int], None],
     every: str | None = None,
     mode: str = "append",
+    **options: str,
 ) -> StreamingQuery:
-    """Call `store` with each batch and its number, keeping progress beside `table`.
+    """Call `store` with each batch and its number, by default keeping progress beside `table`.
 
     After a failure Spark offers the same batch under the same number again, which tables ignore
     if they already have it.
@@ -29,30 +29,12 @@ def start(
     return (
         stream.writeStream.outputMode(mode)
         .foreachBatch(store)
-        .option("checkpointLocation", str(table.progress))
+        .options(**{"checkpointLocation": str(table.progress)} | options)
         .trigger(**trigger)
         .start()
     )
 
 
-def batch_files(table: Table, batch: int) -> DataFrame:
-    """The `_uri` of each file in one batch of the file stream that feeds `table`.
-
-    An empty file gives the batch no rows, so only the stream's own log of files shows it.
-    """
-
-    def offset(number: int) -> int:
-        lines = (table.progress / "offsets" / str(number)).read_text().splitlines()
-        return json.loads(lines[-1])["logOffset"]
-
-    first, last = offset(batch - 1) + 1 if batch else 0, offset(batch)
-    log = table.progress / "sources" / "0"
-    names = ",".join(f"{number},{number}.compact" for number in range(first, last + 1))
-    logs = [str(log / name) for name in log.matching(f"{{{names}}}")]
-    entries = table.spark.read.schema("path string, batchId long").json(logs)
-    return entries.where(F.col("batchId").between(first, last)).select(F.col("path").alias("_uri"))
-
-
 def start_upsert(
     aggregated: DataFrame,
     table: RefreshedTable,

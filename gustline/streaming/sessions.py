@@ -6,12 +6,16 @@ late rows that matter here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from collections.abc import Collection
+
+import numpy as np
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.feed import TURBINES, Feed
-from gustline.functions.clock import MICROS, period_number, seconds_between, utc_date
+from gustline.functions.clock import DAY, MICROS, period_number, seconds_between, utc_date
 from gustline.operators.calendar import distinct_days
 from gustline.plans.upsert import MAX_TOUCHED
 from gustline.sources.folders import SharedPath, materialize, work_folder
@@ -20,6 +24,7 @@ from gustline.sources.tables import stream_table
 from gustline.streaming.runner import start
 
 MAX_SILENCE_SECONDS = 100 * 60
+_LONGEST = "longest_days"
 
 
 def maintain_sessions(
@@ -31,25 +36,39 @@ def maintain_sessions(
 ) -> tuple[StreamingQuery, RefreshedTable]:
     """Keep each entity's sessions: rows, good or bad, at most `max_silence` seconds apart.
 
-    Sessions are stored under the day on which they end. A batch links again only the sessions
-    within reach of the same entity's new rows, and rewrites only the days of those it touches.
+    Sessions are stored under the day on which they end. A batch reads only the days on which a
+    session that meets its rows can end, which the longest session so far bounds. It links again
+    those within reach of the same entity's new rows, and rewrites the days of those it touches.
     """
     ends_on = utc_date("ended_at")
     table = RefreshedTable(folder, ends_on)
     table.create(_spells(readings, feed, max_silence).schema)
 
+    def longest() -> int:
+        return int(table.note(table.last_batch(), _LONGEST) or 0)
+
+    def write(sessions: DataFrame, batch: int, days: Collection[str] = ()) -> None:
+        seen, span = Observation(), F.datediff(ends_on, utc_date("started_at"))
+        table.write(
+            sessions,
+            batch,
+            days,
+            lambda rows: rows.observe(seen, F.max(span).alias("days")),
+            lambda: {_LONGEST: str(max(longest(), seen.get["days"] or 0))},
+        )
+
     def store(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
             return
         spells = _spells(rows, feed, max_silence).withColumn("fresh", F.lit(True))
         if not table.batches():
-            table.write(_sessions(_linked(spells, feed, max_silence), feed), batch)
+            write(_sessions(_linked(spells, feed, max_silence), feed), batch)
             return
 
         spells = materialize(spells)
         reach = _reach(spells, feed, max_silence)
-        earliest = utc_date(F.timestamp_micros(F.min("_from"))).cast("string")
-        since, entities = reach.agg(earliest, F.count("*")).first()
+        heard_on = F.collect_set(period_number("started_at", DAY))
+        heard, entities = spells.agg(heard_on, F.count_distinct(feed.entity)).first()
         reach = F.broadcast(reach) if entities <= MAX_TOUCHED else reach
 
         def stored(days: list[str], how: str) -> DataFrame:
@@ -60,16 +79,29 @@ def maintain_sessions(
             )
             return table.read(days).join(reach, near, how)
 
-        nearby = stored([day for day in table.days_since(-1) if since and day >= since], "semi")
+        # A spell lasts at most one silence, and reaches one further.
+        margin = math.ceil(2 * max_silence / DAY)
+        nearby = stored(_around(table.days_since(-1), heard, margin, margin + longest()), "semi")
         pieces = spells.unionByName(nearby.withColumn("fresh", F.lit(False)))
         linked = materialize(_linked(pieces, feed, max_silence))
         days = distinct_days(linked.where("touched"), ends_on)
         relinked = _sessions(linked, feed).where(ends_on.cast("string").isin(days))
-        table.write(relinked.unionByName(stored(days, "anti")), batch, days)
+        write(relinked.unionByName(stored(days, "anti")), batch, days)
 
     return start(readings.select(*feed.key), table, store, every), table
 
 
+def _around(days: Collection[str], numbers: Collection[int], before: int, after: int) -> list[str]:
+    """The `days` that lie at most so many `before` or `after` one of some days since 1970."""
+    centres = np.array(numbers, np.int64)
+
+    def is_near(day: str) -> bool:
+        later_by = np.datetime64(day).astype(np.int64) - centres
+        return ((later_by >= -before) & (later_by <= after)).any()
+
+    return list(filter(is_near, days))
+
+
 def _spells(rows: DataFrame, feed: Feed, max_silence: int) -> DataFrame:
     """One row per period as long as the allowed silence, inside which no session can break.
 

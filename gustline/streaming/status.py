@@ -1,4 +1,4 @@
-"""Small tables of current state, kept by streaming aggregations."""
+"""Small tables of current state, kept by streams."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from gustline.feed import TURBINES, Feed
 from gustline.operators.casting import failed_casts, with_typed_columns
 from gustline.operators.rules import any_of, is_usable
 from gustline.sources.folders import SharedPath, work_folder
-from gustline.sources.store import RefreshedTable
+from gustline.sources.store import RefreshedTable, Table
 from gustline.sources.tables import stream_table
-from gustline.streaming.runner import start_upsert
+from gustline.streaming.runner import start, start_upsert
 
 TOLERATED_INVALID_PERCENT = 5
 
@@ -49,31 +49,47 @@ def maintain_file_alerts(
 ) -> tuple[StreamingQuery, RefreshedTable]:
     """Keep one alert for each file in which too many records have text that does not cast.
 
-    An alert is updated as more of its file arrives, and withdrawn if the share falls again.
+    An alert is updated as more of its file arrives, and withdrawn if the share falls again. Each
+    batch's counts by file go into a table, as a state store would hold every file for ever.
     """
+    tallies, alerts = Table(folder / "tallies"), RefreshedTable(folder / "alerts")
+    tallies.create(_tally_files(raw, feed).schema)
+    alerts.create(_judge_files(tallies.read_since(tallies.last_batch()), feed).schema)
+    too_many = F.col("invalid_rows") * 100 > F.col("total_rows") * tolerated_percent
+
+    def store(rows: DataFrame, batch: int) -> None:
+        tallies.write(_tally_files(rows, feed), batch)
+        arrived = tallies.read_since(batch - 1).select("_source_file")
+        judged = _judge_files(tallies.read().join(arrived, "_source_file", "semi"), feed)
+        standing = alerts.read().join(arrived, "_source_file", "anti")
+        alerts.write(judged.where(too_many).unionByName(standing), batch)
+
+    return start(raw, alerts, store, every), alerts
+
+
+def _tally_files(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Each file's rows, those that are invalid, and under each field's name those that it fails."""
     failed = failed_casts(feed)
-    failures = F.col("failures")
-    worst = F.array_position(failures, F.array_max(failures)).cast("int")
-    files = (
+    return (
         with_typed_columns(raw, feed)
         .groupBy("_source_file")
         .agg(
             F.count("*").alias("total_rows"),
             F.count_if(any_of(failed.values())).alias("invalid_rows"),
-            F.array(*(F.count_if(failure) for failure in failed.values())).alias("failures"),
             F.max("_ingested_at").alias("last_ingested_at"),
-        )
-        .select(
-            "_source_file",
-            "total_rows",
-            "invalid_rows",
-            F.element_at(F.lit(feed.names), worst).alias("worst_field"),
-            "last_ingested_at",
+            *(F.count_if(failure).alias(name) for name, failure in failed.items()),
         )
     )
-    too_many = F.col("invalid_rows") * 100 > F.col("total_rows") * tolerated_percent
-    table = RefreshedTable(folder)
-    return start_upsert(files, table, ["_source_file"], too_many, every), table
+
+
+def _judge_files(tallies: DataFrame, feed: Feed) -> DataFrame:
+    failures = F.array(*map(F.sum, feed.names))
+    worst = F.array_position(failures, F.array_max(failures)).cast("int")
+    return tallies.groupBy("_source_file").agg(
+        *(F.sum(name).alias(name) for name in ("total_rows", "invalid_rows")),
+        F.element_at(F.lit(feed.names), worst).alias("worst_field"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
 
 
 def stream_latest_reading(

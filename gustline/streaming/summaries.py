@@ -21,6 +21,7 @@ from gustline.operators.rules import is_usable, keep
 from gustline.operators.summary import summarise_days
 from gustline.plans.upsert import narrow_change, upsert_summary
 from gustline.sources.folders import SharedPath, work_folder
+from gustline.sources.readings import ReadingsTable
 from gustline.sources.store import RefreshedTable, Table
 from gustline.sources.tables import read_table, stream_table
 from gustline.streaming.runner import start
@@ -34,7 +35,7 @@ def maintain_daily_summary(
 ) -> tuple[StreamingQuery, RefreshedTable]:
     """Keep the daily summary of a stream of raw text records."""
     valid = keep(cleanse(raw.select(*feed.names), feed), feed.bounds)
-    readings = Table(folder / "readings", utc_date(feed.time))
+    readings = ReadingsTable(folder / "readings", feed)
     summary = RefreshedTable(folder / "summary", F.col("date"))
     readings.create(valid.schema)
     summary.create(summarise_days(valid, feed).schema)
@@ -68,7 +69,7 @@ def maintain_group_windows(
     def store(rows: DataFrame, batch: int) -> None:
         readings.write(rows, batch)
         if change := narrow_change(panes, readings, "group_id", prepare=with_group):
-            panes.write(change.with_carried(_panes(change.rows)), change.batch, change.days)
+            panes.apply(change, _panes(change.rows))
         days = shifted_days(panes.days_since(windows.last_batch()), [-1, 0])
         rebuilt = _windows(panes.read(shifted_days(days, [0, 1])))
         windows.write(rebuilt.where(windows.day.cast("string").isin(list(days))), batch, days)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from gustline import run_daily
 from gustline.operators.timeline import CROWDED_DAY_SETTING
 from gustline.session import local_session
 from gustline.sources.folders import SharedPath
@@ -23,6 +24,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "OFF",
+        # On a few rows, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     return local_session(4, settings)
 
@@ -45,6 +50,18 @@ def folder(spark, tmp_path) -> SharedPath:
     return SharedPath(spark, tmp_path)
 
 
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    # Spaces and escapes in a path must not show in the lineage.
+    return tmp_path / "landing zone+%20"
+
+
+@pytest.fixture
+def run(spark, tmp_path, landing):
+    """The daily run on `landing`."""
+    return lambda **options: run_daily(spark, str(landing), str(tmp_path / "tables"), **options)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

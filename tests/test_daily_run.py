@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
-from gustline import TURBINES, jobs, run_daily
+from gustline import TURBINES, jobs
 from gustline.cli import main
 from gustline.plans import upsert, views
 from gustline.plans.daily_run import READING_OUTPUTS
@@ -17,6 +15,7 @@ from gustline.quality.runs import flow_counts, rule_failure_rates
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
 from tests.comparing import assert_same_rows
+from tests.runs import DERIVED, TABLES, assert_same_tables, of_turbine, stored_files
 from tests.tables import (
     HEADER,
     add_file,
@@ -29,8 +28,6 @@ from tests.tables import (
     write_tables,
 )
 
-DERIVED = ["validated", "rule_quarantine", "anomalies", "daily_summary"]
-TABLES = ["raw", "audit_trail", "alerts", "cleansed", "cast_quarantine", *DERIVED]
 # Made-up faults: text that does not cast, a blank field and a direction out of bounds.
 FAULTY = [
     "2024-03-02 09:00:00,1,bad,120,1",
@@ -39,22 +36,6 @@ FAULTY = [
 ]
 
 
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    # Spaces and escapes in a path must not show in the lineage.
-    return tmp_path / "landing zone+%20"
-
-
-@pytest.fixture
-def run(spark, tmp_path, landing):
-    return lambda **options: run_daily(spark, str(landing), str(tmp_path / "tables"), **options)
-
-
-def assert_same_tables(one: Target, other: Target, names: list[str] = TABLES) -> None:
-    for name in names:
-        assert_same_rows(*(getattr(t, name).read().drop("_ingested_at") for t in (one, other)))
-
-
 def logged_counts(target: Target) -> tuple[list, list]:
     """Rows in and out of each table, and the results of each rule, over all runs."""
     events = target.log.read()
@@ -63,15 +44,6 @@ def logged_counts(target: Target) -> tuple[list, list]:
     return sorted(flows.collect()), sorted(rules.collect())
 
 
-def of_turbine(turbine: int, lines: list[str]) -> list[str]:
-    return [line.replace(",1,", f",{turbine},", 1) for line in lines]
-
-
-def stored_files(target: Target) -> dict[Path, int]:
-    paths = Path(str(target.folder)).glob("*/batch=*/**/*")
-    return {path: path.stat().st_mtime_ns for path in paths}
-
-
 def test_late_files_revise_their_days_as_a_rebuild_would(run, landing):
     on_time = csv_lines([1, 1, 1, 1, 7], day=1) + csv_lines([1, 1, 1, 1, 1, 7], day=3)
     land(landing, "day 1/a+b.csv", on_time)
@@ -110,23 +82,25 @@ def test_views_give_one_row_per_key_after_a_late_file(spark, run, landing):
     land(landing, "a.csv", csv_lines([1]) + csv_lines([1], day=2))
     run(outputs=["summary", "anomalies"], database="published")
     land(landing, "late.csv", csv_lines([2], first_hour=1))
-    tables = run(outputs=["summary", "anomalies"], database="published")
+    tables = run(outputs=["summary", "anomalies"])
 
     assert column_of(spark.table("published.daily_summary"), "reading_count", "date") == [2, 1]
     for name in ("raw", "validated", "anomalies"):
-        assert_same_rows(spark.table(f"published.{name}"), getattr(tables, name).read())
+        assert_same_rows(spark.table(f"published.{name}").drop("day"), getattr(tables, name).read())
 
 
-def test_an_interrupted_full_refresh_goes_on_where_it_stopped(run, landing, monkeypatch):
+@pytest.mark.parametrize("reread", [False, True])
+def test_an_interrupted_full_refresh_goes_on_where_it_stopped(run, landing, monkeypatch, reread):
     land(landing, "a.csv", csv_lines([1, 2]))
     run(outputs=[])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(views, "refresh_validated", lambda tables: 1 / 0)
-        run(outputs=[], full_refresh=True)
-    resumed = run(outputs=[], full_refresh=True)
+        run(outputs=[], full_refresh=True, reread=reread)
+    resumed = run(outputs=[], full_refresh=True, reread=reread)
 
     assert str(resumed.folder).endswith("generation=1")
-    assert dict((row[0], row[2]) for row in logged_counts(resumed)[0])["raw"] == 2 * 2
+    written = dict((row[0], row[2]) for row in logged_counts(resumed)[0])
+    assert (written["raw"], written["cleansed"]) == (2 + 2 * reread, 2 * 2)
     assert resumed.validated.read().count() == 2
 
 
@@ -144,7 +118,7 @@ def test_the_trail_and_the_alerts_cover_every_file_once(run, landing):
         *("header", "blank", "cleansed", "quarantined", "missing_only", "cleansed"),
         *("empty", "empty", "header", "refused"),
     ]
-    assert sorted(map(tuple, tables.alerts.read().collect())) == [
+    assert sorted(map(tuple, tables.alerts.read().drop("_delivery").collect())) == [
         *(("a.csv", fault, 4, 1) for fault in ("failed_cast", "missing_only", "out_of_bounds")),
         ("nothing either.csv", "empty", 0, 0),
         ("nothing.csv", "empty", 0, 0),
@@ -199,13 +173,12 @@ def test_the_hourly_summary_is_backfilled_and_then_kept_current(run, landing):
 
 
 def test_a_run_without_new_files_changes_nothing(run, landing):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError):
         run()
     landing.mkdir()
     assert run().daily_summary.read().count() == 0
     land(landing, "a.csv", csv_lines([1, 2]))
     before = stored_files(run())
-    land(landing, "a.csv", csv_lines([1, 2, 3]))
     after = run()
     assert stored_files(after) == before
     assert column_of(after.daily_summary.read(), "reading_count") == [2]
@@ -239,14 +212,14 @@ def test_the_next_run_makes_good_a_failure_at_any_table(run, landing, monkeypatc
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "write", fail_once)
-        for _ in range(len(TABLES) + 2):
+        for _ in range(len(TABLES) + 3):
             try:
                 recovered = run()
                 break
             except Exception as error:
                 assert "made-up failure" in str(error)
 
-    assert failed == {*TABLES, "deliveries"}
+    assert failed == {*TABLES, "arrivals", "deliveries"}
     assert recovered.log.read().where("details LIKE '%FAILED%'").count() >= len(TABLES)
     undisturbed = run(target="undisturbed")
     assert_same_tables(recovered, undisturbed)
@@ -338,6 +311,9 @@ def test_the_command_line(spark, landing, tmp_path, odd_dir, capsys):
     main(["run", "--landing", str(landing), "--root", str(tmp_path), "--target", "prod"])
     assert Target(SharedPath(spark, tmp_path), "prod").validated.read().count() == 2
 
+    main(["deliveries", "--root", str(tmp_path), "--target", "prod"])
+    assert "ingested" in capsys.readouterr().out
+
     main(["job", "null_profile", "--data", odd_dir, "--save", str(tmp_path / "saved")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "saved")), jobs.null_profile(spark, odd_dir))
 

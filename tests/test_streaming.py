@@ -13,7 +13,7 @@ from gustline.plans.target import Target
 from gustline.sources.store import Table
 from gustline.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from gustline.streaming import arrivals, sessions, summaries
-from gustline.streaming.ingest import append_raw
+from gustline.streaming.ingest import append_raw, receive
 from gustline.streaming.summaries import maintain_daily_summary
 from tests.comparing import assert_same_rows, defined_result
 from tests.odd_tables import TURBINES, odd_tables
@@ -118,6 +118,37 @@ def test_a_reset_clock_makes_no_other_turbine_be_worked_on_again(
     assert seen == {one}
 
 
+def test_a_backlog_out_of_order_is_judged_by_day(feed_and_run, tmp_path, configure, monkeypatch):
+    name, write = "stream_arrival_anomalies", Table.write
+    configure(BATCH_BYTES_SETTING, 1)
+    for run, powers in [(3, [9, 1]), (1, [1, 1, 1, 1, 1, 7]), (2, [1] * 6 + [8])]:
+        times = (at(hours=run, minutes=minute) for minute in range(60))
+        rows = [reading(time, power, ingested=at(run)) for time, power in zip(times, powers)]
+        add_file(tmp_path / "data", SOURCES[name], rows)
+
+    def fail_at_the_second_alerts(table, rows, batch):
+        assert (table.name, batch) != ("alerts", 1), "made-up failure"
+        write(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="made-up failure"):
+        patch.setattr(Table, "write", fail_at_the_second_alerts)
+        feed_and_run(name)
+    alerts = feed_and_run(name)
+    assert_same_rows(alerts, defined_result(tmp_path / "data", name))
+    assert alerts.count() == len(list((tmp_path / "output").glob("*/alerts/batch=*"))) == 3
+
+
+def test_a_reset_clock_does_not_make_sessions_read_the_history(feed_and_run, monkeypatch):
+    name, read, asked = "stream_reporting_sessions", Table.read, set()
+    unbroken = [reading(at(10, hours=hour), turbine=2) for hour in range(72) if hour != 5]
+    feed_and_run(name, [reading(at(day)) for day in range(20)] + unbroken)
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda t, days=None: asked.update(days or ()) or read(t, days))
+        linked = feed_and_run(name, [reading(at(-8826)), reading(at(10, hours=5), turbine=2)])
+    assert (min(asked - {"2000-01-01"}), max(asked)) == ("2024-03-10", "2024-03-14")
+    assert column_of(linked.where("turbine_id = 2"), "row_count") == [72]
+
+
 def test_a_resend_is_suppressed_and_stored_files_stay(feed_and_run):
     name = "stream_dedupe_readings"
     files = feed_and_run(name, [reading(at(), 5.0, file="first.csv")]).inputFiles()
@@ -161,9 +192,9 @@ def test_an_upsert_summarises_touched_turbine_days_or_else_whole_days(
     feed_and_run(name, [record(turbine="1"), record(turbine="2")])
     summarised = []
 
-    def watched(readings, feed):
+    def watched(readings, *others):
         summarised.extend(column_of(readings, "turbine_id"))
-        return daily_summary(readings, feed)
+        return daily_summary(readings, *others)
 
     monkeypatch.setattr(upsert, "daily_summary", watched)
     new_day = record(time="2024-03-02 00:00:00", turbine="3")
@@ -192,13 +223,17 @@ def test_a_job_can_keep_running(spark, tmp_path, folder):
 
 
 def test_ingest_works_in_bounded_batches_and_takes_old_files(tmp_path, folder):
+    def ingest() -> None:
+        receive(folder / "landing", target, max_files=2)
+        append_raw(folder / "landing", target)
+
     target = Target(folder)
     for number in range(3):
         land(tmp_path / "landing", f"{number}.csv", csv_lines([number]))
-    append_raw(folder / "landing", target, max_files=2).awaitTermination()
+    ingest()
     land(tmp_path / "landing", "old.csv", csv_lines([3]))
     os.utime(tmp_path / "landing" / "old.csv", (at(-900).timestamp(),) * 2)
-    append_raw(folder / "landing", target, max_files=2).awaitTermination()
+    ingest()
 
     assert target.raw.batches() == [0, 1, 2]
     assert sorted(column_of(target.raw.read(), "power_output")) == ["0", "1", "2", "3"]
