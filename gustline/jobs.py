@@ -57,6 +57,7 @@ from gustline.plans.history import history_merge
 from gustline.plans.late_data import (
     late_data_flag_changes,
     late_data_refresh,
+    late_refresh_by_bucket,
     summary_revision_history,
 )
 from gustline.plans.rehearsals import (
@@ -66,6 +67,7 @@ from gustline.plans.rehearsals import (
     incremental_run_restart,
     published_anomaly_join,
     reporting_tables_publish,
+    summary_of_growing_input,
 )
 from gustline.plans.sites import site_columns_run
 from gustline.plans.views import (
@@ -102,6 +104,7 @@ from gustline.quality.quarantine import (
 )
 from gustline.quality.rule_sets import dropped_rows, rule_set_filter
 from gustline.quality.runs import run_log_flow_counts, run_log_rule_failures
+from gustline.quality.volumes import flooding_turbines, landed_volumes
 from gustline.streaming.arrivals import stream_arrival_anomalies, stream_dedupe_readings
 from gustline.streaming.cleansing import cast_quarantine, cleansed_readings
 from gustline.streaming.ingest import raw_landing_ingest, refused_files

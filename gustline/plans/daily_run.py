@@ -73,7 +73,8 @@ def run_daily(
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     if period not in PERIODS:
         raise ValueError(f"the period is one of {sorted(PERIODS)}")
-    if recovery and not isinstance(source, str):
+    is_stored = isinstance(source, DataFrame | Table)
+    if recovery and is_stored:
         raise ValueError("recovery needs the landed files")
     if reread and not full_refresh:
         raise ValueError("only a full refresh can read the landed files again")
@@ -82,7 +83,7 @@ def run_daily(
     tables = Target(SharedPath(spark, root), target, feed, full_refresh, reread)
     tables.pin_feed()
     with _logged(tables):
-        if not isinstance(source, str):
+        if is_stored:
             split(source, tables, outputs)
         elif receive(SharedPath(spark, source), tables, own_columns):
             _take_in(SharedPath(spark, source), tables, outputs)
@@ -96,9 +97,9 @@ def run_daily(
 
 def withdraw_now(tables: Target, files: DataFrame) -> None:
     """`withdraw` some deliveries, and take them out of every derived and published table."""
+    tables = Target.stored(tables.root, tables.name)
     withdraw(tables, files)
-    if tables.is_complete():
-        tables.pin_feed()
+    if tables.is_current():
         stored = tables.tables()
         periods = [period for period, name in PERIODS.items() if name in stored]
         with _logged(tables):
@@ -177,6 +178,8 @@ def refresh(
 
 def publish(tables: Target, names: Collection[str] = REPORTS) -> None:
     """Give readers what they lack of these tables. All are written before any is released."""
+    if not tables.is_current():
+        raise ValueError(f"{tables.folder} is not the generation that readers use")
     due = [own for name in sorted(names) if (own := Publication(tables, name)).is_due]
     together(tables.folder.spark, *(publication.write for publication in due))
     for publication in due:

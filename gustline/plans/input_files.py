@@ -65,7 +65,9 @@ class InputFiles:
     def _read(self, files: DataFrame) -> DataFrame:
         names = files.select("_source_file").distinct().toArrow()["_source_file"].to_pylist()
         paths = listing.exact_paths(self._root, names)
-        return self._table.spark.read.schema(self._schema).parquet(*paths)
+        reader = self._table.spark.read.schema(self._schema)
+        # With the base named, columns that the input's folders stand for keep their values.
+        return reader.option("basePath", str(self._root)).parquet(*paths)
 
     def _days_of(self, files: DataFrame) -> DataFrame:
         dated = [F.col("_metadata.file_path"), utc_date(self._time).alias("date")]

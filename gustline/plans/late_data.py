@@ -11,6 +11,7 @@ from gustline.feed import TURBINES
 from gustline.functions.clock import arrived_late, utc_date
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold
+from gustline.operators.scoring import SCORE
 from gustline.operators.timeline import split_by_load
 from gustline.plans import views
 from gustline.plans.target import Target
@@ -79,13 +80,25 @@ def flag_changes(target: Target, before: int, after: int) -> DataFrame:
     )
 
 
-def _run_twice(spark: SparkSession, data_dir: str, refresh: Callable[[Target], None]) -> Target:
+def late_refresh_by_bucket(spark: SparkSession, data_dir: str, buckets: int = 4) -> DataFrame:
+    """The validated table after late readings, of which only the touched buckets were rewritten."""
+    validated = _run_twice(spark, data_dir, views.refresh_validated, buckets).validated
+    return validated.read().select(*TURBINES.names, *SCORE)
+
+
+def _run_twice(
+    spark: SparkSession,
+    data_dir: str,
+    refresh: Callable[[Target], None],
+    buckets: int | None = None,
+) -> Target:
     """Store the readings that came on time and refresh; add the late ones and refresh again."""
     target = Target(work_folder(spark))
     readings = read_table(spark, data_dir, "typed_readings")
     late = arrived_late("timestamp", "_ingested_at")
     for batch, arrivals in [(_ON_TIME, ~late), (_LATE, late)]:
         target.cleansed.write(readings.where(arrivals).select(*TURBINES.names), batch)
+        target.buckets.choose(target.cleansed, buckets)
         refresh(target)
     return target
 

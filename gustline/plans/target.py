@@ -42,7 +42,7 @@ class Target:
     ):
         if not name or "/" in name or name.startswith("."):
             raise ValueError(f"not a target name: {name!r}")
-        self.name, self.feed, self.home = name, feed, root / name
+        self.root, self.name, self.feed, self.home = root, name, feed, root / name
         self.folder = _current(self.home)
         if full_refresh:
             self.folder = _next_generation(self.home, feed, reread)
@@ -97,8 +97,9 @@ class Target:
                 self._found[question] = find()
             return self._found[question]
 
-    def is_complete(self) -> bool:
-        return (self.folder / _COMPLETE).exists()
+    def is_current(self) -> bool:
+        """Whether this is the latest generation that a run has completed."""
+        return (self.folder / _COMPLETE).exists() and str(_current(self.home)) == str(self.folder)
 
     def mark_complete(self) -> None:
         """Make this generation the one that readers and later runs use."""

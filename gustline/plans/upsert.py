@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.operators.summary import daily_summary
+from gustline.sources.buckets import BucketedTable, cell_of
 from gustline.sources.readings import ReadingsTable
 from gustline.sources.store import Change, RefreshedTable, Table, day_of
 
@@ -29,7 +30,7 @@ MAX_PUSHED_KEYS = 200
 class Touched:
     """The values of one `key` column on each `_day` that some rows have, or None for all.
 
-    `cells` are where those pairs lie in the table that they were found for.
+    `cells` are where those pairs lie in a table with a given number of buckets.
     """
 
     pairs: DataFrame | None
@@ -37,12 +38,10 @@ class Touched:
     few_keys: Column | None = None
 
     @classmethod
-    def by(cls, rows: DataFrame, key: str, table: Table) -> Touched:
-        """The pairs of `rows`, which have the columns that `table` is split by. Runs one job."""
-        levels = table.levels
-        places = [place.alias(f"_{name}") for name, place in levels.items()]
-        cell = F.concat_ws("/bucket=", *(f"_{name}" for name in levels)).alias("_cell")
-        pairs = rows.select(key, *places).distinct().select(key, "_day", cell)
+    def by(cls, rows: DataFrame, key: str, day: Column, buckets: int = 1) -> Touched:
+        """Runs one job."""
+        pairs = rows.select(key, day.alias("_day")).distinct()
+        pairs = pairs.withColumn("_cell", cell_of(key, F.col("_day"), buckets))
         found = pairs.limit(MAX_TOUCHED + 1).toArrow()
         if found.num_rows > MAX_TOUCHED:
             return cls(None)
@@ -84,12 +83,14 @@ def narrow_change(
     if reopened and touched_in:
         touched = touched_in(reopened)
     elif reopened:
-        touched = Touched.by(prepare(source.read_since(table.last_batch(), reopened)), key, source)
+        late = prepare(source.read_since(table.last_batch(), reopened))
+        buckets = table.buckets.count if isinstance(table, BucketedTable) else 1
+        touched = Touched.by(late, key, source.day, buckets)
     if touched.pairs is None:
         return Change(change.batch, change.days, prepare(change.rows))
 
     fresh, cells = change.days - reopened, touched.cells
-    stored = source.read(cells if "bucket" in source.levels else set(map(day_of, cells)))
+    stored = source.read(cells if isinstance(source, BucketedTable) else set(map(day_of, cells)))
     rows = touched.inside(prepare(stored), source.day).unionByName(prepare(source.read(fresh)))
     return Change(change.batch, fresh | cells, rows, touched.outside(table.read(cells), table.day))
 

@@ -82,13 +82,14 @@ def _pending(
 
     The tables share their buckets, so those that are equally far behind share the answer.
     """
-    entity, since = target.feed.entity, table.last_batch()
+    cleansed, entity, since = target.cleansed, target.feed.entity, table.last_batch()
+
+    def find(days: set[str]) -> Touched:
+        changed = changed_readings(target, since, days)
+        return Touched.by(changed, entity, cleansed.day, target.buckets.count)
 
     def touched_in(days: set[str]) -> Touched:
-        return target.once(
-            (since, target.cleansed.last_batch(), frozenset(days)),
-            lambda: Touched.by(changed_readings(target, since, days), entity, target.validated),
-        )
+        return target.once((since, cleansed.last_batch(), frozenset(days)), lambda: find(days))
 
     return narrow_change(table, source, entity, touched_in, prepare)
 

@@ -44,7 +44,10 @@ def note_arrivals(landing: SharedPath, ledger: Table, max_files: int = MAX_FILES
         since = min(progress.setdefault(folder, {"since": batch})["since"] for folder in folders)
         for folder in folders:
             progress[folder]["digest"] = finished.get(folder)
-        new = _unseen(listing.as_frame(landing.spark, files), ledger.read_since(since - 1))
+        known = ledger.read_since(since - 1)
+        # The limit lets Spark leave out the joins where all folders are new.
+        known = known.limit(0) if since == batch else known
+        new = _unseen(listing.as_frame(landing.spark, files), known)
         ledger.write(new.coalesce(1), batch, notes=lambda: {_PROGRESS: json.dumps(progress)})
 
 

@@ -41,11 +41,18 @@ class Buckets:
             self._pin.pin(str(min(math.ceil(max(1, *sizes.values()) / each), MAX_BUCKETS)))
 
 
-class BucketedTable(RefreshedTable):
-    """A table that keeps each value of `key` on each day in one of the day's `buckets`.
+def bucket_of(key: str, day: Column, count: int) -> Column:
+    """The bucket that Spark's `bucketBy` would give the key and the date."""
+    return F.pmod(F.hash(key, day), F.lit(count))
+
+
+def cell_of(key: str, day: Column, count: int) -> Column:
+    """The name of the cell that holds a key's day, in a table with `count` buckets."""
+    return F.concat_ws("/bucket=", day, *([bucket_of(key, day, count)] if count > 1 else []))
 
-    The bucket is the one that Spark's `bucketBy` would give the key and the date.
-    """
+
+class BucketedTable(RefreshedTable):
+    """A table that keeps each value of `key` on each day in one of the day's `buckets`."""
 
     def __init__(self, folder: SharedPath, day: Column, key: str, buckets: Buckets):
         super().__init__(folder, day)
@@ -54,7 +61,7 @@ class BucketedTable(RefreshedTable):
     @property
     def levels(self) -> dict[str, Column]:
         count = self.buckets.count
-        bucket = F.pmod(F.hash(self.key, self.day), F.lit(count))
+        bucket = bucket_of(self.key, self.day, count)
         return {"day": self.day} | ({"bucket": bucket} if count > 1 else {})
 
     def _cells_of(self, days: Collection[str]) -> Collection[str]:

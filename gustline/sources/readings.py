@@ -1,14 +1,14 @@
 """An appended table of readings that knows its crowded entities without being read.
 
 A frequent-items sketch observes each batch while it is written, and the batch's heaviest
-entity-days are committed with it. The sketch finds every one that holds a thousandth of the batch.
+entity-days are committed with it. The sketch finds every one that holds 0.4% of the batch.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,10 +19,14 @@ from gustline.operators.timeline import Crowded, crowded_day_rows
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
 
-HEAVIEST = 1000
-_TRACKED = 8000
+HEAVIEST = 500
+# Every task that writes sends its sketch to the driver, at about 40 bytes a tracked item.
+_TRACKED = 1000
 _NOTE = "heaviest.json"
 
+# For a day and an entity, both as text, an estimate of its rows that is never too low.
+Loads = dict[tuple[str, str], int]
+
 
 class ReadingsTable(Table):
     """Readings by day. Files are sorted by entity, so that a read of a few skips the others."""
@@ -40,7 +44,7 @@ class ReadingsTable(Table):
         notes: Callable[[], Mapping[str, str]] = dict,
         carried: DataFrame | None = None,
     ) -> None:
-        seen, entity_day = Observation(), F.concat("day", F.lit("/"), self.entity)
+        seen, entity_day = Observation(), F.concat_ws("", "day", F.lit("/"), self.entity)
         sketch = F.call_function("approx_top_k", entity_day, F.lit(HEAVIEST), F.lit(_TRACKED))
 
         def observed(placed: DataFrame) -> DataFrame:
@@ -55,14 +59,18 @@ class ReadingsTable(Table):
     def crowded_entities(self, days: Collection[str]) -> Crowded:
         """The entities, as text, with too many rows on one of `days`; None if that is not known."""
         most, rows, unlisted = crowded_day_rows(self.spark), Counter(), 0
-        for batch in {batch for _, batch in self._parts(days)}:
-            if (note := self.note(batch, _NOTE)) is None:
+        for heaviest in self.heaviest(days):
+            if heaviest is None:
                 return None
-            heaviest = dict(json.loads(note))
             rows.update(heaviest)
             # What a full list leaves out can be as heavy as its last entry.
             unlisted += min(heaviest.values()) if len(heaviest) == HEAVIEST else 0
         if unlisted > most:
             return None
-        heavy = (name.split("/", 1) for name, size in rows.items() if name and size > most)
-        return sorted({entity for day, entity in heavy if day in days})
+        return sorted({own for (day, own), size in rows.items() if size > most and day in days})
+
+    def heaviest(self, days: Collection[str] | None = None) -> Iterator[Loads | None]:
+        """The list of each batch that has rows on `days`; None for one that was not observed."""
+        for batch in {batch for _, batch in self._parts(days)}:
+            note = self.note(batch, _NOTE)
+            yield note and {tuple(name.split("/", 1)): rows for name, rows in json.loads(note)}

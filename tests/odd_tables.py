@@ -69,6 +69,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "quality_rules": RULES,
         "run_events": _run_events(rng),
         "events": _events(rng),
+        "reading_checks": _reading_checks(rng, typed),
     }
 
 
@@ -194,6 +195,13 @@ def _inspections(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _reading_checks(rng: random.Random, typed: list[tuple]) -> list[tuple]:
+    """Some readings are checked several times, with any mix of verdicts, and one never came."""
+    checked = [*rng.choices(typed, k=2000), reading(at(-5))]
+    verdicts = [True, False, False, None]
+    return [(n, row[1], row[0], rng.choice(verdicts), None) for n, row in enumerate(checked)]
+
+
 def _run_events(rng: random.Random) -> list[tuple]:
     rule = '{"name": "r", "passed": 7, "failed": 1}'
     details = [

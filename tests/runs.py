@@ -32,4 +32,5 @@ def stored_files(target: Target) -> dict[Path, int]:
 def last_details(target: Target) -> dict[str, dict]:
     """What the target's own run has logged of each table that it wrote."""
     own = f"run_id = {target.log.run_id} AND event_type = 'flow_progress'"
-    return {row.flow_name: json.loads(row.details) for row in target.log.read().where(own).collect()}
+    events = target.log.read().where(own).collect()
+    return {event.flow_name: json.loads(event.details) for event in events}

@@ -28,6 +28,9 @@ CORE = [
     "recovery_run_end_to_end",
     "delivery_withdrawal",
     "hourly_summary_switchover",
+    "reporting_tables_publish",
+    "site_columns_run",
+    "anomaly_rule_backtest",
 ]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 

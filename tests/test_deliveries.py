@@ -82,7 +82,7 @@ def test_a_file_that_changes_while_it_is_read_is_not_mixed_up(run, landing, monk
     assert run(outputs=[]).raw.read().select("power_output", "_delivery").collect() == [("2", 2)]
 
 
-def test_only_changed_folders_are_compared_and_progress_names_no_file(tmp_path, folder, monkeypatch):
+def test_progress_names_no_file_and_a_very_late_one_is_taken_once(tmp_path, folder, monkeypatch):
     landing, ledger = tmp_path / "landing", Table(folder / "ledger")
     compared, unseen = [], arrivals._unseen
 

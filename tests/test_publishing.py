@@ -116,7 +116,7 @@ def test_anomalies_meet_the_summary_without_a_shuffle(spark, run, landing, confi
     land(landing, "a.csv", [line for n in range(9) for day in lines for line in of_turbine(n, day)])
     run(outputs=PUBLISHING, buckets=4, database="bucketed")
     land(landing, "late.csv", csv_lines([1], first_hour=6))
-    run(outputs=PUBLISHING)
+    outdated = run(outputs=PUBLISHING)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def counts_and_plan() -> tuple[list[int], str]:
@@ -129,10 +129,13 @@ def test_anomalies_meet_the_summary_without_a_shuffle(spark, run, landing, confi
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "Window" not in plan
 
     tables = run(outputs=[], buckets=3, full_refresh=True)
+    with pytest.raises(ValueError, match="not the generation"):
+        publish(outdated)
     assert counts_and_plan()[0] == counts and "Exchange" not in counts_and_plan()[1]
 
     # The script beside the files does the same for a session that has no gustline.
-    for statement in (published_folder(tables, "anomalies") / DEFINITION).read_text().split(";")[:2]:
+    script = (published_folder(tables, "anomalies") / DEFINITION).read_text()
+    for statement in script.split(";")[:-1]:
         spark.sql(statement)
     assert_same_rows(spark.table("anomalies").drop("day", "bucket"), tables.anomalies.read())
 
