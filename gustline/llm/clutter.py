@@ -45,7 +45,9 @@ _SUSPECT_WORDS = CLUTTER_WORDS | TOPIC_WORDS
 _TOPICLESS_WORDS = _SUSPECT_WORDS | CONTENT_WORDS | LAYOUT_WORDS | FILLER_WORDS
 # A class such as `has-sidebar` or `tag-social` describes an element without naming what it is.
 _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
-_MARKS = {"article": "article", "main": "article", "h1": "headline", "p": "paragraph"}
+_MARKS = dict(article="article", main="article", h1="headline", h2="heading", p="paragraph")
+# Names of a layout that has a sidebar, as often as of the sidebar itself.
+_SIDED = ({"sidebar", "left"}, {"sidebar", "right"})
 _TEXT_ONLY = HEADINGS | {"blockquote", "code", "pre"}
 _OF_TEXTS = HEADINGS | INLINE | {"article", "p", "section"}
 _HEADS = HEADINGS | {"th", "thead", "tr"}
@@ -63,13 +65,14 @@ class Looks(NamedTuple):
     label: str = ""
     # Why it is clutter: comments, header, form, its tag or role, or a name. Empty if it is not.
     clutter: str = ""
-    # Which of article, headline, paragraph, content and layout it is.
+    # Which of article, headline, heading, paragraph, content and layout it is.
     marks: frozenset[str] = frozenset()
     hidden: bool = False
     in_link: bool = False
     in_article: bool = False
     in_content: bool = False
     in_code: bool = False
+    # In a heading, quotation, listing or table of content, where bare links are no menu.
     in_text_only: bool = False
 
     def may_wrap(self, inside: Set[str], outside: Set[str]) -> bool:
@@ -80,8 +83,10 @@ class Looks(NamedTuple):
         if self.clutter in ("header", "tag"):
             return "article" in inside and "paragraph" not in outside
         is_frame = "layout" in self.marks or self.clutter == "form"
-        has_content = {"article", "headline", "content"} & inside or is_frame
-        return bool(has_content) and ("paragraph" not in outside or "headline" in inside)
+        has_content = not inside.isdisjoint({"article", "content", "headline"})
+        if "paragraph" in outside:
+            return "headline" in inside or (is_frame and (has_content or "heading" in inside))
+        return is_frame or has_content
 
 
 def looks_of(tag: str, attributes: str, parent: Looks) -> Looks:
@@ -93,7 +98,8 @@ def looks_of(tag: str, attributes: str, parent: Looks) -> Looks:
 
     def is_telling(name: str) -> bool:
         """Among content one word is not enough, unless it is a plain one in a block's class."""
-        is_plain = name in classes and tag not in INLINE and bool(words[name] & CLUTTER_WORDS)
+        of_block = name in classes and tag not in INLINE and tag != "article"
+        is_plain = of_block and bool(words[name] & CLUTTER_WORDS)
         in_frame = not parent.in_content and tag not in _OF_TEXTS
         return not in_code and (in_frame or is_plain or words[name] <= _TOPICLESS_WORDS)
 
@@ -103,13 +109,14 @@ def looks_of(tag: str, attributes: str, parent: Looks) -> Looks:
     marks = {
         _MARKS.get("main" if role == "main" else tag),
         "content" if content and not clutter else None,
-        "layout" if any(own & LAYOUT_WORDS for own in words.values()) else None,
+        "layout" if any(own & LAYOUT_WORDS or own in _SIDED for own in words.values()) else None,
     }
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
+    is_data = tag == "table" and parent.in_content
     return Looks(
         label=_DIGITS.sub("#", ".".join(dict.fromkeys(names[:1] + content[:1]))),
         clutter=clutter,
@@ -119,7 +126,7 @@ def looks_of(tag: str, attributes: str, parent: Looks) -> Looks:
         in_article=parent.in_article or "article" in marks,
         in_content=parent.in_content or "article" in marks or "content" in marks,
         in_code=in_code,
-        in_text_only=parent.in_text_only or tag in _TEXT_ONLY,
+        in_text_only=parent.in_text_only or tag in _TEXT_ONLY or is_data,
     )
 
 

@@ -45,7 +45,8 @@ class Page:
         self.scores = {own.path: scores[own] for own in sorted(scores, key=scores.get)}
         self.vote, self.is_marked = None, False
         if best := max(scores, key=scores.get, default=None):
-            self.vote, self.is_marked = self._with_headline(best).path, _bonus(best) > 1
+            whole = self._widened(best)
+            self.vote, self.is_marked = whole.path, _bonus(best) * _bonus(whole) > 1
             self.scores[self.vote] = scores[best]
 
     def text_under(self, path: int | None) -> str:
@@ -64,15 +65,23 @@ class Page:
             container = _around(container)
         return container and ">".join(reversed(steps))
 
-    def _with_headline(self, best: Element) -> Element:
-        """`best`, or the container around it if only that has the headline, and so any lead too."""
+    def _widened(self, best: Element) -> Element:
+        """The article that `best` is in, or the next larger container if the headline is there.
+
+        Either has any lead too. Failing both, it is `best` itself.
+        """
+        outwards = [best]
+        while around := _around(outwards[-1]):
+            outwards.append(around)
+        if article := next((own for own in outwards if own.tag == "article"), None):
+            return article
         headed = set()
         for block in self._blocks:
             container = block.element.container if block.element.tag == "h1" else None
             while container and container not in headed:
                 headed.add(container)
                 container = _around(container)
-        around = _around(best)
+        around = next((own for own in outwards if own.chars > best.chars), None)
         return around if best not in headed and around in headed and around.step else best
 
 

@@ -130,7 +130,8 @@ def _place(elements: list[Element], wrappers: set[Element]) -> list[Element]:
         parent, looks = element.parent, element.looks
         around = parent.container or headers.get(parent)
         if looks.clutter and element not in wrappers:
-            if looks.clutter == "header" and parent.looks.in_article:
+            of_article = parent.looks.in_article or "content" in parent.looks.marks
+            if looks.clutter == "header" and of_article:
                 headers[element] = around
         elif parent in headers and element.tag not in HEADINGS:
             headers[element] = around

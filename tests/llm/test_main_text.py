@@ -77,6 +77,13 @@ LAYOUTS = [
     (f'<article><div class="entry-header"><h1>Head</h1>By me</div>{STORY}', f"Head {STORY}"),
     (f'<article>{STORY}<pre>x <span class="token comment"># y</span></pre>', f"{STORY} x # y"),
     (f'<article><p>{STORY} <span class="hljs-comment"># y</span>', f"{STORY} # y"),
+    (f"<p>Enable scripts.</p><form><div><h2>Head</h2><p>{STORY}</div></form>", f"Head {STORY}"),
+    (f'<div class="sidebar-right"><div><p>{STORY}</div><aside>{OTHER}</aside></div>', STORY),
+    (f'<div class="post"><header><h1>Head</h1></header><div><div>{STORY}', f"Head {STORY}"),
+    (f"<article><h2>Head</h2><p>Lead.<div><div><div>{STORY}", f"Head Lead. {STORY}"),
+    (f"<article>{STORY}<table><td><a href=a>A</a><td><a href=b>B</a></table>", f"{STORY} A B"),
+    (f'<article class="post author-comment">{STORY}</article><p>{OTHER}', STORY),
+    (f'<article>{OTHER}</article><article class="comment">{STORY}</article>', OTHER),
 ]
 
 
