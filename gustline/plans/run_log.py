@@ -26,6 +26,7 @@ from gustline.sources.tables import SCHEMAS
 logger = logging.getLogger(__name__)
 
 _EVENT_NOTE = "event.json"
+_RECENT_BATCHES = 8
 # Spark may drop a listener's events under load, so the wait for them has an end.
 _PATIENCE_SECONDS = 10
 
@@ -151,7 +152,10 @@ class RunLog:
 
 def taken_from(table: Table, origin: str, after: int = -1) -> int:
     """The last position of `origin` in the table's batches after `after`; -1 if there is none."""
-    marks = [name for batch, name in table.noted(f"from.{origin}.*") if batch > after]
+    batches, pattern = [batch for batch in table.batches() if batch > after], f"from.{origin}.*"
+    # Positions only rise, so older batches are looked at only if the latest have none.
+    marks = table.noted(pattern, batches[-_RECENT_BATCHES:])
+    marks = marks or table.noted(pattern, batches[:-_RECENT_BATCHES])
     return max((int(name.rpartition(".")[2]) for name in marks), default=-1)
 
 

@@ -79,7 +79,7 @@ def narrow_change(
     change = table.pending(source)
     if change is None:
         return None
-    reopened, touched = change.days & table.days_since(-1), Touched(None)
+    reopened, touched = table.days_since(-1, among=change.days), Touched(None)
     if reopened and touched_in:
         touched = touched_in(reopened)
     elif reopened:

@@ -16,6 +16,7 @@ from gustline.operators.casting import failed_casts, with_typed_columns
 from gustline.operators.rules import all_of, any_of
 from gustline.plans.run_log import taken_from
 from gustline.plans.target import Target
+from gustline.plans.upsert import MAX_PUSHED_KEYS
 from gustline.sources.folders import materialize
 
 TOLERATED_PERCENT = 5
@@ -60,9 +61,12 @@ def withdraw(target: Target, files: DataFrame) -> None:
 def reopen_withdrawn_days(target: Target) -> None:
     """Mark the days of newly withdrawn files as changed."""
     cleansed, position = target.cleansed, target.withdrawals.last_batch()
-    if position > (applied := taken_from(cleansed, _ORIGIN)):
-        lost = _matched(cleansed.read(), target.withdrawals.read_since(applied), "left_semi")
-        days = distinct_days(lost, cleansed.day)
+    if position >= 0 and position > (applied := taken_from(cleansed, _ORIGIN)):
+        readings, files = cleansed.read(), target.withdrawals.read_since(applied)
+        named = [row["_source_file"] for row in files.take(MAX_PUSHED_KEYS + 1)]
+        if len(named) <= MAX_PUSHED_KEYS:
+            readings = readings.where(F.col("_source_file").isin(named))
+        days = distinct_days(_matched(readings, files, "left_semi"), cleansed.day)
         target.log.append(cleansed, _ORIGIN, position, cleansed.read(days=()), days=days)
 
 

@@ -90,7 +90,7 @@ def survey_files(lines: DataFrame, landing: SharedPath) -> DataFrame:
     """
     filled = F.col("_filled")
     first = F.min(F.when(filled, F.struct("_block", "_position", "line")))
-    last = F.max(F.when(F.col("_block_end") == F.col("_file_size"), F.col("_position")))
+    last = F.max(F.struct("_block", "_position"))["_position"]
     # Counting an LF for every line gives one byte too many if the last has none.
     surplus = F.sum(F.octet_length("line") + F.col("_return").cast("int") + 1) - F.max("_file_size")
     is_open = surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
@@ -188,7 +188,6 @@ def _lines(landing: SharedPath, paths: list[str]) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.expr("_metadata.file_block_start + _metadata.file_block_length").alias("_block_end"),
         F.col("_metadata.file_size").alias("_file_size"),
         has_return.alias("_return"),
         F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),

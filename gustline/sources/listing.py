@@ -1,4 +1,4 @@
-"""Listing the data files below a folder, one folder at a time and without opening any."""
+"""Listing the data files below a folder, a few folders at a time and without opening any."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.sources.folders import Entry, SharedPath
 
+_FOLDERS_AT_ONCE = 16
 _FILES = pa.schema({"_source_file": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
@@ -20,12 +23,13 @@ def walk(root: SharedPath) -> Iterator[tuple[str, list[Entry]]]:
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
     waiting = [""]
-    while waiting:
-        folder = waiting.pop()
-        entries = visible_entries(root, folder)
-        waiting += [entry.name for entry in reversed(entries) if entry.size is None]
-        if files := [entry for entry in entries if entry.size is not None]:
-            yield folder, files
+    with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+        while waiting:
+            folders, waiting = waiting[:_FOLDERS_AT_ONCE], waiting[_FOLDERS_AT_ONCE:]
+            for folder, entries in zip(folders, pool.map(partial(visible_entries, root), folders)):
+                waiting += [entry.name for entry in entries if entry.size is None]
+                if files := [entry for entry in entries if entry.size is not None]:
+                    yield folder, files
 
 
 def visible_entries(root: SharedPath, folder: str) -> list[Entry]:

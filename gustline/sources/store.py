@@ -64,12 +64,12 @@ class Table:
     def has_batch(self, batch: int) -> bool:
         return self._batch(batch).exists()
 
-    def cells_since(self, batch: int) -> set[str]:
-        """The cells that batches after `batch` have touched."""
-        return {cell for cell, _ in self._parts(after=batch) if cell is not None}
+    def cells_since(self, batch: int, among: Collection[str] | None = None) -> set[str]:
+        """The cells that batches after `batch` have touched, optionally only `among` some days."""
+        return {cell for cell, _ in self._parts(among, batch) if cell is not None}
 
-    def days_since(self, batch: int) -> set[str]:
-        return set(map(day_of, self.cells_since(batch)))
+    def days_since(self, batch: int, among: Collection[str] | None = None) -> set[str]:
+        return set(map(day_of, self.cells_since(batch, among)))
 
     def day_sizes(self, after: int | None = None, until: int | None = None) -> Counter[str]:
         """The bytes that a range of batches has written to each day."""
@@ -115,10 +115,10 @@ class Table:
         file = self._batch(batch) / f"_{name}"
         return file.read_text() if file.exists() else None
 
-    def noted(self, pattern: str) -> list[tuple[int, str]]:
-        """The batch and name of each note whose name matches a glob."""
-        found = (path.partition("/_") for path in self.folder.matching(f"batch=*/_{pattern}"))
-        return [(_number(batch), name) for batch, _, name in found]
+    def noted(self, pattern: str, batches: Collection[int]) -> list[str]:
+        """The names of the notes of some batches that match a glob."""
+        found = self.folder.matching(f"batch={_any_of(batches)}/_{pattern}")
+        return [path.partition("/_")[2] for path in found]
 
     def read(self, days: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The table's rows: only those of `days`, and as they stood after batch `as_of`."""
@@ -136,8 +136,7 @@ class Table:
     def stream(self, batches: range | None = None, most_bytes: int | None = None) -> DataFrame:
         """The appended rows as a stream, optionally only those of some `batches`."""
         reader = file_stream(self.spark, most_bytes).option("recursiveFileLookup", True)
-        numbers = "*" if batches is None else ",".join(map(str, batches))
-        return reader.schema(self._schema()).parquet(f"{self.folder}/batch={{{numbers}}}")
+        return reader.schema(self._schema()).parquet(f"{self.folder}/batch={_any_of(batches)}")
 
     def _cells_of(self, days: Collection[str]) -> Collection[str]:
         return days
@@ -151,13 +150,15 @@ class Table:
         after: int | None = None,
         until: int | None = None,
     ) -> list[_Part]:
-        """The folders of data, oldest batch first, from a single listing."""
+        """The folders of data, oldest batch first."""
         if self.day is None:
             parts = [(None, number) for number in self.batches()]
         else:
-            # For one day, the listing looks at no other.
-            only = {"day": day_of(*days)} if days is not None and len(days) == 1 else {}
-            pattern = "/".join(f"{name}={only.get(name, '*')}" for name in ["batch", *self.levels])
+            # The listing looks into no other days, and into no earlier batches.
+            only = {"day": days and set(map(day_of, days))}
+            if after is not None and after >= 0:
+                only["batch"] = [number for number in self.batches() if number > after]
+            pattern = "/".join(f"{n}={_any_of(only.get(n))}" for n in ["batch", *self.levels])
             found = (path.split("/day=") for path in self.folder.matching(pattern))
             parts = sorted(((cell, _number(batch)) for batch, cell in found), key=itemgetter(1))
         return [
@@ -238,5 +239,11 @@ def day_of(cell: str) -> str:
     return cell.partition("/")[0]
 
 
+def _any_of(values: Collection | None) -> str:
+    """A glob for one of the values, or for anything."""
+    listed = "*" if values is None else ",".join(map(str, values))
+    return f"{{{listed}}}" if "," in listed else listed
+
+
 def _number(batch_folder: str) -> int:
     return int(batch_folder.removeprefix("batch="))

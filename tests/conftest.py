@@ -13,6 +13,13 @@ from tests.odd_tables import odd_tables
 from tests.tables import write_tables
 
 
+def pytest_collection_modifyitems(items) -> None:
+    """Tests that do whole runs or read the sample data count as slow."""
+    for item in items:
+        if {"run", "feed_and_run", "data_root"} & set(item.fixturenames):
+            item.add_marker(pytest.mark.slow)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, with daylight saving, on which no result may depend."""

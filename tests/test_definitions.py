@@ -13,6 +13,8 @@ from gustline.operators.timeline import CROWDED_DAY_SETTING
 from tests.comparing import assert_same_rows, defined_result
 from tests.tables import write_tables
 
+pytestmark = pytest.mark.slow
+
 DEFINED = [name for name in jobs.__all__ if sql_definition(name)]
 CORE = [
     "daily_run_end_to_end",

@@ -165,7 +165,8 @@ def test_a_return_ends_a_line_only_before_a_line_feed(spark, tmp_path, configure
         for number, ending in enumerate(["", "\r", "\r\n", "\r\r\n", "\r\n\r"])
     ]
     data_dir = write_tables(tmp_path, csv_files=files)
-    configure("spark.sql.files.maxPartitionBytes", 500)
+    # The last block of each file begins inside its last line, and so has no line of its own.
+    configure("spark.sql.files.maxPartitionBytes", len(body) // 2 - 1)
     result = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(result, defined_result(data_dir, name))
     assert sum(str(value).endswith("4\r") for row in result.collect() for value in row) == 4

@@ -107,6 +107,13 @@ def test_reading_one_day_takes_one_listing(spark, folder, monkeypatch):
     assert patterns == ["batch=*/day=2024-03-01"]
 
 
+def test_an_origin_is_taken_once_however_many_batches_came_after(spark, folder):
+    table, log, rows = Table(folder / "t"), RunLog(folder / "log", "dev"), spark.range(1)
+    for origin, position in [("rare", 3), *(("usual", n) for n in range(10)), ("rare", 3)]:
+        log.append(table, origin, position, rows)
+    assert table.read().count() == 11
+
+
 def test_a_cluster_refuses_to_land_files_on_local_disks(spark, folder, monkeypatch):
     monkeypatch.setattr(folders, "_is_local", lambda spark: False)
     archive = frame(spark, "csv_files", [])
