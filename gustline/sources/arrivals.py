@@ -139,8 +139,6 @@ def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _unchanged(landing: SharedPath, files: Sequence[Entry]) -> list[Entry]:
     """Those of `files` that still stand in the landing folder as they did."""
-    wanted, found = set(files), []
-    for folder in sorted({file.name.rpartition("/")[0] for file in files}):
-        if (landing / folder).exists():
-            found += [file for file in listing.visible_entries(landing, folder) if file in wanted]
-    return found
+    wanted, folders = set(files), sorted({file.name.rpartition("/")[0] for file in files})
+    listed = listing.list_folders(landing, folders)
+    return [file for entries in listed for file in entries if file in wanted]

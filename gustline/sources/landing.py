@@ -91,8 +91,10 @@ def survey_files(lines: DataFrame, landing: SharedPath) -> DataFrame:
     filled = F.col("_filled")
     first = F.min(F.when(filled, F.struct("_block", "_position", "line")))
     last = F.max(F.struct("_block", "_position"))["_position"]
+    # With a set among the aggregates Spark hashes the lines by file; otherwise it would sort them.
+    size = F.collect_set("_file_size")[0]
     # Counting an LF for every line gives one byte too many if the last has none.
-    surplus = F.sum(F.octet_length("line") + F.col("_return").cast("int") + 1) - F.max("_file_size")
+    surplus = F.sum(F.octet_length("line") + F.col("_return").cast("int") + 1) - size
     is_open = surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)
     files = lines.withColumn("_filled", has_text(F.col("line"))).groupBy("_uri").agg(
         first["_position"].alias("_header_position"),

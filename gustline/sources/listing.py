@@ -23,13 +23,23 @@ def walk(root: SharedPath) -> Iterator[tuple[str, list[Entry]]]:
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
     waiting = [""]
+    while folders := waiting:
+        waiting = []
+        for folder, entries in zip(folders, list_folders(root, folders)):
+            waiting += [entry.name for entry in entries if entry.size is None]
+            if files := [entry for entry in entries if entry.size is not None]:
+                yield folder, files
+
+
+def list_folders(root: SharedPath, folders: Sequence[str]) -> Iterator[list[Entry]]:
+    """The `visible_entries` of each folder; none for one that is gone."""
+
+    def entries(folder: str) -> list[Entry]:
+        return visible_entries(root, folder) if (root / folder).exists() else []
+
     with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-        while waiting:
-            folders, waiting = waiting[:_FOLDERS_AT_ONCE], waiting[_FOLDERS_AT_ONCE:]
-            for folder, entries in zip(folders, pool.map(partial(visible_entries, root), folders)):
-                waiting += [entry.name for entry in entries if entry.size is None]
-                if files := [entry for entry in entries if entry.size is not None]:
-                    yield folder, files
+        for first in range(0, len(folders), _FOLDERS_AT_ONCE):
+            yield from pool.map(entries, folders[first : first + _FOLDERS_AT_ONCE])
 
 
 def visible_entries(root: SharedPath, folder: str) -> list[Entry]:
