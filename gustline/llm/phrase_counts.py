@@ -44,7 +44,7 @@ from gustline.sources.folders import materialize
 SEGMENT_BYTES = 6 << 20
 # The bits of a fingerprint that are shuffled. Its shard says the others, so that fingerprints grow
 # with the corpus. Fewer bits would mean more phrases to spell out, but the same counts.
-FINGERPRINT_BITS = 32
+FINGERPRINT_BITS = 24
 _SEGMENTS_PER_SHARD = 2
 _PASSAGE_BYTES = 64
 
