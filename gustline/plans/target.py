@@ -49,7 +49,6 @@ class Target:
         self._intake = self.home / _intake_of(self.folder)
         self._found, self._finding = {}, Lock()
 
-        self.arrivals = Table(self._intake / "arrivals")
         self.deliveries = Table(self._intake / "deliveries")
         self.audit_trail = Table(self._intake / "audit_trail")
         self.alerts = Table(self._intake / "alerts")
@@ -64,7 +63,8 @@ class Target:
         self.anomalies = self._refreshed("anomalies", F.col("date"))
         self.daily_summary = self._refreshed("daily_summary", F.col("date"))
         self.hourly_summary = self._refreshed("hourly_summary", utc_date("period_start"))
-        # These two outlast any full refresh.
+        # These outlast any full refresh, so a delivery keeps the number that withdrawals name.
+        self.arrivals = Table(self.home / "arrivals")
         self.withdrawals = Table(self.home / "withdrawals")
         self.log = RunLog(self.home / "run_log", name)
 

@@ -1,6 +1,5 @@
 """Structured Streaming jobs.
 
-None uses a watermark: readings come days late, and all of them count. Each job starts a query and
-returns it. By default the query takes what has arrived and stops; given `every`, such as
-"5 minutes", it keeps running.
+None uses a watermark: readings come days late, and all of them count. A job takes what has arrived
+and stops. Those that return their query keep running if given `every`, such as "5 minutes".
 """

@@ -204,3 +204,13 @@ def test_reading_the_files_again_pins_anew(run, landing):
     assert report(run(outputs=[])) == [(1, "refused", 0, 0)]
     again = run(outputs=[], full_refresh=True, reread=True, own_columns=True)
     assert report(again) == report(run(outputs=[])) == [(1, "ingested", 1, 1)]
+
+
+def test_a_withdrawn_delivery_stays_out_when_the_files_are_read_again(spark, run, landing):
+    for power in (1, 2):
+        land(landing, NAME, csv_lines([power], day=power))
+        tables = run(outputs=[])
+    withdraw_now(tables, spark.createDataFrame([(NAME, 2)], "_source_file string, _delivery int"))
+    again = run(outputs=[], full_refresh=True, reread=True)
+    assert report(again) == [(1, "lost", 0, 0), (2, "ingested", 1, 1)]
+    assert again.validated.read().count() == 0
