@@ -34,12 +34,18 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield record_batch(columns, schema)
-        # The worker outlives its task, and would keep what Arrow has freed while it idles.
-        pa.default_memory_pool().release_unused()
+        # The worker outlives its task, and would keep what it has freed while it idles.
+        release_memory()
 
     return rows.mapInArrow(run, ddl)
 
 
+def release_memory() -> None:
+    """Give the system what Arrow has freed, and what numpy and Python have."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Have rows sent to Python in batches of `BATCH_BYTES`, unless the session names a size.
 

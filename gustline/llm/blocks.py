@@ -24,6 +24,7 @@ from gustline.llm.arrays import (
     chunks,
     map_batches,
     record_batch,
+    release_memory,
 )
 from gustline.llm.tables import deal, text_bytes
 
@@ -59,7 +60,7 @@ class Blocks:
             keys = keys_of(_unpack(packs, stored))
             block = np.full(len(keys), packs["block"][0].as_py())
             table = pa.Table.from_batches([record_batch([block, keys], schema)])
-            pa.default_memory_pool().release_unused()
+            release_memory()
             return pa.Table.from_batches(table.to_batches(_REQUESTS_PER_BATCH), schema)
 
         return self._packs.groupBy("block").applyInArrow(requests, ddl)
@@ -103,7 +104,7 @@ def _unpack(packs: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         if size >= _UNPACKING_BYTES:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
-            # Arrow would otherwise keep what the work on these rows has freed.
-            pa.default_memory_pool().release_unused()
+            # The worker would otherwise keep what the work on these rows has freed.
+            release_memory()
     if waiting:
         yield pa.concat_batches(waiting)
