@@ -7,16 +7,18 @@ share one. A suffix reaches to the end of its last window and carries the bytes
 of its first, so the result is exact.
 
 Tasks sort their suffixes and send front-coded runs to the shard of each anchor. Shards merge the
-runs, and read the repeats from the common prefixes of neighbours.
+runs, and read the repeats from the common prefixes of neighbours. Where there are so many shards
+that a sort would have only a few suffixes for each, the runs go there by way of relays.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -34,16 +36,28 @@ from gustline.llm.arrays import (
     map_batches,
     ranges,
 )
-from gustline.llm.suffix_runs import Entry, common_prefix, decode_run, encode_run, merge_runs
+from gustline.llm.suffix_runs import (
+    Entry,
+    common_prefix,
+    decode_run,
+    encode_run,
+    merge_runs,
+    pack_run,
+    split_run,
+)
 from gustline.llm.tables import deal, identified_texts, text_bytes
 from gustline.sources.folders import materialize
 
 # Bytes of text for each shard, whose suffixes take about 3.5 times as much.
 SHARD_BYTES = 8 << 20
+# The most shards that a sort sends runs to directly. Relays move every suffix a second time.
+MAX_DIRECT_SHARDS = 8192
 # An anchor is hot if it has this many different surroundings in a sample of the documents.
 SAMPLE_SHARE = 0.01
 HOT_SURROUNDINGS = 12
 MAX_HOT_ANCHORS = 1 << 17
+# What is exchanged: a row has a run of suffixes, or spans that are known to repeat already.
+RUNS = "shard int, run binary, spans binary"
 
 _SUFFIXES_PER_SORT = 100_000
 _SPANS_PER_BATCH = 50_000
@@ -54,6 +68,36 @@ _SLICE_WINDOWS = 1 << 18
 Span = tuple[int, int, int, int]
 
 
+@dataclass(frozen=True)
+class Routing:
+    """The shards, as `groups` of `width` neighbours. A sort makes one run for each group.
+
+    With a width of 1 that is a run for each shard. Otherwise it goes to any one of the group's
+    `width` relays, which merges what it gets and deals it to the group's shards. So a sort or a
+    relay parts its suffixes among about the root of the number of shards, and runs stay long.
+    """
+
+    groups: int
+    width: int = 1
+
+    @classmethod
+    def over(cls, shards: int) -> Routing:
+        width = 1 if shards <= MAX_DIRECT_SHARDS else math.isqrt(shards)
+        return cls(math.ceil(shards / width), width)
+
+    @property
+    def shards(self) -> int:
+        return self.groups * self.width
+
+    def receivers(self, parcels: dict[int, bytes]) -> list[int]:
+        """Who gets each group's parcel. A task that is run again sends it the same way."""
+        width = self.width
+        return [group * width + zlib.crc32(parcel) % width for group, parcel in parcels.items()]
+
+    def exchange(self, runs: DataFrame) -> DataFrame:
+        return deal(runs, "shard", self.shards).sortWithinPartitions("shard")
+
+
 @dataclass
 class Anchoring:
     """Where suffixes start. A `hot` anchor, such as a line that many texts share, is lengthened.
@@ -134,14 +178,12 @@ def repeated_spans(rows: DataFrame, anchoring: Anchoring, shard_bytes: int) -> D
     """Overlapping spans whose union is what the repeats cover."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = text_bytes(rows)
-    shards = max(math.ceil(size / shard_bytes), min(partitions, size >> 16), 1)
+    routing = Routing.over(max(math.ceil(size / shard_bytes), min(partitions, size >> 16), 1))
     window, shortest = anchoring.window, anchoring.shortest
-    runs = map_batches(
-        rows,
-        lambda batches: _sort_locally(batches, anchoring, shards),
-        "shard int, run binary, spans binary",
-    )
-    exchanged = deal(runs, "shard", shards).sortWithinPartitions("shard")
+    runs = map_batches(rows, lambda batches: _sort_locally(batches, anchoring, routing), RUNS)
+    if routing.width > 1:
+        runs = map_batches(routing.exchange(runs), lambda batches: _relay(batches, routing), RUNS)
+    exchanged = routing.exchange(runs)
     return map_batches(exchanged, lambda batches: _merge(batches, window, shortest), _SPANS)
 
 
@@ -195,8 +237,8 @@ def _lengthen(
 class _Sorter:
     """One task's suffixes. Copies are repeats already, so only one of them is sent on."""
 
-    def __init__(self, shards: int):
-        self._shards = shards
+    def __init__(self, routing: Routing):
+        self._routing = routing
         self._compressor = zstandard.ZstdCompressor()
         self._origins: dict[tuple[int, bytes, bytes], tuple[int, int, int]] = {}
         self._spans: list[Span] = []
@@ -211,21 +253,24 @@ class _Sorter:
         return len(self._origins) + len(self._spans) >= _SUFFIXES_PER_SORT
 
     def flush(self) -> Iterator[Columns]:
-        by_shard = defaultdict(list)
+        routing, by_group = self._routing, defaultdict(list)
         while self._origins:
             (shard, suffix, before), origin = self._origins.popitem()
-            by_shard[shard].append((suffix, before, origin))
-        runs = [encode_run(suffixes, self._compressor) for suffixes in by_shard.values()]
-        yield list(by_shard), runs, [None] * len(runs)
+            group, member = divmod(shard, routing.width)
+            by_group[group].append((suffix, before, (*origin, member)))
+        runs = {group: encode_run(own, self._compressor) for group, own in by_group.items()}
+        yield routing.receivers(runs), list(runs.values()), [None] * len(runs)
 
-        spans, self._spans = np.array(list(_united(self._spans)), np.int64).reshape(-1, 4), []
-        homes = spans[:, 0] % self._shards
-        shards = np.unique(homes)
-        yield shards, [None] * len(shards), [spans[homes == shard].tobytes() for shard in shards]
+        by_home = defaultdict(list)
+        for span in _united(self._spans):
+            by_home[span[0] % routing.groups].append(span)
+        self._spans = []
+        spans = {home: np.array(own, np.int64).tobytes() for home, own in by_home.items()}
+        yield routing.receivers(spans), [None] * len(spans), list(spans.values())
 
 
-def _sort_locally(batches: Batches, anchoring: Anchoring, shards: int) -> Iterator[Columns]:
-    sorter = _Sorter(shards)
+def _sort_locally(batches: Batches, anchoring: Anchoring, routing: Routing) -> Iterator[Columns]:
+    sorter, shards = _Sorter(routing), routing.shards
     for chunk in chunks(batches):
         data, offsets = flat_bytes(chunk["text"])
         ids, hashes = chunk["doc_id"].to_numpy(), chunk["text_hash"].to_numpy()
@@ -242,14 +287,34 @@ def _sort_locally(batches: Batches, anchoring: Anchoring, shards: int) -> Iterat
     yield from sorter.flush()
 
 
-def _merge(batches: Batches, window: int, shortest: int) -> Iterator[Columns]:
-    decompressor = zstandard.ZstdDecompressor()
+def _by_shard(batches: Batches) -> Iterator[tuple[int, Iterator[tuple]]]:
     rows = (
         row for batch in batches for row in zip(*([v.as_py() for v in c] for c in batch.columns))
     )
-    for _, shard in groupby(rows, itemgetter(0)):
+    return groupby(rows, itemgetter(0))
+
+
+def _relay(batches: Batches, routing: Routing) -> Iterator[Columns]:
+    """Merge each relay's runs, and part them by shard. Known spans are passed on as they are."""
+    compressor, decompressor = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
+    for relay, received in _by_shard(batches):
+        runs, first = [], relay - relay % routing.width
+        for _, run, known in received:
+            if run is None:
+                yield [relay], [None], [known]
+            else:
+                runs.append(decode_run(run, decompressor))
+        merged = merge_runs(runs)
+        while parts := split_run(islice(merged, _SUFFIXES_PER_SORT), itemgetter(-1)):
+            packed = [pack_run(entries, compressor) for entries in parts.values()]
+            yield [first + member for member in parts], packed, [None] * len(parts)
+
+
+def _merge(batches: Batches, window: int, shortest: int) -> Iterator[Columns]:
+    decompressor = zstandard.ZstdDecompressor()
+    for _, received in _by_shard(batches):
         runs, spans = [], []
-        for _, run, known in shard:
+        for _, run, known in received:
             if run is None:
                 yield list(np.frombuffer(known, np.int64).reshape(-1, 4).T)
             else:
@@ -288,7 +353,7 @@ def _repeats(group: list[Entry], window: int) -> Iterator[Span]:
         if least <= len(before):
             leads[suffix, before] = least, len(before)
     matched = _matching_leads(leads, window) if len(leads) > 1 else {}
-    for _, suffix, before, (doc_id, text_hash, at) in group:
+    for _, suffix, before, (doc_id, text_hash, at, _) in group:
         if copies[suffix, before] > 1:
             yield doc_id, text_hash, at - len(before), at + len(suffix)
         elif found := matched.get((suffix, before)):

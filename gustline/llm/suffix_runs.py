@@ -6,18 +6,19 @@ Kakehi, 2008; Bingmann, Sanders and Schimek, 2020). Those bytes are neither sent
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import zstandard
 
-# A suffix, the bytes just before it, and where it comes from.
-Suffix = tuple[bytes, bytes, tuple[int, int, int]]
+# A suffix, the bytes just before it, and numbers that say where it comes from and goes to.
+Suffix = tuple[bytes, bytes, Sequence[int]]
 # The same, after the length of the prefix shared with the previous suffix.
-Entry = tuple[int, bytes, bytes, tuple[int, int, int]]
+Entry = tuple[int, bytes, bytes, Sequence[int]]
 
-_NUMBERS_PER_SUFFIX = 6
-_EXHAUSTED = (-1, b"", b"", (0, 0, 0))
+_EXHAUSTED = (-1, b"", b"", ())
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -30,31 +31,60 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def encode_run(suffixes: Sequence[Suffix], compressor: zstandard.ZstdCompressor) -> bytes:
-    """Sort the suffixes, and store of each only what follows the prefix shared with the last."""
-    numbers, parts, previous = [], [], b""
+    """Sort the suffixes, and pack them."""
+    entries, previous = [], b""
     for suffix, before, origin in sorted(suffixes):
-        shared = common_prefix(previous, suffix)
+        entries.append((common_prefix(previous, suffix), suffix, before, origin))
+        previous = suffix
+    return pack_run(entries, compressor)
+
+
+def pack_run(entries: Iterable[Entry], compressor: zstandard.ZstdCompressor) -> bytes:
+    """Store of each sorted suffix only what follows the prefix that it shares with the last."""
+    numbers, parts = [], []
+    for shared, suffix, before, origin in entries:
         numbers.append((shared, len(before), len(suffix) - shared, *origin))
         parts += before, suffix[shared:]
-        previous = suffix
     # With the bytes of equal significance side by side, the numbers compress to almost nothing.
     planes = np.array(numbers, "<i8").view(np.uint8).T.tobytes()
     table = compressor.compress(planes)
-    return len(table).to_bytes(4) + table + compressor.compress(b"".join(parts))
+    head = len(numbers[0]).to_bytes(1) + len(table).to_bytes(4)
+    return head + table + compressor.compress(b"".join(parts))
 
 
 def decode_run(run: bytes, decompressor: zstandard.ZstdDecompressor) -> Iterator[Entry]:
-    split = 4 + int.from_bytes(run[:4])
-    planes = np.frombuffer(decompressor.decompress(run[4:split]), np.uint8)
-    numbers = planes.reshape(8 * _NUMBERS_PER_SUFFIX, -1).T.copy().view("<i8")
+    split = 5 + int.from_bytes(run[1:5])
+    planes = np.frombuffer(decompressor.decompress(run[5:split]), np.uint8)
+    numbers = planes.reshape(8 * run[0], -1).T.copy().view("<i8")
     text, at, suffix = decompressor.decompress(run[split:]), 0, b""
-    for shared, before, rest, doc_id, text_hash, position in numbers.tolist():
+    for shared, before, rest, *origin in numbers.tolist():
         middle = at + before
         suffix = suffix[:shared] + text[middle : middle + rest]
-        yield shared, suffix, text[at:middle], (doc_id, text_hash, position)
+        yield shared, suffix, text[at:middle], origin
         at = middle + rest
 
 
+def split_run(
+    entries: Iterable[Entry], part_of: Callable[[Sequence[int]], int]
+) -> dict[int, list[Entry]]:
+    """Deal a sorted run into several by its suffixes' numbers, without comparing any bytes.
+
+    A suffix shares with an earlier one the least of the prefix lengths between the two. A stack
+    holds the lengths that no later one undercuts, so that least is found by bisection.
+    """
+    parts, latest, places, lengths = defaultdict(list), {}, [], []
+    for place, (shared, suffix, before, origin) in enumerate(entries):
+        while lengths and lengths[-1] >= shared:
+            del places[-1], lengths[-1]
+        places.append(place)
+        lengths.append(shared)
+        part = part_of(origin)
+        known = lengths[bisect_right(places, latest[part])] if part in latest else 0
+        parts[part].append((known, suffix, before, origin))
+        latest[part] = place
+    return parts
+
+
 def merge_runs(runs: Sequence[Iterator[Entry]]) -> Iterator[Entry]:
     """Merge sorted runs. Each result carries the prefix length shared with the result before it.
 

@@ -6,15 +6,17 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gustline.llm import suffix_dedup, suffix_runs
+from gustline.llm.arrays import arrow_schema, record_batch
 from gustline.llm.jobs import repeated_passages
-from gustline.llm.suffix_dedup import Anchoring, hot_anchors, remove_repeats
-from gustline.llm.suffix_runs import decode_run, encode_run, merge_runs
+from gustline.llm.suffix_dedup import RUNS, Anchoring, Routing, hot_anchors, remove_repeats
+from gustline.llm.suffix_runs import decode_run, encode_run, merge_runs, split_run
 from gustline.llm.tables import read_table
 from tests.llm.corpus import documents, identified, odd_documents, prose
 
@@ -58,6 +60,13 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(groups):
     assert all(groups[n][i] == suffix for _, suffix, _, (n, _, i) in merged)
 
 
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode), min_size=1), max_size=7))
+def test_a_merged_run_splits_into_runs_that_know_their_common_prefixes(groups):
+    parts = split_run(merge_runs(runs_of(groups)), lambda origin: origin[0])
+    assert parts == {n: list(run) for n, run in enumerate(runs_of(groups))}
+
+
 def test_the_merge_compares_no_known_prefix_again(monkeypatch):
     runs = runs_of([[b"x" * 500 + b"%03d" % n for n in range(k, 800, 8)] for k in range(8)])
     compared, plain = [], suffix_runs.common_prefix
@@ -104,6 +113,36 @@ def test_random_texts_equal_a_count_of_all_windows(spark, monkeypatch, window, h
     assert removed(spark, rows, window, shard_bytes=500) == every_window(rows, window)
 
 
+def test_runs_sent_by_way_of_relays_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_DIRECT_SHARDS", 3)
+    chance = random.Random(7)
+    parts = ["".join(chance.choices("abcé", k=chance.randint(1, 24))) for _ in range(40)]
+    rows = [(i - 9, "".join(chance.choices(parts, k=chance.randrange(12)))) for i in range(200)]
+    size = sum(len(text.encode()) for _, text in rows)
+    assert Routing.over(11) == Routing(groups=4, width=3)
+    assert removed(spark, rows, 24, shard_bytes=size // 11 + 1) == every_window(rows, 24)
+
+
+def test_an_exchange_weighs_about_the_same_with_a_thousand_times_the_shards():
+    texts = [prose(seed, 1300) for seed in range(1000)]
+    batch = pa.record_batch({"doc_id": range(1000), "text": texts, "text_hash": range(1000)})
+
+    def sent(outputs) -> list[bytes]:
+        return [run for _, runs, _ in outputs for run in runs if run]
+
+    def sorted_for(routing: Routing) -> list[bytes]:
+        return sent(suffix_dedup._sort_locally([batch], Anchoring(200), routing))
+
+    # One relay gets as much as one sort sends, all of it for the shards of its own group.
+    wide = Routing.over(100_000)
+    load = sorted_for(Routing(1, wide.width))
+    columns = [0] * len(load), load, [None] * len(load)
+    relayed = sent(suffix_dedup._relay([record_batch(columns, arrow_schema(RUNS))], wide))
+    few = sum(map(len, sorted_for(Routing.over(100))))
+    assert sum(map(len, sorted_for(wide))) < 1.1 * few
+    assert sum(map(len, relayed)) < 1.1 * few
+
+
 def test_a_line_that_all_texts_share_does_not_meet_in_one_shard(spark):
     rows = [(i, f"{prose(i, 40)} {prose(-1, 26)} {prose(1000 + i, 40)}") for i in range(400)]
     data = np.frombuffer("".join(text for _, text in rows).encode(), np.uint8)
