@@ -39,12 +39,10 @@ def check_headers(files: DataFrame, pin: SharedPath) -> DataFrame:
 
 def profile_files(landing: SharedPath) -> DataFrame:
     """For every file in a folder, whatever its header: records, ragged lines and blank fields."""
-    lines = csv.read_lines(landing)
+    lines, files = csv.scan_folder(landing)
     header = split_fields(F.col("_header_line"))
-    shapes = materialize(
-        csv.first_lines(csv.with_position(lines)).select(
-            "_uri", F.size(header).alias("header_fields"), count_filled(header).alias("named")
-        )
+    shapes = files.select(
+        "_uri", F.size(header).alias("header_fields"), count_filled(header).alias("named")
     )
 
     # The header is counted like any line, and then taken off again.
@@ -63,7 +61,7 @@ def profile_files(landing: SharedPath) -> DataFrame:
     )
 
     # No scan gives a row for an empty file, so they are taken from the listing that Spark made.
-    listed = csv.listed_files(lines)
+    listed = csv.listed_files(csv.read_lines(landing))
     file_path = csv.relative_path(F.col("_uri"), landing).alias("file_path")
     return (
         listed.select(file_path)
@@ -78,10 +76,10 @@ def recover_drifted(landing: SharedPath, feed: Feed = TURBINES) -> DataFrame:
     Case and outer spaces of names do not matter, and the first of a repeated name wins. Values
     under any other name are kept in `rescued`, as name=value pairs.
     """
-    lines = csv.with_position(csv.read_lines(landing))
+    lines, files = csv.scan_folder(landing)
     header, fields, bound = F.col("header"), F.col("fields"), F.col("bound")
     drifted = materialize(
-        csv.judge_files(lines, landing, feed.names)
+        csv.with_header_check(files, feed.names)
         .where("status != 'ok'")
         .withColumn("bound", positions_of(feed.names, header))
         .withColumn("unbound", F.array_except(F.sequence(F.lit(0), F.size(header) - 1), bound))

@@ -76,14 +76,32 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("_position") + F.col("_offset") + 1).drop("_offset")
 
 
-def judge_files(
-    lines: DataFrame, landing: SharedPath, pinned: Sequence[str], *totals: Column
-) -> DataFrame:
-    """One row per file of `with_position`: its `_source_file`, `header` and `header_check`."""
-    return with_header_check(_by_path(first_lines(lines, *totals), landing), pinned)
+def scan_folder(landing: SharedPath, *totals: Column) -> tuple[DataFrame, DataFrame]:
+    """`read_lines` with their positions, and their `first_lines` with each `_source_file`.
 
-
-def survey_files(lines: DataFrame, landing: SharedPath) -> DataFrame:
+    A CR ends a line only before an LF. The few files whose last byte is a CR get it back, for
+    which their lines are materialized.
+    """
+    has_return = (F.col("_return") & has_text(F.col("line"))).alias("has_return")
+    last = F.max(F.struct("_block", "_position", has_return))["has_return"].alias("_last_return")
+    every = with_position(_lines(landing, [str(landing)]))
+    files = materialize(survey_files(every, landing, last, *totals).dropna(subset="_header_line"))
+    ends_in_return = F.col("_last_return") & F.col("_open_end").isNotNull()
+    lines, cut = with_position(read_lines(landing)), files.where(ends_in_return).select("_uri")
+    whole = files.where(~ends_in_return).drop("_last_return", "_open_end", "records")
+    if cut.isEmpty():
+        return lines, whole
+
+    own = materialize(lookup(lines, cut, ["_uri"], "left_semi"))
+    place = F.struct("_block", "_position")
+    ends = own.groupBy("_uri").agg(F.max(place).alias("_end"))
+    line = F.concat("line", F.when(place == F.col("_end"), "\r").otherwise(""))
+    mended = lookup(own, ends, ["_uri"]).withColumn("line", line).drop("_end")
+    headed = materialize(_by_path(first_lines(mended, *totals), landing))
+    return lookup(lines, cut, ["_uri"], "left_anti").unionByName(mended), whole.unionByName(headed)
+
+
+def survey_files(lines: DataFrame, landing: SharedPath, *totals: Column) -> DataFrame:
     """`first_lines` for `read_files`, with each file's `_source_file` and number of `records`.
 
     `_open_end` is the position of a last line that has no line end.
@@ -101,6 +119,7 @@ def survey_files(lines: DataFrame, landing: SharedPath) -> DataFrame:
         first["line"].alias("_header_line"),
         F.when(is_open, last).alias("_open_end"),
         F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("records"),
+        *totals,
     )
     return _by_path(files, landing)
 
@@ -132,12 +151,13 @@ def read_records(landing: SharedPath, names: Sequence[str]) -> DataFrame:
     the second leaves out every line that equals the header, and the first says how many of them
     were records.
     """
-    lines, line, usual = read_lines(landing), F.col("line"), ",".join(names)
+    line, usual = F.col("line"), ",".join(names)
     like_header = F.replace(line, F.lit('"')) == usual
     is_header = like_header & (header_names(line) == F.lit(list(names)))
     headers = F.count_if(is_header).cast("int").alias("_headers")
-    judged = judge_files(with_position(lines), landing, names, headers).where("status = 'ok'")
-    accepted = materialize(judged.select("_uri", "_source_file", "_headers"))
+    lines, files = scan_folder(landing, headers)
+    judged = with_header_check(files, names).where("status = 'ok'")
+    accepted = judged.select("_uri", "_source_file", "_headers")
     repeated = F.explode(F.array_repeat(F.lit(usual), F.col("_headers") - 1)).alias("line")
     others = lookup(lines.where(~is_header), accepted, ["_uri"]).select("line", "_source_file")
     records = others.union(accepted.select(repeated, "_source_file"))

@@ -32,6 +32,20 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_order(spark, tmp_path
     assert_same_rows(result, defined_result(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["csv_batch_scan", "csv_batch_profile", "drifted_file_recovery"])
+def test_a_return_at_the_very_end_of_a_file_is_text(spark, tmp_path, name):
+    files = [
+        ("cut.csv", at(), f"\ufeff{HEADER}\r\na,b,c,d,\r\n\r\na,b,c,d,\r"),
+        ("ended.csv", at(), f"{HEADER}\r\na,b,c,d,\r\n"),
+        ("blank_end.csv", at(), f"{HEADER}\r\na,b,c,d,\r\n \r"),
+        ("header_twice.csv", at(), f"{HEADER}\r\n{HEADER}\r"),
+        ("header_alone.csv", at(), "a,b,\r"),
+        ("drifted.csv", at(), "power_output,note\r\n1,\r\n2,\r"),
+    ]
+    data_dir = write_tables(tmp_path, csv_files=files)
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), defined_result(data_dir, name))
+
+
 def test_a_large_file_is_read_in_blocks(spark, tmp_path, folder, configure):
     (tmp_path / "big.csv").write_text("\n".join(csv_lines(range(24))))
     configure("spark.sql.files.maxPartitionBytes", 100)
