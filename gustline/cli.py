@@ -1,4 +1,4 @@
-"""The command line: the daily run, withdrawals, and any other job by name."""
+"""The command line: the daily run, withdrawals, checks, and any other job by name."""
 
 from __future__ import annotations
 
@@ -15,10 +15,13 @@ from gustline.feed import DELIVERY, TURBINES
 from gustline.plans.daily_run import PERIODS, delivery_report, run_daily, withdraw_now
 from gustline.plans.sites import run_sites
 from gustline.plans.target import Target
+from gustline.plans.verifying import mend_published, verify_published
 from gustline.session import build_session, local_session
-from gustline.sources.folders import SharedPath
+from gustline.sources.folders import SharedPath, materialize
 
-_RUN_OPTIONS = "full_refresh reread period recovery buckets target database own_columns".split()
+_RUN_OPTIONS = (
+    "full_refresh reread period recovery buckets changes target database own_columns".split()
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,13 +38,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         feed = replace(TURBINES, bounds_first=options.bounds_first)
         run = run_daily if options.command == "run" else run_sites
         run(_session(options), options.landing, options.root, feed=feed, **chosen)
-    elif options.command in ("withdraw", "deliveries"):
+    elif options.command in ("withdraw", "deliveries", "verify"):
         spark = _session(options)
         target = Target.stored(SharedPath(spark, options.root), options.target)
         if options.command == "withdraw":
             named = [(name, options.delivery) for name in options.files]
             files = spark.createDataFrame(named, "_source_file string, _delivery bigint")
             withdraw_now(target, files)
+        elif options.command == "verify":
+            _verify(target, options.mend)
         else:
             delivery_report(target).orderBy(*DELIVERY, ascending=False).show(options.rows, False)
     else:
@@ -56,6 +61,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
+def _verify(target: Target, mend: bool) -> None:
+    damaged = materialize(verify_published(target).where("status != 'current'"))
+    if damaged.isEmpty():
+        print("The published tables are current.")
+        return
+    damaged.orderBy("table_name", "cell").show(50, False)
+    if not mend:
+        raise SystemExit("The published tables differ from the stored ones; use --mend.")
+    print("Mended:", ", ".join(mend_published(target)))
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     active = SparkSession.getActiveSession()
     return active or (local_session(options.cores) if options.cores else build_session())
@@ -78,15 +94,18 @@ def _parser() -> argparse.ArgumentParser:
         add("--period", choices=PERIODS, default="day", help="of the summary")
         add("--recovery", action="store_true", help="count drifted and repaired records")
         add("--buckets", type=int, help="parts of a day that are rewritten on their own")
+        add("--changes", action="store_true", help="from now on, list each run's changed rows")
 
     retract = commands.add_parser("withdraw", help="take files out of the published tables")
     retract.add_argument("files", nargs="+", help="paths below the landing folder")
     retract.add_argument("--delivery", type=int, help="only this one of a path's files, from 1")
     report = commands.add_parser("deliveries", help="show what became of the files that landed")
     report.add_argument("--rows", type=int, default=50, help="how many, the last paths first")
-    for command in (run, sites, retract, report):
+    verify = commands.add_parser("verify", help="check the published tables against the stored")
+    verify.add_argument("--mend", action="store_true", help="publish what differs again")
+    for command in (run, sites, retract, report, verify):
         command.add_argument("--root", required=True, help="folder with the tables of all targets")
-    for command in (run, retract, report):
+    for command in (run, retract, report, verify):
         command.add_argument("--target", default="dev", help="which copy of them (default: dev)")
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")

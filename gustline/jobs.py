@@ -66,7 +66,9 @@ from gustline.plans.rehearsals import (
     hourly_summary_switchover,
     incremental_run_restart,
     published_anomaly_join,
+    published_table_audit,
     reporting_tables_publish,
+    summary_change_feed,
     summary_of_growing_input,
 )
 from gustline.plans.sites import site_columns_run

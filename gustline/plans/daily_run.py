@@ -16,6 +16,7 @@ from gustline.feed import DELIVERY, TURBINES, Feed
 from gustline.operators.casting import fields_by_name
 from gustline.plans import views
 from gustline.plans.catalog import register
+from gustline.plans.change_feed import append_changes, has_change_feeds
 from gustline.plans.publishing import REPORTS, Publication, published_tables
 from gustline.plans.recovery import recover
 from gustline.plans.target import Target
@@ -50,6 +51,7 @@ def run_daily(
     own_columns: bool = False,
     buckets: int | None = None,
     reread: bool = False,
+    changes: bool = False,
 ) -> Target:
     """Take in what is new in `source`, bring the tables of `target` up to date, and stop.
 
@@ -63,6 +65,7 @@ def run_daily(
     and both stay current from then on. The summaries and anomalies are published as plain Parquet,
     and a table that was published once is kept current by every run, whatever its `outputs`. With
     `database`, the tables are entered in that database of the catalog, now and in later runs.
+    With `changes`, this run and all later ones also list the rows that they change in those tables.
 
     With `recovery`, the records of refused files and repairable ones count too. With
     `own_columns`, the raw columns are those of the first delivery instead of the feed's fields,
@@ -79,7 +82,7 @@ def run_daily(
     if reread and not full_refresh:
         raise ValueError("only a full refresh can read the landed files again")
     outputs = {*outputs, "audit_trail", "cast_quarantine"} if recovery else {*outputs}
-    outputs |= {"published"} if database else set()
+    outputs |= {"published"} if database or changes else set()
     tables = Target(SharedPath(spark, root), target, feed, full_refresh, reread)
     tables.pin_feed()
     with _logged(tables):
@@ -91,7 +94,7 @@ def run_daily(
             return tables
         if recovery:
             recover(tables)
-        refresh(tables, outputs, period, buckets, database)
+        refresh(tables, outputs, period, buckets, database, changes)
     return tables
 
 
@@ -154,6 +157,7 @@ def refresh(
     period: str = "day",
     buckets: int | None = None,
     database: str | None = None,
+    changes: bool = False,
 ) -> None:
     """Derive the turbine-days with new or withdrawn readings again, and publish the outcome."""
     spark, published = tables.folder.spark, published_tables(tables)
@@ -174,6 +178,8 @@ def refresh(
     tables.mark_complete()
     publish(tables, reports if "published" in outputs else published)
     register(tables, database)
+    if changes or has_change_feeds(tables):
+        together(spark, *(partial(append_changes, tables, n) for n in published_tables(tables)))
 
 
 def publish(tables: Target, names: Collection[str] = REPORTS) -> None:

@@ -33,6 +33,8 @@ CORE = [
     "reporting_tables_publish",
     "site_columns_run",
     "anomaly_rule_backtest",
+    "summary_change_feed",
+    "published_table_audit",
 ]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
