@@ -6,8 +6,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A filter takes at most 32 MB. One fuller than planned lets more through, and loses nothing.
@@ -49,3 +50,14 @@ class BloomFilter:
             is_set = (octets[places >> 3] >> (places & 7) & 1).astype(bool)
             hashes, left = hashes[is_set], left[is_set]
         return left
+
+    def may_hold(self, value: Column) -> Column:
+        """Whether a hash that is never null passes. Only the hashes are sent to Python."""
+
+        @F.arrow_udf("boolean")
+        def probe(hashes: pa.Array) -> pa.Array:
+            passed = np.zeros(len(hashes), bool)
+            passed[self.passing(hashes.to_numpy().view(np.uint64))] = True
+            return pa.array(passed)
+
+        return probe(value)

@@ -36,6 +36,7 @@ from gustline.llm.arrays import (
     map_batches,
     ranges,
 )
+from gustline.llm.bloom import BloomFilter
 from gustline.llm.suffix_runs import (
     Entry,
     common_prefix,
@@ -62,7 +63,10 @@ RUNS = "shard int, run binary, spans binary"
 _SUFFIXES_PER_SORT = 100_000
 _SPANS_PER_BATCH = 50_000
 _SPANS = "doc_id long, text_hash int, start long, end long"
+_SPAN_LIST = "array<struct<start long, end long>>"
 _SLICE_WINDOWS = 1 << 18
+# Bits of the filter for each text with repeats. Under 1% of the others then pass it too.
+_FILTER_BITS = 10
 
 # A document's id and the hash of its text, then the first byte and the end.
 Span = tuple[int, int, int, int]
@@ -160,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = SHARD_
     Gives `doc_id`, `n_bytes`, the maximal removed `spans` and the bytes `kept`, which are binary
     as a cut can fall inside a character. All occurrences go, also the first, and also within one
     text. Null texts are empty, repeated rows are repeats of each other, and rows without an id
-    are left out.
+    are left out. Very long texts are read in slices, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -169,9 +173,24 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = SHARD_
     by_document = spans.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
     )
-    ddl = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-    marked = rows.join(materialize(by_document), ["doc_id", "text_hash"], "left")
-    return map_batches(marked, _cut, ddl)
+    return cut_spans(rows, materialize(by_document))
+
+
+def cut_spans(rows: DataFrame, by_document: DataFrame) -> DataFrame:
+    """Take each text's `spans` out of it. Only the texts that may have any are shuffled for that.
+
+    A Bloom filter tells them from the rest. Its size is bounded, so beyond some 25 million texts
+    with spans it lets more and more of the others through to the join.
+    """
+    key = ["doc_id", "text_hash"]
+    marked = BloomFilter.of(by_document.select(F.xxhash64(*key).alias("hash")), _FILTER_BITS)
+    may_have_spans = marked.may_hold(F.xxhash64(*key))
+    ddl = f"doc_id long, n_bytes long, spans {_SPAN_LIST}, kept binary"
+    cut = map_batches(rows.where(may_have_spans).join(by_document, key, "left"), _cut, ddl)
+    whole = rows.where(~may_have_spans).select(
+        "doc_id", F.octet_length("text"), F.array().cast(_SPAN_LIST), F.col("text").cast("binary")
+    )
+    return cut.union(whole)
 
 
 def repeated_spans(rows: DataFrame, anchoring: Anchoring, shard_bytes: int) -> DataFrame:

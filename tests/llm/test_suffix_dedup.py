@@ -11,6 +11,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gustline.llm import suffix_dedup, suffix_runs
 from gustline.llm.arrays import arrow_schema, record_batch
@@ -143,6 +144,20 @@ def test_an_exchange_weighs_about_the_same_with_a_thousand_times_the_shards():
     assert sum(map(len, relayed)) < 1.1 * few
 
 
+def test_texts_without_repeats_do_not_go_through_the_join(spark, monkeypatch):
+    rows = [(i, prose(i, 60)) for i in range(300)] + [(300, prose(0, 60))]
+    joined, plain = [], suffix_dedup.map_batches
+
+    def watching(frame, function, ddl):
+        if "kept" in ddl:
+            joined.append(frame)
+        return plain(frame, function, ddl)
+
+    monkeypatch.setattr(suffix_dedup, "map_batches", watching)
+    assert removed(spark, rows, 200) == every_window(rows, 200)
+    assert joined[0].agg(F.sort_array(F.collect_list("doc_id"))).first()[0] == [0, 300]
+
+
 def test_a_line_that_all_texts_share_does_not_meet_in_one_shard(spark):
     rows = [(i, f"{prose(i, 40)} {prose(-1, 26)} {prose(1000 + i, 40)}") for i in range(400)]
     data = np.frombuffer("".join(text for _, text in rows).encode(), np.uint8)
