@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,15 @@ def identified(rows: Iterable[tuple]) -> list[tuple[int, str]]:
 
 def by_id(result: DataFrame) -> dict:
     return {row[0]: row for row in result.collect()}
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of each task breaks off after one batch of them."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up failure")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -13,7 +13,7 @@ from gustline.llm import collocations, jobs, phrase_counts
 from gustline.llm.collocations import mine_collocations
 from gustline.llm.phrase_counts import frequent_phrases
 from gustline.llm.tables import read_table
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import documents, failing_once, odd_documents
 
 
 def plain_counts(rows: list[tuple], min_count: int, max_words: int = 5) -> dict:
@@ -79,6 +79,12 @@ def test_counts_are_exact_however_texts_are_cut(spark, segment_bytes):
     assert counted(spark, corpus(), 4, segment_bytes=segment_bytes) == plain_counts(corpus(), 4)
 
 
+def test_counts_are_exact_when_tasks_fail_midway(spark, monkeypatch):
+    plain = phrase_counts.map_batches
+    monkeypatch.setattr(phrase_counts, "map_batches", lambda *given: failing_once(plain(*given)))
+    assert counted(spark, corpus(), 20, segment_bytes=30_000) == plain_counts(corpus(), 20)
+
+
 def test_counts_are_exact_when_shuffled_fingerprints_collide(spark, monkeypatch):
     monkeypatch.setattr(phrase_counts, "FINGERPRINT_BITS", 5)
     assert counted(spark, corpus(), 20) == plain_counts(corpus(), 20)

@@ -14,7 +14,7 @@ import pytest
 
 from gustline.llm import conversation_repair as repair
 from gustline.llm.conversation_repair import repair_conversations, report_repairs
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import failing_once, prose, table
 
 WELL_FORMED = re.compile("(s?(ua)+)?")
 PRICES = {"K": 0, "R": 2, "D": 3, "I": 2}
@@ -138,6 +138,13 @@ def test_a_giant_conversation_waits_in_the_shared_folder(spark, configure):
     assert list(used.iterdir()) == []
 
 
+def test_a_task_that_fails_while_rows_wait_in_files_is_done_again(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    turns = table(spark, "conversations", random_turns(1, 1500, random.Random(4)))
+    retried = failing_once(repair_conversations(turns, waiting_bytes=30_000))
+    assert retried.collect() == repair_conversations(turns).collect()
+
+
 def test_waiting_rows_stay_within_their_memory(tmp_path):
     def frame(number: int) -> pd.DataFrame:
         row = {"conv_id": "1", "turn": str(number), "role": "user", "text": "x" * 999 + "."}

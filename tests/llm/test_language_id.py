@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gustline.llm import jobs, language_id
+from gustline.llm.language_files import load_model, save_model
 from gustline.llm.language_id import Landmarks, SpectrumReader, identify_languages, train
 from gustline.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, odd_documents
@@ -105,6 +106,15 @@ def test_without_examples_every_language_is_undetermined(spark):
     assert by_id(found) == {1: (1, "und", 0)}
 
 
+@pytest.mark.parametrize("examples", [0, 5])
+def test_a_saved_model_gives_the_same_predictions(spark, tmp_path, examples):
+    model, path = train(documents(spark, labelled(aa=examples, cc=examples))), f"{tmp_path}/model"
+    save_model(spark, model, path)
+    asked = documents(spark, [(1, sample("aa", 80)), (2, sample("cc", 81)), (3, None)])
+    loaded = load_model(spark, path)
+    assert by_id(identify_languages(asked, loaded)) == by_id(identify_languages(asked, model))
+
+
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     found = jobs.document_languages(spark, data_dir).where("held_out")
