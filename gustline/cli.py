@@ -20,7 +20,7 @@ from gustline.session import build_session, local_session
 from gustline.sources.folders import SharedPath, materialize
 
 _RUN_OPTIONS = (
-    "full_refresh reread period recovery buckets changes target database own_columns".split()
+    "full_refresh reread period recovery buckets changes sweep target database own_columns".split()
 )
 
 
@@ -51,9 +51,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             delivery_report(target).orderBy(*DELIVERY, ascending=False).show(options.rows, False)
     else:
         job = getattr(jobs, options.name)
-        if options.output and "output" not in inspect.signature(job).parameters:
+        taken = inspect.signature(job).parameters
+        if options.output and "output" not in taken:
             parser.error(f"{options.name} keeps no tables between runs; use --save for its result")
         keywords = {"output": options.output} if options.output else {}
+        if options.buckets is not None:
+            if not options.output or "buckets" not in taken:
+                parser.error("--buckets is for a job that keeps its days in an --output")
+            keywords["buckets"] = options.buckets
         result = job(_session(options), options.data, **keywords)
         if options.save:
             result.write.parquet(options.save)
@@ -95,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         add("--recovery", action="store_true", help="count drifted and repaired records")
         add("--buckets", type=int, help="parts of a day that are rewritten on their own")
         add("--changes", action="store_true", help="from now on, list each run's changed rows")
+        add("--sweep", type=int, default=1, help="list quiet landing folders once in so many runs")
 
     retract = commands.add_parser("withdraw", help="take files out of the published tables")
     retract.add_argument("files", nargs="+", help="paths below the landing folder")
@@ -112,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs.__all__, metavar="name", help="see the command `jobs`")
     job.add_argument("--data", required=True, help="folder of <table>.parquet")
     job.add_argument("--output", help="folder in which the job keeps its tables between runs")
+    job.add_argument("--buckets", type=int, help="parts of a day that are rewritten on their own")
     job.add_argument("--save", help="write the result to this new folder instead of showing it")
 
     commands.add_parser("jobs", help="list the jobs")

@@ -61,6 +61,7 @@ from gustline.plans.late_data import (
     summary_revision_history,
 )
 from gustline.plans.rehearsals import (
+    anomalies_after_late_files,
     delivery_withdrawal,
     full_refresh_by_target,
     hourly_summary_switchover,
@@ -68,6 +69,7 @@ from gustline.plans.rehearsals import (
     published_anomaly_join,
     published_table_audit,
     reporting_tables_publish,
+    straggler_file_sweep,
     summary_change_feed,
     summary_of_growing_input,
 )

@@ -52,6 +52,7 @@ def run_daily(
     buckets: int | None = None,
     reread: bool = False,
     changes: bool = False,
+    sweep: int = 1,
 ) -> Target:
     """Take in what is new in `source`, bring the tables of `target` up to date, and stop.
 
@@ -71,6 +72,9 @@ def run_daily(
     `own_columns`, the raw columns are those of the first delivery instead of the feed's fields,
     which are then found by name; until a file with a header has landed, no table is made. Days
     are split into `buckets`, by default as many as suit the largest day of the first run.
+
+    A landing folder that has not changed for `sweep` runs is listed by only one run in that many,
+    so a file that still lands there may wait for that run. A full refresh lists all folders.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
@@ -85,10 +89,11 @@ def run_daily(
     outputs |= {"published"} if database or changes else set()
     tables = Target(SharedPath(spark, root), target, feed, full_refresh, reread)
     tables.pin_feed()
+    sweep = 1 if full_refresh else sweep
     with _logged(tables):
         if is_stored:
             split(source, tables, outputs)
-        elif receive(SharedPath(spark, source), tables, own_columns):
+        elif receive(SharedPath(spark, source), tables, own_columns, sweep=sweep):
             _take_in(SharedPath(spark, source), tables, outputs)
         else:
             return tables
@@ -170,7 +175,7 @@ def refresh(
         together(spark, *(partial(views.REFRESHES[name], tables) for name in reports))
 
     reopen_withdrawn_days(tables)
-    tables.buckets.choose(tables.cleansed, buckets)
+    tables.choose_buckets(tables.cleansed, buckets)
     steps = [validate_and_report]
     if "rule_quarantine" in outputs:
         steps.append(partial(views.refresh_rule_quarantine, tables))
@@ -199,10 +204,11 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
-def delivery_report(tables: Target) -> DataFrame:
-    """Each delivery's `status`, and how many of its records the raw and cleansed tables hold.
+def delivery_report(tables: Target, counted: Collection[Table] = ()) -> DataFrame:
+    """Each delivery's `status`, and how many of its records the `counted` tables hold.
 
-    The status is ingested, refused, empty if it has no records, or lost.
+    These are the raw and cleansed tables unless named. The status is ingested, refused, empty if
+    it has no records, or lost.
     """
     verdict = F.col("status")
     status = (
@@ -212,7 +218,7 @@ def delivery_report(tables: Target) -> DataFrame:
         .otherwise("refused")
     )
     report = tables.deliveries.read().select(*DELIVERY, status.alias("status"))
-    for table in (tables.raw, tables.cleansed):
+    for table in counted or (tables.raw, tables.cleansed):
         counts = table.read().groupBy(*DELIVERY).agg(F.count("*").alias(f"{table.name}_rows"))
         report = report.join(counts, list(DELIVERY), "left")
     return report.fillna(0)

@@ -1,20 +1,30 @@
 """Finding what has changed in an input table from a listing of its files.
 
-A derived table keeps, beside its rows, the days that each version of an input file holds. A file is
-scanned for them once. After that it is opened only when one of its days has to be derived again.
+A derived table keeps, beside its rows, a survey of each version of an input file: its days, and on
+each of them its rows and those of its busiest entity. A file is scanned for that once. After that
+it is opened only when one of its days is reopened.
+
+An added file reopens only the entity-days that it has rows of. What a removed or rewritten file
+held can no longer be read, so its days are derived again whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
+from gustline.operators import timeline
 from gustline.operators.calendar import distinct_days, within_days
+from gustline.plans.upsert import Touched
 from gustline.sources import listing
+from gustline.sources.buckets import bucket_count
 from gustline.sources.folders import SharedPath, materialize
 from gustline.sources.landing import relative_path
-from gustline.sources.store import Change, RefreshedTable
+from gustline.sources.store import Change, RefreshedTable, day_of
 from gustline.sources.tables import SCHEMAS
 
 _VERSION = ["_source_file", "size", "modified"]
@@ -24,9 +34,9 @@ _DIGEST = "listing"
 class InputFiles:
     """The files of the input table `name` as they stand now, and as `table` last saw them."""
 
-    def __init__(self, table: RefreshedTable, data_dir: str, name: str, time: str):
-        self._table, self._schema, self._time = table, SCHEMAS[name], time
-        self._seen, self._days_by_file = RefreshedTable(table.folder / "_input_files"), None
+    def __init__(self, table: RefreshedTable, data_dir: str, name: str, feed: Feed = TURBINES):
+        self._table, self._schema, self._feed = table, SCHEMAS[name], feed
+        self._seen, self._survey = RefreshedTable(table.folder / "_input_survey"), None
         self._root = SharedPath(table.spark, data_dir) / f"{name}.parquet"
         if self._root.is_file():
             self._root, self._files = SharedPath(table.spark, data_dir), self._root.entries()
@@ -34,7 +44,7 @@ class InputFiles:
             self._files = [file for _, files in listing.walk(self._root) for file in files]
 
     def change(self) -> Change | None:
-        """The days of the files that were added, changed or removed, with all their rows.
+        """What the files that were added, changed or removed reopen, with all its rows.
 
         If the listing is as it was, there is no change, and no job is run to find that out.
         """
@@ -42,25 +52,62 @@ class InputFiles:
         listed = listing.as_frame(table.spark, self._files)
         # After a run that stopped between the two tables, nothing is taken for known.
         if not seen.has_batch(table.last_batch()):
-            self._days_by_file = self._days_of(listed)
+            self._survey = self._survey_of(listed)
             return table.rebuild(self._read(listed))
         if seen.note(table.last_batch(), _DIGEST) == listing.digest_of(self._files):
             return None
 
         known = seen.read()
-        added = materialize(self._days_of(listed.join(known, _VERSION, "anti")))
-        gone = known.join(listed, _VERSION, "anti")
-        self._days_by_file = known.join(listed, _VERSION, "semi").unionByName(added)
-        days = distinct_days(added.unionByName(gone), F.col("date"))
-        holders = self._days_by_file.where(F.col("date").cast("string").isin(days))
-        rows = self._read(holders).where(within_days(self._time, days))
-        return Change(table.last_batch() + 1, set(days), rows)
+        added = self._survey_of(listed.join(known, _VERSION, "anti"))
+        self._survey = known.join(listed, _VERSION, "semi").unionByName(added)
+        untold = known.join(listed, _VERSION, "anti").unionByName(added.where("lacks_entity"))
+        whole = set(distinct_days(untold, F.col("date")))
+        return self._reopen(added, set(distinct_days(added, F.col("date"))) - whole, whole)
+
+    def day_sizes(self) -> dict[str, float]:
+        """About how many bytes each day has, as of the `change`."""
+        share = F.col("rows") / F.sum("rows").over(Window.partitionBy("_source_file"))
+        parts = self._survey.withColumn("bytes", share * F.col("size"))
+        return dict(parts.groupBy(F.col("date").cast("string")).sum("bytes").collect())
+
+    def crowded_entities(self, change: Change) -> list:
+        """The entities that are crowded in the `change`.
+
+        None has more rows on a day than the busiest of all its files together. Only if these
+        pass the limit is the input read to count them.
+        """
+        most = self._on(set(map(day_of, change.days))).groupBy("date").sum("busiest")
+        if most.where(F.col("sum(busiest)") > timeline.crowded_day_rows(most.sparkSession)).head():
+            return timeline.crowded_entities(change.rows, self._feed)
+        return []
 
     def remember(self) -> None:
         """Record that the table now holds the `change`."""
-        if self._days_by_file is not None:
+        if self._survey is not None:
             notes = {_DIGEST: listing.digest_of(self._files)}
-            self._seen.write(self._days_by_file, self._table.last_batch(), notes=lambda: notes)
+            self._seen.write(self._survey, self._table.last_batch(), notes=lambda: notes)
+
+    def _reopen(self, added: DataFrame, grown: set[str], whole: set[str]) -> Change:
+        """The `whole` days, and what the `added` files touch of the days that have only `grown`."""
+        table, time, entity = self._table, self._feed.time, self._feed.entity
+        batch, stored = table.last_batch() + 1, table.days_since(-1, among=grown)
+        day, touched = utc_date(time), Touched(None)
+        if stored:
+            late = self._read(added).where(within_days(time, stored))
+            touched = Touched.by(late, entity, day, bucket_count(table))
+        if touched.pairs is None:
+            return Change(batch, grown | whole, self._rows_on(grown | whole))
+
+        days = whole | (grown - stored)
+        rows = touched.inside(self._rows_on(stored), day).unionByName(self._rows_on(days))
+        carried = touched.outside(table.read(touched.cells), table.day)
+        return Change(batch, days | touched.cells, rows, carried)
+
+    def _on(self, days: Collection[str]) -> DataFrame:
+        return self._survey.where(F.col("date").cast("string").isin(sorted(days)))
+
+    def _rows_on(self, days: Collection[str]) -> DataFrame:
+        return self._read(self._on(days)).where(within_days(self._feed.time, days))
 
     def _read(self, files: DataFrame) -> DataFrame:
         names = files.select("_source_file").distinct().toArrow()["_source_file"].to_pylist()
@@ -69,8 +116,18 @@ class InputFiles:
         # With the base named, columns that the input's folders stand for keep their values.
         return reader.option("basePath", str(self._root)).parquet(*paths)
 
-    def _days_of(self, files: DataFrame) -> DataFrame:
-        dated = [F.col("_metadata.file_path"), utc_date(self._time).alias("date")]
-        name = relative_path(F.col("file_path"), self._root).alias("_source_file")
-        days = self._read(files).select(*dated).distinct().select(name, "date")
-        return days.join(files, "_source_file").select(*_VERSION, "date")
+    def _survey_of(self, files: DataFrame) -> DataFrame:
+        entity, date = F.col(self._feed.entity), utc_date(self._feed.time).alias("date")
+        days = (
+            self._read(files)
+            .groupBy(F.col("_metadata.file_path").alias("file_path"), date, entity)
+            .count()
+            .groupBy("file_path", "date")
+            .agg(
+                F.sum("count").alias("rows"),
+                F.max("count").alias("busiest"),
+                F.bool_or(entity.isNull()).alias("lacks_entity"),
+            )
+        )
+        named = days.withColumn("_source_file", relative_path(F.col("file_path"), self._root))
+        return materialize(files.join(named.drop("file_path"), "_source_file"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
 from gustline.plans.run_log import RunLog
-from gustline.sources.buckets import BucketedTable, Buckets
+from gustline.sources.buckets import BucketedTable, Buckets, SizedByDay
 from gustline.sources.folders import SharedPath
 from gustline.sources.readings import ReadingsTable
 from gustline.sources.store import Table
@@ -90,6 +90,13 @@ class Target:
         pin = self._intake / _HEADER
         return json.loads(pin.read_text()) if pin.exists() else None
 
+    def choose_buckets(self, readings: SizedByDay, wanted: int | None = None) -> None:
+        """Fix the number of buckets. Days that are already stored without any stay in one."""
+        stored = (own for own in vars(self).values() if isinstance(own, BucketedTable))
+        if not self.buckets.is_chosen() and any(own.current_folders() for own in stored):
+            self.buckets.choose(readings, 1)
+        self.buckets.choose(readings, wanted)
+
     def once(self, question: Hashable, find: Callable[[], object]):
         """What `find` gives, found once for all the steps of a run that ask the same."""
         with self._finding:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.operators.summary import daily_summary
-from gustline.sources.buckets import BucketedTable, cell_of
+from gustline.sources.buckets import BucketedTable, bucket_count, cell_of
 from gustline.sources.readings import ReadingsTable
 from gustline.sources.store import Change, RefreshedTable, Table, day_of
 
@@ -84,8 +84,7 @@ def narrow_change(
         touched = touched_in(reopened)
     elif reopened:
         late = prepare(source.read_since(table.last_batch(), reopened))
-        buckets = table.buckets.count if isinstance(table, BucketedTable) else 1
-        touched = Touched.by(late, key, source.day, buckets)
+        touched = Touched.by(late, key, source.day, bucket_count(table))
     if touched.pairs is None:
         return Change(change.batch, change.days, prepare(change.rows))
 

@@ -111,48 +111,55 @@ def _apply(
     )
 
 
-def validated_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validated_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the validated table: resends collapsed, power scored by day, then bounds enforced.
 
     A row out of bounds shifts its day's baseline before it is dropped. Failures per bound go to
     the run log.
     """
     target = Target(work_folder(spark, output), _TARGET)
-    stored = _follow(target, target.validated, data_dir, output, score, TURBINES.bounds)
+    stored = _follow(target, target.validated, data_dir, output, buckets, score, TURBINES.bounds)
     return stored.drop(*context_columns())
 
 
 def validated_bounds_first(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the validated table with bounds enforced first, so no bad value distorts a baseline."""
     feed = replace(TURBINES, bounds_first=True)
     target = Target(work_folder(spark, output), f"{_TARGET}_bounds_first", feed)
-    return _follow(target, target.validated, data_dir, output, score).select(*feed.names, *SCORE)
+    stored = _follow(target, target.validated, data_dir, output, buckets, score)
+    return stored.select(*feed.names, *SCORE)
 
 
-def rule_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rule_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the readings that break a bound or share their key, with the reasons."""
     target = Target(work_folder(spark, output), _TARGET)
-    return _follow(target, target.rule_quarantine, data_dir, output, suspect_readings)
+    return _follow(target, target.rule_quarantine, data_dir, output, buckets, suspect_readings)
 
 
 def turbine_daily_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store each turbine's daily power range and mean, wind means and number of valid readings."""
     target = Target(work_folder(spark, output), _TARGET)
-    return _follow(target, target.daily_summary, data_dir, output, daily_summary)
+    return _follow(target, target.daily_summary, data_dir, output, buckets, daily_summary)
 
 
-def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def anomaly_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Store the anomalous readings, each with its score, baseline mean and day's reading count."""
 
     def derive(readings: DataFrame, feed: Feed, crowded: Crowded) -> DataFrame:
         return list_anomalies(validate(readings.select(*feed.names), feed, crowded), feed)
 
     target = Target(work_folder(spark, output), _TARGET)
-    return _follow(target, target.anomalies, data_dir, output, derive)
+    return _follow(target, target.anomalies, data_dir, output, buckets, derive)
 
 
 def _follow(
@@ -160,19 +167,28 @@ def _follow(
     table: RefreshedTable,
     data_dir: str,
     output: str | None,
+    buckets: int | None,
     derive: Derivation,
     rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Bring `table` up to date with `typed_readings`.
 
-    A table that is kept in `output` remembers the days of each input file. Only the days of files
-    that were added, changed or removed are derived again, and unchanged input is not read at all.
+    A table that is kept in `output` remembers what each input file holds. Only what the added,
+    changed or removed files reopen is derived again, and unchanged input is not read at all. Its
+    days are split into `buckets`, by default as many as suit the largest day of the first input.
     """
     feed, name = target.feed, "typed_readings"
-    files = None if output is None else InputFiles(table, data_dir, name, feed.time)
-    change = files.change() if files else table.rebuild(read_table(table.spark, data_dir, name))
-    crowded = change and timeline.crowded_entities(change.rows, feed)
-    _apply(target, table, change, lambda rows: derive(rows, feed, crowded), rules)
-    if files:
+
+    def store(change: Change | None, crowded: Crowded) -> None:
+        _apply(target, table, change, lambda rows: derive(rows, feed, crowded), rules)
+
+    if output is None:
+        change = table.rebuild(read_table(table.spark, data_dir, name))
+        store(change, timeline.crowded_entities(change.rows, feed))
+    else:
+        files = InputFiles(table, data_dir, name, feed)
+        if change := files.change():
+            target.choose_buckets(files, buckets)
+        store(change, change and files.crowded_entities(change))
         files.remember()
     return table.read()

@@ -11,7 +11,7 @@ digest has changed are joined to the ledger, and only to the batches since that
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from gustline.sources import landing as csv
 from gustline.sources import listing
 from gustline.sources.folders import Entry, SharedPath
 from gustline.sources.store import Table
+from gustline.sources.sweep import Sweep
 from gustline.sources.tables import batch_bytes
 
 # Files per batch. This also bounds the verdicts on files that are broadcast, to about 20 MB.
@@ -31,28 +32,32 @@ LEDGER = "_source_file string, _delivery bigint, size bigint, modified bigint"
 _PROGRESS = "folders.json"
 
 
-def note_arrivals(landing: SharedPath, ledger: Table, max_files: int = MAX_FILES_PER_BATCH) -> None:
+def note_arrivals(
+    landing: SharedPath, ledger: Table, max_files: int = MAX_FILES_PER_BATCH, sweep: int = 1
+) -> None:
     """Append the deliveries that are new in `landing` to `ledger`, numbered from 1 for each path.
 
     Each batch of the ledger is one file, and names at most `max_files` deliveries of bounded size.
+    A folder that has not changed for `sweep` calls is listed by only one in that many.
     """
     ledger.create(StructType.fromDDL(LEDGER))
-    progress = folder_progress(ledger)
-    for files, finished in _portions(landing, progress, max_files):
+    progress, turn = folder_progress(ledger), Sweep(ledger.folder / "_sweeps", sweep)
+    for files, finished in _portions(landing, progress, turn.resting(progress), max_files):
         batch = ledger.last_batch() + 1
         folders = {file.name.rpartition("/")[0] for file in files}
         since = min(progress.setdefault(folder, {"since": batch})["since"] for folder in folders)
         for folder in folders:
-            progress[folder]["digest"] = finished.get(folder)
+            progress[folder] |= {"digest": finished.get(folder), "run": turn.run}
         known = ledger.read_since(since - 1)
         # The limit lets Spark leave out the joins where all folders are new.
         known = known.limit(0) if since == batch else known
         new = _unseen(listing.as_frame(landing.spark, files), known)
         ledger.write(new.coalesce(1), batch, notes=lambda: {_PROGRESS: json.dumps(progress)})
+    turn.finish()
 
 
 def folder_progress(ledger: Table) -> dict[str, dict]:
-    """For each folder, the `digest` of its last listing and the batch `since` which it is known."""
+    """Each folder's latest `digest`, the `run` that noted it, and the batch it is known `since`."""
     return json.loads(ledger.note(ledger.last_batch(), _PROGRESS) or "{}")
 
 
@@ -102,11 +107,11 @@ class Deliveries:
 
 
 def _portions(
-    landing: SharedPath, progress: dict[str, dict], max_files: int
+    landing: SharedPath, progress: dict[str, dict], resting: Container[str], max_files: int
 ) -> Iterator[tuple[list[Entry], dict[str, str]]]:
     """The files of the changed folders, each portion with the digests of the folders it ends."""
     most_bytes, waiting, size, finished = batch_bytes(landing.spark), [], 0, {}
-    for folder, files in listing.walk(landing):
+    for folder, files in listing.walk(landing, resting):
         digest = listing.digest_of(files)
         if progress.get(folder, {}).get("digest") == digest:
             continue

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from typing import Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ BUCKET_BYTES = 128 << 20
 MAX_BUCKETS = 4096
 
 
+class SizedByDay(Protocol):
+    def day_sizes(self) -> Mapping[str, float]:
+        """The bytes of each day."""
+
+
 class Buckets:
     """The number of buckets that some tables share. It is chosen once, and is 1 until then."""
 
@@ -25,19 +31,22 @@ class Buckets:
 
     @property
     def count(self) -> int:
-        if self._count is None and self._pin.exists():
+        if self._count is None and self.is_chosen():
             self._count = int(self._pin.read_text())
         return self._count or 1
 
-    def choose(self, readings: Table, wanted: int | None = None) -> None:
+    def is_chosen(self) -> bool:
+        return self._pin.exists()
+
+    def choose(self, readings: SizedByDay, wanted: int | None = None) -> None:
         """Take the `wanted` number, or else one that suits the largest day of `readings`."""
         if wanted is not None:
             if not 1 <= wanted <= MAX_BUCKETS:
                 raise ValueError(f"there can be 1 to {MAX_BUCKETS} buckets")
             if int(self._pin.pin(str(wanted))) != wanted:
                 raise ValueError(f"the tables have {self.count} buckets; run a full refresh")
-        elif not self._pin.exists() and (sizes := readings.day_sizes()):
-            each = int(readings.spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
+        elif not self.is_chosen() and (sizes := readings.day_sizes()):
+            each = int(self._pin.spark.conf.get(BUCKET_BYTES_SETTING, str(BUCKET_BYTES)))
             self._pin.pin(str(min(math.ceil(max(1, *sizes.values()) / each), MAX_BUCKETS)))
 
 
@@ -68,3 +77,7 @@ class BucketedTable(RefreshedTable):
         count = self.buckets.count
         whole = {day for day in days if day == day_of(day) and count > 1}
         return set(days) - whole | {f"{day}/bucket={n}" for day in whole for n in range(count)}
+
+
+def bucket_count(table: Table) -> int:
+    return table.buckets.count if isinstance(table, BucketedTable) else 1

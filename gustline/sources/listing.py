@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -18,12 +18,15 @@ _FOLDERS_AT_ONCE = 16
 _FILES = pa.schema({"_source_file": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
-def walk(root: SharedPath) -> Iterator[tuple[str, list[Entry]]]:
-    """Each folder that has data files, with those files. All paths are relative to `root`."""
+def walk(root: SharedPath, skipped: Container[str] = ()) -> Iterator[tuple[str, list[Entry]]]:
+    """Each folder that has data files, with those files, but for the `skipped` and all below them.
+
+    All paths are relative to `root`.
+    """
     if not root.exists():
         raise FileNotFoundError(f"{root} does not exist")
     waiting = [""]
-    while folders := waiting:
+    while folders := [folder for folder in waiting if folder not in skipped]:
         waiting = []
         for folder, entries in zip(folders, list_folders(root, folders)):
             waiting += [entry.name for entry in entries if entry.size is None]

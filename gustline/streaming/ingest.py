@@ -32,13 +32,14 @@ def receive(
     target: Target,
     own_columns: bool = False,
     max_files: int = MAX_FILES_PER_BATCH,
+    sweep: int = 1,
 ) -> bool:
     """Note the new deliveries in `landing`, and say whether the target's columns are known.
 
     The first run pins them: the feed's fields or, with `own_columns`, the header of the earliest
     delivery. Until a file with a header has landed, those are not known.
     """
-    note_arrivals(landing, target.arrivals, max_files)
+    note_arrivals(landing, target.arrivals, max_files, sweep)
     if target.pinned_header() is None:
         names = first_header(landing, target.arrivals) if own_columns else target.feed.names
         if names is None:

@@ -126,7 +126,7 @@ def test_a_stored_view_reads_only_the_files_of_changed_days(spark, tmp_path, fol
     configure("spark.sql.maxMetadataStringLength", 1000)
 
     def refresh():
-        files = InputFiles(table, str(data), "typed_readings", "timestamp")
+        files = InputFiles(table, str(data), "typed_readings")
         if change := files.change():
             table.write(change.rows, change.batch)
             files.remember()
