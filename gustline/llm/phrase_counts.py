@@ -6,6 +6,10 @@ pointer to one occurrence, so a phrase that is everywhere sends one entry a segm
 the fingerprints that reach the threshold go back to their segments, which spell them out. Those
 phrases return to their shards and are counted by their text, which parts any that only shared a
 fingerprint. All three exchanges move compressed runs, so Spark has a row for no rare phrase.
+
+The shards grow in number with the corpus, and a segment's run for each would shrink to one entry.
+Beyond `DIRECT_SHARDS` they therefore get parts, and entries reach these by way of relays. A relay
+adds up what a cohort of segments has for one shard, and passes the answers back to them.
 """
 
 from __future__ import annotations
@@ -45,6 +49,9 @@ SEGMENT_BYTES = 6 << 20
 # The bits of a fingerprint that are shuffled. Its shard says the others, so that fingerprints grow
 # with the corpus. Fewer bits would mean more phrases to spell out, but the same counts.
 FINGERPRINT_BITS = 24
+# Relays spend some bits on choosing a part, so they get as many as a run can hold.
+_RELAYED_BITS = 32
+DIRECT_SHARDS = 8192
 _SEGMENTS_PER_SHARD = 2
 _PASSAGE_BYTES = 64
 
@@ -83,34 +90,96 @@ def frequent_phrases(
     )
     count, size = segments.agg(F.count("*"), F.sum("bytes")).first()
     busy = min(count, docs.sparkSession.sparkContext.defaultParallelism)
-    shards = max(math.ceil((size or 0) / (_SEGMENTS_PER_SHARD * segment_bytes)), busy, 1)
-    bits = FINGERPRINT_BITS
+    wanted = max(math.ceil((size or 0) / (_SEGMENTS_PER_SHARD * segment_bytes)), busy, 1)
+    shards, parts = _layout(wanted)
+    bits = FINGERPRINT_BITS if parts == 1 else _RELAYED_BITS
     runs = map_batches(segments, lambda batches: _runs(batches, max_words, shards, bits), _RUNS)
+    if parts == 1:
+        pointers = _frequent_pointers(runs, shards, min_count)
+    else:
+        pointers = _relayed_pointers(runs, shards, parts, max_words, min_count)
 
-    schemas = {ddl: arrow_schema(ddl) for ddl in (_POINTERS, _SPELLINGS, _PHRASES)}
-
-    def choose(own: pa.Table) -> pa.Table:
-        return _table(_frequent(own, min_count), schemas[_POINTERS])
+    spelled_as, phrases = map(arrow_schema, (_SPELLINGS, _PHRASES))
 
     def spell(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        return _table(_spell(stored, asked, shards, schemas[_PHRASES]), schemas[_SPELLINGS])
+        return _table(_spell(stored, asked, shards, parts, phrases), spelled_as)
 
     def verify(spellings: pa.Table) -> pa.Table:
-        return _count_by_text(spellings, min_count, schemas[_PHRASES])
+        # A cohort has only some of a phrase's occurrences, and cannot tell that it is rare.
+        return _count_by_text(spellings, min_count if parts == 1 else 1, phrases)
 
     tasks = min(max(count, 1), MAX_TASKS)
-    pointers = deal(runs, "shard", shards).groupBy("shard", "width").applyInArrow(choose, _POINTERS)
     spelled = (
         segments.repartition(tasks, "segment")
         .groupBy("segment")
         .cogroup(pointers.repartition(tasks, "asked").groupBy("asked"))
         .applyInArrow(spell, _SPELLINGS)
     )
-    verified = deal(spelled, "shard", shards).groupBy("shard").applyInArrow(verify, _PHRASES)
+    gathered = deal(spelled, "shard", shards * parts).groupBy("shard")
+    verified = gathered.applyInArrow(verify, _PHRASES)
     counted = verified.groupBy("lang", "phrase", "width").agg(F.sum("count").alias("count"))
     return counted.where(F.col("count") >= min_count)
 
 
+def _layout(wanted: int) -> tuple[int, int]:
+    """The shards and the parts of each, for a corpus that fills `wanted` tasks."""
+    parts = 1 if wanted <= DIRECT_SHARDS else math.ceil(math.sqrt(wanted))
+    return math.ceil(wanted / parts), parts
+
+
+def _frequent_pointers(runs: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Of each run, the pointers and counts whose fingerprint is frequent over all the runs."""
+    schema = arrow_schema(_POINTERS)
+
+    def choose(own: pa.Table) -> pa.Table:
+        tally = _Tally(own)
+        return _table(tally.pointers_to(tally.totals >= min_count), schema)
+
+    return deal(runs, "shard", shards).groupBy("shard", "width").applyInArrow(choose, _POINTERS)
+
+
+def _relayed_pointers(
+    runs: DataFrame, shards: int, parts: int, max_words: int, min_count: int
+) -> DataFrame:
+    """The same for shards in `parts`, and as many cohorts. To a part, a relay is a segment."""
+    onward, back, bits = arrow_schema(_RUNS), arrow_schema(_POINTERS), FINGERPRINT_BITS
+
+    def forward(own: pa.Table) -> pa.Table:
+        return _table(_relayed_runs(own, parts, bits, min_count), onward)
+
+    def answer(own: pa.Table, asked: pa.Table) -> pa.Table:
+        chosen = [_unpack(run.as_py(), 2)[0] for run in asked["entries"]]
+        return _table(_Tally(own).pointers_to(np.concatenate(chosen)) if chosen else [], back)
+
+    cohort, relays = F.pmod(F.hash("segment"), F.lit(parts)), shards * parts * max_words
+    relay = ((F.col("width") - 1) * parts + cohort) * shards + F.col("shard")
+    dealt = deal(runs.withColumn("relay", relay), "relay", relays).groupBy("relay")
+    frequent = _frequent_pointers(dealt.applyInArrow(forward, _RUNS), shards * parts, min_count)
+    answers = deal(frequent.select(F.col("asked").cast("int"), "entries"), "asked", relays)
+    return dealt.cogroup(answers.groupBy("asked")).applyInArrow(answer, _POINTERS)
+
+
+class _Tally:
+    """Runs of one shard and width, with their distinct `prints` in order and the `totals`."""
+
+    def __init__(self, runs: pa.Table):
+        self._runs, self._entries = runs, [_unpack(run.as_py(), 3) for run in runs["entries"]]
+        self._prints = np.concatenate([np.cumsum(run[0], dtype=np.uint32) for run in self._entries])
+        counts = np.concatenate([counts for _, _, counts in self._entries])
+        merged = np.sort(self._prints.astype(np.uint64) << 32 | counts)
+        firsts = np.flatnonzero(np.diff((merged >> 32).astype(np.int64), prepend=-1))
+        self.prints = merged[firsts] >> 32
+        self.totals = np.add.reduceat(merged & 0xFFFFFFFF, firsts)
+
+    def pointers_to(self, chosen: np.ndarray) -> Iterator[Columns]:
+        """Of each run, the pointers and counts of `prints[chosen]`."""
+        entries, borders = self._entries, offsets_of([run.shape[1] for run in self._entries])
+        wanted = np.array(pc.is_in(self._prints, pa.array(self.prints[chosen], pa.uint32())))
+        asked = np.flatnonzero(np.logical_or.reduceat(wanted, borders[:-1]))
+        named = (self._runs[name].to_numpy()[asked] for name in ("segment", "shard", "width"))
+        yield *named, [_pack(*entries[n][1:, wanted[borders[n] : borders[n + 1]]]) for n in asked]
+
+
 class _Segment:
     """The words of a stored segment. A pointer is a word's position among them."""
 
@@ -177,16 +246,33 @@ def _runs(batches: Batches, max_words: int, shards: int, bits: int) -> Iterator[
     """Each segment's distinct phrases of each width, as one sorted run for each shard."""
     for batch in batches:
         for number, stored in zip(batch["segment"].to_pylist(), batch["passages"]):
-            for width, prints, pointers, counts in _distinct_phrases(stored.as_py(), max_words):
-                owners = ((prints >> 32) * shards) >> 32
-                # The bits that follow those which chose the shard.
-                rests = (prints * shards) >> (64 - bits)
-                borders = np.flatnonzero(np.diff(owners.astype(np.int64), prepend=-1, append=-1))
-                runs = [
-                    _pack(np.diff(rests[a:b], prepend=np.uint64(0)), pointers[a:b], counts[a:b])
-                    for a, b in pairwise(borders)
-                ]
-                yield owners[borders[:-1]], [width] * len(runs), [number] * len(runs), runs
+            for width, *entries in _distinct_phrases(stored.as_py(), max_words):
+                owners, runs = _cut(*entries, shards, bits)
+                yield owners, [width] * len(runs), [number] * len(runs), runs
+
+
+def _relayed_runs(runs: pa.Table, parts: int, bits: int, min_count: int) -> Iterator[Columns]:
+    """A relay's tally as one run for each part of its shard. Its pointers are places in it."""
+    shard, width, relay = (runs[name][0].as_py() for name in ("shard", "width", "relay"))
+    tally = _Tally(runs)
+    # More than the threshold would decide nothing, and might not fit into an entry.
+    places, counts = np.arange(len(tally.prints)), np.minimum(tally.totals, max(min_count, 1))
+    owners, merged = _cut(tally.prints << (64 - _RELAYED_BITS), places, counts, parts, bits)
+    yield shard * parts + owners, [width] * len(merged), [relay] * len(merged), merged
+
+
+def _cut(
+    prints: np.ndarray, pointers: np.ndarray, counts: np.ndarray, shards: int, bits: int
+) -> tuple[np.ndarray, list[bytes]]:
+    """The shards that own some of the sorted `prints`, and the run of entries for each."""
+    owners = ((prints >> 32) * shards) >> 32
+    # The bits that follow those which chose the shard.
+    rests = (prints * shards) >> (64 - bits)
+    borders = np.flatnonzero(np.diff(owners.astype(np.int64), prepend=-1, append=-1))
+    return owners[borders[:-1]], [
+        _pack(np.diff(rests[a:b], prepend=np.uint64(0)), pointers[a:b], counts[a:b])
+        for a, b in pairwise(borders)
+    ]
 
 
 def _distinct_phrases(stored: bytes, max_words: int) -> Iterator[tuple]:
@@ -208,40 +294,28 @@ def _distinct_phrases(stored: bytes, max_words: int) -> Iterator[tuple]:
         yield width, prints[firsts], pointers[firsts], np.diff(firsts, append=len(prints))
 
 
-def _frequent(runs: pa.Table, min_count: int) -> Iterator[Columns]:
-    """Of each run, the pointers and counts whose fingerprint is frequent over all the runs."""
-    entries = [_unpack(run.as_py(), 3) for run in runs["entries"]]
-    borders = offsets_of([len(steps) for steps, _, _ in entries])
-    prints = np.concatenate([np.cumsum(steps, dtype=np.uint32) for steps, _, _ in entries])
-    counts = np.concatenate([counts for _, _, counts in entries])
-    merged = np.sort(prints.astype(np.uint64) << 32 | counts)
-    firsts = np.flatnonzero(np.diff((merged >> 32).astype(np.int64), prepend=-1))
-    totals = np.add.reduceat(merged & 0xFFFFFFFF, firsts)
-    frequent = pa.array(merged[firsts[totals >= min_count]] >> 32, pa.uint32())
-    wanted = np.array(pc.is_in(prints, frequent))
-    packs = [_pack(*run[1:, wanted[a:b]]) for run, (a, b) in zip(entries, pairwise(borders))]
-    asked = np.flatnonzero(np.logical_or.reduceat(wanted, borders[:-1]))
-    named = (runs[name].to_numpy()[asked] for name in ("segment", "shard", "width"))
-    yield *named, [packs[run] for run in asked]
-
-
-def _spell(stored: pa.Table, asked: pa.Table, shards: int, schema: pa.Schema) -> Iterator[Columns]:
+def _spell(
+    stored: pa.Table, asked: pa.Table, shards: int, cohorts: int, schema: pa.Schema
+) -> Iterator[Columns]:
     """For each shard, the phrases that it has asked of a segment, with their counts there.
 
     The segment's number of words in each language goes to any one shard, as the empty phrase.
+    Each cohort of segments has its own set of shards, so that no task gets more than its share.
     """
     content = stored["passages"][0].as_py()
     segment = _Segment(content)
     names = segment.lang_names
     words = np.bincount(segment.langs[segment.room > 0], minlength=len(names))
     totals = _compressed([names, [""] * len(names), [0] * len(names), words], schema)
-    yield [xxhash.xxh3_64_intdigest(content) % shards], [totals]
+    draw = xxhash.xxh3_64_intdigest(stored["segment"][0].as_py().to_bytes(8)) % (cohorts * shards)
+    yield [draw], [totals]
     for shard, runs in groupby(asked.sort_by("shard").to_pylist(), itemgetter("shard")):
         entries = {run["width"]: _unpack(run["entries"], 2) for run in runs}
         pointers, counts = np.hstack(list(entries.values()))
         widths = np.repeat(list(entries), [own.shape[1] for own in entries.values()])
         langs, phrases = names.take(segment.langs[pointers]), segment.phrases(pointers, widths)
-        yield [shard], [_compressed([langs, phrases, widths, counts], schema)]
+        spelled = _compressed([langs, phrases, widths, counts], schema)
+        yield [draw // shards * shards + shard], [spelled]
 
 
 def _count_by_text(spellings: pa.Table, min_count: int, schema: pa.Schema) -> pa.Table:

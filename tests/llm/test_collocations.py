@@ -7,13 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gustline.llm import collocations, jobs, phrase_counts
 from gustline.llm.collocations import mine_collocations
 from gustline.llm.phrase_counts import frequent_phrases
 from gustline.llm.tables import read_table
-from tests.llm.corpus import documents, failing_once, odd_documents
+from tests.llm.corpus import documents, failing_once, odd_documents, prose
 
 
 def plain_counts(rows: list[tuple], min_count: int, max_words: int = 5) -> dict:
@@ -95,6 +96,40 @@ def test_counts_are_exact_when_all_words_hash_alike(spark, monkeypatch):
     assert counted(spark, corpus(), 20) == plain_counts(corpus(), 20)
 
 
+@pytest.mark.parametrize(("bits", "failing"), [(24, False), (5, True)])
+def test_counts_are_exact_by_way_of_relays(spark, monkeypatch, bits, failing):
+    monkeypatch.setattr(phrase_counts, "DIRECT_SHARDS", 1)
+    monkeypatch.setattr(phrase_counts, "FINGERPRINT_BITS", bits)
+    if failing:
+        plain = phrase_counts.map_batches
+        monkeypatch.setattr(phrase_counts, "map_batches", lambda *a: failing_once(plain(*a)))
+    assert counted(spark, corpus(), 6, segment_bytes=12_000) == plain_counts(corpus(), 6)
+
+
+def test_relays_without_a_frequent_phrase_ask_for_nothing(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "DIRECT_SHARDS", 1)
+    assert counted(spark, corpus(), 2999, segment_bytes=30_000) == plain_counts(corpus(), 2999)
+
+
+def test_runs_stay_long_however_many_shards_a_corpus_fills():
+    texts = pa.record_batch({"lang": ["en"], "text": [prose(1, 1_000_000)]})
+    ((_, (segment,)),) = phrase_counts._segments([texts], phrase_counts.SEGMENT_BYTES, 5)
+    *_, (width, *entries) = phrase_counts._distinct_phrases(segment, 5)
+
+    def bytes_an_entry(runs: list[bytes]) -> float:
+        assert len(entries[0]) / len(runs) > 100
+        return sum(map(len, runs)) / len(entries[0])
+
+    # A relay's tally is spread over its shard as a segment's entries are over all shards.
+    tally = [[0], [width], [0], phrase_counts._cut(*entries, 1, 32)[1]]
+    relay = pa.table(tally, ["shard", "width", "relay", "entries"])
+    for text_bytes in (1 << 40, 100 << 40):
+        shards, parts = phrase_counts._layout(text_bytes // (2 * phrase_counts.SEGMENT_BYTES))
+        ((*_, onward),) = phrase_counts._relayed_runs(relay, parts, 24, 100)
+        assert bytes_an_entry(phrase_counts._cut(*entries, shards, 32)[1]) < 7
+        assert bytes_an_entry(onward) < 4
+
+
 @pytest.mark.parametrize(("top", "percent", "heat"), [(2000, 100, 10**6), (7, 60, 100)])
 def test_collocations_equal_the_plain_ones(spark, monkeypatch, top, percent, heat):
     monkeypatch.setattr(collocations, "PHRASES_PER_HEAT", heat)
