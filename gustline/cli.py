@@ -16,6 +16,7 @@ from gustline.plans.daily_run import PERIODS, delivery_report, run_daily, withdr
 from gustline.plans.sites import run_sites
 from gustline.plans.target import Target
 from gustline.plans.verifying import mend_published, verify_published
+from gustline.quality.overwrites import accept_corrections, overwrites
 from gustline.session import build_session, local_session
 from gustline.sources.folders import SharedPath, materialize
 
@@ -38,13 +39,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         feed = replace(TURBINES, bounds_first=options.bounds_first)
         run = run_daily if options.command == "run" else run_sites
         run(_session(options), options.landing, options.root, feed=feed, **chosen)
-    elif options.command in ("withdraw", "deliveries", "verify"):
+    elif options.command in ("withdraw", "deliveries", "overwrites", "verify"):
         spark = _session(options)
         target = Target.stored(SharedPath(spark, options.root), options.target)
         if options.command == "withdraw":
             named = [(name, options.delivery) for name in options.files]
             files = spark.createDataFrame(named, "_source_file string, _delivery bigint")
             withdraw_now(target, files)
+        elif options.command == "overwrites":
+            _show_overwrites(target, options.rows, options.accept_corrections)
         elif options.command == "verify":
             _verify(target, options.mend)
         else:
@@ -66,6 +69,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.show(truncate=40)
 
 
+def _show_overwrites(target: Target, rows: int, accept: bool) -> None:
+    notable = overwrites(target).where("kind != 'new_data'")
+    notable.orderBy(*DELIVERY, ascending=False).show(rows, False)
+    if accept:
+        print("Deliveries withdrawn:", accept_corrections(target).count())
+
+
 def _verify(target: Target, mend: bool) -> None:
     damaged = materialize(verify_published(target).where("status != 'current'"))
     if damaged.isEmpty():
@@ -106,12 +116,15 @@ def _parser() -> argparse.ArgumentParser:
     retract.add_argument("files", nargs="+", help="paths below the landing folder")
     retract.add_argument("--delivery", type=int, help="only this one of a path's files, from 1")
     report = commands.add_parser("deliveries", help="show what became of the files that landed")
-    report.add_argument("--rows", type=int, default=50, help="how many, the last paths first")
+    reused = commands.add_parser("overwrites", help="show files that restate the one they replaced")
+    reused.add_argument("--accept-corrections", action="store_true", help="withdraw what they mend")
+    for command in (report, reused):
+        command.add_argument("--rows", type=int, default=50, help="how many, the last paths first")
     verify = commands.add_parser("verify", help="check the published tables against the stored")
     verify.add_argument("--mend", action="store_true", help="publish what differs again")
-    for command in (run, sites, retract, report, verify):
+    for command in (run, sites, retract, report, reused, verify):
         command.add_argument("--root", required=True, help="folder with the tables of all targets")
-    for command in (run, retract, report, verify):
+    for command in (run, retract, report, reused, verify):
         command.add_argument("--target", default="dev", help="which copy of them (default: dev)")
 
     job = commands.add_parser("job", help="run one job on a folder of input tables")

@@ -101,6 +101,7 @@ from gustline.quality.files import (
     drifted_file_recovery,
     schema_pinning_check,
 )
+from gustline.quality.overwrites import successive_deliveries
 from gustline.quality.quarantine import (
     quarantine_reason_trend,
     quarantine_replay,
