@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gustline.fleet.register import rated, with_register
 from gustline.functions.clock import DAY, HOUR, MICROS, micros_between, micros_into_day
-from gustline.operators.intervals import with_covering_intervals
-from gustline.operators.joins import lookup, union
-from gustline.operators.medians import medians
+from gustline.operators.intervals import with_covering_intervals, with_stretch
+from gustline.operators.joins import union
+from gustline.operators.medians import with_own_median
 from gustline.operators.timeline import Timeline, usable_timelines
 from gustline.sources.folders import materialize
 from gustline.sources.tables import read_tables
@@ -62,11 +62,13 @@ def attribute_losses(readings: DataFrame, visits: DataFrame) -> DataFrame:
     holds until the next, for an hour at most, and counts for its own date.
     """
     speed, power, hours = F.col("wind_speed"), F.col("power_output"), F.col("hours")
+    visit = F.col("opened_at"), F.col("closed_at")
     held = materialize(
         union(
-            line.with_next_time("following").rows.select(
+            with_stretch(line.with_next_time("following"), visits, *visit).rows.select(
                 *line.day,
                 "timestamp",
+                "stretch",
                 power,
                 (speed - speed % SPEED_BIN).alias("speed_bin"),
                 (_hold("timestamp", F.col("following")) / _HOUR_MICROS).alias("hours"),
@@ -74,20 +76,23 @@ def attribute_losses(readings: DataFrame, visits: DataFrame) -> DataFrame:
             for line in usable_timelines(readings)
         )
     )
-    curve = ["turbine_id", "speed_bin"]
-    usual = materialize(medians(held.where(power > 0), curve, power, "usual"))
-    covered = with_covering_intervals(
-        held, visits, "turbine_id", "timestamp", F.col("opened_at"), F.col("closed_at"), F.lit(0)
+    totals = {
+        "held_hours": hours,
+        "energy_mwh": power * hours,
+        "expected_mwh": F.coalesce("usual", F.lit(0.0)) * hours,
+    }
+    # Readings that must have the same cause are added up before their visits are looked for.
+    stretches = materialize(
+        with_own_median(held, "turbine_id", ["speed_bin"], F.when(power > 0, power), "usual")
+        .groupBy("turbine_id", "date", "stretch", (power == 0).alias("idle"))
+        .agg(F.min("timestamp").alias("since"), *(F.sum(v).alias(n) for n, v in totals.items()))
+        .drop("stretch")
     )
-    cause = F.when(F.col("cover_count") > 0, "service").when(power == 0, "standstill")
+    cause = F.when(F.col("cover_count") > 0, "service").when(F.col("idle"), "standstill")
     return (
-        lookup(covered, usual, curve, "left")
+        with_covering_intervals(stretches, visits, "turbine_id", "since", *visit, F.lit(0))
         .groupBy("turbine_id", "date", cause.otherwise("running").alias("cause"))
-        .agg(
-            F.sum(hours).alias("held_hours"),
-            F.sum(power * hours).alias("energy_mwh"),
-            F.sum(F.coalesce("usual", F.lit(0.0)) * hours).alias("expected_mwh"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in totals))
         .withColumn("lost_mwh", F.col("expected_mwh") - F.col("energy_mwh"))
     )
 

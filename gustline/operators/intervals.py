@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import utc_date
+from gustline.functions.stats import clamp
 from gustline.operators.joins import lookup
 from gustline.operators.running import running_totals
+from gustline.operators.timeline import Days
 
 # Microseconds since the epoch are shifted to be positive; an open interval ends after all of them.
 _ORIGIN = 1 << 60
@@ -82,6 +85,28 @@ def with_covering_intervals(
     )
 
 
+def with_stretch(days: Days, intervals: DataFrame, start: Column, end: Column) -> Days:
+    """Add a `stretch`, which readings of a day share only if the same intervals cover them.
+
+    Nothing changes before the day's first start or end of an interval, nor from its last one on,
+    so one moment can stand for all the readings of each of those parts.
+    """
+    edge, entity = F.unix_micros("_edge"), days.feed.entity
+    edges = (
+        intervals.select(entity, F.explode(F.array(start, end)).alias("_edge"))
+        .dropna()
+        .groupBy(entity, utc_date("_edge").alias("date"))
+        .agg((F.min(edge) - 1).alias("_before"), F.max(edge).alias("_after"))
+    )
+    before, after = F.col("_before"), F.col("_after")
+    stretch = F.when(before.isNotNull(), clamp(F.unix_micros(days.feed.time), before, after))
+    if days.crowded:
+        joined = lookup(days.rows, edges, days.day, "left")
+    else:
+        joined = days.rows.join(edges, days.day, "left")
+    return days.with_rows(joined.select(*days.rows.columns, stretch.alias("stretch")))
+
+
 def _ticks(time: Column) -> Column:
     return F.unix_micros(time) + _ORIGIN
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.stats import clamp
-from gustline.operators.joins import lookup
+from gustline.operators.joins import lookup, union
+from gustline.operators.sizing import weigh
 from gustline.operators.timeline import Timeline
 from gustline.sources.folders import materialize
 
@@ -44,6 +45,22 @@ def with_day_median(line: Timeline, value: Column, name: str) -> Timeline:
     return line.with_day_totals(**{name: F.median(value)})
 
 
+def with_own_median(
+    rows: DataFrame, owner: str, keys: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the median of the non-null `value` over the rows of the same `owner` and `keys`.
+
+    Most owners fit a task, and need just the one shuffle that leaves their rows together. The
+    others have their `medians` joined to them. `rows` are read several times.
+    """
+    weighed, group = weigh(rows, [owner]), [owner, *keys]
+    parts = [weighed.light.withColumn(name, F.median(value).over(Window.partitionBy(*group)))]
+    if weighed.heavy is not None:
+        found = medians(weighed.heavy.where(value.isNotNull()), group, value, name)
+        parts.append(lookup(weighed.heavy, materialize(found), group, "left"))
+    return union(parts)
+
+
 def _brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     value = F.col("_value")
     magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * _BINS_PER_E_FOLD)

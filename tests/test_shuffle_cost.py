@@ -54,3 +54,25 @@ def test_readings_are_validated_in_one_shuffle_and_hours_published_in_none(spark
     assert (shuffles["validated"], shuffles["table=hourly_summary"]) == ([1], [0])
     assert spark.conf.get(WRITERS_SETTING) == str(OPEN_WRITERS)
     assert_same_rows(read_published(target, "hourly_summary"), target.hourly_summary.read())
+
+
+@pytest.mark.parametrize(("task_rows", "crowded_rows"), [(500_000, 100_000), (30, 23)])
+def test_losses_are_the_same_for_long_and_short_histories(
+    spark, odd_dir, configure, task_rows, crowded_rows
+):
+    configure(TASK_ROWS_SETTING, task_rows)
+    configure(CROWDED_DAY_SETTING, crowded_rows)
+    expected = defined_result(odd_dir, "lost_energy_by_cause")
+    assert_same_rows(jobs.lost_energy_by_cause(spark, odd_dir), expected)
+
+
+def test_visits_are_looked_up_once_for_each_stretch_of_readings(spark, monkeypatch):
+    moments, cover = [], energy.with_covering_intervals
+    monkeypatch.setattr(
+        energy, "with_covering_intervals", lambda *a: moments.append(a[0].count()) or cover(*a)
+    )
+    visits = frame(spark, "service_visits", [(1, 0, at(hours=3), at(hours=5), "repair", "")])
+    losses = energy.attribute_losses(frame(spark, "typed_readings", READINGS), visits)
+    assert [row.held_hours for row in losses.where("cause = 'service'").collect()] == [2]
+    # One for each of 24 turbine-days, and three more around the visit.
+    assert moments == [27]
