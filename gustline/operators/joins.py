@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that a sieve broadcasts. With three million keys, 9% of other rows pass.
+_SIEVE_WORDS = 1 << 19
+
 
 def union(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, matched by column name; optionally null where one lacks a column."""
@@ -26,3 +29,17 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(facts.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` are among the `wanted`, and a few others, without shuffling them.
+
+    This thins out the large side of a join whose other side is too large to broadcast. Each key
+    sets one bit of a bounded table, by its hash, so it must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES
 from gustline.functions.clock import arrived_late, utc_date
-from gustline.operators.joins import union
+from gustline.operators.joins import sift, union
 from gustline.operators.rules import all_hold
 from gustline.operators.scoring import SCORE
 from gustline.operators.timeline import split_by_load
 from gustline.plans import views
 from gustline.plans.target import Target
 from gustline.plans.upsert import upsert_summary
-from gustline.sources.folders import work_folder
+from gustline.sources.folders import materialize, work_folder
 from gustline.sources.store import RefreshedTable
 from gustline.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def flag_changes(target: Target, before: int, after: int) -> DataFrame:
         return table.read(days, as_of=batch).select(*key, F.col("deviation_sigmas").alias(name))
 
     was, now = F.col("was").isNotNull(), F.col("now").isNotNull()
-    changed = (
+    changed = materialize(
         scores(target.anomalies, before, "was")
         .join(scores(target.anomalies, after, "now"), key, "full")
         .where(was != now)
@@ -74,7 +74,8 @@ def flag_changes(target: Target, before: int, after: int) -> DataFrame:
         scores(target.validated, after, "sigmas_after"), allowMissingColumns=True
     )
     return (
-        versions.join(changed, key)
+        sift(versions, changed, key)
+        .join(changed, key)
         .groupBy(*key, "flag_change")
         .agg(*(F.max(name).alias(name) for name in ("sigmas_before", "sigmas_after")))
     )

@@ -76,3 +76,27 @@ def test_visits_are_looked_up_once_for_each_stretch_of_readings(spark, monkeypat
     assert [row.held_hours for row in losses.where("cause = 'service'").collect()] == [2]
     # One for each of 24 turbine-days, and three more around the visit.
     assert moments == [27]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_a_sieve_keeps_every_wanted_row(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    rows = spark.range(10_000)
+    kept = {row.id for row in joins.sift(rows, rows.where("id % 1000 = 0"), ["id"]).collect()}
+    assert set(range(0, 10_000, 1000)) <= kept
+    assert len(kept) < 2_000
+
+
+def test_only_the_scores_of_changed_flags_are_shuffled(spark, tmp_path, monkeypatch):
+    passed = []
+
+    def watched(*arguments):
+        passed.append(joins.sift(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(late_data, "sift", watched)
+    late = reading(at(minutes=30), 500, ingested=at(9))
+    data = write_tables(tmp_path, typed_readings=[*READINGS, late])
+    changes = jobs.late_data_flag_changes(spark, data)
+    assert sorted(row.flag_change for row in changes.collect()) == ["cleared", "raised"]
+    assert passed[0].count() == 3
