@@ -26,7 +26,7 @@ def read_lines(landing: SharedPath) -> DataFrame:
 
 
 def read_files(landing: SharedPath, names: Sequence[str]) -> DataFrame:
-    """`read_lines` for some files below `landing`, with their blank lines."""
+    """`read_lines` for some files or folders below `landing`, with their blank lines."""
     return _lines(landing, exact_paths(landing, names))
 
 
