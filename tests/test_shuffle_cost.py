@@ -100,3 +100,16 @@ def test_only_the_scores_of_changed_flags_are_shuffled(spark, tmp_path, monkeypa
     changes = jobs.late_data_flag_changes(spark, data)
     assert sorted(row.flag_change for row in changes.collect()) == ["cleared", "raised"]
     assert passed[0].count() == 3
+
+
+def test_large_days_are_stored_from_their_shards(spark, folder, configure, shuffles):
+    configure(TASK_ROWS_SETTING, 100)
+    target = Target(folder)
+    target.buckets.choose(target.cleansed, 2)
+    for batch, rows in enumerate([READINGS, [reading(at(minutes=30), 500)]]):
+        target.cleansed.write(frame(spark, "typed_readings", rows), batch)
+        views.refresh_validated(target)
+    assert shuffles["validated"] == [1, 1]
+    first = target.validated.read(as_of=0).groupBy(F.input_file_name()).count().collect()
+    assert len(first) > 4
+    assert_same_rows(target.validated.read(), views.validate(target.cleansed.read()))
