@@ -45,3 +45,11 @@ def test_a_new_folder_is_read_by_its_name_and_a_straggler_by_its_own(spark, fold
     land(landing, "monday/late.csv", csv_lines([1]))
     assert ingest() == FILES + 1
     assert reads == [(["monday"], "4"), (["monday/late.csv"], "4")]
+
+
+def test_overwritten_files_are_read_by_their_folder(run, landing, reads):
+    for hours in (1, 2):
+        land_many(landing, "", hours)
+        tables = run(outputs=())
+    assert tables.raw.read().count() == 3 * FILES
+    assert [names for names, _ in reads] == [[""], [""]]
