@@ -113,3 +113,10 @@ def test_large_days_are_stored_from_their_shards(spark, folder, configure, shuff
     first = target.validated.read(as_of=0).groupBy(F.input_file_name()).count().collect()
     assert len(first) > 4
     assert_same_rows(target.validated.read(), views.validate(target.cleansed.read()))
+
+
+def test_each_run_behind_a_change_feed_validates_in_one_shuffle(spark, tmp_path, shuffles):
+    later = hourly([1, 2], day=30, ingested=at(31))
+    feed = jobs.summary_change_feed(spark, write_tables(tmp_path, typed_readings=READINGS + later))
+    assert dict(feed.groupBy("step").count().collect()) == {"first_run": 24, "second_run": 1}
+    assert shuffles["validated"] == [1, 1]
