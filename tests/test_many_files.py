@@ -53,3 +53,11 @@ def test_overwritten_files_are_read_by_their_folder(run, landing, reads):
         tables = run(outputs=())
     assert tables.raw.read().count() == 3 * FILES
     assert [names for names, _ in reads] == [[""], [""]]
+
+
+def test_alerts_cover_a_folder_that_is_read_by_its_name(run, landing, reads):
+    land_many(landing)
+    (landing / "monday/nothing.csv").touch()
+    alerts = run(outputs=["alerts"]).alerts.read().collect()
+    assert {row["_source_file"]: row.reason for row in alerts} == {"monday/nothing.csv": "empty"}
+    assert [names for names, _ in reads] == [["monday"]] * 2
