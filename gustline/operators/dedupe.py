@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
+from gustline.operators.joins import union
 from gustline.operators.rules import any_broken, is_usable
+from gustline.operators.sizing import task_rows, weigh
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,6 +23,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def first_of_many(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`first_per_key` in tasks of bounded size. Runs a job.
+
+    For the limit before the shuffle a task sorts all that it scans. In a large input only the keys
+    with very many copies are worth that; the others are sorted once, after the shuffle.
+    """
+    weighed = weigh(rows, keys)
+    is_large = weighed.size > task_rows(rows.sparkSession)
+    parts = [weighed.light, weighed.heavy] if is_large else [rows]
+    return union(first_per_key(part, keys, order) for part in parts if part is not None)
+
+
 def preference(readings: DataFrame, feed: Feed = TURBINES) -> list[Column | str]:
     """Which copy of a reading to keep: one in bounds, then the least by its measures.
 
@@ -32,7 +46,7 @@ def preference(readings: DataFrame, feed: Feed = TURBINES) -> list[Column | str]
 
 def dedupe(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
     """One whole row per entity and time, whatever the order in which the copies arrived."""
-    return first_per_key(readings, feed.key, preference(readings, feed))
+    return first_of_many(readings, feed.key, preference(readings, feed))
 
 
 def usable_readings(readings: DataFrame, feed: Feed = TURBINES) -> DataFrame:
