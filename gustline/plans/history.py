@@ -26,13 +26,14 @@ class History:
     def merge(self, delivery: DataFrame) -> None:
         """Upsert the valid readings of `delivery`, rewriting only the days that it has."""
         feed, batch = self.feed, self.table.last_batch() + 1
-        incoming = dedupe(keep(delivery.select(*feed.names), feed.bounds), feed)
+        valid = keep(delivery.select(*feed.names), feed.bounds)
         if batch == 0:
-            merged = incoming.withColumn("merge_action", F.lit("inserted"))
+            merged = dedupe(valid, feed).withColumn("merge_action", F.lit("inserted"))
         else:
-            incoming = materialize(incoming)
-            stored = self.table.read(distinct_days(incoming, utc_date(feed.time)))
-            merged = _upsert(stored, incoming, feed)
+            # In the stored types, the keys need no other shuffle for the join than for the dedupe.
+            valid = materialize(self.table.read(days=()).select(*feed.names).unionByName(valid))
+            stored = self.table.read(distinct_days(valid, utc_date(feed.time)))
+            merged = _upsert(stored, dedupe(valid, feed), feed)
         self.table.write(merged.withColumn("_merge", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:

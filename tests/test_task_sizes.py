@@ -63,3 +63,14 @@ def test_a_large_dedupe_sorts_only_hot_keys_before_its_shuffle(many):
     assert plan_of(dedupe(mixed)).count("Partial") == 1
     expected = first_per_key(mixed, ["turbine_id", "timestamp"], preference(mixed))
     assert sorted(dedupe(mixed).collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_a_large_merge_is_joined_where_it_was_deduped(many, folder, written):
+    history = History(folder / "history")
+    history.merge(many)
+    changed = many.withColumn("power_output", F.col("power_output") + F.col("turbine_id") % 2)
+    history.merge(changed.withColumn("turbine_id", F.col("turbine_id").cast("int")))
+    assert all(largest_task(rows) < 2 * TASK_ROWS for rows in written)
+    assert plan_of(written[1]).count("Exchange") == 2
+    actions = dict(history.read().groupBy("merge_action").count().collect())
+    assert actions == {"updated": ROWS // 2, "unchanged": ROWS // 2}
