@@ -120,3 +120,8 @@ def test_each_run_behind_a_change_feed_validates_in_one_shuffle(spark, tmp_path,
     feed = jobs.summary_change_feed(spark, write_tables(tmp_path, typed_readings=READINGS + later))
     assert dict(feed.groupBy("step").count().collect()) == {"first_run": 24, "second_run": 1}
     assert shuffles["validated"] == [1, 1]
+
+
+def test_each_build_of_a_target_validates_in_one_shuffle(spark, odd_dir, shuffles):
+    jobs.full_refresh_by_target(spark, odd_dir)
+    assert shuffles["validated"] == [1, 1, 1]
