@@ -125,3 +125,9 @@ def test_each_run_behind_a_change_feed_validates_in_one_shuffle(spark, tmp_path,
 def test_each_build_of_a_target_validates_in_one_shuffle(spark, odd_dir, shuffles):
     jobs.full_refresh_by_target(spark, odd_dir)
     assert shuffles["validated"] == [1, 1, 1]
+
+
+def test_an_audited_publication_validates_in_one_shuffle(spark, tmp_path, shuffles):
+    audit = jobs.published_table_audit(spark, write_tables(tmp_path, typed_readings=READINGS))
+    assert {row.is_current for row in audit.collect()} == {True}
+    assert shuffles["validated"] == [1]
