@@ -22,7 +22,7 @@ from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
 from gustline.operators.rules import all_hold, all_of, is_usable
-from gustline.operators.sizing import task_count
+from gustline.operators.sizing import spread, task_count
 from gustline.sources.buckets import bucket_of
 from gustline.sources.folders import materialize
 
@@ -176,15 +176,18 @@ def split_by_load(
     """The typed readings that pass `where`, as ordinary days and, if there are any, crowded ones.
 
     No entity has readings in both parts, so a job handles each on its own and unions the results.
-    Ordinary days go to their `shards`, if given.
+    Ordinary days go to their `shards`, if given. Readings that are counted here anyway otherwise
+    go to as many tasks as their number needs.
     """
+    size = 0
     if crowded is None:
         crowded = crowded_entities(readings, feed)
+        size = 0 if shards else readings.count()
 
     def by_day(rows: DataFrame) -> Days:
         if shards:
             return Days(shards.deal(rows, feed.entity), feed, crowded=False)
-        return Days(rows.repartition(feed.entity, "date"), feed, crowded=False)
+        return Days(spread(rows, [feed.entity, "date"], size), feed, crowded=False)
 
     kept = readings if where is None else readings.where(where)
     dated = kept.withColumn("date", utc_date(feed.time))

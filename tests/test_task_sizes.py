@@ -53,6 +53,14 @@ def written(monkeypatch) -> list[DataFrame]:
     return frames
 
 
+def test_days_go_to_as_many_tasks_as_their_rows_need(many, spark, odd_dir, configure):
+    (part,) = split_by_load(many)
+    assert largest_task(part.rows) < 2 * TASK_ROWS
+    configure(TASK_ROWS_SETTING, 20)
+    name = "sensor_downtime"
+    assert_same_rows(jobs.sensor_downtime(spark, odd_dir), defined_result(odd_dir, name))
+
+
 def test_a_large_dedupe_sorts_only_hot_keys_before_its_shuffle(many):
     assert "Partial" not in plan_of(dedupe(many))
     assert largest_task(dedupe(many)) < 2 * TASK_ROWS
