@@ -19,7 +19,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
 from gustline.functions.stats import beyond, exact_sigma, squared_deviations, z_score
 from gustline.operators.calendar import distinct_days
-from gustline.operators.dedupe import first_per_key, preference
+from gustline.operators.dedupe import first_of_many, preference
 from gustline.operators.joins import lookup
 from gustline.operators.rules import is_usable
 from gustline.plans.upsert import Touched
@@ -143,7 +143,7 @@ def _append_unseen(
 ) -> None:
     if table.has_batch(batch):
         return
-    unseen = first_per_key(rows, feed.key, order)
+    unseen = first_of_many(rows, feed.key, order)
     if table.batches():
         days = table.read(distinct_days(rows, table.day))
         stored = Touched.by(rows, feed.entity, table.day).inside(days, table.day)

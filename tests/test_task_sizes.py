@@ -82,3 +82,16 @@ def test_a_large_merge_is_joined_where_it_was_deduped(many, folder, written):
     assert plan_of(written[1]).count("Exchange") == 2
     actions = dict(history.read().groupBy("merge_action").count().collect())
     assert actions == {"updated": ROWS // 2, "unchanged": ROWS // 2}
+
+
+def test_a_large_batch_of_a_stream_is_deduped_in_small_tasks(many, spark, tmp_path, monkeypatch):
+    sizes, write = [], Table.write
+
+    def watched(table, rows, batch):
+        sizes.append(largest_task(rows))
+        write(table, rows, batch)
+
+    monkeypatch.setattr(Table, "write", watched)
+    many.union(many).write.parquet(str(tmp_path / "typed_readings.parquet"))
+    assert jobs.stream_dedupe_readings(spark, str(tmp_path)).count() == ROWS
+    assert max(sizes) < 2 * TASK_ROWS
