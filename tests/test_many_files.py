@@ -61,3 +61,12 @@ def test_alerts_cover_a_folder_that_is_read_by_its_name(run, landing, reads):
     alerts = run(outputs=["alerts"]).alerts.read().collect()
     assert {row["_source_file"]: row.reason for row in alerts} == {"monday/nothing.csv": "empty"}
     assert [names for names, _ in reads] == [["monday"]] * 2
+
+
+def test_refused_files_are_recovered_from_a_folder_that_is_read_by_its_name(run, landing, reads):
+    land_many(landing)
+    (landing / "monday/drifted.csv").write_text(
+        "turbine_id,timestamp,wind_speed,wind_direction,power_output\n7,2024-03-01,5,90,1\n"
+    )
+    assert run(outputs=(), recovery=True).cleansed.read().count() == FILES + 1
+    assert [names for names, _ in reads] == [["monday"]] * 2
