@@ -20,6 +20,8 @@ MIN_READINGS = 30
 # precision independent of the shape. The range of doubles allows about 11,000 of them.
 _BINS_PER_E_FOLD = 256
 _BISECTIONS = 44
+# Histograms are solved in groups of about this many bins, however many a batch brings.
+_BINS_AT_ONCE = 1 << 15
 
 
 def fit_weibull(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
@@ -61,15 +63,14 @@ def fit_weibull(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFr
 
 
 def _solve(counts: Column, depths: Column, widths: Column) -> Column:
-    """The shape, and the scale as a share of the top speed, of a batch of histograms at once.
+    """The shape, and the scale as a share of the top speed, of many histograms at once.
 
     With u = ln(top / speed), the shape k is the root of mean(u) - E[u] - 1/k, where E weights by
     exp(-k u). That rises with k, and changes sign between 1 and 1 + ln(n) times 1 / mean(u).
     """
-    bisections = _BISECTIONS
+    bisections, bins_at_once = _BISECTIONS, _BINS_AT_ONCE
 
-    @F.pandas_udf("shape double, scale double")
-    def solve(counts: pd.Series, depths: pd.Series, widths: pd.Series) -> pd.DataFrame:
+    def solve_group(counts: pd.Series, depths: pd.Series, widths: pd.Series) -> pd.DataFrame:
         import numpy as np
 
         # Two points per bin, one deviation either side of its mean, keep its first two moments.
@@ -92,6 +93,12 @@ def _solve(counts: Column, depths: Column, widths: Column) -> Column:
             low, high = np.where(below, shape, low), np.where(below, high, shape)
         return pd.DataFrame({"shape": shape, "scale": (totals(tilted) / size) ** (1 / shape)})
 
+    @F.pandas_udf("shape double, scale double")
+    def solve(counts: pd.Series, depths: pd.Series, widths: pd.Series) -> pd.DataFrame:
+        groups = counts.groupby(counts.map(len).cumsum() // bins_at_once).indices.values()
+        fits = [solve_group(counts.iloc[at], depths.iloc[at], widths.iloc[at]) for at in groups]
+        return pd.concat(fits, ignore_index=True)
+
     return solve(counts, depths, widths)
 
 
