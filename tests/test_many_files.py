@@ -70,3 +70,22 @@ def test_refused_files_are_recovered_from_a_folder_that_is_read_by_its_name(run,
     )
     assert run(outputs=(), recovery=True).cleansed.read().count() == FILES + 1
     assert [names for names, _ in reads] == [["monday"]] * 2
+
+
+def test_a_file_that_lands_while_its_folder_is_read_waits_for_the_next_run(
+    run, landing, monkeypatch
+):
+    land_many(landing)
+    read_files = csv.read_files
+
+    def land_and_read(source, names):
+        assert names == ["monday"]
+        land(landing, "monday/meanwhile.csv", csv_lines([1]))
+        return read_files(source, names)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(csv, "read_files", land_and_read)
+        assert run(outputs=["audit_trail"]).audit_trail.read().count() == 2 * FILES
+    tables = run(outputs=["audit_trail"])
+    assert tables.audit_trail.read().count() == 2 * (FILES + 1)
+    assert tables.raw.read().count() == FILES + 1
