@@ -89,3 +89,26 @@ def test_a_file_that_lands_while_its_folder_is_read_waits_for_the_next_run(
     tables = run(outputs=["audit_trail"])
     assert tables.audit_trail.read().count() == 2 * (FILES + 1)
     assert tables.raw.read().count() == FILES + 1
+
+
+def test_a_folder_with_one_untouched_file_is_read_by_its_name(run, landing, reads):
+    land(landing, "untouched.csv", csv_lines([1], day=2))
+    for hours in (1, 2):
+        land_many(landing, "", hours)
+        tables = run(outputs=["audit_trail"])
+    assert [names for names, _ in reads] == [[""]] * 4
+    assert tables.raw.read().count() == 3 * FILES + 1
+    assert tables.deliveries.read().count() == 2 * FILES + 1
+    assert tables.audit_trail.read().where("_source_file = 'untouched.csv'").count() == 2
+
+
+def test_a_replaced_file_in_a_folder_that_is_read_whole_is_lost(spark, folder, landing, reads):
+    target, source = Target(folder / "tables"), SharedPath(spark, landing)
+    land_many(landing)
+    receive(source, target)
+    land(landing, "monday/0.csv", csv_lines([1, 2]))
+    append_raw(source, target)
+    assert [names for names, _ in reads] == [["monday"]]
+    assert target.raw.read().count() == FILES - 1
+    lost = target.deliveries.read().where("status = 'lost'").collect()
+    assert [(row["_source_file"], row.records) for row in lost] == [("monday/0.csv", 0)]
