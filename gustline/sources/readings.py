@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
+from gustline.operators.packing import ROW_BYTES, gather, is_large
 from gustline.operators.timeline import Crowded, crowded_day_rows
 from gustline.sources.folders import SharedPath
 from gustline.sources.store import Table
@@ -23,15 +24,13 @@ HEAVIEST = 500
 # Every task that writes sends its sketch to the driver, at about 40 bytes a tracked item.
 _TRACKED = 1000
 _NOTE = "heaviest.json"
-# About the least that a stored reading takes, so that rows are rather overestimated.
-_ROW_BYTES = 5
 
 # For a day and an entity, both as text, an estimate of its rows that is never too low.
 Loads = dict[tuple[str, str], int]
 
 
 class ReadingsTable(Table):
-    """Readings by day. Files are sorted by entity, so that a read of a few skips the others."""
+    """Readings by day, in runs sorted by entity, so that a read of a few skips the others."""
 
     def __init__(self, folder: SharedPath, feed: Feed = TURBINES):
         super().__init__(folder, utc_date(feed.time))
@@ -51,8 +50,7 @@ class ReadingsTable(Table):
         sketch = F.call_function("approx_top_k", entity_day, F.lit(HEAVIEST), F.lit(_TRACKED))
 
         def observed(placed: DataFrame) -> DataFrame:
-            watched = screen(placed).observe(seen, sketch.alias("heaviest"))
-            return watched.sortWithinPartitions("day", self.entity)
+            return screen(placed).observe(seen, sketch.alias("heaviest"))
 
         def all_notes() -> dict[str, str]:
             return {**notes(), _NOTE: json.dumps(seen.get["heaviest"])}
@@ -61,7 +59,7 @@ class ReadingsTable(Table):
 
     def day_rows(self, days: Collection[str]) -> list[float]:
         """About how many rows each of `days` has, going by the size of its files."""
-        return [size / _ROW_BYTES for size in self.day_sizes(days=days).values()]
+        return [size / ROW_BYTES for size in self.day_sizes(days=days).values()]
 
     def crowded_entities(self, days: Collection[str]) -> Crowded:
         """The entities, as text, with too many rows on one of `days`; None if that is not known."""
@@ -81,3 +79,8 @@ class ReadingsTable(Table):
         for batch in {batch for _, batch in self._parts(days)}:
             note = self.note(batch, _NOTE)
             yield note and {tuple(name.split("/", 1)): rows for name, rows in json.loads(note)}
+
+    def _placed(self, rows: DataFrame, by_day: bool) -> DataFrame:
+        if not by_day and is_large(rows):
+            return gather(rows, "day", self.entity)
+        return super()._placed(rows, by_day).sortWithinPartitions("day", self.entity)

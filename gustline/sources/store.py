@@ -110,9 +110,7 @@ class Table:
         levels = self.levels
         if levels:
             keep_writers_open(rows.sparkSession)
-            rows = rows.withColumns(levels)
-            # Rebalancing gives each cell as few files as its size allows, and a large one many.
-            rows = rows if by_day else rows.hint("rebalance", *levels)
+            rows = self._placed(rows.withColumns(levels), by_day)
         final = screen(rows if carried is None else rows.unionByName(carried.withColumns(levels)))
         self.create(final.drop(*levels).schema)
         final.write.partitionBy(*levels).parquet(str(draft), compression="zstd")
@@ -150,6 +148,10 @@ class Table:
         reader = file_stream(self.spark, most_bytes).option("recursiveFileLookup", True)
         return reader.schema(self._schema()).parquet(f"{self.folder}/batch={_any_of(batches)}")
 
+    def _placed(self, rows: DataFrame, by_day: bool) -> DataFrame:
+        # Rebalancing gives each cell as few files as its size allows, and a large one many.
+        return rows if by_day else rows.hint("rebalance", *self.levels)
+
     def _cells_of(self, days: Collection[str]) -> Collection[str]:
         return days
 
