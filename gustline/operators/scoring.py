@@ -14,6 +14,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import utc_date
 from gustline.functions.stats import beyond, exact_sigma, z_score
 from gustline.operators.joins import union
+from gustline.operators.packing import gather, is_large
 from gustline.operators.rules import all_hold, keep
 from gustline.operators.timeline import Crowded, Days, Shards, Timeline, split_by_load, timelines
 
@@ -92,10 +93,17 @@ def score(
     With `shards`, the rows come out lying by day.
     """
     columns = [*readings.columns, *SCORE, *context_columns(feed)]
-    return union(
-        (line.rows.hint("rebalance", "date") if shards and line.crowded else line.rows)[columns]
-        for line in scored_timelines(readings, feed, crowded, shards)
-    )
+
+    def placed(line: Timeline) -> DataFrame:
+        if not (shards and line.crowded):
+            return line.rows
+        dated = line.rows.select(*dict.fromkeys([*columns, "date"]))
+        if is_large(dated):
+            return gather(dated, "date", feed.time)
+        return dated.hint("rebalance", "date")
+
+    lines = scored_timelines(readings, feed, crowded, shards)
+    return union(placed(line)[columns] for line in lines)
 
 
 def validate(readings: DataFrame, feed: Feed = TURBINES, crowded: Crowded = None) -> DataFrame:

@@ -4,7 +4,7 @@ Nearly every job dedupes readings and then looks at an entity's day. For an ordi
 shuffle by entity and day serves all of that. A test machine or a logger stuck in a resend loop
 can put a third of all rows into a few days, though, so a cheap count of two columns first names
 the crowded entities, and they take another route: copies are collapsed before the shuffle, the
-rest are set aside once, day totals are joined back on a salted key, and windows see five minutes.
+rest are set aside once, day totals are broadcast or salted, and windows see five minutes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
+from gustline.operators.packing import is_large
 from gustline.operators.rules import all_hold, all_of, is_usable
 from gustline.operators.sizing import spread, task_count
 from gustline.sources.buckets import bucket_of
@@ -31,6 +32,8 @@ CROWDED_DAY_SETTING = "spark.gustline.crowdedDayRows"
 CROWDED_DAY_ROWS = 100_000
 # The crowded entities become a list in the plan. If more qualify, all are treated as crowded.
 MAX_CROWDED_ENTITIES = 10_000
+# Up to this many days of crowded entities have their totals broadcast. More take a salted join.
+MAX_BROADCAST_DAYS = 10_000
 
 SLICE_SECONDS = 300
 SLICES_PER_DAY = DAY // SLICE_SECONDS
@@ -135,6 +138,19 @@ class Timeline(Days):
         return self.with_rows(joined.select(*self.rows.columns, value))
 
 
+class StoredTimeline(Timeline):
+    """Many crowded rows that were set aside. A job for their totals spares them a shuffle."""
+
+    def with_day_totals(self, **aggregates: Column) -> Self:
+        totals = [total.alias(name) for name, total in aggregates.items()]
+        facts = self.rows.groupBy(*self.day).agg(*totals)
+        found = facts.limit(MAX_BROADCAST_DAYS + 1).toArrow()
+        if found.num_rows > MAX_BROADCAST_DAYS:
+            return self.with_day_facts(facts)
+        known = self.rows.sparkSession.createDataFrame(found, facts.schema)
+        return self.with_rows(self.rows.join(F.broadcast(known), self.day))
+
+
 def slice_of_day(feed: Feed = TURBINES) -> Column:
     return F.pmod(period_number(feed.time, SLICE_SECONDS), F.lit(SLICES_PER_DAY)).cast("int")
 
@@ -221,6 +237,9 @@ def timelines(
         if part.crowded:
             # Jobs read these rows several times. Stored, they spare the scans of all the others.
             rows = materialize(rows.withColumn("_slice", slice_of_day(feed)))
+            # Rows that go to shards are only scored and stored, so no later step needs slices.
+            if shards and is_large(rows):
+                return StoredTimeline(rows, feed, crowded=True)
         return Timeline(rows, feed, part.crowded)
 
     return [deduped(part) for part in split_by_load(readings, feed, where, crowded, shards)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gustline import jobs
 from gustline.operators.packing import gather
 from gustline.operators.sizing import TASK_ROWS_SETTING
+from gustline.operators.timeline import CROWDED_DAY_SETTING
 from tests.comparing import assert_same_rows, defined_result
 from tests.tables import at, frame, hourly, reading, write_tables
 
@@ -71,3 +72,14 @@ def test_readings_before_a_late_refresh_are_stored_from_packs(spark, tmp_path, p
     stored = jobs.late_refresh_by_bucket(spark, data)
     assert list(map(is_packed, plans["cleansed"])) == [True, True]
     assert_same_rows(stored, defined_result(data, "late_refresh_by_bucket"))
+
+
+def test_crowded_days_are_scored_in_place_and_stored_from_packs(spark, tmp_path, configure, plans):
+    configure(CROWDED_DAY_SETTING, 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    later = hourly([1, 2], day=30, ingested=at(31))
+    data = write_tables(tmp_path, typed_readings=READINGS + later)
+    changes = jobs.summary_change_feed(spark, data)
+    assert is_packed(plans["validated"][0])
+    assert "SortMergeJoin" not in plans["validated"][0]
+    assert_same_rows(changes, defined_result(data, "summary_change_feed"))
