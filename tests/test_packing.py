@@ -14,7 +14,7 @@ from gustline.operators.packing import gather
 from gustline.operators.sizing import TASK_ROWS_SETTING
 from gustline.operators.timeline import CROWDED_DAY_SETTING
 from tests.comparing import assert_same_rows, defined_result
-from tests.tables import at, frame, hourly, reading, write_tables
+from tests.tables import at, frame, hourly, reading, record, write_tables
 
 READINGS = [
     row
@@ -83,3 +83,11 @@ def test_crowded_days_are_scored_in_place_and_stored_from_packs(spark, tmp_path,
     assert is_packed(plans["validated"][0])
     assert "SortMergeJoin" not in plans["validated"][0]
     assert_same_rows(changes, defined_result(data, "summary_change_feed"))
+
+
+def test_every_build_of_a_target_stores_its_stream_from_packs(spark, tmp_path, plans):
+    records = [record(turbine=str(number), speed=str(number)) for number in range(30)]
+    data = write_tables(tmp_path, raw_readings=[*records, record(time="made-up garbage")])
+    summaries = jobs.full_refresh_by_target(spark, data)
+    assert list(map(is_packed, plans["cleansed"])) == [True] * 3
+    assert_same_rows(summaries, defined_result(data, "full_refresh_by_target"))
