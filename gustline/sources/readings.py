@@ -47,10 +47,13 @@ class ReadingsTable(Table):
         by_day: bool = False,
     ) -> None:
         seen, entity_day = Observation(), F.concat_ws("", "day", F.lit("/"), self.entity)
-        sketch = F.call_function("approx_top_k", entity_day, F.lit(HEAVIEST), F.lit(_TRACKED))
+        item = F.col("_entity_day")
+        sketch = F.call_function("approx_top_k", item, F.lit(HEAVIEST), F.lit(_TRACKED))
 
         def observed(placed: DataFrame) -> DataFrame:
-            return screen(placed).observe(seen, sketch.alias("heaviest"))
+            # Spark interprets what a sketch is given, but compiles a column.
+            named = screen(placed).withColumn("_entity_day", entity_day)
+            return named.observe(seen, sketch.alias("heaviest")).drop("_entity_day")
 
         def all_notes() -> dict[str, str]:
             return {**notes(), _NOTE: json.dumps(seen.get["heaviest"])}

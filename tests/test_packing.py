@@ -91,3 +91,9 @@ def test_every_build_of_a_target_stores_its_stream_from_packs(spark, tmp_path, p
     summaries = jobs.full_refresh_by_target(spark, data)
     assert list(map(is_packed, plans["cleansed"])) == [True] * 3
     assert_same_rows(summaries, defined_result(data, "full_refresh_by_target"))
+
+
+def test_the_sketch_of_an_audited_run_is_given_a_ready_column(spark, tmp_path, plans):
+    audit = jobs.published_table_audit(spark, write_tables(tmp_path, typed_readings=READINGS))
+    assert {row.is_current for row in audit.collect()} == {True}
+    assert "approx_top_k(_entity_day#" in plans["cleansed"][0]
