@@ -22,3 +22,8 @@ def cut_file(landing, configure, monkeypatch) -> None:
 def test_alerts_need_no_scan_for_line_numbers(run, cut_file):
     (alert,) = run(outputs=["alerts"]).alerts.read().collect()
     assert (alert.reason, alert.total_rows, alert.affected_rows) == ("out_of_bounds", 12, 6)
+
+
+def test_recovery_needs_no_scan_for_line_numbers(run, landing, cut_file):
+    (landing / "drifted.csv").write_text("\n".join([HEADER.upper(), *csv_lines([1] * 9, day=2)]))
+    assert run(outputs=(), recovery=True).cleansed.read().count() == 12 + 9
