@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gustline.sources import landing as csv
-from tests.tables import HEADER, csv_lines
+from tests.tables import HEADER, column_of, csv_lines
 
 LINES = ["", " " * 150, HEADER, *csv_lines([1] * 6), "", *csv_lines([-1] * 6, first_hour=6)]
 
@@ -27,3 +27,10 @@ def test_alerts_need_no_scan_for_line_numbers(run, cut_file):
 def test_recovery_needs_no_scan_for_line_numbers(run, landing, cut_file):
     (landing / "drifted.csv").write_text("\n".join([HEADER.upper(), *csv_lines([1] * 9, day=2)]))
     assert run(outputs=(), recovery=True).cleansed.read().count() == 12 + 9
+
+
+def test_the_trail_numbers_lines_across_blocks(run, cut_file):
+    trail = run(outputs=["audit_trail"]).audit_trail.read()
+    assert column_of(trail, "line_no", "line_no") == list(range(1, len(LINES) + 1))
+    assert column_of(trail, "line_text", "line_no") == LINES
+    assert column_of(trail, "outcome", "line_no")[:4] == ["blank", "blank", "header", "cleansed"]
