@@ -2,14 +2,16 @@
 
 Spark shuffles a reading in about four times the bytes that it takes in Parquet. Where rows only
 have to be brought together to be stored, tasks exchange them as small Parquet files in memory.
+Where Spark is to work on them afterwards, they travel as dictionary codes that it opens itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, ShortType, StructType
 
 from gustline.operators.sizing import task_rows
 
@@ -17,6 +19,8 @@ from gustline.operators.sizing import task_rows
 ROW_BYTES = 5
 # Wide rows end a run before it has a task's number of them.
 _RUN_BYTES = 32 << 20
+# As many rows as codes of 16 bits tell apart.
+_CODED_ROWS = 1 << 15
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -30,24 +34,7 @@ def gather(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     A run has a bounded size, so a task spills nothing however many rows it gets.
     """
-    most_rows, most_bytes = task_rows(rows.sparkSession), _RUN_BYTES
-
-    # Nested functions travel by value, so executors need not have this library.
-    def sorted_runs(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        def in_order(held: list):
-            return pa.Table.from_batches(held).sort_by([(key, "ascending"), (order, "ascending")])
-
-        held, count, size = [], 0, 0
-        for batch in batches:
-            held.append(batch)
-            count, size = count + batch.num_rows, size + batch.nbytes
-            if count >= most_rows or size >= most_bytes:
-                yield in_order(held)
-                held, count, size = [], 0, 0
-        if count:
-            yield in_order(held)
+    sorted_runs = _run_sorter(rows.sparkSession, key, order)
 
     def pack(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -80,3 +67,71 @@ def gather(rows: DataFrame, key: str, order: str) -> DataFrame:
     packs = rows.mapInArrow(pack, StructType([rows.schema[key]]).add("_pack", "binary"))
     together = packs.hint("rebalance", key).sortWithinPartitions(key)
     return together.mapInArrow(unpack, rows.schema)
+
+
+def deal_coded(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """`rows.repartitionById(tasks, key)`, with each value of a column sent once for many rows.
+
+    The `key` comes last. Spark still knows where the rows lie, so a step that has it among its
+    keys needs no further shuffle.
+    """
+    sorted_runs, most = _run_sorter(rows.sparkSession, key), _CODED_ROWS
+    fields = [field for field in rows.schema if field.name != key]
+    schema = StructType([rows.schema[key]])
+    for at, field in enumerate(fields):
+        schema.add(f"_values_{at}", ArrayType(field.dataType))
+        schema.add(f"_codes_{at}", ArrayType(ShortType()))
+    names = schema.names
+
+    def encode(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        def coded(column) -> Iterator:
+            if pa.types.is_nested(column.type) or pa.types.is_null(column.type):
+                values, codes = column, pa.array(range(len(column)))
+            else:
+                found = column.dictionary_encode()
+                values, codes = found.dictionary, found.indices
+            for part in (values, codes.cast(pa.int16())):
+                yield pa.ListArray.from_arrays([0, len(part)], part)
+
+        for run in sorted_runs(batches):
+            keys, counts = run[key].value_counts().flatten()
+            columns, end = run.drop_columns(key).columns, 0
+            for at, count in enumerate(counts.to_pylist()):
+                start, end = end, end + count
+                for first in range(start, end, most):
+                    own = (column[first : min(first + most, end)] for column in columns)
+                    parts = [part for column in own for part in coded(column.combine_chunks())]
+                    yield pa.record_batch([keys[at : at + 1], *parts], names)
+
+    def decoded(at: int) -> Column:
+        return F.transform(f"_codes_{at}", lambda code: F.get(f"_values_{at}", code))
+
+    packs = rows.mapInArrow(encode, schema).repartitionById(tasks, key)
+    opened = packs.select(F.inline(F.arrays_zip(*map(decoded, range(len(fields))))), key)
+    return opened.toDF(*(field.name for field in fields), key)
+
+
+def _run_sorter(spark: SparkSession, *order: str) -> Callable[[Iterator], Iterator]:
+    """A function that makes sorted Arrow tables of bounded size from the batches of a task."""
+    most_rows, most_bytes = task_rows(spark), _RUN_BYTES
+
+    # Nested functions travel by value, so executors need not have this library.
+    def sorted_runs(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        def in_order(held: list):
+            return pa.Table.from_batches(held).sort_by([(name, "ascending") for name in order])
+
+        held, count, size = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            count, size = count + batch.num_rows, size + batch.nbytes
+            if count >= most_rows or size >= most_bytes:
+                yield in_order(held)
+                held, count, size = [], 0, 0
+        if count:
+            yield in_order(held)
+
+    return sorted_runs

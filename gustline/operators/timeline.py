@@ -21,7 +21,7 @@ from gustline.feed import TURBINES, Feed
 from gustline.functions.clock import DAY, period_number, utc_date
 from gustline.operators.dedupe import first_per_key, preference
 from gustline.operators.joins import union
-from gustline.operators.packing import is_large
+from gustline.operators.packing import deal_coded, is_large
 from gustline.operators.rules import all_hold, all_of, is_usable
 from gustline.operators.sizing import spread, task_count
 from gustline.sources.buckets import bucket_of
@@ -34,6 +34,8 @@ CROWDED_DAY_ROWS = 100_000
 MAX_CROWDED_ENTITIES = 10_000
 # Up to this many days of crowded entities have their totals broadcast. More take a salted join.
 MAX_BROADCAST_DAYS = 10_000
+# Codes cut a shuffle to a third but cost processor time, so they are kept for one of near a GB.
+CODED_FROM_TASKS = 64
 
 SLICE_SECONDS = 300
 SLICES_PER_DAY = DAY // SLICE_SECONDS
@@ -65,7 +67,10 @@ class Shards:
         """Shuffle rows that have a `date` by the `_shard` that is added to them."""
         part = bucket_of(entity, F.col("date"), self.per_day)
         shard = F.pmod(F.unix_date("date").cast("long") * self.per_day + part, F.lit(self.tasks))
-        return dated.withColumn("_shard", shard.cast("int")).repartitionById(self.tasks, "_shard")
+        sharded = dated.withColumn("_shard", shard.cast("int"))
+        if self.tasks >= CODED_FROM_TASKS and is_large(sharded):
+            return deal_coded(sharded, "_shard", self.tasks)
+        return sharded.repartitionById(self.tasks, "_shard")
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gustline import jobs
+from gustline.operators import packing, timeline
 from gustline.operators.packing import gather
 from gustline.operators.sizing import TASK_ROWS_SETTING
 from gustline.operators.timeline import CROWDED_DAY_SETTING
@@ -97,3 +98,35 @@ def test_the_sketch_of_an_audited_run_is_given_a_ready_column(spark, tmp_path, p
     audit = jobs.published_table_audit(spark, write_tables(tmp_path, typed_readings=READINGS))
     assert {row.is_current for row in audit.collect()} == {True}
     assert "approx_top_k(_entity_day#" in plans["cleansed"][0]
+
+
+@pytest.mark.parametrize(("task_rows", "coded_rows"), [(7, 1 << 15), (1000, 4)])
+def test_coded_rows_arrive_unchanged_in_their_task(
+    spark, configure, monkeypatch, task_rows, coded_rows
+):
+    configure(TASK_ROWS_SETTING, task_rows)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    monkeypatch.setattr(packing, "_CODED_ROWS", coded_rows)
+    odd = [reading(at(3), power, turbine=None) for power in (0.0, -0.0, math.nan, math.inf, None)]
+    extra = {
+        "day": F.to_date("timestamp"),
+        "pair": F.array("wind_speed", "power_output"),
+        "nothing": F.lit(None).cast("string"),
+        "task": F.coalesce("turbine_id", F.lit(0)).cast("int"),
+    }
+    rows = frame(spark, "typed_readings", [*READINGS, *odd, reading(None)]).withColumns(extra)
+    dealt = packing.deal_coded(rows, "task", 4)
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, rows.collect()))
+    assert dealt.where(F.col("task") != F.spark_partition_id()).collect() == []
+
+
+def test_every_build_of_a_target_scores_readings_that_were_shuffled_as_codes(
+    spark, tmp_path, plans, monkeypatch
+):
+    monkeypatch.setattr(timeline, "CODED_FROM_TASKS", 2)
+    records = [record(turbine=str(number % 20), speed=str(number)) for number in range(30)]
+    data = write_tables(tmp_path, raw_readings=records)
+    summaries = jobs.full_refresh_by_target(spark, data)
+    steps = [re.findall(r"- (Exchange|MapInArrow \w+)", plan) for plan in plans["validated"]]
+    assert steps == [["Exchange", "MapInArrow encode"]] * 3
+    assert_same_rows(summaries, defined_result(data, "full_refresh_by_target"))
