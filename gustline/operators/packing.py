@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ShortType, StructType
 
-from gustline.operators.sizing import task_rows
+from gustline.operators.sizing import bytes_setting, task_rows
 
 # About the least that a stored reading takes, so that rows are rather overestimated.
 ROW_BYTES = 5
@@ -21,6 +21,8 @@ ROW_BYTES = 5
 _RUN_BYTES = 32 << 20
 # As many rows as codes of 16 bits tell apart.
 _CODED_ROWS = 1 << 15
+_RUNS_PER_TASK = 3
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def is_large(rows: DataFrame) -> bool:
@@ -29,6 +31,16 @@ def is_large(rows: DataFrame) -> bool:
     return expected > task_rows(rows.sparkSession) * ROW_BYTES
 
 
+def size_tasks_for_packs(spark: SparkSession) -> None:
+    """Have Spark split a large key of `gather` over tasks. Meant for the session of one stream.
+
+    Spark sizes tasks by bytes, and would give one of them ten million packed readings to store
+    while other cores have nothing to do.
+    """
+    suitable = _RUNS_PER_TASK * task_rows(spark) * ROW_BYTES
+    spark.conf.set(_TASK_BYTES_SETTING, min(suitable, bytes_setting(spark, _TASK_BYTES_SETTING)))
+
+
 def gather(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The same rows, each `key` in as few tasks as its size allows, in runs sorted by `order`.
 

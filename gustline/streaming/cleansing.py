@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.operators.casting import cast_fields, malformed_records
+from gustline.operators.packing import size_tasks_for_packs
 from gustline.plans.run_log import counting
 from gustline.plans.target import Target
 from gustline.sources.folders import work_folder
@@ -30,6 +31,7 @@ def append_cleansed(
     target.cleansed.create(typed.schema)
 
     def store(rows: DataFrame, batch: int) -> None:
+        size_tasks_for_packs(rows.sparkSession)
         target.log.append(target.cleansed, _ORIGIN, batch, rows, rules=target.feed.required)
 
     return start_flow(typed, target.cleansed, target.log, store, every, span)
